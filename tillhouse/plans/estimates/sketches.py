@@ -87,6 +87,8 @@ def frequent_products(lines: DataFrame, places: int, tracked: int = TRACKED_PROD
     top = materialize(
         products.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked:d})").alias("sketch"))
+        # A grouping, because Spark fails to combine sketches in a task that has none.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {places:d})").alias("top"))
         .select(F.inline("top"))
         .toDF("product_id", "count")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schemas, storage
+from tillhouse import schemas
 from tillhouse.functions import file_names
 from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.ingest.loads import report_issues
@@ -22,7 +22,7 @@ from tillhouse.sources import records
 from tillhouse.sources.conform import Conformed, Layout
 from tillhouse.sources.csv_files import read_csv, to_csv_line
 from tillhouse.sources.json_files import read_json
-from tillhouse.sources.landing import named, open_landing, read_folder
+from tillhouse.sources.landing import missing_from, named, open_landing, read_folder
 from tillhouse.sources.shop import TABLES, Shop
 from tillhouse.steps import run_each
 
@@ -159,12 +159,9 @@ def json_files_to_csv(files: DataFrame, output: Warehouse, name: str) -> str:
         return F.when(kind == "boolean", F.initcap(text)).otherwise(text)
 
     folder = f"{output.location}/{name}"
-    storage.make_folder(output.spark, folder)
     csv_name = file_names.storable(F.concat(file_names.stem(F.col("file_name")), F.lit(".csv")))
-    finished = read_folder(output.spark, folder).select(F.col("file_name").alias("finished_name"))
-    waiting = files.join(finished, csv_name == F.col("finished_name"), "left_anti")
     row = F.when(records.is_heading(), F.col("columns")).otherwise(F.zip_with("cells", "kinds", cell))
-    with cached(read_json(waiting)) as delivered:
+    with cached(read_json(missing_from(folder, files, csv_name))) as delivered:
         report_issues(name, Conformed(delivered.where(records.is_heading())).issues(), output)
         pieces = delivered.where(F.col("problem").isNull()).select(
             csv_name.alias("file_name"),

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,10 @@ REMOVED = "_removed"
 UPSERTS_BEFORE_COMPACTION = 16
 
 
+def _is_kept() -> Column:
+    return ~F.col(REMOVED).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: the commits whose files it consists of, oldest first, and how they are laid out."""
@@ -45,7 +49,7 @@ class Version:
             return self._scan(self.parts).select(*columns)
         changes = self._scan(self.parts[1:])
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT_COLUMN)))
-        changed = changes.withColumn("_age", age).where((F.col("_age") == 1) & F.col(REMOVED).isNull())
+        changed = changes.withColumn("_age", age).where((F.col("_age") == 1) & _is_kept())
         unchanged = not_among(self._scan(self.parts[:1]), changes, *self.key)
         return unchanged.select(*columns).union(changed.select(*columns))
 
@@ -187,7 +191,7 @@ class Table:
         if (self.key, self.partition_by) != (old.key, old.partition_by):
             raise ValueError(f"Table {self.name} was stored with another key or partitioning")
         if REMOVED in rows.columns and not old.parts:
-            rows = rows.where(F.col(REMOVED).isNull()).drop(REMOVED)
+            rows = rows.where(_is_kept()).drop(REMOVED)
         number = self._write(rows)
         Version(self._folder, number, old.schema, old.key, old.partition_by, [*old.parts, number], mark).commit()
         return self

@@ -20,7 +20,7 @@ DAY_ZERO = datetime(1899, 12, 30)
 # Day counts before this are ambiguous, because spreadsheets take 1900 for a leap year.
 FIRST_DATE = datetime(1900, 3, 1)
 # What XML cannot hold is written as _x000B_, and so is the underscore of text that looks like such a code.
-NEEDS_CODE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+NEEDS_CODE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # The fixed parts of a workbook with one sheet. Style 1 shows a date, style 2 a date and time.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -73,6 +73,8 @@ def _encode(header: tuple, records: Iterator[tuple], out: BinaryIO) -> None:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             for row_no, row in enumerate(chain([header], records), 1):
                 cells = "".join([_cell(f"{letter}{row_no}", value) for letter, value in zip(letters, row)])
+                # Readers pass over an empty row, so a record of nothing but nulls is kept by a #N/A.
+                cells = cells or f'<c r="A{row_no}" t="e"><v>#N/A</v></c>'
                 sheet.write(f'<row r="{row_no}">{cells}</row>')
             sheet.write("</sheetData></worksheet>")
 
@@ -83,7 +85,7 @@ def _column_letters(number: int) -> str:
 
 
 def _cell(position: str, value) -> str:
-    if value is None or isinstance(value, float) and math.isnan(value):
+    if value is None or value == "" or value != value:
         return ""
     if isinstance(value, bool):
         return f'<c r="{position}" t="b"><v>{value:d}</v></c>'

@@ -69,18 +69,22 @@ class Conformed:
         is_extra = ~F.col("name").isin(*self._layout.columns)
         found = (
             self._parsed.where(F.col("problem").isNull())
-            .select("cells", "kinds", F.posexplode("columns").alias("pos", "name"))
+            .select("record_no", "cells", "kinds", F.posexplode("columns").alias("pos", "name"))
             .where(F.col("name").isNotNull())
-            .groupBy("name", F.when(is_extra, cells.lossless_type(text, kind)).alias("type"))
-            .agg(F.min("pos").alias("pos"))
+            .groupBy("name")
+            .agg(
+                F.mode(F.when(records.is_heading(), F.col("pos")), deterministic=True).alias("usual_position"),
+                F.count_if(records.is_heading()).alias("files"),
+                F.collect_set(F.when(is_extra, cells.lossless_type(text, kind))).alias("types"),
+            )
             .take(MAX_COLUMNS + 1)
         )
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files have more than {MAX_COLUMNS} different columns")
-        types: dict[str, set] = {}
-        for column in sorted(found, key=lambda column: (column.pos, column.name)):
-            types.setdefault(column.name, set()).add(column.type)
-        return {name: self._layout.columns.get(name) or _widest(seen) for name, seen in types.items()}
+        # Columns that most files have keep their usual order, and rare ones follow.
+        most_files = max((column.files for column in found), default=0)
+        found.sort(key=lambda column: (2 * column.files <= most_files, column.usual_position, column.name))
+        return {column.name: self._layout.columns.get(column.name) or _widest(set(column.types)) for column in found}
 
     def declared_rows(self) -> DataFrame:
         """The declared columns and ``file_name``. Unlike ``rows`` this needs no look at the files first."""
@@ -140,8 +144,7 @@ def _extra_value(name: str, data_type: str) -> Column:
     return cells.whole_number(text) if data_type == "bigint" else text.try_cast(data_type)
 
 
-def _widest(types: set[str | None]) -> str:
-    types = types - {None}
+def _widest(types: set[str]) -> str:
     if len(types) == 1:
         return types.pop()
     if types and all(name in ("bigint", "double") or name.startswith("decimal") for name in types):

@@ -54,7 +54,7 @@ def to_csv_line(cells: Column) -> Column:
 
     def written(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n﻿]'), quoted).otherwise(cell)
+        return F.when(cell.rlike('[",\r\n\ufeff]'), quoted).otherwise(cell)
 
     line = F.array_join(F.transform(cells, written), ",", "")
     # A lone empty cell is quoted, or it would be taken for a blank line.

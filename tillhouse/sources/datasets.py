@@ -4,6 +4,9 @@ Use these for extracts whose files run to gigabytes. A broken file fails the rea
 the ones that report it and go on.
 """
 
+import csv
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,7 @@ def read_dataset(
         conformed = Conformed(RECORD_READERS[reader](read_folder(spark, path)), Layout(columns or {}))
         return (conformed.declared_rows() if columns else conformed.rows()).drop("file_name")
     if reader == "csv":
-        rows = _read_csv_shards(spark, path, multiLine=line_breaks_in_cells, inferSchema=not columns)
+        rows = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(columns))
     elif reader == "avro":
         rows = spark.read.format(AVRO_FORMAT).load(path)
     else:
@@ -72,7 +75,7 @@ def _converted(value: Column, from_type: str, to_type: str) -> Column:
     return value.try_cast(to_type)
 
 
-def _read_csv_shards(spark: SparkSession, path: str, **options) -> DataFrame:
+def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool, as_text: bool) -> DataFrame:
     """One scan per distinct header, because a single scan would align the shards by position, not by name."""
     first_lines = (
         spark.read.text(path)
@@ -84,8 +87,18 @@ def _read_csv_shards(spark: SparkSession, path: str, **options) -> DataFrame:
     )
     shards: dict[str, list[str]] = {}
     for header, file in first_lines.select("header", percent_decoded(F.col("file_path"))).collect():
-        shards.setdefault(header, []).append(file)
-    reader = spark.read.options(**CSV_DIALECT, **options)
-    if len(shards) < 2:
-        return reader.csv(path)
-    return union_all(reader.csv(files) for files in sorted(shards.values(), key=min))
+        # Spark takes every path for a glob pattern.
+        shards.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+
+    def scan(header: str, files: list[str]) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False)
+        if not as_text:
+            return reader.csv(files, inferSchema=True)
+        (names,) = csv.reader([header])
+        return reader.csv(files, schema=schemas.ddl(dict.fromkeys(names, "string")))
+
+    if not shards:
+        return spark.range(0).drop("id")
+    if len(shards) == 1:
+        return scan(*shards, [path])
+    return union_all(scan(header, shards[header]) for header in sorted(shards))

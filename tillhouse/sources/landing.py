@@ -7,7 +7,7 @@ not say which file failed. Spark holds a row up to 2 GB; for larger files see ``
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas, storage
@@ -18,16 +18,21 @@ ARCHIVE = "landing_files.parquet"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def is_archived(spark: SparkSession, source: str) -> bool:
+    return storage.exists(spark, f"{source}/{ARCHIVE}")
+
+
 def open_landing(spark: SparkSession, source: str) -> DataFrame:
     """The files in the folder ``source``, or those packed into its archive table if it has one."""
-    archive = f"{source}/{ARCHIVE}"
-    return read_archive(spark, archive) if storage.exists(spark, archive) else read_folder(spark, source)
+    if is_archived(spark, source):
+        return read_archive(spark, f"{source}/{ARCHIVE}")
+    return read_folder(spark, source)
 
 
 def list_landing(spark: SparkSession, source: str) -> DataFrame:
     """Like ``open_landing``, but also with the empty files that a scan of a folder passes over."""
     files = open_landing(spark, source)
-    if storage.exists(spark, f"{source}/{ARCHIVE}"):
+    if is_archived(spark, source):
         return files
     names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
     empty = spark.createDataFrame(names, "file_name string").join(files, "file_name", "left_anti")
@@ -62,6 +67,14 @@ def named(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(file_names.matches(F.col("file_name"), pattern))
 
 
+def missing_from(folder: str, rows: DataFrame, name: Column) -> DataFrame:
+    """The rows for which ``folder`` has no file called ``name``. Only the folder's listing is read."""
+    if not storage.exists(rows.sparkSession, folder):
+        return rows
+    present = read_folder(rows.sparkSession, folder).select(F.col("file_name").alias("_present"))
+    return rows.join(present, name == F.col("_present"), "left_anti")
+
+
 def _as_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         file_names.percent_decoded(F.col("_metadata.file_name")).alias("file_name"),

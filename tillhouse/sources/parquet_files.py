@@ -20,6 +20,8 @@ def read_parquet(files: DataFrame) -> DataFrame:
 def _decode(content: bytes) -> Decoded:
     table = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read(use_threads=False)
     table.validate(full=True)
+    if not table.num_rows:
+        return Decoded(table.column_names, [], [], [])
     texts, kinds = zip(*(_as_text(column.combine_chunks()) for column in table.columns))
     rows, width = table.shape
     row_by_row = np.arange(rows * width).reshape(width, rows).T.ravel()

@@ -53,7 +53,7 @@ def of_column(values: str, name: str | Column) -> Column:
 def text_content() -> Column:
     """A file's content as text without byte order mark; null unless it is valid UTF-8."""
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return F.ltrim(text, F.lit("﻿"))
+    return F.ltrim(text, F.lit("\ufeff"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ SHEET_COLUMNS = 16_384
 # The ids of the built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
-# Row and column, both from 1, then text and kind.
-Cell = tuple[int, int, str, str]
+# Row and column, both from 1, then text and kind. #N/A, a spreadsheet's own null, has neither.
+Cell = tuple[int, int, str | None, str | None]
 
 
 def read_workbooks(files: DataFrame) -> DataFrame:
@@ -68,6 +68,9 @@ def _xlsx_cells(content: bytes) -> Iterator[Cell]:
                 text, kind = "".join(map(_rich_text, cell.findall(f"{namespace}is"))), "string"
             elif not value:
                 continue
+            elif (stored_as, value) == ("e", "#N/A"):
+                yield row_no, column_no, None, None
+                continue
             elif stored_as == "s":
                 text, kind = shared[int(value)], "string"
             elif stored_as == "b":
