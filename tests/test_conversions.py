@@ -117,5 +117,5 @@ def test_a_failed_database_refresh_keeps_the_table(spark):
     with pytest.raises(Exception, match="midway"):
         database.replace("numbers", failing_midway(spark))
     rows = database.read("numbers", split_on="id")
-    assert rows.rdd.getNumPartitions() == database.connections
+    assert rows.rdd.getNumPartitions() == database.readers
     assert_same_rows(rows, [(number,) for number in range(100)])

@@ -114,7 +114,7 @@ def test_avro_as_spark_writes_it(spark, tmp_path):
     written = spark.sql(f"SELECT {flat}, array(1, 2) AS list, named_struct('k', 'v') AS part, map('k', 1) AS pairs")
     written.write.format(AVRO_FORMAT).option("compression", "snappy").save(str(tmp_path / "out"))
     rows = Conformed(read_matching(landing.open_landing(spark, str(tmp_path / "out")), "*.avro")).rows()
-    assert rows_of(rows.drop("file_name")) == [(*written.first()[:5], '["1", "2"]', '{"k": "v"}', '{"k": "1"}')]
+    assert rows_of(rows.drop("file_name")) == [(*written.first()[:5], "[1, 2]", '{"k": "v"}', '{"k": 1}')]
 
 
 def test_parquet_types_survive(read):

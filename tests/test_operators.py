@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, rows_of
 from tillhouse import schemas
+from tillhouse.operators import pagerank
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.pagerank import basket_pagerank
 from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.customers.identity import near_duplicates
 
@@ -43,7 +43,10 @@ def test_neighbours_are_counted_once_however_they_meet(baskets, contents):
     assert_same_rows(baskets.neighbour_counts(), Counter(item for item, _ in pairs).items())
 
 
-def test_pagerank_equals_that_of_the_explicit_graph(baskets, contents):
+@pytest.mark.parametrize("limit", [5, 100])
+def test_pagerank_equals_that_of_the_explicit_graph(baskets, contents, monkeypatch, limit):
+    monkeypatch.setattr(pagerank, "WINDOW_ITEMS", limit)
+    monkeypatch.setattr(pagerank, "BROADCAST_ITEMS", limit)
     weights = Counter(pair for items in contents for pair in permutations(items, 2))
     strengths = Counter(giver for giver, _ in weights.elements())
     scores = dict.fromkeys(strengths, 1 / len(strengths))
@@ -52,7 +55,7 @@ def test_pagerank_equals_that_of_the_explicit_graph(baskets, contents):
         for (giver, taker), weight in weights.items():
             received[taker] += scores[giver] * weight / strengths[giver]
         scores = {item: 0.15 / len(scores) + 0.85 * received[item] for item in scores}
-    assert_same_rows(basket_pagerank(baskets, 7, 0.85), scores.items())
+    assert_same_rows(pagerank.basket_pagerank(baskets, 7, 0.85), scores.items())
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

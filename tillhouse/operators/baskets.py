@@ -112,25 +112,17 @@ class Baskets:
 
     def _pairs(self, members: DataFrame, prefix: Sequence[str], first: str, second: str) -> DataFrame:
         """The items ``first`` < ``second`` of the members that agree in basket and ``prefix``."""
-        group = ["basket", "size", *prefix]
-        parts = F.ceil(F.col("size") / self._tile_size)
-        own, other, low, high = map(F.col, ("own", "other", "low", "high"))
-        tiles = (
+        group, parts = ["basket", "size", *prefix], F.ceil(F.col("size") / self._tile_size)
+        # A basket is hashed into parts, most into one. Each tile joins one part to one other, or to itself.
+        tiled = (
             members.where(F.col("size") >= len(prefix) + 2)
-            .withColumn("own", F.pmod(F.xxhash64("item"), parts))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-            .groupBy(*group, low, high)
-            .agg(
-                F.collect_list(F.when(own == low, F.col("item"))).alias("left"),
-                F.collect_list(F.when(own != low, F.col("item"))).alias("right"),
-            )
+            .select(*group, "item", F.pmod(F.xxhash64("item"), parts), F.explode(F.sequence(F.lit(0), parts - 1)))
         )
+        firsts, seconds = tiled.toDF(*group, first, "row", "column"), tiled.toDF(*group, second, "column", "row")
         return (
-            tiles.withColumn("x", F.explode("left"))
-            .withColumn("y", F.explode(F.when(low == high, F.col("left")).otherwise(F.col("right"))))
-            .where((low != high) | (F.col("x") < F.col("y")))
-            .select(*group, F.least("x", "y").alias(first), F.greatest("x", "y").alias(second))
+            firsts.join(seconds.hint("merge"), [*group, "row", "column"])
+            .where(F.col(first) < F.col(second))
+            .select(*group, first, second)
         )
 
 

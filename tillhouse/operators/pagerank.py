@@ -1,30 +1,49 @@
 """PageRank over items, where the weight between two is the number of baskets that they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize
+
+# A basket of up to this many items is summed by one task; a larger one is summed by many.
+WINDOW_ITEMS = 100_000
+# The scores of up to this many items, 16 bytes each, are broadcast; more are joined by a shuffle.
+BROADCAST_ITEMS = 2_000_000
+ITERATIONS_PER_PLAN = 5
 
 
 def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item`` that shares a basket with another, and its ``score``. The scores add up to 1.
 
-    The edges between items are never built. Each item pays its share into its baskets and draws their sums
-    out again, less what it paid in itself, so an iteration is linear in the number of basket members.
+    The edges between items are never built. Each item pays a share of its score into its baskets and draws
+    out what the others paid in, so an iteration is linear in the number of basket members.
     """
-    members = baskets.members.where(F.col("size") > 1)
-    items = materialize(
-        members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
-    )
-    even_score = 1 / max(items.count(), 1)
-    items = items.withColumn("score", F.lit(even_score))
-    share = F.col("score") / F.col("weight")
-    for _ in range(iterations):
-        paid_in = lookup(members, items.select("item", share.alias("share")), "item", how="inner")
-        pots = paid_in.groupBy("basket").agg(F.sum("share").alias("pot"))
-        drawn = lookup(members, pots, "basket", how="inner").groupBy("item").agg(F.sum("pot").alias("drawn"))
-        score = (1 - damping) * even_score + damping * (F.col("drawn") - F.col("baskets") * share)
-        items = materialize(items.join(drawn, "item").select("item", "baskets", "weight", score.alias("score")))
-    return items.select("item", "score")
+    members, weight = baskets.members.where(F.col("size") > 1), F.sum(F.col("size") - 1).alias("weight")
+    items = materialize(members.groupBy("item").agg(weight, F.max("size").alias("size")))
+    count, has_huge = items.agg(F.count("*"), F.some(F.col("size") > WINDOW_ITEMS)).first()
+    even_score = 1 / max(count, 1)
+    scores = items.withColumn("score", F.lit(even_score))
+    next_score = (1 - damping) * even_score + damping * F.sum(F.col("pot") - F.col("share"))
+
+    def paying(payers: DataFrame) -> DataFrame:
+        shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
+        return lookup(payers, F.broadcast(shares) if count <= BROADCAST_ITEMS else shares, "item")
+
+    # Laid out by basket once. As long as the scores are broadcast, the members are never shuffled again.
+    by_basket = members.where(F.col("size") <= WINDOW_ITEMS).repartition("basket").sortWithinPartitions("basket")
+    with cached(by_basket):
+        by_basket.count()
+        for iteration in range(1, iterations + 1):
+            paid = paying(by_basket).withColumn("pot", F.sum("share").over(Window.partitionBy("basket")))
+            if has_huge:
+                paid = paid.unionByName(_with_pots(paying(members.where(F.col("size") > WINDOW_ITEMS))))
+            scores = paid.groupBy("item").agg(weight, next_score.alias("score"))
+            if has_huge or iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                scores = materialize(scores)
+    return scores.select("item", "score")
+
+
+def _with_pots(paid: DataFrame) -> DataFrame:
+    return lookup(paid, paid.groupBy("basket").agg(F.sum("share").alias("pot")), "basket")

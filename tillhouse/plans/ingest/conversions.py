@@ -14,7 +14,7 @@ from tillhouse import schemas
 from tillhouse.functions import file_names
 from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.ingest.loads import report_issues
-from tillhouse.session import cached
+from tillhouse.session import cached, on_all_cores
 from tillhouse.sinks.exports import Export, write_json_objects
 from tillhouse.sinks.files import write_named_files
 from tillhouse.sinks.warehouse import Warehouse
@@ -199,7 +199,7 @@ def export_formats(
 ) -> DataFrame:
     """Write a whole table in each of several formats, replacing earlier output, and read each back."""
     columns = {name: data_type for name, data_type in TABLES[table].items() if name not in schemas.LOADED}
-    rows, folder = Shop.at(spark, source)[table].select(*columns), Warehouse(spark, target).location
+    rows, folder = on_all_cores(Shop.at(spark, source)[table].select(*columns)), Warehouse(spark, target).location
     exports = [Export(spark, f"{folder}/{table}.{extension}") for extension in extensions]
     read_back = run_each(spark, lambda export: export.write(rows).read(columns), exports)
     return union_labelled(dict(zip(extensions, read_back)), "format")

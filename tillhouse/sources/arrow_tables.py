@@ -1,0 +1,52 @@
+"""The typed columns of a decoded file as records, converted a column at a time by Arrow."""
+
+import json
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillhouse.functions.cells import NUMBER
+from tillhouse.sources.records import Decoded
+
+
+def as_records(table: pa.Table) -> Decoded:
+    """Times become zoneless UTC, NaN becomes null, and nested values become JSON text."""
+    rows, width = table.shape
+    if not rows:
+        return Decoded(table.column_names, [], [], [])
+    texts, kinds = zip(*(_as_text(column.combine_chunks()) for column in table.columns))
+    row_by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
+    cells = pa.ListArray.from_arrays(np.arange(rows + 1) * width, pa.concat_arrays(texts).take(row_by_row))
+    return Decoded(table.column_names, np.arange(1, rows + 1), cells, pa.repeat(list(kinds), rows))
+
+
+def _as_text(values: pa.Array) -> tuple[pa.Array, str]:
+    """A column as text, and its kind."""
+    data_type = values.type
+    if pa.types.is_dictionary(data_type):
+        return _as_text(values.dictionary_decode())
+    if pa.types.is_floating(data_type):
+        is_whole = pc.and_(pc.equal(pc.trunc(values), values), pc.less(pc.abs(values), 2.0**63))
+        digits = values.cast(pa.int64(), safe=False).cast(pa.string())
+        text = pc.if_else(is_whole, digits, values.cast(pa.string()))
+        return pc.if_else(pc.is_nan(values), None, text), NUMBER
+    if pa.types.is_timestamp(data_type):
+        return values.cast(pa.timestamp(data_type.unit)).cast(pa.string()), "timestamp_ntz"
+    if pa.types.is_integer(data_type):
+        return values.cast(pa.string()), NUMBER
+    if pa.types.is_decimal(data_type):
+        return values.cast(pa.string()), f"decimal({data_type.precision},{data_type.scale})"
+    if pa.types.is_boolean(data_type):
+        return values.cast(pa.string()), "boolean"
+    if pa.types.is_date(data_type):
+        return values.cast(pa.string()), "date"
+    if data_type in (pa.string(), pa.large_string()):
+        return values.cast(pa.string()), "string"
+    return pa.array(map(any_as_text, values.to_pylist()), pa.string()), "string"
+
+
+def any_as_text(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    return value.hex() if isinstance(value, bytes) else json.dumps(value, default=str, ensure_ascii=False)

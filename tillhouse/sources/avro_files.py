@@ -8,85 +8,51 @@ import json
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import islice
+from operator import length_hint
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.cells import NUMBER
+from tillhouse.sources.arrow_tables import any_as_text, as_records
 from tillhouse.sources.records import Decoded, decode_in_tasks
 
 MAGIC = b"Obj\x01"
 SYNC_BYTES = 16
-EPOCH = datetime(1970, 1, 1)
-NANOS_PER_UNIT = {"millis": 1_000_000, "micros": 1_000, "nanos": 1}
+# The logical types that count days or parts of a second since 1970.
+TIME_TYPES = {
+    "date": pa.date32(),
+    "timestamp-millis": pa.timestamp("ms"),
+    "timestamp-micros": pa.timestamp("us"),
+    "timestamp-nanos": pa.timestamp("ns"),
+}
 
-Cell = tuple[str | None, str | None]
+Bytes = Iterator[int]
 
 
 def read_avro(files: DataFrame) -> DataFrame:
-    """The records of Avro containers, plain, deflated or Snappy-compressed. NaN becomes null."""
+    """The records of Avro containers, plain, deflated or Snappy-compressed."""
     return decode_in_tasks(files, _decode)
 
 
-class _Cursor:
-    def __init__(self, data: bytes):
-        self.data, self.position = data, 0
-
-    def at_end(self) -> bool:
-        return self.position == len(self.data)
-
-    def take(self, size: int) -> bytes:
-        start, self.position = self.position, self.position + size
-        if size < 0 or self.position > len(self.data):
-            raise EOFError("the file is cut short")
-        return self.data[start : self.position]
-
-    def unsigned(self) -> int:
-        value = shift = 0
-        while True:
-            byte = self.data[self.position]
-            self.position += 1
-            value |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                return value
-            shift += 7
-
-    def long(self) -> int:
-        value = self.unsigned()
-        return (value >> 1) ^ -(value & 1)
-
-    def blob(self) -> bytes:
-        return self.take(self.long())
-
-    def items(self) -> Iterator[int]:
-        """Yields once for each item of an array or map; the caller reads the item."""
-        while count := self.long():
-            if count < 0:
-                self.long()
-            yield from range(abs(count))
-
-
 def _decode(content: bytes) -> Decoded:
-    file = _Cursor(content)
-    if file.take(len(MAGIC)) != MAGIC:
+    file = iter(content)
+    if _take(file, len(MAGIC)) != MAGIC:
         raise ValueError("not an Avro container")
-    metadata = {file.blob().decode(): file.blob() for _ in file.items()}
-    sync = file.take(SYNC_BYTES)
+    metadata = {_blob(file).decode(): _blob(file) for _ in _items(file)}
+    sync = _take(file, SYNC_BYTES)
     fields, named = json.loads(metadata["avro.schema"])["fields"], {}
-    readers = [_reader(field["type"], named) for field in fields]
-    cells, kinds = [], []
-    while not file.at_end():
-        count = file.long()
-        block = _Cursor(_decompress(file.blob(), metadata.get("avro.codec", b"null").decode()))
-        for _ in range(count):
-            texts, types = zip(*[read(block) for read in readers])
-            cells.append(texts)
-            kinds.append(types)
-        if not block.at_end() or file.take(SYNC_BYTES) != sync:
+    readers, types = zip(*[_reader(field["type"], named) for field in fields])
+    values = []
+    while length_hint(file):
+        count = _long(file)
+        block = iter(_decompress(_blob(file), metadata.get("avro.codec", b"null").decode()))
+        values += [read(block) for _ in range(count) for read in readers]
+        if length_hint(block) or _take(file, SYNC_BYTES) != sync:
             raise ValueError("a block does not end where it should")
-    return Decoded([field["name"] for field in fields], range(1, len(cells) + 1), cells, kinds)
+    columns = [pa.array(values[place :: len(fields)], data_type) for place, data_type in enumerate(types)]
+    return as_records(pa.table(columns, names=[field["name"] for field in fields]))
 
 
 def _decompress(block: bytes, codec: str) -> bytes:
@@ -95,72 +61,82 @@ def _decompress(block: bytes, codec: str) -> bytes:
     if codec == "deflate":
         return zlib.decompress(block, wbits=-15)
     if codec == "snappy":
-        return pa.decompress(block[:-4], _Cursor(block).unsigned(), "snappy", asbytes=True)
+        return pa.decompress(block[:-4], _long(iter(block), signed=False), "snappy", asbytes=True)
     raise ValueError(f"the codec {codec} is not supported")
 
 
-def _reader(schema: str | list | dict, named: dict) -> Callable[[_Cursor], Cell]:
-    """A function that reads one value of ``schema`` as text and kind. Nested values become JSON text."""
+def _reader(schema: str | list | dict, named: dict) -> tuple[Callable[[Bytes], object], pa.DataType | None]:
+    """A function that reads one value of ``schema``, and the values' type unless Arrow is to infer it."""
     if isinstance(schema, list):
-        branches = dict(enumerate(_reader(branch, named) for branch in schema))
-        return lambda data: branches[data.long()](data)
+        readers, types = zip(*[_reader(branch, named) for branch in schema])
+        branches, types = dict(enumerate(readers)), [kind for kind in types if kind != pa.null()]
+        if len(types) == 1:
+            return lambda data: branches[_long(data)](data), types[0]
+        return lambda data: any_as_text(branches[_long(data)](data)), pa.string()
     if isinstance(schema, str):
         schema = named.get(schema.rpartition(".")[2], {"type": schema})
     elif "name" in schema:
         named[schema["name"].rpartition(".")[2]] = schema
 
-    def raw(data: _Cursor) -> bytes:
-        return data.take(schema["size"]) if "size" in schema else data.blob()
-
-    match schema["type"], schema.get("logicalType", "").split("-")[-2:]:
-        case "null", _:
-            return lambda data: (None, None)
-        case "boolean", _:
-            return lambda data: ("true" if data.take(1)[0] else "false", "boolean")
-        case "int", ["date"]:
-            return lambda data: (str(EPOCH.date() + timedelta(days=data.long())), "date")
-        case "long", ["timestamp", unit]:
-            return lambda data: _time(data.long() * NANOS_PER_UNIT[unit])
-        case "int" | "long", _:
-            return lambda data: (str(data.long()), NUMBER)
-        case "float", _:
-            return lambda data: _number(*struct.unpack("<f", data.take(4)))
-        case "double", _:
-            return lambda data: _number(*struct.unpack("<d", data.take(8)))
-        case "string", _:
-            return lambda data: (data.blob().decode(), "string")
-        case "enum", _:
-            return lambda data: (schema["symbols"][data.long()], "string")
-        case "bytes" | "fixed", ["decimal"]:
-            return lambda data: _decimal(raw(data), schema["precision"], schema.get("scale", 0))
-        case "bytes" | "fixed", _:
-            return lambda data: (raw(data).hex(), "string")
-        case "array", _:
-            item = _reader(schema["items"], named)
-            return lambda data: _nested([item(data)[0] for _ in data.items()])
-        case "map", _:
-            value = _reader(schema["values"], named)
-            return lambda data: _nested({data.blob().decode(): value(data)[0] for _ in data.items()})
-        case "record", _:
-            fields = {field["name"]: _reader(field["type"], named) for field in schema["fields"]}
-            return lambda data: _nested({name: read(data)[0] for name, read in fields.items()})
+    def raw(data: Bytes) -> bytes:
+        return _take(data, schema["size"]) if "size" in schema else _blob(data)
+
+    match schema["type"]:
+        case "null":
+            return lambda data: None, pa.null()
+        case "boolean":
+            return lambda data: _take(data, 1) != b"\0", pa.bool_()
+        case "int" | "long":
+            return _long, TIME_TYPES.get(schema.get("logicalType", "").removeprefix("local-"), pa.int64())
+        case "float":
+            return lambda data: struct.unpack("<f", _take(data, 4))[0], pa.float32()
+        case "double":
+            return lambda data: struct.unpack("<d", _take(data, 8))[0], pa.float64()
+        case "string":
+            return lambda data: _blob(data).decode(), pa.string()
+        case "enum":
+            return lambda data: schema["symbols"][_long(data)], pa.string()
+        case "bytes" | "fixed" if schema.get("logicalType") == "decimal":
+            exact = pa.decimal128(schema["precision"], schema.get("scale", 0))
+            return lambda data: Decimal(f"{int.from_bytes(raw(data), signed=True)}e-{exact.scale}"), exact
+        case "bytes" | "fixed":
+            return raw, pa.binary()
+        case "array":
+            item, _ = _reader(schema["items"], named)
+            return lambda data: [item(data) for _ in _items(data)], None
+        case "map":
+            value, _ = _reader(schema["values"], named)
+            return lambda data: any_as_text({_blob(data).decode(): value(data) for _ in _items(data)}), pa.string()
+        case "record":
+            fields = {field["name"]: _reader(field["type"], named)[0] for field in schema["fields"]}
+            return lambda data: {name: read(data) for name, read in fields.items()}, None
     raise ValueError(f"unknown type {schema}")
 
 
-def _number(value: float) -> Cell:
-    if value != value:
-        return None, None
-    return str(int(value)) if value.is_integer() else repr(value), NUMBER
+def _long(data: Bytes, signed: bool = True) -> int:
+    value = shift = 0
+    for byte in data:
+        value |= (byte & 0x7F) << shift
+        if byte < 0x80:
+            return (value >> 1) ^ -(value & 1) if signed else value
+        shift += 7
+    raise EOFError("the file is cut short")
 
 
-def _time(nanos: int) -> Cell:
-    return str(EPOCH + timedelta(microseconds=nanos // 1_000)), "timestamp_ntz"
+def _take(data: Bytes, size: int) -> bytes:
+    taken = bytes(islice(data, size))
+    if len(taken) < size:
+        raise EOFError("the file is cut short")
+    return taken
 
 
-def _decimal(unscaled: bytes, precision: int, scale: int) -> Cell:
-    value = Decimal(f"{int.from_bytes(unscaled, 'big', signed=True)}e-{scale}")
-    return format(value, "f"), f"decimal({precision},{scale})"
+def _blob(data: Bytes) -> bytes:
+    return _take(data, _long(data))
 
 
-def _nested(value: list | dict) -> Cell:
-    return json.dumps(value, ensure_ascii=False), "string"
+def _items(data: Bytes) -> Iterator[int]:
+    """Yields once for each item of an array or map; the caller reads the item."""
+    while count := _long(data):
+        if count < 0:
+            _long(data)
+        yield from range(abs(count))

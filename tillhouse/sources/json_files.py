@@ -4,97 +4,114 @@ The record layout is ``[{column: value}, ...]``; the column layout is ``{column:
 Values are parsed as variants, which keeps the difference between ``true`` and ``"true"`` without a schema.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import NUMBER
 from tillhouse.sources import records
 
-RECORD = "map<string,variant>"
+OBJECT = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NOT_JSON = f"{records.UNREADABLE}: not JSON records or columns"
+# The kind of a value by the first character of its JSON text. Anything else, nested values too, is a string.
+KINDS = {**dict.fromkeys("-0123456789", NUMBER), "t": "boolean", "f": "boolean"}
 
 
 def has_column_layout() -> Column:
     """Whether a file, if it is valid at all, is in the column layout."""
-    return records.text_content().rlike(r"\A\s*\{")
+    return F.ltrim(records.text_content(), F.lit(" \t\r\n")).startswith("{")
 
 
 def read_json(files: DataFrame) -> DataFrame:
     """The records of JSON files. A file in neither layout, or cut short, is unreadable."""
-    documents = files.select(
-        "file_name",
-        F.when(~has_column_layout(), _parse(f"array<{RECORD}>")).alias("by_record"),
-        F.when(has_column_layout(), _parse(f"map<string,{RECORD}>")).alias("by_column"),
+    table = F.when(has_column_layout(), _bind(_parse(f"map<string,{OBJECT}>"), _from_columns)).otherwise(
+        _bind(_parse(f"array<{OBJECT}>"), _from_records)
     )
-    rows, columns = F.col("by_record.document"), F.col("by_column.document")
-    is_rows = _is_whole(F.col("by_record")) & F.forall(rows, F.isnotnull)
-    is_columns = _is_whole(F.col("by_column")) & F.forall(F.map_values(columns), F.isnotnull)
-    names = F.when(is_rows, F.flatten(F.transform(rows, F.map_keys))).when(is_columns, F.map_keys(columns))
-    objects = F.when(is_rows, rows).when(is_columns, _transpose(columns))
-    heading = F.array(F.lit(None).cast(RECORD))
+    heading = F.array(F.lit(None).cast("array<variant>"))
     numbered = (
-        documents.select("file_name", F.array_distinct(names).alias("columns"), objects.alias("objects"))
-        .select("file_name", "columns", F.posexplode_outer(F.concat(heading, "objects")))
+        files.select("file_name", table.alias("table"))
+        .select("file_name", "table.columns", F.posexplode_outer(F.concat(heading, "table.rows")))
         .withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("bigint"))
     )
-    values = F.when(~records.is_heading(), F.transform("columns", lambda name: F.try_element_at("col", name)))
+    kinds = F.map_from_arrays(F.lit(list(KINDS)), F.lit(list(KINDS.values())))
     return (
         records.spread(numbered)
-        .withColumn("values", values)
-        .withColumn("kinds", F.transform("values", _kind))
+        .withColumn("tokens", F.transform("col", lambda value: F.to_json(value)))
         .select(
             "file_name",
             "record_no",
             "columns",
-            F.zip_with("values", "kinds", _text).alias("cells"),
-            "kinds",
-            F.when(F.col("columns").isNull(), f"{records.UNREADABLE}: not JSON records or columns").alias(
-                "problem"
-            ),
+            F.zip_with("col", "tokens", _text).alias("cells"),
+            F.transform("tokens", lambda token: F.coalesce(kinds[token.substr(1, 1)], F.lit("string"))).alias("kinds"),
+            F.when(F.col("columns").isNull(), NOT_JSON).alias("problem"),
         )
     )
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` needs it, even in a loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _parse(layout: str) -> Column:
+    """The file's document; null unless all of it is valid JSON of the given layout."""
     # Spark stops reading after the first value. Inside an envelope, anything that follows it is an error.
     envelope = F.concat(F.lit('{"document":'), records.text_content(), F.lit(',"closed":true}'))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
-    return F.from_json(envelope, f"document {layout}, closed boolean, corrupt string", options)
+    return _bind(
+        F.from_json(envelope, f"document {layout}, closed boolean, corrupt string", options),
+        lambda parsed: F.when(parsed["closed"] & parsed["corrupt"].isNull(), parsed["document"]),
+    )
+
+
+def _all_keys(objects: Column) -> Column:
+    """The keys of any of the objects in order of appearance; null if one of the objects is null."""
+    return F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))
+
+
+def _table(columns: Column, rows: Column) -> Column:
+    return F.struct(columns.alias("columns"), rows.alias("rows"))
+
 
+def _from_records(objects: Column) -> Column:
+    def aligned(names: Column) -> Column:
+        def row(record: Column) -> Column:
+            by_name = F.transform(names, lambda name: record[name])
+            return F.when(F.map_keys(record) == names, F.map_values(record)).otherwise(by_name)
 
-def _is_whole(parsed: Column) -> Column:
-    return parsed["closed"] & parsed["corrupt"].isNull()
+        return F.when(names.isNotNull(), _table(names, F.transform(objects, row)))
 
+    return _bind(_all_keys(objects), aligned)
 
-def _transpose(columns: Column) -> Column:
-    """One record per row label. Labels are matched by hashing, inside the file's row and without a shuffle."""
 
-    def add_column(by_label: Column, name: Column) -> Column:
-        def extended(_: Column, record: Column, value: Column) -> Column:
-            return F.map_concat(F.coalesce(record, F.create_map().cast(RECORD)), F.create_map(name, value))
+def _from_columns(document: Column) -> Column:
+    """One row per label. Labels are matched inside the file's own row, so this needs no shuffle."""
 
-        return F.map_zip_with(by_label, F.element_at(columns, name), extended)
+    def transposed(labels: Column) -> Column:
+        def in_label_order(column: Column) -> Column:
+            by_hashing = F.map_zip_with(F.map_from_arrays(labels, labels), column, lambda _, __, value: value)
+            return F.map_values(F.when(F.map_keys(column) == labels, column).otherwise(by_hashing))
 
-    nothing = F.create_map().cast(f"map<string,{RECORD}>")
-    return F.map_values(F.aggregate(F.array_distinct(F.map_keys(columns)), nothing, add_column))
+        def rows(columns: Column) -> Column:
+            return F.transform(labels, lambda _, place: F.transform(columns, lambda column: column[place]))
 
+        columns = F.transform(F.map_values(document), in_label_order)
+        return F.when(labels.isNotNull(), _table(F.map_keys(document), _bind(columns, rows)))
 
-def _kind(value: Column) -> Column:
-    """The type of a value, told by the first character of its JSON text. Nested values count as text."""
-    kinds = {**dict.fromkeys("-0123456789", NUMBER), "t": "boolean", "f": "boolean"}
-    by_first_character = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    first_character = F.substring(F.to_json(value), 1, 1)
-    return F.coalesce(F.try_element_at(by_first_character, first_character), F.lit("string"))
+    return _bind(_all_keys(F.map_values(document)), transposed)
 
 
-def _text(value: Column, kind: Column) -> Column:
-    """Strings as they are, and numbers in their shortest plain form: 17.0 is 17, and 1e-3 is 0.001."""
-    text = value.cast("string")
-    # A decimal loses its trailing zeros on the way through a variant.
-    plain = text.try_cast("decimal(38,19)").cast("variant").cast("string")
-    has_exponent = (kind == NUMBER) & text.contains("E")
+def _text(value: Column, token: Column) -> Column:
+    """A value from its JSON text: strings as they are, numbers in their shortest plain form (17.0 is 17)."""
+    # Numbers with an exponent were parsed as doubles. A decimal drops its trailing zeros in a variant.
+    plain = F.to_json(token.try_cast("decimal(38,19)").cast("variant"))
+    is_double = token.contains("E") | token.endswith(".0")
     return (
-        F.when(has_exponent & (plain.try_cast("double") == text.try_cast("double")), plain)
-        .when((kind == NUMBER) & text.endswith(".0"), plain)
-        .otherwise(text)
+        F.when(token == "null", None)
+        .when(token.contains("\\"), value.cast("string"))
+        .when(token.startswith('"'), F.btrim(token, F.lit('"')))
+        .when(is_double & (plain.try_cast("double") == token.try_cast("double")), plain)
+        .otherwise(token)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas, storage
 from tillhouse.functions import file_names
 from tillhouse.functions.times import from_epoch_millis
+from tillhouse.session import on_all_cores
 
 ARCHIVE = "landing_files.parquet"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,11 +44,7 @@ def list_landing(spark: SparkSession, source: str) -> DataFrame:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Files that were packed into a Parquet table, one per row."""
     files = spark.read.schema(schemas.ddl(schemas.LANDING_FILE)).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    # Decoding costs far more than scanning, so an archive too small to give every core a split is spread.
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_name")
-    return files.withColumn("size_bytes", F.length("content").cast("bigint"))
+    return on_all_cores(files, "file_name").withColumn("size_bytes", F.length("content").cast("bigint"))
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -1,55 +1,19 @@
-"""Parquet files of the landing zone, each read under its own schema, column by column in Arrow."""
+"""Parquet files of the landing zone, each read under its own schema."""
 
-import json
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.cells import NUMBER
+from tillhouse.sources.arrow_tables import as_records
 from tillhouse.sources.records import Decoded, decode_in_tasks
 
 
 def read_parquet(files: DataFrame) -> DataFrame:
-    """The records of Parquet files. Times become zoneless UTC, cut to the microsecond; NaN becomes null."""
+    """The records of Parquet files, also of those with nanosecond times, which Spark's own source refuses."""
     return decode_in_tasks(files, _decode)
 
 
 def _decode(content: bytes) -> Decoded:
     table = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read(use_threads=False)
     table.validate(full=True)
-    if not table.num_rows:
-        return Decoded(table.column_names, [], [], [])
-    texts, kinds = zip(*(_as_text(column.combine_chunks()) for column in table.columns))
-    rows, width = table.shape
-    row_by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
-    cells = pa.ListArray.from_arrays(np.arange(rows + 1) * width, pa.concat_arrays(texts).take(row_by_row))
-    return Decoded(table.column_names, range(1, rows + 1), cells, pa.repeat(list(kinds), rows))
-
-
-def _as_text(values: pa.Array) -> tuple[pa.Array, str]:
-    """A column as text, and its kind."""
-    data_type = values.type
-    if pa.types.is_dictionary(data_type):
-        return _as_text(values.dictionary_decode())
-    if pa.types.is_floating(data_type):
-        is_whole = pc.and_(pc.equal(pc.trunc(values), values), pc.less(pc.abs(values), 2.0**63))
-        digits = values.cast(pa.int64(), safe=False).cast(pa.string())
-        text = pc.if_else(is_whole, digits, values.cast(pa.string()))
-        return pc.if_else(pc.is_nan(values), None, text), NUMBER
-    if pa.types.is_timestamp(data_type):
-        return values.cast(pa.timestamp(data_type.unit)).cast(pa.string()), "timestamp_ntz"
-    if pa.types.is_integer(data_type):
-        return values.cast(pa.string()), NUMBER
-    if pa.types.is_decimal(data_type):
-        return values.cast(pa.string()), f"decimal({data_type.precision},{data_type.scale})"
-    if pa.types.is_boolean(data_type):
-        return values.cast(pa.string()), "boolean"
-    if pa.types.is_date(data_type):
-        return values.cast(pa.string()), "date"
-    if data_type in (pa.string(), pa.large_string()):
-        return values.cast(pa.string()), "string"
-    as_json = [None if value is None else json.dumps(value, default=str) for value in values.to_pylist()]
-    return pa.array(as_json, pa.string()), "string"
+    return as_records(table)
