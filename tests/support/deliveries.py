@@ -81,7 +81,10 @@ def raw_workbook(sheet: str, shared: str = "", styles: str = "", properties: str
     """A workbook whose first tab, holding the rows ``sheet``, is deliberately not the part sheet1.xml."""
 
     def links(*targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        entries = [
+            f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     other_sheet = '<row r="1"><c r="A1"><v>8</v></c></row><row r="2"><c r="A2"><v>9</v></c></row>'

@@ -31,7 +31,8 @@ def stopping_before_commit(table: str, after: int = 0, times: int = 99) -> Itera
 
 def failing_midway(spark) -> DataFrame:
     """Rows of one column ``id`` whose last task fails."""
-    return spark.range(0, 40, 1, 4).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("midway")).alias("id"))
+    value = F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("midway"))
+    return spark.range(0, 40, 1, 4).select(value.alias("id"))
 
 
 def file_states(folder: str | Path) -> dict[Path, int]:

@@ -49,7 +49,8 @@ def sheet_cells(content: bytes) -> dict[tuple[int, int], object]:
     def text(node, tag: str) -> str:
         return "".join(child.data for found in node.getElementsByTagName(tag) for child in found.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     first_tab = targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")]
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     cells = {}
@@ -117,7 +118,8 @@ class PlainDelivery:
             "*.xls*": _read_workbook,
             "*.avro": lambda file: _read_avro(file, spark),
         }
-        self.files = [PlainFile(*row.values()) for row in pq.read_table(Path(folder, "landing_files.parquet")).to_pylist()]
+        archive = pq.read_table(Path(folder, "landing_files.parquet"))
+        self.files = [PlainFile(*row.values()) for row in archive.to_pylist()]
         for pattern, read in readers.items():
             for file in self.named(pattern):
                 try:

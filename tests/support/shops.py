@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 FIRST_NAMES = ["Ana", "ANA", "Anna", "Aña", " ana", "An", "Naa", "Bo", "Bo  Ana", "Bo\tAna", "🏠na", ""]
 LAST_NAMES = ["Lee", "Le", "lee ", "Ana Lee", "Lea", ""]
-FILE_NAMES = ["a.csv", "A.CSV", "READY", ".csv", "b.", "x y.v1.json", "product_supplier.xlsx.bak", "product_category.xls"]
+FILE_NAMES = ["a.csv", "A.CSV", "DONE", ".csv", "b.", "x y.v1.json", "product_supplier.xls.bak", "product_category.xls"]
 
 
 def write_shop(folder: Path, **tables: list[tuple]) -> str:

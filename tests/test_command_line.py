@@ -14,7 +14,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_with_options_and_exports_its_result(spark, tiny_shop, warehouse, tmp_path):
     export = str(tmp_path / "sample.csv")
-    main(["run", "sample_orders", tiny_shop, "--target", warehouse.location, "--set", "fraction=0.5", "--export", export])
+    options = ["--target", warehouse.location, "--set", "fraction=0.5", "--export", export]
+    main(["run", "sample_orders", tiny_shop, *options])
     chosen = warehouse.table("sample_orders").read().select("id").distinct().count()
     assert Export(spark, export).read().count() == chosen > 500
 

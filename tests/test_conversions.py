@@ -85,6 +85,7 @@ def test_each_json_file_becomes_one_csv_file_once(spark, tmp_path):
         "a.v1.json": '[{"z": true, "b": "x,\\"y\\"\\n"}, {"z": 17.0}]',
         "_lone.json": '{"only": {"0": null, "1": "true"}}',
         "cut.json": '[{"n": 1',
+        "nested.json": '[{}, {"n": [1]}]',
     }
     expected = [("a.v1", 'b=x,"y"\n|z=True'), ("a.v1", "b=|z=17"), ("_lone", "only="), ("_lone", "only=true")]
     assert_same_rows(conversions.convert_json_csv(spark, write_archive(tmp_path / "1", files), str(tmp_path)), expected)
@@ -92,7 +93,8 @@ def test_each_json_file_becomes_one_csv_file_once(spark, tmp_path):
         assert list(csv.reader(written)) == [["z", "b"], ["True", 'x,"y"\n'], ["17", ""]]
 
     resent = write_archive(tmp_path / "2", dict.fromkeys(files, '[{"n": 1}]'))
-    assert_same_rows(conversions.convert_json_csv(spark, resent, str(tmp_path)), [*expected, ("cut", "n=1")])
+    expected += [("cut", "n=1"), ("nested", "n=1")]
+    assert_same_rows(conversions.convert_json_csv(spark, resent, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("line_breaks_in_cells", [True, False])

@@ -70,7 +70,7 @@ def assert_top_products(top, exact: Counter, places: int, error: float):
 
 
 def test_frequent_products(spark, shop):
-    exact = Counter(product for (product,) in sql_rows("SELECT product_id FROM order_items", shop) if product is not None)
+    exact = Counter(key for (key,) in sql_rows("SELECT product_id FROM order_items", shop) if key is not None)
     assert_top_products(sketches.approx_frequent_products(spark, shop), exact, 100, exact.total() / 10_000)
 
 
@@ -96,7 +96,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_other_orders(spark, tmp_path):
     load = odd_tables()["customer_orders"][0][-1]
 
     def chosen(count, seed):
-        shop = write_shop(tmp_path / f"{count}-{seed}", customer_orders=[(key, 1, "", None, load) for key in range(count)])
+        orders = [(key, 1, "", None, load) for key in range(count)]
+        shop = write_shop(tmp_path / f"{count}-{seed}", customer_orders=orders)
         return {row.order_id for row in sample_orders(spark, shop, seed=seed).collect()}
 
     assert chosen(500, seed=1) == {key for key in chosen(900, seed=1) if key < 500} != chosen(500, seed=2)

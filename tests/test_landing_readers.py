@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.deliveries import avro_file, parquet_file, raw_workbook, workbook, write_archive, write_folder
+from tests.support.deliveries import avro_file, parquet_file, raw_workbook, write_archive, write_folder
 from tests.support.rows import assert_same_rows, at, rows_of
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
 from tillhouse.sources import landing
@@ -100,7 +100,7 @@ def test_avro_numbers_are_kept_only_if_whole(read):
     files = {"plain.avro": avro_file(fields, *blocks), "packed.avro": avro_file(fields, *blocks, codec="deflate")}
     rows = Conformed(read(files), Layout({"id": "bigint", "coupon_id": "bigint"})).declared_rows()
     expected = [(-(2**63), None), (2**63 - 1, 2**62), (None, None), (0, None), (1, None)]
-    assert_same_rows(rows.drop("file_name"), expected * 2)
+    assert_same_rows(rows, expected * 2)
 
 
 def test_an_avro_file_that_breaks_off_gives_none_of_its_records(read):
@@ -110,11 +110,14 @@ def test_an_avro_file_that_breaks_off_gives_none_of_its_records(read):
 
 
 def test_avro_as_spark_writes_it(spark, tmp_path):
-    flat = "true AS flag, 'é' AS text, DATE'2024-02-29' AS day, TIMESTAMP_NTZ'1969-01-01 02:30:00.000001' AS time, -1.50 AS cost"
+    flat = """
+        true AS flag, 'é' AS text, DATE'2024-02-29' AS day, TIMESTAMP_NTZ'1969-01-01 02:30:00.000001' AS time,
+        -1.50 AS cost
+    """
     written = spark.sql(f"SELECT {flat}, array(1, 2) AS list, named_struct('k', 'v') AS part, map('k', 1) AS pairs")
     written.write.format(AVRO_FORMAT).option("compression", "snappy").save(str(tmp_path / "out"))
     rows = Conformed(read_matching(landing.open_landing(spark, str(tmp_path / "out")), "*.avro")).rows()
-    assert rows_of(rows.drop("file_name")) == [(*written.first()[:5], "[1, 2]", '{"k": "v"}', '{"k": 1}')]
+    assert rows_of(rows) == [(*written.first()[:5], "[1, 2]", '{"k": "v"}', '{"k": 1}')]
 
 
 def test_parquet_types_survive(read):
@@ -127,7 +130,7 @@ def test_parquet_types_survive(read):
         label=pa.array(["", "007"]).dictionary_encode(),
         tags=[[1], None],
     )
-    assert rows_of(Conformed(read({"f.parquet": content, "cut.parquet": content[:-9]})).rows().drop("file_name")) == [
+    assert rows_of(Conformed(read({"f.parquet": content, "cut.parquet": content[:-9]})).rows()) == [
         (at("2023-11-14 22:13:20.123456"), at("2024-03-10 02:30"), 0.1, Decimal("1.50"), date(2024, 2, 29), "", "[1]"),
         (None, None, None, None, None, "007", None),
     ]
@@ -146,11 +149,13 @@ def test_workbook_cells_keep_their_place_and_type(spark, tmp_path):
     """
     shared = "<si><t>a</t></si><si><r><t> two</t></r><r><t> runs_x000D_</t></r><rPh><t>no</t></rPh></si><si><t/></si>"
     styles = """
-        <numFmts><numFmt numFmtId="164" formatCode="d/m/yy h:mm"/><numFmt numFmtId="165" formatCode='[Red]0" days"'/></numFmts>
+        <numFmts>
+            <numFmt numFmtId="164" formatCode="d/m/yy h:mm"/><numFmt numFmtId="165" formatCode='[Red]0" days"'/>
+        </numFmts>
         <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
     """
     from_1904 = raw_workbook('<row r="2"><c s="1"><v>1</v></c></row>', "", styles, '<workbookPr date1904="1"/>')
-    files = {"f.XLS": raw_workbook(sheet, shared, styles), "mac.xlsx": from_1904, "cut.xlsx": workbook(("a",), (1,))[:-30]}
+    files = {"f.XLS": raw_workbook(sheet, shared, styles), "mac.xlsx": from_1904, "cut.xlsx": from_1904[:-30]}
     assert_same_rows(
         scan_excel(spark, write_folder(tmp_path, files)),
         [
@@ -168,14 +173,15 @@ def test_workbook_cells_keep_their_place_and_type(spark, tmp_path):
 
 def test_inferred_types_lose_nothing(read):
     files = {"1.csv": f"zip,id,ratio,flag,long\n00123,17.0,1,TRUE,{10**20}\n", "2.csv": "zip,id,ratio\n45678,3,0.5\n"}
-    rows = Conformed(read(files)).rows()
-    assert rows.dtypes[:5] == [("zip", "string"), ("id", "bigint"), ("ratio", "double"), ("flag", "boolean"), ("long", "string")]
+    rows = Conformed(read(files)).rows("file_name")
+    assert [data_type for _, data_type in rows.dtypes[:5]] == ["string", "bigint", "double", "boolean", "string"]
     assert_same_rows(rows, [("00123", 17, 1.0, True, str(10**20), "1.csv"), ("45678", 3, 0.5, None, None, "2.csv")])
 
 
 def test_awkward_column_names_are_kept_apart(read):
     conformed = Conformed(read({"f.csv": "id,ID,a.b`,,file_name,id\n1,2,3,4,5,6\n"}), Layout({"id": "bigint"}))
-    assert conformed.rows().first().asDict() == {"id": 1, "ID_2": 2, "a.b`": 3, "unnamed": 4, "file_name_2": 5, "file_name": "f.csv"}
+    expected = {"id": 1, "ID_2": 2, "a.b`": 3, "unnamed": 4, "file_name_2": 5, "file_name": "f.csv"}
+    assert conformed.rows("file_name").first().asDict() == expected
     assert rows_of(conformed.issues().select("column_name", "value")) == [("id", "6")]
 
 

@@ -1,5 +1,6 @@
 """Loading hand-made deliveries. The people in them are made up, and the broken files are damaged on purpose."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,9 @@ from tests.support.faults import Stopped, file_states, stopping_before_commit
 from tests.support.rows import assert_same_rows, at
 from tillhouse.plans.ingest import loads
 from tillhouse.plans.ingest.manifest import load_manifest
-from tillhouse.plans.marts.build import MARTS
+from tillhouse.plans.marts.build import MARTS, dim_supplier
 from tillhouse.plans.marts.rebuild import warehouse_rebuild
+from tillhouse.plans.sales.orders import order_status_mix
 
 REBUILT = [
     ("discount_data", 1, 50.0),
@@ -130,5 +132,15 @@ def test_a_rebuild_resumes_retries_and_follows_a_new_delivery(spark, warehouse,
     assert finished and file_states(warehouse.table("customers").path) == finished
 
     write_folder(tmp_path / "landing", {"coupons.json": '[{"id": 1, "discount_percent": 100}]'})
-    totals = {row.table_name: row.control_total for row in warehouse_rebuild(spark, source, warehouse.location).collect()}
+    totals = dict(warehouse_rebuild(spark, source, warehouse.location).drop("row_count").collect())
     assert totals["product_order_summary"] == 15.0
+
+
+def test_marts_and_reports_run_on_a_loaded_warehouse(spark, warehouse, tmp_path):
+    warehouse_rebuild(spark, write_folder(tmp_path / "landing", small_delivery()), warehouse.location)
+    extract = write_folder(tmp_path / "extract", {"a.csv": "order_id,product_id,amount\n1,10,100\n"})
+    loads.load_dataset(spark, extract, warehouse.location, "order_items", "*.csv")
+    mart = dim_supplier(spark, warehouse.location, warehouse.location, refresh=True)
+    assert_same_rows(mart, [(4, "Acorn", 1, 250.0)])
+    assert_same_rows(order_status_mix(spark, warehouse.location), [(date(2024, 7, 1), "UNKNOWN", 1, 1.0)])
+    assert warehouse.table("order_item").read().first().loaded_at is not None

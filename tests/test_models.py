@@ -13,7 +13,7 @@ from tillhouse.jobs import statement_of
 from tillhouse.plans.customers.value import customer_rfm
 from tillhouse.plans.models.anomalies import login_anomalies
 from tillhouse.plans.models.cancellation import order_cancellation_model
-from tillhouse.plans.models.demand import category_demand_forecast, discount_response
+from tillhouse.plans.models.demand import category_demand_forecast, discount_response, shop_outlook
 from tillhouse.plans.models.recommendations import recommend_products
 from tillhouse.plans.models.repeat_purchase import repeat_purchase_model
 from tillhouse.plans.models.segments import assign_segments, customer_segments
@@ -67,9 +67,12 @@ def test_recommendations_beat_the_best_sellers(spark, sample_shop):
     recommended, past, future = recommended_and_purchases(spark, sample_shop)
     buyers = Counter(product for products in past.values() for product in products)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    best_sellers = {customer: [product for product in ranking if product not in past[customer]][:10] for customer in past}
-    hits, baseline = (sum(len(future[key].intersection(lists[key])) for key in past) for lists in (recommended, best_sellers))
-    assert hits > 1.3 * baseline
+    best_sellers = {key: [product for product in ranking if product not in past[key]][:10] for key in past}
+
+    def hits(lists):
+        return sum(len(future[customer].intersection(lists[customer])) for customer in past)
+
+    assert hits(recommended) > 1.3 * hits(best_sellers)
 
 
 def test_recommendations_for_a_loner_and_a_customer_who_owns_nearly_everything(spark, tmp_path):
@@ -77,7 +80,8 @@ def test_recommendations_for_a_loner_and_a_customer_who_owns_nearly_everything(s
     orders = [(key, key, "PAID", day, day) for key in (1, 2, 3)]
     baskets = {1: range(28), 2: [0, 1, 28], 3: [29, None]}
     lines = [(None, order, product, None, None, day) for order, products in baskets.items() for product in products]
-    recommended, _, _ = recommended_and_purchases(spark, write_shop(tmp_path, customer_orders=orders, order_items=lines))
+    shop = write_shop(tmp_path, customer_orders=orders, order_items=lines)
+    recommended, _, _ = recommended_and_purchases(spark, shop)
     assert recommended[1] == {28, 29} and {0, 1} < recommended[3]
 
 
@@ -141,10 +145,17 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_shop):
     forecast = rows_of(category_demand_forecast(spark, sample_shop))
     days = {(category, start + timedelta(ahead)) for category, day in demand if day < start for ahead in range(28)}
     assert_same_rows([row[:3] for row in forecast], [(*key, demand[key]) for key in days])
-    repeated = sum(abs(demand[category, day] - demand[category, start + timedelta(day.weekday() - 7)]) for category, day in days)
+    repeated = sum(abs(demand[key, day] - demand[key, start + timedelta(day.weekday() - 7)]) for key, day in days)
     assert sum(abs(actual - units) for *_, actual, units in forecast) < 0.85 * repeated
 
 
+def test_the_outlook_follows_trend_and_weekdays_but_not_one_bulk_day():
+    start = date(2024, 6, 3)
+    units = {start + timedelta(day): (1000 + day) * (2 if day % 7 == 5 else 1) for day in range(-364, 7)}
+    history = {day: count for day, count in units.items() if day < start} | {date(2024, 5, 1): 10**7}
+    assert shop_outlook(history, start, 7) == pytest.approx(list(units.values())[-7:], rel=0.1)
+
+
 def test_discount_response_is_the_least_squares_line(spark, odd_shop):
     statement = f"""
         SELECT category_id, list(x), list(amount) FROM (
@@ -177,7 +188,8 @@ def test_a_day_is_unusual_only_against_its_own_customers_habits(spark, tmp_path)
     logins += burst(1, 60, *habits[2]) + burst(1, 61, *habits[3]) + burst(1, 62, *habits[4])
     flagged = login_anomalies(spark, write_shop(tmp_path, login_attempts=logins)).where("is_anomaly").orderBy("day")
     scores = ("hours_score", "volume_score", "failure_score")
-    assert [(row.customer_id, max(scores, key=row.__getitem__)) for row in flagged.collect()] == [(1, name) for name in scores]
+    reasons = [(row.customer_id, max(scores, key=row.__getitem__)) for row in flagged.collect()]
+    assert reasons == [(1, name) for name in scores]
 
 
 @pytest.mark.parametrize("is_empty", [False, True])

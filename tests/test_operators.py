@@ -13,6 +13,7 @@ from tillhouse.operators import pagerank
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.spelling import one_edit_apart
 from tillhouse.plans.customers.identity import near_duplicates
 
 
@@ -60,7 +61,8 @@ def test_pagerank_equals_that_of_the_explicit_graph(baskets, contents, monkeypat
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(0).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 600)), (-1, -2), (-2, -3), (-3, -1), (1000, 1000)]
+    hub, ring = [(900, leaf) for leaf in range(500, 600)], [(-1, -2), (-2, -3), (-3, -1)]
+    edges = [*zip(chain, chain[1:]), *hub, *ring, (1000, 1000)]
     expected = [(node, 0) for node in range(1, 300)] + [(node, 500) for node in (*range(501, 600), 900)]
     components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert_same_rows(components, [*expected, (-1, -3), (-2, -3)])
@@ -68,7 +70,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 def test_running_totals_carry_across_ranges(strained_spark):
     draw = random.Random(0)
-    groups = {name: [draw.randint(-5, 9) for _ in range(size)] for name, size in {"hot": 300, None: 40, "one": 1}.items()}
+    groups = {name: draw.choices(range(-5, 10), k=size) for name, size in {"hot": 300, None: 40, "one": 1}.items()}
     rows = [(name, -place, value) for name, values in groups.items() for place, value in enumerate(values)]
     frame = strained_spark.createDataFrame(draw.sample(rows, len(rows)), "name string, rank int, value int")
     expected = [(running, sum(values)) for values in groups.values() for running in accumulate(values)]
@@ -88,3 +90,14 @@ def test_near_duplicates_among_all_short_names_and_one_common_name(spark):
     distances = [(a, b, edit_distance(names[a], names[b])) for a, b in combinations(range(len(names)), 2)]
     found = near_duplicates(spark.createDataFrame(rows, schemas.ddl(schemas.CUSTOMER)), accounts_per_salt=3)
     assert_same_rows(found, [pair for pair in distances if pair[2] <= 1])
+
+
+def test_an_edit_anywhere_in_a_very_long_text_is_found(spark):
+    text = "".join(random.Random(0).choices("abcé", k=100_000))
+    places = (0, 3125, 50_001, len(text) - 1)
+    edits = [text[:place] + new + text[place + dropped :] for place in places for new, dropped in (("x", 0), ("y", 1))]
+    edits += [text + "z", text[:777] + text[778:]]
+    rows = [(0, *row) for row in enumerate([text, *edits, f"q{text[1:-1]}q"])]
+    texts = spark.createDataFrame(rows, ["block", "no", "text"])
+    found = one_edit_apart(texts, "block", "text").select(F.least("a.no", "b.no"), F.greatest("a.no", "b.no"))
+    assert_same_rows(found, [(0, number + 1) for number in range(len(edits))])

@@ -248,7 +248,9 @@ EXPECTED = {
     "merge_order_delivery": merged_orders,
     "customer_extract_diff": customer_changes,
     "incremental_shards": lambda delivery: typed(delivery.records("customer_*.csv"), file_name=text, **CUSTOMER),
-    "scan_csv": lambda delivery: typed(delivery.records("order_export_*.csv"), **ORDER_EXPORT, **CHECKED, file_name=text),
+    "scan_csv": lambda delivery: typed(
+        delivery.records("order_export_*.csv"), **ORDER_EXPORT, **CHECKED, file_name=text
+    ),
     "scan_csv_shards": lambda delivery: loaded(delivery, "customers", file_name=text),
     "scan_csv_text": lambda delivery: typed(delivery.records("customer_*.csv"), **AS_WRITTEN, file_name=text),
     "scan_json_columns": lambda delivery: typed(logins(delivery, b"{"), **LOGIN, file_name=text),

@@ -45,22 +45,27 @@ def test_a_batch_that_was_applied_but_not_checkpointed_counts_once(spark, wareho
 
 
 def test_a_late_attempt_joins_two_sessions(spark, warehouse, tmp_path):
-    on_time = [(1, 7, True, at("2024-01-31 23:30"), at("2024-02-01")), (2, 7, False, at("2024-02-01 00:30"), at("2024-02-01"))]
+    def sessions_after(attempts):
+        shop = write_shop(tmp_path / str(len(attempts)), login_attempts=attempts)
+        return logins.stream_login_sessions(spark, shop, warehouse.location)
+
+    start, end, load = at("2024-01-31 23:30"), at("2024-02-01 00:30"), at("2024-02-01 01:00")
+    on_time = [(1, 7, True, start, load), (2, 7, False, end, load)]
     late = (3, 7, None, at("2024-02-01 00:00"), at("2024-03-15"))
-    assert logins.stream_login_sessions(spark, write_shop(tmp_path / "1", login_attempts=on_time), warehouse.location).count() == 2
-    caught_up = logins.stream_login_sessions(spark, write_shop(tmp_path / "2", login_attempts=[*on_time, late]), warehouse.location)
-    assert_same_rows(caught_up, [(7, at("2024-01-31 23:30"), at("2024-02-01 00:30"), 3, 1, 1)])
+    assert sessions_after(on_time).count() == 2
+    assert_same_rows(sessions_after([*on_time, late]), [(7, start, end, 3, 1, 1)])
 
 
 def test_rows_wait_a_week_for_their_partner_and_no_longer(spark, warehouse, tmp_path):
-    order_rows = [(key, 7, "PAID", None, at(day)) for key, day in [(1, "2024-01-08"), (2, "2024-01-09"), (3, "2024-01-21")]]
-    lines = [(key, key, 5, 1, None, at(day)) for key, day in [(1, "2024-01-01"), (2, "2024-01-01"), (4, "2024-01-21")]]
+    order_rows = [(key, 7, "PAID", None, at(f"2024-01-{day:02d}")) for key, day in [(1, 8), (2, 9), (3, 21)]]
+    lines = [(key, key, 5, 1, None, at(f"2024-01-{day:02d}")) for key, day in [(1, 1), (2, 1), (4, 21)]]
     shop = Shop.at(spark, write_shop(tmp_path / "shop", customer_orders=order_rows, order_items=lines))
     joined = orders.LiveOrderLines(warehouse).replay(shop["customer_orders"], shop["order_items"])
     assert_same_rows(joined.table.read().select("order_id", "matched"), [(1, True), (2, False)])
     assert_same_rows(joined.waiting.read().select("role", "id"), [("order", 3), ("line", 4), ("unmatched", 4)])
-    for rows in (joined.read(), joined.close().close().table.read(), joined.read()):
-        assert_same_rows(rows.select("order_id", "matched"), [(1, True), (2, False), (4, False)])
+    assert_same_rows(joined.close().close().read().select("order_id", "matched"), [(1, True), (2, False), (4, False)])
+    with pytest.raises(ValueError, match="closed"):
+        joined.apply(joined.waiting.read(), 3)
 
 
 def test_each_shard_is_loaded_once_by_name(spark, warehouse, tmp_path):

@@ -83,7 +83,8 @@ def test_upserts_insert_overwrite_delete_and_are_compacted(spark, warehouse, mon
     for batch in batches:
         table.upsert(spark.createDataFrame(batch, f"id bigint, name string, {REMOVED} boolean"))
         expected |= {key: (name, is_removed) for key, name, is_removed in batch}
-        assert_same_rows(warehouse.table("t").read(), [(key, name) for key, (name, gone) in expected.items() if not gone])
+        kept = [(key, name) for key, (name, is_removed) in expected.items() if not is_removed]
+        assert_same_rows(warehouse.table("t").read(), kept)
     assert len(table.current().parts) == 2
 
 

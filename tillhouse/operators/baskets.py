@@ -5,7 +5,7 @@ few largest baskets are never listed: each item carries one bit per such *giant*
 is read off the bits. Any other large basket is cut into tiles of bounded size that go to different tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -78,7 +78,7 @@ class Baskets:
             met = met.unionByName(giants.join(F.broadcast(reach), "bits").drop("bits"))
         return met.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _levels(self, min_baskets: int, keep) -> Iterator[DataFrame]:
+    def _levels(self, min_baskets: int, keep: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """The frequent sets of each size, each grown from two of the size before that share a basket."""
         # With fewer giants than a frequent set has baskets, at least one of them is among the others.
         members, giants = self._set_giants_aside(min(min_baskets - 1, MAX_GIANTS))

@@ -36,12 +36,12 @@ def lookup_group(rows: DataFrame, groups: DataFrame, *keys: str, how: str = "lef
 
 def among(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` occur in ``other``, null being equal to null."""
-    return lookup_group(rows, other.select(*keys), *keys, how="left_semi")
+    return lookup_group(rows, other.select(*keys).distinct(), *keys, how="left_semi")
 
 
 def not_among(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``other``, null being equal to null."""
-    return lookup_group(rows, other.select(*keys), *keys, how="left_anti")
+    return lookup_group(rows, other.select(*keys).distinct(), *keys, how="left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import total
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.session import cached, materialize
@@ -11,6 +12,7 @@ from tillhouse.session import cached, materialize
 WINDOW_ITEMS = 100_000
 # The scores of up to this many items, 16 bytes each, are broadcast; more are joined by a shuffle.
 BROADCAST_ITEMS = 2_000_000
+MEMBERS_PER_TASK = 4_000_000
 ITERATIONS_PER_PLAN = 5
 
 
@@ -21,8 +23,8 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     out what the others paid in, so an iteration is linear in the number of basket members.
     """
     members, weight = baskets.members.where(F.col("size") > 1), F.sum(F.col("size") - 1).alias("weight")
-    items = materialize(members.groupBy("item").agg(weight, F.max("size").alias("size")))
-    count, has_huge = items.agg(F.count("*"), F.some(F.col("size") > WINDOW_ITEMS)).first()
+    items = materialize(members.groupBy("item").agg(weight, F.count("*").alias("baskets"), F.max("size").alias("size")))
+    count, memberships, has_huge = items.agg(F.count("*"), total("baskets"), F.max("size") > WINDOW_ITEMS).first()
     even_score = 1 / max(count, 1)
     scores = items.withColumn("score", F.lit(even_score))
     next_score = (1 - damping) * even_score + damping * F.sum(F.col("pot") - F.col("share"))
@@ -32,8 +34,9 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
         return lookup(payers, F.broadcast(shares) if count <= BROADCAST_ITEMS else shares, "item")
 
     # Laid out by basket once. As long as the scores are broadcast, the members are never shuffled again.
-    by_basket = members.where(F.col("size") <= WINDOW_ITEMS).repartition("basket").sortWithinPartitions("basket")
-    with cached(by_basket):
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, memberships // MEMBERS_PER_TASK)
+    ordinary = members.where(F.col("size") <= WINDOW_ITEMS)
+    with cached(ordinary.repartition(tasks, "basket").sortWithinPartitions("basket")) as by_basket:
         by_basket.count()
         for iteration in range(1, iterations + 1):
             paid = paying(by_basket).withColumn("pot", F.sum("share").over(Window.partitionBy("basket")))

@@ -1,41 +1,53 @@
 """Finding texts that are one typing error apart, without comparing all texts of a block with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A text is cut into single characters, or into this many stretches if it is longer.
+MAX_STRETCHES = 32
+
 
 def one_edit_apart(texts: DataFrame, block: str, text: str) -> DataFrame:
     """The pairs of distinct rows with the same ``block`` whose texts have a Levenshtein distance of 1.
 
-    Each pair comes once, with the two rows as the structs ``a`` and ``b``. Two such texts become equal when
-    one character is dropped from the longer, or the same position from both. Each text is therefore keyed
-    by every way to cut it around a character or between two, and equal keys meet. No key can have more
-    rows than the alphabet has letters, and nearly every meeting is a real match.
+    Each pair comes once, with the two rows as the structs ``a`` and ``b``. Two such texts agree everywhere
+    outside one stretch of the shorter. Each text is therefore keyed by what is left without each of its
+    stretches, and equal keys meet. That finds every pair, and texts that merely start alike never meet.
     """
-    whole, position = F.col(text), F.col("position")
-    rest = F.substring(whole, position + F.col("dropped") + 1, F.length(whole))
-    cuts = (
-        texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(whole))))
-        .withColumn("dropped", F.explode(F.lit([0, 1])))
-        .where(position + F.col("dropped") <= F.length(whole))
-        .select(
-            F.xxhash64(block, position, F.left(whole, position), rest).alias("cut"),
-            F.xxhash64(block, whole).alias("text_hash"),
-        )
+    identity = F.xxhash64(block, text)
+    keyed = (
+        texts.withColumn("surplus", F.explode(F.lit([0, 1])))
+        .withColumn("length", (F.length(text) - F.col("surplus")).cast("bigint"))
+        .withColumn("stretches", F.greatest(F.least("length", F.lit(MAX_STRETCHES)), F.lit(1)))
+        .withColumn("stretch", F.explode(F.sequence(F.lit(0), F.col("stretches") - 1)))
+        .select(F.xxhash64(block, "length", "stretch", *_around_stretch(text)), identity, "surplus")
     )
     # Only hashes are shuffled. The texts are fetched for the few that meet, and compared exactly.
     meetings = (
-        cuts.withColumnRenamed("text_hash", "hash_a")
-        .join(cuts.withColumnRenamed("text_hash", "hash_b"), "cut")
-        .where(F.col("hash_a") < F.col("hash_b"))
+        keyed.toDF("key", "hash_a", "surplus_a")
+        .where(F.col("surplus_a") == 0)
+        .join(keyed.toDF("key", "hash_b", "surplus_b"), "key")
+        .where((F.col("surplus_b") == 1) | (F.col("hash_a") < F.col("hash_b")))
         .select("hash_a", "hash_b")
         .distinct()
     )
-    rows = texts.select(F.xxhash64(block, whole), F.struct("*"))
-    a, b = F.col("a"), F.col("b")
+    rows, a, b = texts.select(identity, F.struct("*")), F.col("a"), F.col("b")
     return (
         meetings.join(rows.toDF("hash_a", "a"), "hash_a")
         .join(rows.toDF("hash_b", "b"), "hash_b")
-        .where((a[block] == b[block]) & (F.levenshtein(a[text], b[text], 1) == 1))
+        .where((a[block] == b[block]) & _is_one_edit(a[text], b[text]))
         .select("a", "b")
     )
+
+
+def _around_stretch(text: str) -> tuple[Column, Column]:
+    """What comes before and after one stretch, measured as in a text of ``length`` characters."""
+    start, end = F.expr("length * stretch div stretches"), F.expr("length * (stretch + 1) div stretches")
+    return F.left(text, start), F.right(text, F.col("length") - end)
+
+
+def _is_one_edit(a: Column, b: Column) -> Column:
+    """Whether the texts agree after their first difference. Spark's ``levenshtein`` would take quadratic time."""
+    first_difference = F.array_position(F.zip_with(F.split(a, ""), F.split(b, ""), F.equal_null), False)
+    rest = F.greatest(F.length(a), F.length(b)) - first_difference
+    return (a != b) & (F.abs(F.length(a) - F.length(b)) <= 1) & (F.right(a, rest) == F.right(b, rest))

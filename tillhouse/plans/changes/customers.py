@@ -7,7 +7,7 @@ from tillhouse import schemas
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import names_where, null_if_empty
 from tillhouse.operators.asof import latest_at_or_before
-from tillhouse.operators.joins import lookup, union_all, union_labelled
+from tillhouse.operators.joins import among, lookup, union_all, union_labelled
 from tillhouse.plans.changes.batches import load_periods, quarantine_null_ids
 from tillhouse.plans.ingest import feeds
 from tillhouse.schemas import CUSTOMER_DETAILS
@@ -39,7 +39,7 @@ def merge_customers(batch: DataFrame, warehouse: Warehouse, mark: Mark = None) -
     table = current_table(warehouse)
     quarantine_null_ids(batch, warehouse, table.name)
     arrived = batch.where(F.col("id").isNotNull()).withColumn("first_loaded_at", F.col("loaded_at"))
-    known = table.read().join(arrived, "id", "left_semi")
+    known = among(table.read(), arrived, "id")
     merged = (
         arrived.unionByName(known)
         .groupBy("id")
@@ -62,11 +62,8 @@ def extend_history(batch: DataFrame, warehouse: Warehouse, mark: Mark = None) ->
         .groupBy("id", F.col("loaded_at").alias("valid_from"))
         .agg(F.max(details).alias("details"))
     )
-    current = (
-        table.read()
-        .where("is_current")
-        .join(batch, "id", "left_semi")
-        .select("id", "valid_from", details.alias("details"), F.col("version").alias("stored_version"))
+    current = among(table.read().where("is_current"), batch, "id").select(
+        "id", "valid_from", details.alias("details"), F.col("version").alias("stored_version")
     )
     # An id has at most one row per load here, however many rows it has in the batch.
     in_order = Window.partitionBy("id").orderBy("valid_from")

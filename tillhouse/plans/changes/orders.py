@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import latest
 from tillhouse.plans.changes.batches import quarantine_null_ids
 from tillhouse.plans.ingest import feeds
@@ -36,9 +35,9 @@ def merge_delivery(table: Table, files: DataFrame, warehouse: Warehouse) -> Data
     """
     with feeds.ORDERS.read(files).read_once() as delivery:
         report_issues(table.name, delivery.issues(), warehouse)
-        quarantine_null_ids(delivery.declared_rows(), warehouse, table.name)
-        arrivals = feeds.ORDERS.select(files).select("file_name", "arrived_at")
-        newest = latest(lookup(delivery.declared_rows(), arrivals, "file_name"), "id", "arrived_at", *ORDER_DETAILS)
+        delivered = delivery.declared_rows("file_name", "arrived_at")
+        quarantine_null_ids(delivered, warehouse, table.name)
+        newest = latest(delivered, "id", "arrived_at", *ORDER_DETAILS)
         changes = materialize(corrected_orders(table.read(), newest))
     table.upsert(changes.drop("action"))
     return changes

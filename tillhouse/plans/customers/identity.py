@@ -1,6 +1,6 @@
 """Which accounts belong to the same person or household. Old versions of an account count too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import tidy
@@ -47,15 +47,14 @@ def near_duplicates(customers: DataFrame, accounts_per_salt: int = ACCOUNTS_PER_
     )
 
 
-def households(customers: DataFrame) -> DataFrame:
-    """Each id with the least id and the size of its household: ids chained by name or address in a zip code."""
+def _link(*columns: str) -> Column:
+    """A zip code and other tidied texts as one; null if any is. They hold no line break, so that parts them."""
+    return F.concat("zip_code", *[part for name in columns for part in (F.lit("\n"), name)])
 
-    def link(first: str, second: str | None = None):
-        parts = [F.col("zip_code"), F.col(first), F.col(second) if second else F.lit("")]
-        # Tidied text holds no line break, so the parts cannot run into each other.
-        return F.concat(parts[0], F.lit("\n"), parts[1], F.lit("\n"), parts[2])
 
-    links = F.explode(F.array(link("address"), link("first_name", "last_name"))).alias("link")
+def households(customers: DataFrame) -> DataFrame:
+    """Each id with the least id and the size of its household: ids chained by name or address in a zip code."""
+    links = F.explode(F.array(_link("address"), _link("first_name", "last_name"))).alias("link")
     holders = _tidied(customers).select("id", links).where(F.col("link").isNotNull())
     # Tying every holder of a link to its least holder connects them all with one edge each.
     least_holders = holders.groupBy("link").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))

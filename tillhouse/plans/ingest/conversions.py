@@ -75,7 +75,7 @@ def _convert_csv(
     if overwrite or not export.is_finished():
         with Conformed(read_csv(files), Layout(columns)).read_once() as delivery:
             report_issues(name, delivery.issues(), output)
-            export.write(choose(delivery).drop("file_name"), **options)
+            export.write(choose(delivery), **options)
     return export.read(columns)
 
 
@@ -141,7 +141,7 @@ def convert_csv_json(
     export = Export(spark, f"{output.location}/{name}.json")
     names = F.array_distinct("columns")
     record = F.map_from_arrays(names, F.transform(names, lambda column: records.of_column("cells", column)))
-    with cached(read_csv(named(open_landing(spark, source), pattern), keep_empty=True)) as delivered:
+    with cached(read_csv(named(open_landing(spark, source), pattern), null_values=())) as delivered:
         report_issues(f"{name}.json", Conformed(delivered).issues(), output)
         objects = delivered.where(records.is_good_record()).select(F.to_json(record))
         export.write(objects, writer=write_json_objects)
@@ -161,7 +161,7 @@ def json_files_to_csv(files: DataFrame, output: Warehouse, name: str) -> str:
     folder = f"{output.location}/{name}"
     csv_name = file_names.storable(F.concat(file_names.stem(F.col("file_name")), F.lit(".csv")))
     row = F.when(records.is_heading(), F.col("columns")).otherwise(F.zip_with("cells", "kinds", cell))
-    with cached(read_json(missing_from(folder, files, csv_name))) as delivered:
+    with cached(read_json(missing_from(folder, files, csv_name), flat_only=True)) as delivered:
         report_issues(name, Conformed(delivered.where(records.is_heading())).issues(), output)
         pieces = delivered.where(F.col("problem").isNull()).select(
             csv_name.alias("file_name"),
@@ -181,7 +181,7 @@ def convert_json_csv(spark: SparkSession, source: str, target: str | None = None
     by_name = F.sort_array(F.arrays_zip("columns", "cells"))
     pairs = F.transform(by_name, lambda pair: F.concat_ws("=", pair["columns"], pair["cells"]))
     return (
-        read_csv(read_folder(spark, folder), keep_empty=True)
+        read_csv(read_folder(spark, folder), null_values=())
         .where(~records.is_heading())
         .select(
             file_names.stem(file_names.percent_decoded(F.col("file_name"))).alias("stem"),

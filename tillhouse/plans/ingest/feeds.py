@@ -49,14 +49,4 @@ CATEGORIES = Feed("product_categories", file_names.feeds_categories, "excel", La
 SUPPLIERS = Feed("supplier", file_names.feeds_suppliers, "excel", Layout(schemas.SUPPLIER))
 
 CATALOG = (PRODUCTS, CATEGORIES, SUPPLIERS)
-BY_SHOP_TABLE = {
-    "coupons": COUPONS,
-    "customers": CUSTOMERS,
-    "login_attempts": LOGINS,
-    "order_items": ORDER_LINES,
-    "customer_orders": ORDERS,
-    "products": PRODUCTS,
-    "product_categories": CATEGORIES,
-    "suppliers": SUPPLIERS,
-}
-ALL = tuple(BY_SHOP_TABLE.values())
+ALL = (COUPONS, CUSTOMERS, LOGINS, ORDER_LINES, ORDERS, *CATALOG)

@@ -1,8 +1,8 @@
 """Full refreshes of the base tables from a delivery.
 
-A load keeps every record that it can read, repeats and all, with its extra columns and its ``file_name``.
-What it cannot keep goes to the table ``<name>_issues``: unreadable files, records with surplus cells, and
-values that do not fit their column.
+A load keeps every record that it can read, repeats and all, with its extra columns, its ``file_name`` and
+the file's arrival as ``loaded_at``. What it cannot keep goes to the table ``<name>_issues``: unreadable files,
+records with surplus cells, and values that do not fit their column.
 """
 
 import logging
@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
+from tillhouse.functions.times import from_epoch_millis
 from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.ingest import feeds
 from tillhouse.plans.ingest.feeds import Feed
 from tillhouse.sinks.warehouse import Mark, Version, Warehouse
+from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.landing import open_landing
+from tillhouse.sources.shop import TABLES, stored_name
 from tillhouse.steps import run_each
 
 log = logging.getLogger(__name__)
@@ -67,7 +70,8 @@ def stage_load(feed: Feed, files: DataFrame, warehouse: Warehouse, mark: Mark =
         if not delivery.found_columns and table.exists() and not table.read().isEmpty():
             raise NothingDelivered(f"No readable file feeds {feed.table}")
         with _logged(feed.table, delivery.issues()) as issues:
-            tables = {f"{feed.table}_issues": issues, feed.table: delivery.rows()}
+            rows = delivery.rows("file_name", F.col("arrived_at").alias("loaded_at"))
+            tables = {f"{feed.table}_issues": issues, feed.table: rows}
             return StagedLoad(list(delivery.found_columns), *warehouse.stage_together(tables, mark))
 
 
@@ -127,3 +131,18 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     load_together(feeds.CATALOG, files, warehouse)
     tables = {feed.table: stored_rows(feed, warehouse) for feed in feeds.CATALOG}
     return as_doubles(union_labelled(tables, "table_name"))
+
+
+def load_dataset(
+    spark: SparkSession, source: str, target: str | None = None, table: str = "order_items", files: str | None = None
+) -> DataFrame:
+    """Replace a base table with a large, well-formed extract, read by Spark's own splittable sources.
+
+    ``files`` is a file, folder or glob in ``source``, by default ``<table>.parquet``, and its extension gives
+    the format. Rows without a ``loaded_at`` get the time of this load.
+    """
+    rows = read_dataset(spark, f"{source}/{files or f'{table}.parquet'}", TABLES[table])
+    if "loaded_at" in rows.columns:
+        now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
+        rows = rows.withColumn("loaded_at", F.coalesce("loaded_at", now))
+    return Warehouse(spark, target).table(stored_name(table)).replace(rows).read()

@@ -17,43 +17,43 @@ from tillhouse.sources.landing import open_landing
 
 def scan_csv(spark: SparkSession, source: str, pattern: str = "order_export_*.csv") -> DataFrame:
     """CSV files without a declared schema: all their columns, with types that hold all their values."""
-    return Conformed(read_matching(open_landing(spark, source), pattern)).rows()
+    return Conformed(read_matching(open_landing(spark, source), pattern)).rows("file_name")
 
 
 def scan_csv_shards(spark: SparkSession, source: str) -> DataFrame:
     """The customer shards as one typed table, aligned by the names in each header."""
-    return feeds.CUSTOMERS.read(open_landing(spark, source)).declared_rows()
+    return feeds.CUSTOMERS.read(open_landing(spark, source)).declared_rows("file_name")
 
 
 def scan_csv_text(spark: SparkSession, source: str) -> DataFrame:
     """The customer shards exactly as written: every cell is text, and an empty cell is empty text."""
-    shards = read_csv(feeds.CUSTOMERS.select(open_landing(spark, source)), keep_empty=True)
-    return Conformed(shards, Layout(dict.fromkeys(feeds.CUSTOMERS.layout.columns, "string"))).declared_rows()
+    shards = read_csv(feeds.CUSTOMERS.select(open_landing(spark, source)), null_values=())
+    return Conformed(shards, Layout(dict.fromkeys(feeds.CUSTOMERS.layout.columns, "string"))).declared_rows("file_name")
 
 
 def scan_json_columns(spark: SparkSession, source: str) -> DataFrame:
     """The login attempts of the shards that are laid out by column."""
-    return feeds.LOGINS.read(open_landing(spark, source).where(has_column_layout())).declared_rows()
+    return feeds.LOGINS.read(open_landing(spark, source).where(has_column_layout())).declared_rows("file_name")
 
 
 def scan_json_records(spark: SparkSession, source: str) -> DataFrame:
     """The login attempts of the shards that are arrays of records."""
-    return feeds.LOGINS.read(open_landing(spark, source).where(~has_column_layout())).declared_rows()
+    return feeds.LOGINS.read(open_landing(spark, source).where(~has_column_layout())).declared_rows("file_name")
 
 
 def scan_json_shards(spark: SparkSession, source: str) -> DataFrame:
     """The login attempts of all shards, whatever their layout."""
-    return feeds.LOGINS.read(open_landing(spark, source)).declared_rows()
+    return feeds.LOGINS.read(open_landing(spark, source)).declared_rows("file_name")
 
 
 def scan_parquet(spark: SparkSession, source: str) -> DataFrame:
     """The orders of the delivered Parquet files."""
-    return feeds.ORDERS.read(open_landing(spark, source)).declared_rows()
+    return feeds.ORDERS.read(open_landing(spark, source)).declared_rows("file_name")
 
 
 def scan_avro(spark: SparkSession, source: str) -> DataFrame:
     """The order lines of the delivered Avro files."""
-    return feeds.ORDER_LINES.read(open_landing(spark, source)).declared_rows()
+    return feeds.ORDER_LINES.read(open_landing(spark, source)).declared_rows("file_name")
 
 
 def scan_by_extension(spark: SparkSession, source: str) -> DataFrame:
@@ -76,7 +76,7 @@ def union_shards(spark: SparkSession, source: str) -> DataFrame:
     """All delivered orders, from the Parquet feed and the CSV exports, with the extra columns of both."""
     files = open_landing(spark, source)
     shards = (read_matching(files, pattern) for pattern in ("order_*.parquet", "order_export_*.csv"))
-    return Conformed(union_all(shards), feeds.ORDERS.layout).rows()
+    return Conformed(union_all(shards), feeds.ORDERS.layout).rows("file_name")
 
 
 def conform_nulls(spark: SparkSession, source: str) -> DataFrame:

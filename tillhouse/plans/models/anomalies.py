@@ -43,7 +43,8 @@ def score_login_days(logins: DataFrame) -> DataFrame:
 
     def usual(count: str, per: str, prior: int) -> Column:
         # The window holds one row per calendar day.
-        other_count, other_per = (F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in (count, per))
+        all_days = Window.partitionBy("customer_id")
+        other_count, other_per = (F.sum(name).over(all_days) - F.col(name) for name in (count, per))
         return (other_count + prior * (everyone[count] + 1) / (everyone[per] + 2)) / (other_per + prior)
 
     tried, failed = F.col("attempts"), F.col("failures")

@@ -43,7 +43,8 @@ def shop_outlook(units_by_day: dict[date, int], start: date, days: int) -> list[
         return [0.0] * days
     calendar = pd.date_range(min(units_by_day), start + timedelta(days=days - 1))
     actual = np.array([units_by_day.get(day, 0) for day in calendar.date[:-days]], dtype=float)
-    known = len(actual)
+    # One day with a bulk order says nothing about the others, so the very highest days are levelled.
+    actual, known = actual.clip(max=np.quantile(actual[actual > 0], 0.99, method="lower")), len(actual)
     trend = np.polyfit(np.arange(known), actual, deg=1 if known >= TREND_DAYS else 0)
     expected = np.polyval(trend, np.arange(len(calendar))).clip(min=0)
     prior = PRIOR_DAYS * actual.mean()

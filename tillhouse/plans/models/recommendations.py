@@ -32,8 +32,10 @@ def _best(rows: DataFrame, per: str, product: str, score: str, limit: int) -> Da
 def companions(lines: DataFrame) -> DataFrame:
     """Per ``product_id`` each ``companion`` with its ``affinity``, the share of its orders that hold both."""
     baskets = Baskets(lines, "order_id", "product_id")
-    both_ways = F.array(*[F.struct(F.col(a).alias("item"), F.col(b).alias("companion")) for a, b in (("item_1", "item_2"), ("item_2", "item_1"))])
-    pairs = baskets.frequent_pairs(MIN_SHARED_ORDERS).select(F.inline(both_ways), F.col("baskets").alias("shared"))
+    pairs = baskets.frequent_pairs(MIN_SHARED_ORDERS).select(
+        F.stack(F.lit(2), "item_1", "item_2", "item_2", "item_1").alias("item", "companion"),
+        F.col("baskets").alias("shared"),
+    )
     affinities = lookup(pairs, baskets.item_counts(), "item").select(
         F.col("item").alias("product_id"),
         "companion",
@@ -59,29 +61,29 @@ def _best_sellers(purchases: DataFrame, customers: DataFrame, places: int) -> Da
     )
 
 
-def _unowned(candidates: DataFrame, purchases: DataFrame, combine) -> DataFrame:
-    """One row per customer and product that they have not bought, with its scores combined."""
+def _from_companions(purchases: DataFrame, model: DataFrame) -> DataFrame:
+    """Per customer the companions of their purchases that they lack, scored by the sum of their affinities."""
+    suggested = lookup(purchases, model, "product_id", how="inner").withColumn("product_id", F.col("companion"))
+    # Purchases take part without an affinity, so that one shuffle both adds up and excludes.
     return (
-        union_all([candidates, purchases.withColumn("is_owned", F.lit(True))])
+        union_all([suggested, purchases])
         .groupBy("customer_id", "product_id")
-        .agg(combine("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.col("is_owned").isNull())
-        .drop("is_owned")
+        .agg(F.when(F.count("affinity") == F.count("*"), F.sum("affinity")).alias("score"))
+        .where(F.col("score").isNotNull())
     )
 
 
 def recommend(lines: DataFrame, places: int) -> DataFrame:
     """From lines of ``customer_id``, ``order_id`` and ``product_id``, new products for each customer."""
-    purchases = materialize(lines.select("customer_id", "product_id").distinct())
-    suggested = lookup(purchases, companions(lines), "product_id", how="inner").select(
-        "customer_id", F.col("companion").alias("product_id"), F.col("affinity").alias("score")
-    )
-    personal = materialize(_best(_unowned(suggested, purchases, F.sum), "customer_id", "product_id", "score", places))
-    served = personal.where(F.col("place") == places)
-    short = purchases.groupBy("customer_id").agg(F.count("*").alias("owned")).join(served, "customer_id", "left_anti")
-    candidates = personal.drop("place").unionByName(_best_sellers(purchases, short, places))
-    filled = _best(_unowned(candidates, purchases, F.max), "customer_id", "product_id", "score", places)
-    return filled.select("customer_id", "place", "product_id", "score")
+    pair = ("customer_id", "product_id")
+    purchases = materialize(lines.select(*pair).distinct())
+    personal = materialize(_best(_from_companions(purchases, companions(lines)), *pair, "score", places))
+    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    with_places_left = customers.join(personal.where(F.col("place") == places), "customer_id", "left_anti")
+    taken = purchases.union(personal.select(*pair))
+    fillers = _best_sellers(purchases, with_places_left, places).join(taken, list(pair), "left_anti")
+    ranked = _best(personal.drop("place").unionByName(fillers), *pair, "score", places)
+    return ranked.select("customer_id", "place", "product_id", "score")
 
 
 def recommend_products(

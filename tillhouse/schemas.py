@@ -49,6 +49,9 @@ LANDING_FILE = {"file_name": "string", "arrived_at": "timestamp_ntz", "content":
 # Tables that are fed by repeated loads also say which load brought each row.
 LOADED = {"loaded_at": "timestamp_ntz"}
 
+# The columns that the warehouse adds by itself. A delivered column of such a name is stored with a number.
+RESERVED_NAMES = ("file_name", "loaded_at", "commit_no", "_removed")
+
 CUSTOMER_DETAILS = [name for name in CUSTOMER if name != "id"]
 ORDER_DETAILS = [name for name in ORDER if name != "id"]
 

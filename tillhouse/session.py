@@ -1,8 +1,11 @@
 """The Spark session, and the shared scratch space in which jobs keep intermediate results."""
 
 import tempfile
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +18,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming and iterative jobs run the same plans again and again, more of them than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
@@ -45,6 +50,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.make_temporary_folder(spark, _shared_folder(spark), f"tillhouse-{label}")
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Results that this thread materializes in the block are removed at its end, so a stream leaves none behind."""
+    with storage.temporary_folder(spark, _shared_folder(spark), "tillhouse-steps") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from there.
 
@@ -52,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer the true size of the result, and lets later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{_step_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,10 +79,24 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting just for a call that takes a copy of the settings, such as the start of a stream."""
+    with _settings_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions use them."""
-    rows.persist()
+    """Keep ``rows`` on the executors while several actions use them. A lost part is computed again."""
+    # Without this Spark would not fit the number of cached partitions to the size of the data.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions import cells
 from tillhouse.session import cached
-from tillhouse.sinks.commits import COMMIT_COLUMN
 from tillhouse.sources import records
 
 # More names than this mean that data is being taken for headers, and the load fails.
@@ -40,21 +39,16 @@ class Conformed:
         self._layout = layout
         for name, alias in layout.aliases.items():
             file_records = file_records.withColumn("columns", _with_alias_resolved(name, alias))
-        typed = file_records.withColumn("typed", F.struct(*map(self._declared_value, layout.columns)))
-        unfit = [
-            F.when(F.col("typed")[name].isNull() & records.of_column("cells", name).isNotNull(), name)
-            for name in layout.columns
-        ]
-        declared = sum((F.array_contains("columns", name).eqNullSafe(True).cast("int") for name in layout.columns), F.lit(0))
-        is_plain = (
-            records.is_good_record()
-            & (F.greatest(F.size("columns"), F.size("cells")) == declared)
-            & F.coalesce(*unfit, F.lit(None)).isNull()
-        )
+        texts = {name: records.of_column("cells", name) for name in layout.columns}
+        typed = F.struct(*[self._typed(name, text).alias(name) for name, text in texts.items()])
+        unfit = [F.when(text.isNotNull() & F.col("typed")[name].isNull(), name) for name, text in texts.items()]
+        is_plain = records.is_good_record() & _has_only(layout.columns) & F.coalesce(*unfit, F.lit(None)).isNull()
         # Most records are fully described by their typed values. Dropping their text keeps the cache small.
-        raw = {"unfit": F.array(*unfit).cast("array<string>")}
-        raw |= {name: F.col(name) for name in ("columns", "cells", "kinds")}
-        self._parsed = typed.withColumns({name: F.when(~is_plain, value) for name, value in raw.items()})
+        details = {name: F.col(name) for name in ("columns", "cells", "kinds")}
+        details["unfit"] = F.array(*unfit).cast("array<string>")
+        self._parsed = file_records.withColumn("typed", typed).withColumns(
+            {name: F.when(~is_plain, detail) for name, detail in details.items()}
+        )
 
     @contextmanager
     def read_once(self) -> Iterator["Conformed"]:
@@ -64,9 +58,11 @@ class Conformed:
 
     @cached_property
     def found_columns(self) -> dict[str, str]:
-        """Every column name of the readable files, with its declared type or one that holds all its values."""
-        text, kind = F.get("cells", F.col("pos")), F.get("kinds", F.col("pos"))
-        is_extra = ~F.col("name").isin(*self._layout.columns)
+        """Every column name of the readable files, with its declared type or one that holds all its values.
+
+        Columns that most files have come in their usual order, and rare ones follow.
+        """
+        cell_type = cells.lossless_type(F.get("cells", F.col("pos")), F.get("kinds", F.col("pos")))
         found = (
             self._parsed.where(F.col("problem").isNull())
             .select("record_no", "cells", "kinds", F.posexplode("columns").alias("pos", "name"))
@@ -75,45 +71,44 @@ class Conformed:
             .agg(
                 F.mode(F.when(records.is_heading(), F.col("pos")), deterministic=True).alias("usual_position"),
                 F.count_if(records.is_heading()).alias("files"),
-                F.collect_set(F.when(is_extra, cells.lossless_type(text, kind))).alias("types"),
+                F.collect_set(F.when(~F.col("name").isin(*self._layout.columns), cell_type)).alias("types"),
             )
             .take(MAX_COLUMNS + 1)
         )
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files have more than {MAX_COLUMNS} different columns")
-        # Columns that most files have keep their usual order, and rare ones follow.
         most_files = max((column.files for column in found), default=0)
         found.sort(key=lambda column: (2 * column.files <= most_files, column.usual_position, column.name))
         return {column.name: self._layout.columns.get(column.name) or _widest(set(column.types)) for column in found}
 
-    def declared_rows(self) -> DataFrame:
-        """The declared columns and ``file_name``. Unlike ``rows`` this needs no look at the files first."""
-        return self._parsed.where(records.is_good_record()).select("typed.*", "file_name")
+    def declared_rows(self, *origin: Column | str) -> DataFrame:
+        """The declared columns, then ``origin``: expressions over ``file_name``, ``arrived_at`` and ``record_no``."""
+        return self._parsed.where(records.is_good_record()).select("typed.*", *origin)
 
-    def rows(self) -> DataFrame:
-        """The declared columns, then all other columns of the files, then ``file_name``."""
-        taken = {name.lower() for name in (*self._layout.columns, "file_name", COMMIT_COLUMN)}
+    def rows(self, *origin: Column | str) -> DataFrame:
+        """Like ``declared_rows``, but with all other columns of the files too, which takes a look at them first."""
+        taken = {name.lower() for name in (*self._layout.columns, *schemas.RESERVED_NAMES)}
         extras = [
             _extra_value(name, data_type).alias(_free_name(name, taken))
             for name, data_type in self.found_columns.items()
             if name not in self._layout.columns
         ]
-        return self._parsed.where(records.is_good_record()).select("typed.*", *extras, "file_name")
+        return self.declared_rows(*extras, *origin)
 
     def issues(self) -> DataFrame:
-        """One row per unreadable file, per rejected record (with its cells) and per value that was lost."""
+        """One row per unreadable file, per rejected record (with its cells) and per value that was lost.
 
-        def lost_value(value: Column, position: Column) -> Column:
+        A value is lost if it does not fit its declared type, or if its column has no name of its own.
+        """
+
+        def if_lost(value: Column, position: Column) -> Column:
             name = F.get("columns", position)
-            is_lost = (
-                name.isNull()
-                | (F.array_position("columns", name) <= position)
-                | F.array_contains("unfit", name)
-            )
-            return F.when(value.isNotNull() & is_lost, F.struct(name.alias("column_name"), value.alias("value")))
+            has_own_name = F.array_position("columns", name).eqNullSafe(position + 1)
+            is_lost = value.isNotNull() & (~has_own_name | F.array_contains("unfit", name))
+            return F.when(is_lost, F.struct(name.alias("column_name"), value.alias("value")))
 
-        lost_values = F.when(records.is_good_record(), F.array_compact(F.transform("cells", lost_value)))
         problem = F.col("problem")
+        lost_values = F.when(problem.isNull(), F.array_compact(F.transform("cells", if_lost)))
         return (
             self._parsed.select("*", F.inline_outer(lost_values))
             .where(problem.isNotNull() | F.col("value").isNotNull())
@@ -127,11 +122,10 @@ class Conformed:
             )
         )
 
-    def _declared_value(self, name: str) -> Column:
-        text = records.of_column("cells", name)
+    def _typed(self, name: str, text: Column) -> Column:
         if name in self._layout.epoch_millis:
-            return cells.epoch_millis(text).alias(name)
-        return cells.parse(text, records.of_column("kinds", name), self._layout.columns[name]).alias(name)
+            return cells.epoch_millis(text)
+        return cells.parse(text, records.of_column("kinds", name), self._layout.columns[name])
 
 
 def _with_alias_resolved(name: str, alias: str) -> Column:
@@ -139,6 +133,12 @@ def _with_alias_resolved(name: str, alias: str) -> Column:
     return F.when(F.array_contains("columns", name), F.col("columns")).otherwise(renamed)
 
 
+def _has_only(declared: schemas.Columns) -> Column:
+    """Whether every column of a record is a declared one, and none comes twice."""
+    present = [F.array_contains("columns", name).eqNullSafe(True).cast("int") for name in declared]
+    return F.greatest(F.size("columns"), F.size("cells")) == sum(present)
+
+
 def _extra_value(name: str, data_type: str) -> Column:
     text = records.of_column("cells", name)
     return cells.whole_number(text) if data_type == "bigint" else text.try_cast(data_type)

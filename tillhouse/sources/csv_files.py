@@ -1,5 +1,7 @@
 """CSV files (RFC 4180, UTF-8) of the landing zone, each read under its own header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ RECORD = rf"(?=[^\r\n]){CELL}(?:,{CELL})*+"
 DOCUMENT = rf"\A{CELL}(?:[,\r\n]{CELL})*+\z"
 
 
-def read_csv(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The records of CSV files. Empty cells are null, or empty text with ``keep_empty``.
+def read_csv(files: DataFrame, null_values: Sequence[str] = ("",)) -> DataFrame:
+    """The records of CSV files. Cells that hold one of ``null_values``, quoted or not, are null.
 
     Blank lines are skipped, and a record with more cells than the header is marked as a problem. A file is
     unreadable if it is not UTF-8 or a quoted cell does not end properly.
@@ -24,28 +26,18 @@ def read_csv(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     lines = F.when(~text.contains('"') | text.rlike(DOCUMENT), F.regexp_extract_all(text, F.lit(RECORD), 0))
     header = F.when(F.size("lines") == 0, F.array()).otherwise(_cells(F.get("lines", 0)))
     numbered = (
-        files.select("file_name", records.text_content().alias("text"))
-        .select("file_name", lines.alias("lines"))
-        .select("file_name", "lines", header.alias("columns"))
-        .select("file_name", "columns", F.posexplode_outer("lines").alias("record_no", "line"))
+        files.select(*records.FILE, records.text_content().alias("text"))
+        .withColumn("lines", lines)
+        .withColumn("columns", header)
+        .select(*records.FILE, "columns", F.posexplode_outer("lines").alias("record_no", "line"))
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
     )
-    cells = _cells(F.col("line"))
-    problem = F.when(F.col("columns").isNull(), f"{records.UNREADABLE}: not valid UTF-8 CSV").when(
-        F.size("cells") > F.size("columns"), SURPLUS_CELLS
-    )
+    cells = F.transform(_cells(F.col("line")), lambda cell: F.when(~cell.isin(*null_values), cell))
+    problem = records.unless_readable("not valid UTF-8 CSV").when(F.size("cells") > F.size("columns"), SURPLUS_CELLS)
     return (
         records.spread(numbered)
-        .select(
-            "file_name",
-            "record_no",
-            "columns",
-            F.when(~records.is_heading(), cells if keep_empty else F.transform(cells, null_if_empty)).alias(
-                "cells"
-            ),
-            F.lit(None).cast("array<string>").alias("kinds"),
-        )
-        .withColumn("problem", problem)
+        .select(*records.FILE, "record_no", "columns", F.when(~records.is_heading(), cells).alias("cells"))
+        .withColumns({"kinds": F.lit(None).cast("array<string>"), "problem": problem})
     )
 
 

@@ -43,7 +43,7 @@ def read_dataset(
     reader = reader or reader_for(path)
     if reader in ("json", "excel"):
         conformed = Conformed(RECORD_READERS[reader](read_folder(spark, path)), Layout(columns or {}))
-        return (conformed.declared_rows() if columns else conformed.rows()).drop("file_name")
+        return conformed.declared_rows() if columns else conformed.rows()
     if reader == "csv":
         rows = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(columns))
     elif reader == "avro":

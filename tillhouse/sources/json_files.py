@@ -14,25 +14,29 @@ from tillhouse.sources import records
 
 OBJECT = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-NOT_JSON = f"{records.UNREADABLE}: not JSON records or columns"
 # The kind of a value by the first character of its JSON text. Anything else, nested values too, is a string.
 KINDS = {**dict.fromkeys("-0123456789", NUMBER), "t": "boolean", "f": "boolean"}
 
 
 def has_column_layout() -> Column:
     """Whether a file, if it is valid at all, is in the column layout."""
-    return F.ltrim(records.text_content(), F.lit(" \t\r\n")).startswith("{")
+    return records.text_content().rlike(r"\A\s*\{")
 
 
-def read_json(files: DataFrame) -> DataFrame:
-    """The records of JSON files. A file in neither layout, or cut short, is unreadable."""
+def read_json(files: DataFrame, flat_only: bool = False) -> DataFrame:
+    """The records of JSON files. A file in neither layout, or cut short, is unreadable.
+
+    An array or object inside a record becomes its JSON text, or with ``flat_only`` makes the file unreadable.
+    """
     table = F.when(has_column_layout(), _bind(_parse(f"map<string,{OBJECT}>"), _from_columns)).otherwise(
         _bind(_parse(f"array<{OBJECT}>"), _from_records)
     )
+    if flat_only:
+        table = _bind(table, lambda parsed: F.when(~F.exists(F.flatten(parsed["rows"]), _is_nested), parsed))
     heading = F.array(F.lit(None).cast("array<variant>"))
     numbered = (
-        files.select("file_name", table.alias("table"))
-        .select("file_name", "table.columns", F.posexplode_outer(F.concat(heading, "table.rows")))
+        files.select(*records.FILE, table.alias("table"))
+        .select(*records.FILE, "table.columns", F.posexplode_outer(F.concat(heading, "table.rows")))
         .withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("bigint"))
     )
     kinds = F.map_from_arrays(F.lit(list(KINDS)), F.lit(list(KINDS.values())))
@@ -40,12 +44,12 @@ def read_json(files: DataFrame) -> DataFrame:
         records.spread(numbered)
         .withColumn("tokens", F.transform("col", lambda value: F.to_json(value)))
         .select(
-            "file_name",
+            *records.FILE,
             "record_no",
             "columns",
             F.zip_with("col", "tokens", _text).alias("cells"),
             F.transform("tokens", lambda token: F.coalesce(kinds[token.substr(1, 1)], F.lit("string"))).alias("kinds"),
-            F.when(F.col("columns").isNull(), NOT_JSON).alias("problem"),
+            records.unless_readable("not JSON records or columns").alias("problem"),
         )
     )
 
@@ -103,6 +107,10 @@ def _from_columns(document: Column) -> Column:
     return _bind(_all_keys(F.map_values(document)), transposed)
 
 
+def _is_nested(value: Column) -> Column:
+    return value.isNotNull() & F.to_json(value).substr(1, 1).isin("[", "{")
+
+
 def _text(value: Column, token: Column) -> Column:
     """A value from its JSON text: strings as they are, numbers in their shortest plain form (17.0 is 17)."""
     # Numbers with an exponent were parsed as doubles. A decimal drops its trailing zeros in a variant.

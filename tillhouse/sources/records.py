@@ -2,7 +2,7 @@
 
 Each file gives one *heading* row, with ``record_no`` 0, and one row per record:
 
-``file_name``, ``record_no``
+``file_name``, ``arrived_at``, ``record_no``
     Where the row comes from.
 ``columns``
     The file's column names.
@@ -13,6 +13,7 @@ Each file gives one *heading* row, with ``record_no`` 0, and one row per record:
     Why the file or the record cannot be loaded, or null. An unreadable file has only its heading.
 """
 
+import codecs
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = (
-    "file_name string, record_no bigint, columns array<string>, cells array<string>, kinds array<string>, "
-    "problem string"
+    "file_name string, arrived_at timestamp_ntz, record_no bigint, "
+    "columns array<string>, cells array<string>, kinds array<string>, problem string"
 )
+FILE = ("file_name", "arrived_at")
 UNREADABLE = "unreadable file"
 RECORDS_PER_SLICE = 5_000
 
@@ -31,7 +33,7 @@ RECORDS_PER_SLICE = 5_000
 class Decoded(NamedTuple):
     """The contents of one file. ``cells`` and ``kinds`` hold one list per record."""
 
-    columns: list[str | None]
+    columns: list[str | None] | None
     record_numbers: Sequence[int]
     cells: Sequence | pa.Array
     kinds: Sequence | pa.Array
@@ -45,6 +47,12 @@ def is_good_record() -> Column:
     return ~is_heading() & F.col("problem").isNull()
 
 
+def unless_readable(reason: str) -> Column:
+    """The problem of a heading without ``columns``; null in all other rows."""
+    # Looking at the row number also keeps Spark from moving a filter on this ahead, where it would parse twice.
+    return F.when(is_heading() & F.col("columns").isNull(), f"{UNREADABLE}: {reason}")
+
+
 def of_column(values: str, name: str | Column) -> Column:
     """The entry of ``cells`` or ``kinds`` for the first column called ``name``; null if there is none."""
     return F.get(values, (F.array_position("columns", name) - 1).cast("int"))
@@ -52,8 +60,9 @@ def of_column(values: str, name: str | Column) -> Column:
 
 def text_content() -> Column:
     """A file's content as text without byte order mark; null unless it is valid UTF-8."""
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return F.ltrim(text, F.lit("\ufeff"))
+    content, mark = F.col("content"), codecs.BOM_UTF8
+    unmarked = F.when(content.substr(1, len(mark)) == mark, F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    return F.try_validate_utf8(unmarked.cast("string"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -65,33 +74,35 @@ def spread(rows: DataFrame) -> DataFrame:
 def decode_in_tasks(files: DataFrame, decode: Callable[[bytes], Decoded]) -> DataFrame:
     """Read a binary format for which Spark has no expression. A file that fails anywhere gives no records."""
 
+    def decode_file(file: dict[str, pa.Scalar], content: bytes) -> Iterator[pa.RecordBatch]:
+        try:
+            columns, *by_record = decode(content)
+        except MemoryError:
+            raise
+        except Exception as error:
+            yield _to_arrow(file, Decoded(None, [0], [None], [None]), f"{UNREADABLE}: {str(error)!a}")
+            return
+        yield _to_arrow(file, Decoded(columns, [0], [None], [None]))
+        for start in range(0, len(by_record[0]), RECORDS_PER_SLICE):
+            yield _to_arrow(file, Decoded(columns, *[part[start : start + RECORDS_PER_SLICE] for part in by_record]))
+
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                try:
-                    decoded = decode(content.as_py())
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    yield _to_arrow(name, None, [0], [None], [None], f"{UNREADABLE}: {error!a}")
-                    continue
-                yield _to_arrow(name, decoded.columns, [0], [None], [None])
-                for start in range(0, len(decoded.record_numbers), RECORDS_PER_SLICE):
-                    part = [values[start : start + RECORDS_PER_SLICE] for values in decoded[1:]]
-                    yield _to_arrow(name, decoded.columns, *part)
-
-    return spread(files.select("file_name", "content").mapInArrow(decode_partition, SCHEMA))
-
-
-def _to_arrow(name, columns, record_numbers, cells, kinds, problem=None) -> pa.RecordBatch:
-    texts, size = pa.list_(pa.string()), len(record_numbers)
+            for *file, content in zip(*batch.columns):
+                yield from decode_file(dict(zip(FILE, file)), content.as_py())
+
+    return spread(files.select(*FILE, "content").mapInArrow(decode_partition, SCHEMA))
+
+
+def _to_arrow(file: dict[str, pa.Scalar], decoded: Decoded, problem: str | None = None) -> pa.RecordBatch:
+    texts, size = pa.list_(pa.string()), len(decoded.record_numbers)
     return pa.record_batch(
         {
-            "file_name": pa.repeat(name, size),
-            "record_no": pa.array(record_numbers, pa.int64()),
-            "columns": pa.repeat(pa.scalar(columns, texts), size),
-            "cells": pa.array(cells, texts),
-            "kinds": pa.array(kinds, texts),
+            **{name: pa.repeat(value, size) for name, value in file.items()},
+            "record_no": pa.array(decoded.record_numbers, pa.int64()),
+            "columns": pa.repeat(pa.scalar(decoded.columns, texts), size),
+            "cells": pa.array(decoded.cells, texts),
+            "kinds": pa.array(decoded.kinds, texts),
             "problem": pa.repeat(pa.scalar(problem, pa.string()), size),
         }
     )

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
+from tillhouse import schemas, storage
 from tillhouse.functions.times import moment
+from tillhouse.sinks.warehouse import Warehouse
 
 TABLES = {
     "customers": schemas.CUSTOMER | schemas.LOADED,
@@ -20,6 +21,19 @@ TABLES = {
     "order_payments": schemas.PAYMENT,
     "dataset_manifest": schemas.MANIFEST,
 }
+# The tables that the loads store under another name.
+STORED_NAMES = {
+    "customer_orders": "orders",
+    "order_items": "order_item",
+    "login_attempts": "login_attempts_history",
+    "products": "product",
+    "suppliers": "supplier",
+    "coupons": "discount_data",
+}
+
+
+def stored_name(table: str) -> str:
+    return STORED_NAMES.get(table, table)
 
 
 class Shop:
@@ -37,10 +51,13 @@ class Shop:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Shop":
-        """The tables of a folder that holds each as a Parquet file or data set ``<name>.parquet``."""
+        """The tables of a warehouse, or of a folder that holds each as a file or data set ``<name>.parquet``."""
 
         def open_table(name: str) -> DataFrame:
-            return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
+            path = f"{folder}/{name}.parquet"
+            if storage.exists(spark, path):
+                return spark.read.schema(schemas.ddl(TABLES[name])).parquet(path)
+            return Warehouse(spark, folder).table(stored_name(name)).read().select(*TABLES[name])
 
         return cls(open_table)
 

@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can reach. No table data passes through here."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +36,31 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
+def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent``. It is removed again when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    folder = _make_unique_folder(spark, parent, prefix)
     filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``. It is removed again when the block ends."""
+    folder = _make_unique_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     filesystem, location = _locate(spark, path)

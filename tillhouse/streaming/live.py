@@ -4,24 +4,21 @@ import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import storage
 from tillhouse.plans.changes.batches import load_periods
+from tillhouse.session import short_lived_steps
 from tillhouse.sinks.warehouse import Table
 
 BATCHES = 3
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that is waiting, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 class LiveTable(ABC):
     """A warehouse table that is brought up to date after each batch of a stream."""
 
     table: Table
+    output_mode = "append"
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -31,13 +28,22 @@ class LiveTable(ABC):
         their mark then take effect once.
         """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for any stream of the right columns. The caller chooses its trigger and starts it.
+    def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Start following any stream of the right columns, with a trigger such as ``processingTime="1 minute"``.
 
         The checkpoint lies in the table's folder, so that the two cannot get out of step.
         """
-        checkpoint = f"{self.table.path}/_checkpoint"
-        return stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
+
+        def apply(batch: DataFrame, number: int) -> None:
+            with short_lived_steps(batch.sparkSession):
+                self.apply(batch, number)
+
+        writer = stream.writeStream.foreachBatch(apply).trigger(**trigger or {"processingTime": "0 seconds"})
+        return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.table.path}/_checkpoint")
+
+    def drain(self, *streams: DataFrame) -> None:
+        """Process everything that is waiting, then stop."""
+        self.follow(*streams, availableNow=True).awaitTermination()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,14 +56,14 @@ class LiveTable(ABC):
         spark, feed = self.table.spark, f"{self.table.path}/_feed"
         storage.make_folder(spark, feed)
         readers = [spark.readStream.schema(rows.schema) for rows in sources]
-        writer = self.writer(*[reader.parquet(f"{feed}/*/{side}") for side, reader in enumerate(readers)])
+        streams = [reader.parquet(f"{feed}/*/{side}") for side, reader in enumerate(readers)]
         fed_through = max((name.replace("_", ":") for name in storage.children(spark, feed)), default=None)
         if fed_through is not None:
-            drain(writer)
+            self.drain(*streams)
         for period in load_periods(sources, batches, after=fed_through):
             draft = f"{self.table.path}/_drafts/{uuid.uuid4().hex}"
             for side, rows in enumerate(sources):
                 period.of(rows).write.parquet(f"{draft}/{side}")
             storage.rename(spark, draft, f"{feed}/{period.through.replace(':', '_')}")
-            drain(writer)
+            self.drain(*streams)
         return self

@@ -6,12 +6,12 @@ Spark cannot split the best-selling product over several tasks.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.operators.joins import among, union_all
 from tillhouse.plans.marts import definitions
-from tillhouse.session import materialize
+from tillhouse.session import materialize, setting
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.ledger import unseen
@@ -29,15 +29,19 @@ SOLD_PRODUCT = {"supplier_id": "bigint", "supplier_name": "string", "product_id"
 class LiveLoginSummary(LiveTable):
     """A streaming aggregation, whose state is at most one row per day of the month and part of the day."""
 
+    output_mode = "complete"
+
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("live_login_attempts_summary").create(LOGIN_SUMMARY)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super().writer(definitions.logins_per_daypart(stream)).outputMode("complete")
+    def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        # Tasks count their own rows first, so one state partition is enough for any number of logins.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", "1"):
+            return super().follow(definitions.logins_per_daypart(stream), **trigger)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Each batch is the whole summary. It carries no mark: Spark saves its state only if it is consumed.
-        self.table.replace(batch.repartition(1))
+        self.table.replace(batch)
 
 
 class LiveCategorySummary(LiveTable):

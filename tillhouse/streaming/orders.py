@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
 from tillhouse.functions.money import total
@@ -18,6 +18,7 @@ from tillhouse.streaming.ledger import unseen
 from tillhouse.streaming.live import BATCHES, LiveTable
 
 MATCH_WITHIN = timedelta(days=7)
+CLOSED = "closed"
 ORDER_STATE = schemas.ORDER | schemas.LOADED | {"statuses_seen": "int"}
 WAITING = {"role": "string"} | schemas.ORDER | schemas.ORDER_LINE | schemas.LOADED
 JOINED_LINE = {
@@ -67,21 +68,22 @@ class LiveOrderLines(LiveTable):
         self.table = warehouse.table("live_order_dimension").create(JOINED_LINE)
         self.waiting = warehouse.table("live_order_dimension_waiting").create(WAITING)
 
-    def writer(self, orders: DataFrame, lines: DataFrame) -> DataStreamWriter:
+    def follow(self, orders: DataFrame, lines: DataFrame, **trigger) -> StreamingQuery:
         """Each stream must come in ``loaded_at`` order; one may be ahead of the other."""
-        return super().writer(union_labelled({"order": orders, "line": lines}, "role"))
+        return super().follow(union_labelled({"order": orders, "line": lines}, "role"), **trigger)
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        if self.table.has(CLOSED):
+            raise ValueError(f"{self.table.name} is closed, and lines that it has given up on could match new orders")
         waiting = self.waiting.read()
         rows = waiting.unionByName(batch)
         orders = _in_role(rows, "order")
-        candidates = _in_role(waiting, "unmatched").unionByName(_in_role(batch, "line"))
-        unmatched = materialize(_join(candidates, orders, "left_anti").withColumn("role", F.lit("unmatched")))
         clocks = dict(rows.groupBy("role").agg(F.max("loaded_at").cast("string")).collect())
+        unmatched = materialize(_unmatched(_in_role(waiting, "unmatched").unionByName(_in_role(batch, "line")), orders))
         output = [
-            _as_output(_join(_in_role(waiting, "line"), _in_role(batch, "order"), "inner")),
-            _as_output(_join(_in_role(batch, "line"), orders, "inner")),
-            _as_output(unmatched.where(_is_overdue(clocks.get("order")))),
+            _matches(_in_role(waiting, "line"), _in_role(batch, "order")),
+            _matches(_in_role(batch, "line"), orders),
+            _as_output(unmatched.where(_is_overdue(clocks.get("order"))), matched=False),
         ]
         still_waiting = [
             orders.where(F.col("id").isNotNull() & ~_is_overdue(clocks.get("line"))),
@@ -89,17 +91,13 @@ class LiveOrderLines(LiveTable):
         ]
         # The output goes first, so that a batch which stops halfway still finds the rows that waited for it.
         self.table.append(union_all(output), number)
-        self.waiting.replace(union_all(still_waiting), number)
-
-    def read(self) -> DataFrame:
-        """The result if the streams end here: the lines that still wait for an order count as unmatched."""
-        return self.table.read().unionByName(_as_output(_in_role(self.waiting.read(), "unmatched")))
+        self.waiting.replace(union_all(still_waiting).hint("rebalance"), number)
 
     def close(self) -> "LiveOrderLines":
-        """End the streams: give up on the lines that still wait for an order, and store them as unmatched."""
-        mark, waiting = f"closed after {self.waiting.mark()}", self.waiting.read()
-        self.table.append(_as_output(_in_role(waiting, "unmatched")), mark)
-        self.waiting.replace(waiting.where(F.col("role") != "unmatched"), "closed")
+        """End the streams for good: store the lines that still wait for an order as unmatched."""
+        waiting = self.waiting.read()
+        self.table.append(_as_output(_in_role(waiting, "unmatched"), matched=False), CLOSED)
+        self.waiting.replace(waiting.limit(0), CLOSED)
         return self
 
 
@@ -112,18 +110,25 @@ def _is_overdue(clock: str | None) -> Column:
     return F.lit(False) if clock is None else moment(clock) - F.col("loaded_at") > F.lit(MATCH_WITHIN)
 
 
-def _join(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-    orders = orders.select(F.col("id").alias("matched_id"), F.struct("loaded_at", *ORDER_DETAILS).alias("order"))
-    is_near = F.abs(F.col("loaded_at") - F.col("order.loaded_at")) <= F.lit(MATCH_WITHIN)
-    return lines.join(orders, (F.col("order_id") == F.col("matched_id")) & is_near, how)
+def _as_partners(orders: DataFrame, *details: str) -> DataFrame:
+    return orders.select(F.col("id").alias("partner_id"), F.col("loaded_at").alias("partner_loaded_at"), *details)
+
+
+def _is_match() -> Column:
+    is_near = F.abs(F.col("loaded_at") - F.col("partner_loaded_at")) <= F.lit(MATCH_WITHIN)
+    return (F.col("order_id") == F.col("partner_id")) & is_near
+
+
+def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return _as_output(lines.drop(*ORDER_DETAILS).join(_as_partners(orders, *ORDER_DETAILS), _is_match()), matched=True)
 
 
-def _as_output(lines: DataFrame) -> DataFrame:
-    is_matched = "order" in lines.columns
-    details = {name: F.col("order")[name] for name in ORDER_DETAILS} if is_matched else {}
-    return lines.withColumns({**details, "order_item_id": F.col("id"), "matched": F.lit(is_matched)}).select(
-        *JOINED_LINE
-    )
+def _unmatched(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return lines.join(_as_partners(orders).distinct(), _is_match(), "left_anti").withColumn("role", F.lit("unmatched"))
+
+
+def _as_output(lines: DataFrame, matched: bool) -> DataFrame:
+    return lines.withColumns({"order_item_id": F.col("id"), "matched": F.lit(matched)}).select(*JOINED_LINE)
 
 
 def stream_order_status(
@@ -135,8 +140,12 @@ def stream_order_status(
 
 
 def stream_order_dimension(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES, more_to_come: bool = False
 ) -> DataFrame:
-    """Join the streams of orders and lines as they arrive, and flag lines without an order within a week."""
+    """Join the streams of orders and lines as they arrive, and flag lines without an order within a week.
+
+    The streams end with the stored loads, unless ``more_to_come`` keeps the last lines waiting for a later run.
+    """
     shop, joined = Shop.at(spark, source), LiveOrderLines(Warehouse(spark, target))
-    return joined.replay(shop["customer_orders"], shop["order_items"], batches=batches).read()
+    joined.replay(shop["customer_orders"], shop["order_items"], batches=batches)
+    return (joined if more_to_come else joined.close()).read()

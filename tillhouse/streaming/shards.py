@@ -9,7 +9,7 @@ from tillhouse.plans.ingest.feeds import Feed
 from tillhouse.sinks.files import write_named_files
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import landing
-from tillhouse.streaming.live import LiveTable, drain
+from tillhouse.streaming.live import LiveTable
 
 FILES_PER_BATCH = 100_000
 
@@ -25,11 +25,11 @@ class LiveShards(LiveTable):
     def apply(self, batch: DataFrame, number: int) -> None:
         with self._feed.read(batch).read_once() as delivery:
             self.issues.append(delivery.issues(), number)
-            self.table.append(delivery.declared_rows(), number)
+            self.table.append(delivery.declared_rows("file_name"), number)
 
     def load_new_files(self, folder: str) -> "LiveShards":
         """Load the files of ``folder`` that no earlier run has loaded, and end when none is waiting."""
-        drain(self.writer(landing.watch_folder(self.table.spark, folder, FILES_PER_BATCH)))
+        self.drain(landing.watch_folder(self.table.spark, folder, FILES_PER_BATCH))
         return self
 
     def load_archived_files(self, archive: DataFrame, runs: int) -> "LiveShards":
