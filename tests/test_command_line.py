@@ -24,3 +24,10 @@ def test_an_unknown_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "order_totals", "anywhere", "--set", "colour=red"])
     assert "has no option colour" in capsys.readouterr().err
+
+
+def test_compact_keeps_the_rows_and_names_the_old_folders(spark, warehouse, capsys):
+    table = warehouse.table("t").replace(spark.range(2)).append(spark.range(3), mark=7)
+    main(["compact", warehouse.location, "t"])
+    assert sorted(capsys.readouterr().out.split()) == [f"{table.path}/commit_no={number}" for number in (1, 2)]
+    assert (table.read().count(), table.mark()) == (5, 7)

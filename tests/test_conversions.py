@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support.deliveries import avro_file, write_archive, write_folder
 from tests.support.faults import Stopped, failing_midway, file_states, stopping_before_commit
@@ -18,6 +19,7 @@ from tillhouse import schemas
 from tillhouse.plans.ingest import conversions
 from tillhouse.sinks.database import Database
 from tillhouse.sinks.exports import Export
+from tillhouse.sinks.files import write_parts
 from tillhouse.sources.datasets import read_dataset
 
 
@@ -46,6 +48,17 @@ def test_a_failed_export_keeps_the_one_before(spark, tmp_path):
     assert_same_rows(export.read(), [(0,)])
 
 
+def test_a_task_that_runs_twice_leaves_its_files_once(spark, tmp_path):
+    def encode(rows, out):
+        numbers = [number for (number,) in rows]
+        out.write(json.dumps(numbers).encode())
+        if 5 in numbers and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    write_parts(spark.range(0, 12, 1, 2), str(tmp_path), "json", 2, encode)
+    assert sorted(number for path in tmp_path.glob("[!.]*") for number in json.loads(path.read_text())) == [*range(12)]
+
+
 def test_workbooks_are_split_at_the_row_limit(spark, tmp_path):
     Export(spark, str(tmp_path / "ids.xlsx")).write(spark.range(0, 5, 1, 1), sheet_rows=3)
     sheets = [list(sheet_cells(path.read_bytes()).values()) for path in output_files(spark, tmp_path / "ids.xlsx")]
@@ -112,6 +125,12 @@ def test_nan_in_a_large_data_set_is_null_and_never_zero(spark, tmp_path):
     assert_same_rows(rows, [(3, None), *[(None, None)] * 3])
 
 
+def test_large_avro_shards_may_each_lack_a_column(spark, tmp_path):
+    files = {"a.avro": avro_file({"a": "long"}, [(1,)]), "b.avro": avro_file({"b": "long"}, [(2,)])}
+    rows = read_dataset(spark, f"{write_folder(tmp_path, files)}/*.avro", {"a": "bigint", "b": "bigint"})
+    assert_same_rows(rows, [(1, None), (None, 2)])
+
+
 def test_a_failed_database_refresh_keeps_the_table(spark):
     database = Database.embedded(spark)
     database.replace("numbers", spark.range(5).toDF("old"))
@@ -121,3 +140,12 @@ def test_a_failed_database_refresh_keeps_the_table(spark):
     rows = database.read("numbers", split_on="id")
     assert rows.rdd.getNumPartitions() == database.readers
     assert_same_rows(rows, [(number,) for number in range(100)])
+
+
+def test_rows_that_reach_the_database_twice_are_not_published(spark, monkeypatch):
+    database, doubled = Database.embedded(spark), spark.range(3).union(spark.range(3))
+    database.replace("once", spark.range(1))
+    monkeypatch.setattr(doubled, "count", lambda: 3)
+    with pytest.raises(RuntimeError, match="6 rows reached the database in place of 3"):
+        database.replace("once", doubled)
+    assert_same_rows(database.read("once", split_on="id"), [(0,)])

@@ -1,5 +1,10 @@
 """Reading hand-made files. The broken ones are damaged on purpose."""
 
+import csv
+import io
+import json
+import random
+from collections import Counter
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -9,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support.deliveries import avro_file, parquet_file, raw_workbook, write_archive, write_folder
 from tests.support.rows import assert_same_rows, at, rows_of
+from tests.support.shops import ODD_TEXTS
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
 from tillhouse.sources import landing
 from tillhouse.sources.conform import Conformed, Layout
@@ -55,6 +61,21 @@ def test_broken_csv_gives_no_records(read):
     assert cells_by_file(read(broken | {"header.csv": "a\n", "blank.csv": "\n\n"})) == expected
 
 
+def test_random_text_is_read_as_by_pythons_csv_module(spark, tmp_path):
+    def expected(text):
+        try:
+            header, *rows = [*filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))] or [[]]
+        except csv.Error:
+            return None
+        return [header, *[[cell or None for cell in row] for row in rows]]
+
+    draw = random.Random(0)
+    pieces = ['"', '""', '"a"', ",", ",", "\n", "\r\n", "\r", "a", " ", "\\", "🏠", "\x85", "\0"]
+    files = {f"{number}.csv": "".join(draw.choices(pieces, k=draw.randint(1, 12))) for number in range(3000)}
+    found = read_matching(landing.open_landing(spark, write_archive(tmp_path, files)), "*.csv")
+    assert cells_by_file(found) == {name: expected(text) for name, text in files.items()}
+
+
 def test_very_long_csv_cells_are_read_whole(read):
     cell = 'a"\n,' * 300_000
     content = 'text\n"' + cell.replace('"', '""') + '"\n'
@@ -75,10 +96,27 @@ def test_both_json_layouts_give_the_same_records(read):
     assert cells_by_file(read(files)) == dict.fromkeys(files, expected)
 
 
+def test_random_tables_come_back_from_both_json_layouts(spark, tmp_path):
+    draw, files, expected = random.Random(0), {}, {}
+    as_text = {None: None, True: "true", -3: "-3", 2.0: "2", 1e20: f"{1e20:.0f}", 1.25e-5: "0.0000125"}
+    as_text |= {text: text for text in [*ODD_TEXTS, "1E3", "true"]}
+    for number in range(300):
+        names = draw.sample(ODD_TEXTS, 3)
+        rows = [{name: draw.choice([*as_text]) for name in draw.sample(names, draw.randint(1, 3))} for _ in range(4)]
+        columns = {}
+        for label, row in enumerate(rows):
+            for name, value in row.items():
+                columns.setdefault(name, {})[label] = value
+        files[f"{number}.json"] = json.dumps(columns if number % 2 else rows, ensure_ascii=number % 3 == 0)
+        expected[f"{number}.json"] = Counter(tuple(as_text[row.get(name)] for name in columns) for row in rows)
+    found = cells_by_file(read_matching(landing.open_landing(spark, write_archive(tmp_path, files)), "*.json"))
+    assert {name: Counter(map(tuple, rows[1:])) for name, rows in found.items()} == expected
+
+
 def test_json_values_as_text(read):
     values = {
         **{"17.0": "17", "1e3": "1000", "1.5e10": "15000000000", "0.10": "0.1", "1e-7": "0.0000001"},
-        **{"9007199254740993": "9007199254740993", "1.5e300": "1.5E300", '"17.0"': "17.0", '"1E3"': "1E3"},
+        **{"9007199254740993": "9007199254740993", "-1.23456785e7": "-12345678.5", '"17.0"': "17.0", '"1E3"': "1E3"},
         **{'"\\ud83c\\udfe0\\n"': "🏠\n", "true": "true", '[1, {"z": 2}]': '[1,{"z":2}]'},
     }
     content = "[" + ",".join(f'{{"v": {value}}}' for value in values) + "]"

@@ -258,9 +258,9 @@ EXPECTED = {
     "scan_json_shards": lambda delivery: loaded(delivery, "login_attempts_history", file_name=text),
     "scan_parquet": lambda delivery: loaded(delivery, "orders", file_name=text),
     "scan_avro": lambda delivery: loaded(delivery, "order_item", file_name=text),
-    "union_shards": all_orders,
-    "conform_nulls": lost_values,
-    "epoch_millis": login_periods,
+    "delivered_orders": all_orders,
+    "values_lost_on_load": lost_values,
+    "login_shard_periods": login_periods,
 }
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tests.support.faults import Stopped, failing_midway, stopping_before_commit
 from tests.support.rows import assert_same_rows
 from tillhouse.session import materialize
-from tillhouse.sinks import warehouse as tables
 from tillhouse.sinks.warehouse import REMOVED
 
 
@@ -70,8 +69,7 @@ def test_rows_of_another_shape_are_not_appended(spark, warehouse):
         warehouse.table("t", key=["id"]).upsert(spark.range(1))
 
 
-def test_upserts_insert_overwrite_delete_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 3)
+def test_upserts_insert_overwrite_and_delete_before_and_after_a_compaction(spark, warehouse):
     table, expected = warehouse.table("t", key=["id"]), {}
     batches = [
         [(1, "a", None), (None, "b", None), (2, "c", False), (9, None, True)],
@@ -82,6 +80,8 @@ def test_upserts_insert_overwrite_delete_and_are_compacted(spark, warehouse, mon
     ]
     for batch in batches:
         table.upsert(spark.createDataFrame(batch, f"id bigint, name string, {REMOVED} boolean"))
+        if batch is batches[-2]:
+            warehouse.table("t").compact()
         expected |= {key: (name, is_removed) for key, name, is_removed in batch}
         kept = [(key, name) for key, (name, is_removed) in expected.items() if not is_removed]
         assert_same_rows(warehouse.table("t").read(), kept)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillhouse list`` and ``python -m tillhouse run JOB SOURCE``."""
+"""The command line: ``python -m tillhouse`` with ``list``, ``run JOB SOURCE`` or ``compact WAREHOUSE TABLE``."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from tillhouse.jobs import Job, all_jobs
 from tillhouse.session import build_session
 from tillhouse.sinks.exports import Export
+from tillhouse.sinks.warehouse import Warehouse
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -21,6 +22,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--target", help="the warehouse or output folder; without it, nothing outlasts the run")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="an option of the job")
     run.add_argument("--export", metavar="PATH", help="write the result in the format of PATH's extension")
+    compact = commands.add_parser("compact", help="rewrite a table as one commit and list the folders it has outgrown")
+    compact.add_argument("warehouse", metavar="WAREHOUSE")
+    compact.add_argument("table", metavar="TABLE")
     return parser
 
 
@@ -38,28 +42,41 @@ def _parse_options(job: Job, settings: Sequence[str]) -> dict:
     return values
 
 
+def _run(job: Job, source: str, options: dict, export_path: str | None) -> None:
+    spark = build_session()
+    export = Export(spark, export_path) if export_path else None
+    result = job(spark, source, **options)
+    if export:
+        print(export.write(result).folder())
+    else:
+        result.show(truncate=40)
+
+
+def _compact(warehouse: str, name: str) -> None:
+    table = Warehouse(build_session(), warehouse).table(name)
+    table.compact()
+    for folder in table.superseded():
+        print(folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     if request.command == "list":
         for name, job in jobs.items():
             print(f"{name}({', '.join(_options(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = jobs[request.job]
-    try:
-        options = _parse_options(job, request.set + ([f"target={request.target}"] if request.target else []))
-    except ValueError as error:
-        parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = build_session()
-    export = Export(spark, request.export) if request.export else None
-    result = job(spark, request.source, **options)
-    if export:
-        print(export.write(result).folder())
+    elif request.command == "compact":
+        _compact(request.warehouse, request.table)
     else:
-        result.show(truncate=40)
+        settings = request.set + ([f"target={request.target}"] if request.target else [])
+        try:
+            options = _parse_options(jobs[request.job], settings)
+        except ValueError as error:
+            parser.error(str(error))
+        _run(jobs[request.job], request.source, options, request.export)
 
 
 if __name__ == "__main__":

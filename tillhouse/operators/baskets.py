@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_group
 from tillhouse.session import materialize
 
 GIANT_SIZE = 500
@@ -37,7 +37,7 @@ class Baskets:
             .distinct()
         )
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialize(lookup(members, sizes, "basket"))
+        self.members = materialize(lookup_group(members, sizes, "basket"))
 
     def count(self) -> int:
         per_size = self.members.groupBy("size").count()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import file_names
-from tillhouse.functions.cells import epoch_millis as parse_epoch_millis
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.cells import epoch_millis
+from tillhouse.operators.joins import union_all, union_labelled
 from tillhouse.plans.ingest import feeds
 from tillhouse.sources import records
 from tillhouse.sources.conform import Conformed, Layout
@@ -72,31 +72,31 @@ def scan_by_extension(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def union_shards(spark: SparkSession, source: str) -> DataFrame:
+def delivered_orders(spark: SparkSession, source: str) -> DataFrame:
     """All delivered orders, from the Parquet feed and the CSV exports, with the extra columns of both."""
     files = open_landing(spark, source)
     shards = (read_matching(files, pattern) for pattern in ("order_*.parquet", "order_export_*.csv"))
     return Conformed(union_all(shards), feeds.ORDERS.layout).rows("file_name")
 
 
-def conform_nulls(spark: SparkSession, source: str) -> DataFrame:
+def values_lost_on_load(spark: SparkSession, source: str) -> DataFrame:
     """A dry run of all loads: the values that would become null, counted per table, column and value."""
     files = open_landing(spark, source)
-    issues = union_all(feed.read(files).issues().withColumn("table_name", F.lit(feed.table)) for feed in feeds.ALL)
     return (
-        issues.where(F.col("value").isNotNull())
+        union_labelled({feed.table: feed.read(files).issues() for feed in feeds.ALL}, "table_name")
+        .where(F.col("value").isNotNull())
         .groupBy("table_name", "column_name", "value")
         .agg(F.count("*").alias("cells"), F.count_distinct("file_name").alias("files"))
     )
 
 
-def epoch_millis(spark: SparkSession, source: str) -> DataFrame:
+def login_shard_periods(spark: SparkSession, source: str) -> DataFrame:
     """Per login shard, the period that its epoch milliseconds cover and how many are no valid time."""
     written = records.of_column("cells", "attempted_at")
     return (
         feeds.LOGINS.records(open_landing(spark, source))
         .where(records.is_good_record())
-        .select("file_name", written.alias("written"), parse_epoch_millis(written).alias("time"))
+        .select("file_name", written.alias("written"), epoch_millis(written).alias("time"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("attempts"),

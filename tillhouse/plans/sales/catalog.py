@@ -84,11 +84,11 @@ def coupon_effectiveness(spark: SparkSession, source: str) -> DataFrame:
 def unsold_products(spark: SparkSession, source: str, since: str = "2024-04-01") -> DataFrame:
     """Products without a sale at or after ``since``. A sale is a line with units on an order with a time."""
     shop = Shop.at(spark, source)
-    lines = shop["order_items"].where(F.col("amount") > 0)
+    lines = shop["order_items"].where(F.col("amount") > 0).select("product_id", "order_id").distinct()
     sales = (
         lookup(lines, facts.dated_orders(shop), "order_id", how="inner")
         .groupBy("product_id")
-        .agg(F.max("created_at").alias("last_sold_at"), F.count_distinct("order_id").alias("past_orders"))
+        .agg(F.max("created_at").alias("last_sold_at"), F.count("*").alias("past_orders"))
     )
     return (
         known_ids(shop["products"], "product_id")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions import times
 from tillhouse.functions.cells import finite
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.text import label_or
+from tillhouse.functions.times import day_of, day_of_month, daypart, month_of
 from tillhouse.operators.joins import lookup_group
 from tillhouse.operators.ranking import distribution, median
 from tillhouse.operators.versions import latest
@@ -19,7 +19,7 @@ def order_status_mix(spark: SparkSession, source: str) -> DataFrame:
     """How each month's orders divide among their current statuses, ignoring case and outer spaces."""
     current = latest(Shop.at(spark, source)["customer_orders"], "id", "loaded_at", *schemas.ORDER_DETAILS)
     mix = current.groupBy(
-        times.month_of("created_at").alias("month"), label_or(F.upper("status"), "UNKNOWN").alias("status")
+        month_of("created_at").alias("month"), label_or(F.upper("status"), "UNKNOWN").alias("status")
     ).agg(F.count("*").alias("orders"))
     months = mix.groupBy("month").agg(F.sum("orders").alias("month_orders"))
     return lookup_group(mix, months, "month").select(
@@ -27,13 +27,13 @@ def order_status_mix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def day_of_month(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_day_of_month(spark: SparkSession, source: str) -> DataFrame:
     """Orders and revenue per day of the month, and per date, which makes the 31st comparable with the rest."""
     days = (
         facts.valued_orders(Shop.at(spark, source))
-        .groupBy(times.day_of_month("created_at").alias("day"))
+        .groupBy(day_of_month("created_at").alias("day"))
         .agg(
-            F.count_distinct(times.day_of("created_at")).alias("dates"),
+            F.count_distinct(day_of("created_at")).alias("dates"),
             F.count("*").alias("orders"),
             F.sum("revenue").alias("revenue"),
         )
@@ -41,11 +41,11 @@ def day_of_month(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(days).withColumn("revenue_per_date", F.try_divide("revenue", "dates"))
 
 
-def daypart(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_daypart(spark: SparkSession, source: str) -> DataFrame:
     """Orders, buyers and revenue per month and part of the day, labelled as in the login mart."""
     return as_doubles(
         facts.valued_orders(Shop.at(spark, source))
-        .groupBy(times.month_of("created_at").alias("month"), times.daypart("created_at").alias("waktu"))
+        .groupBy(month_of("created_at").alias("month"), daypart("created_at").alias("waktu"))
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("buyers"),

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Deliveries are many small files, of which the default would give a task only 32.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streaming and iterative jobs run the same plans again and again, more of them than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls per expression.

@@ -7,6 +7,7 @@ one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse import storage
 
+log = logging.getLogger(__name__)
+
 COMMIT_COLUMN = "commit_no"
 MARKER = "_COMMIT"
 
@@ -44,6 +47,7 @@ class CommitFolder:
 
     def commit(self, number: int, details: dict) -> None:
         storage.write_text(self.spark, self._marker(number), json.dumps(details))
+        log.info("Committed %s", self.subfolder(number))
 
     def write(self, write_into: Callable[[str], None]) -> str:
         """Have ``write_into`` fill a new subfolder, commit it and return its path."""

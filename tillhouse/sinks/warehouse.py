@@ -1,5 +1,6 @@
 """Warehouse tables: plain Parquet, written so that a failed or repeated run does no harm."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,10 +15,11 @@ from tillhouse.session import scratch_folder
 from tillhouse.sinks.commits import COMMIT_COLUMN, CommitFolder
 from tillhouse.steps import run_each
 
+log = logging.getLogger(__name__)
+
 Mark = int | str | None
 
 REMOVED = "_removed"
-UPSERTS_BEFORE_COMPACTION = 16
 
 
 def _is_kept() -> Column:
@@ -108,7 +110,8 @@ class Table:
     def store(self, build: Callable[[], DataFrame], refresh: bool = False) -> "Table":
         """Store what ``build`` returns, unless the table exists and no refresh is asked for."""
         if refresh or not self.exists():
-            self.replace(build())
+            return self.replace(build())
+        log.info("%s exists and stays as it is", self.path)
         return self
 
     def stage(self, rows: DataFrame, mark: Mark = None) -> Version:
@@ -129,14 +132,11 @@ class Table:
     def upsert(self, rows: DataFrame, mark: Mark = None) -> "Table":
         """Insert or overwrite rows by key; no key may come twice. A true in the column ``REMOVED`` deletes.
 
-        Only these rows are written. They take precedence when the table is read, and are folded into it
-        after a number of upserts.
+        Only these rows are written. They take precedence when the table is read, until ``compact`` folds them in.
         """
         if not self.key:
             raise ValueError(f"Table {self.name} needs a key for an upsert")
-        if len(self._extend(rows, mark)._required().parts) > UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return self
+        return self._extend(rows, mark)
 
     def compact(self) -> Version:
         """Rewrite a table that appends or upserts have spread over several commits as a single one."""

@@ -47,7 +47,7 @@ def read_dataset(
     if reader == "csv":
         rows = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(columns))
     elif reader == "avro":
-        rows = spark.read.format(AVRO_FORMAT).load(path)
+        rows = _read_avro(spark, path, columns or {})
     else:
         rows = spark.read.parquet(path, mergeSchema=True)
     return with_columns(rows, columns) if columns else rows
@@ -75,6 +75,12 @@ def _converted(value: Column, from_type: str, to_type: str) -> Column:
     return value.try_cast(to_type)
 
 
+def _read_avro(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    """Spark takes the schema from one file, so declared columns that this file lacks are asked for by name."""
+    sampled = dict(spark.read.format(AVRO_FORMAT).load(path).dtypes)
+    return spark.read.format(AVRO_FORMAT).schema(schemas.ddl({**columns, **sampled})).load(path)
+
+
 def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool, as_text: bool) -> DataFrame:
     """One scan per distinct header, because a single scan would align the shards by position, not by name."""
     first_lines = (

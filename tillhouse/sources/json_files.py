@@ -14,6 +14,8 @@ from tillhouse.sources import records
 
 OBJECT = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How a variant prints a large or small double: sign, first digit, other digits without trailing zeros, exponent.
+SCIENTIFIC = r"\A(-?)(\d)\.(\d*?)0*E(-?\d+)\z"
 # The kind of a value by the first character of its JSON text. Anything else, nested values too, is a string.
 KINDS = {**dict.fromkeys("-0123456789", NUMBER), "t": "boolean", "f": "boolean"}
 
@@ -113,13 +115,22 @@ def _is_nested(value: Column) -> Column:
 
 def _text(value: Column, token: Column) -> Column:
     """A value from its JSON text: strings as they are, numbers in their shortest plain form (17.0 is 17)."""
-    # Numbers with an exponent were parsed as doubles. A decimal drops its trailing zeros in a variant.
-    plain = F.to_json(token.try_cast("decimal(38,19)").cast("variant"))
-    is_double = token.contains("E") | token.endswith(".0")
     return (
         F.when(token == "null", None)
         .when(token.contains("\\"), value.cast("string"))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
-        .when(is_double & (plain.try_cast("double") == token.try_cast("double")), plain)
+        .when(token.endswith(".0"), F.substring_index(token, ".", 1))
+        .when(token.contains("E") & token.rlike(SCIENTIFIC), _without_exponent(token))
         .otherwise(token)
     )
+
+
+def _without_exponent(token: Column) -> Column:
+    sign, first, rest, exponent = (F.regexp_extract(token, SCIENTIFIC, group) for group in (1, 2, 3, 4))
+    digits, point = F.concat(first, rest), exponent.cast("int") + 1
+    return F.concat(
+        sign,
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point < F.length(digits), F.overlay(digits, F.lit("."), point + 1, 0))
+        .otherwise(F.rpad(digits, point, "0")),
+    )

@@ -39,9 +39,11 @@ class LiveOrderStatus(LiveTable):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = batch.where(F.col("id").isNotNull())
-        statuses = unseen(arrived.select("id", "status").dropna(), self._statuses.read(), "id", "status")
-        statuses = materialize(statuses.distinct())
-        rows = [among(self.read(), arrived, "id"), arrived, statuses.select("id", F.lit(1).alias("statuses_seen"))]
+        # Ids grow with time, so the range of a batch lets the scans skip most files of the two tables.
+        in_range = F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first())
+        known, seen = self.read().where(in_range), self._statuses.read().where(in_range)
+        statuses = materialize(unseen(arrived.select("id", "status").dropna(), seen, "id", "status").distinct())
+        rows = [among(known, arrived, "id"), arrived, statuses.select("id", F.lit(1).alias("statuses_seen"))]
         merged = (
             union_all(rows)
             .groupBy("id")
