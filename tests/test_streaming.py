@@ -75,7 +75,7 @@ def test_each_shard_is_loaded_once_by_name(spark, warehouse, tmp_path):
             os.utime(tmp_path / "landing" / "customer_old.csv", (1e9, 1e9))
         return incremental_shards(spark, source, warehouse.location).select("file_name", "id")
 
-    assert_same_rows(run({"customer_0.csv": "id\n1\n1,2\n", "notes.txt": "hello"}), [("customer_0.csv", 1)])
+    assert_same_rows(run({"customer_0.csv": "id\n1\n1,2\n", "notes[1].txt": "hello"}), [("customer_0.csv", 1)])
     with stopping_before_commit("live_customers"), pytest.raises(StreamingQueryException, match="Stopped"):
         run({"customer_old.csv": "id\n1\n1,2\n"})
     for files in ({}, {"customer_0.csv": "id\n9\n"}):

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.operators.joins import lookup, lookup_group
-from tillhouse.session import materialize
+from tillhouse.operators.joins import lookup, lookup_group, union_all
+from tillhouse.session import materialize, small_frame
 
 GIANT_SIZE = 500
 TILE_SIZE = 200
@@ -40,6 +40,7 @@ class Baskets:
         self.members = materialize(lookup_group(members, sizes, "basket"))
 
     def count(self) -> int:
+        """The number of baskets, from the number of members per basket size."""
         per_size = self.members.groupBy("size").count()
         return per_size.agg(total(F.expr("count div size"))).first()[0]
 
@@ -65,18 +66,12 @@ class Baskets:
         """Each ``item`` that shares a basket with any other, and the number of such ``neighbours``."""
         members, giants = self._set_giants_aside(MAX_GIANTS_FOR_NEIGHBOURS)
         pairs = self._pairs(members, [], "a", "b").select("a", "b").distinct()
+        parts = []
         if giants is not None:
             pairs = _with_shared_giants(pairs, ["a", "b"], giants).where(F.col("shared_giants") == 0)
-        met = pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours"))
-        if giants is not None:
-            items_by_bits = dict(giants.groupBy("bits").count().collect())
-            reach = [
-                (bits, sum(items for others, items in items_by_bits.items() if others & bits) - 1)
-                for bits in items_by_bits
-            ]
-            reach = giants.sparkSession.createDataFrame(reach, "bits bigint, neighbours bigint")
-            met = met.unionByName(giants.join(F.broadcast(reach), "bits").drop("bits"))
-        return met.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+            parts.append(_neighbours_in_giants(giants))
+        parts.append(pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours")))
+        return union_all(parts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def _levels(self, min_baskets: int, keep: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """The frequent sets of each size, each grown from two of the size before that share a basket."""
@@ -114,10 +109,8 @@ class Baskets:
         """The items ``first`` < ``second`` of the members that agree in basket and ``prefix``."""
         group, parts = ["basket", "size", *prefix], F.ceil(F.col("size") / self._tile_size)
         # A basket is hashed into parts, most into one. Each tile joins one part to one other, or to itself.
-        tiled = (
-            members.where(F.col("size") >= len(prefix) + 2)
-            .select(*group, "item", F.pmod(F.xxhash64("item"), parts), F.explode(F.sequence(F.lit(0), parts - 1)))
-        )
+        own_part, each_part = F.pmod(F.xxhash64("item"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+        tiled = members.where(F.col("size") >= len(prefix) + 2).select(*group, "item", own_part, each_part)
         firsts, seconds = tiled.toDF(*group, first, "row", "column"), tiled.toDF(*group, second, "column", "row")
         return (
             firsts.join(seconds.hint("merge"), [*group, "row", "column"])
@@ -132,3 +125,11 @@ def _with_shared_giants(sets: DataFrame, items: Sequence[str], giants: DataFrame
         sets = lookup(sets, giants.toDF(item, f"{item}_bits"), item)
     shared = reduce(lambda bits, other: bits.bitwiseAND(other), [F.col(f"{item}_bits") for item in items])
     return sets.withColumn("shared_giants", or_zero(F.bit_count(shared)))
+
+
+def _neighbours_in_giants(giants: DataFrame) -> DataFrame:
+    """Per ``item``, how many others share a giant with it. That depends only on its bits, which have few values."""
+    items_with = dict(giants.groupBy("bits").count().collect())
+    reach = [(bits, sum(items_with[other] for other in items_with if other & bits) - 1) for bits in items_with]
+    by_bits = small_frame(giants.sparkSession, reach, "bits bigint, neighbours bigint")
+    return giants.join(F.broadcast(by_bits), "bits").drop("bits")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import file_names
 from tillhouse.plans.ingest.feeds import Feed
 from tillhouse.plans.ingest.loads import stage_load
+from tillhouse.session import small_frame
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.landing import list_landing
 from tillhouse.sources.shop import Shop
@@ -44,7 +45,7 @@ def load_entries(patterns: dict[str, str], files: DataFrame, warehouse: Warehous
 
     outcomes = zip(patterns, run_each(warehouse.spark, load, patterns))
     report = [(name, status, file_counts[name], rows, columns) for name, (status, rows, columns) in outcomes]
-    return warehouse.spark.createDataFrame(report, REPORT)
+    return small_frame(warehouse.spark, report, REPORT)
 
 
 def load_manifest(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles
 from tillhouse.plans.customers.value import buyers
+from tillhouse.session import small_frame
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 
@@ -35,7 +36,7 @@ def fit_segments(customers: DataFrame, segments: int, seed: int = 0) -> DataFram
         model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(points)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
     rows = [(segment, centre, means, deviations) for segment, centre in enumerate(centres)]
-    return customers.sparkSession.createDataFrame(rows, CENTRES)
+    return small_frame(customers.sparkSession, rows, CENTRES)
 
 
 def assign_segments(customers: DataFrame, centres: DataFrame) -> DataFrame:

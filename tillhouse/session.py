@@ -3,11 +3,13 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse import storage
 
@@ -75,6 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. By way of Arrow they become part of the plan and need no Python workers."""
+    columns = StructType.fromDDL(schema)
+    table = pa.table({name: [row[place] for row in rows] for place, name in enumerate(columns.names)})
+    return spark.createDataFrame(table, columns)
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Reshuffle a scan too small to give every core a split, before a step that costs far more than scanning."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

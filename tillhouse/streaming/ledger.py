@@ -32,6 +32,7 @@ class Ledger:
 
     def in_months_of(self, rows: DataFrame, *times: Column | str) -> DataFrame:
         """The remembered rows of the months in which any of the ``times`` of ``rows`` lie."""
+        # At most one row per calendar month. As literals they prune the table's partitions.
         months = rows.select(F.explode(F.array(*map(month_of, times)))).distinct().collect()
         month = F.col("month")
         is_wanted = month.isin([day for (day,) in months if day])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.file_names import percent_decoded, storable
 from tillhouse.plans.changes.batches import load_periods
 from tillhouse.plans.ingest import feeds
 from tillhouse.plans.ingest.feeds import Feed
@@ -23,25 +24,30 @@ class LiveShards(LiveTable):
         self.issues = warehouse.table(f"live_{feed.table}_issues")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        with self._feed.read(batch).read_once() as delivery:
+        # Spark's file source repeats the files of a batch if any name in it has a glob character, like "a[1].txt".
+        with self._feed.read(batch.dropDuplicates(["file_name"])).read_once() as delivery:
             self.issues.append(delivery.issues(), number)
             self.table.append(delivery.declared_rows("file_name"), number)
 
     def load_new_files(self, folder: str) -> "LiveShards":
         """Load the files of ``folder`` that no earlier run has loaded, and end when none is waiting."""
-        self.drain(landing.watch_folder(self.table.spark, folder, FILES_PER_BATCH))
+        self.drain(self._watch(folder))
         return self
 
     def load_archived_files(self, archive: DataFrame, runs: int) -> "LiveShards":
         """Unpack archived files into a folder in their order of arrival, and load them over several runs."""
-        folder = f"{self.table.path}/_feed/landing"
-        files = self._feed.select(archive).withColumnRenamed("arrived_at", "loaded_at")
+        folder, name = f"{self.table.path}/_feed/landing", F.col("file_name")
+        files = self._feed.select(archive).withColumns(
+            {"file_name": storable(name), "loaded_at": F.col("arrived_at"), "piece_no": F.lit(0)}
+        )
         for period in load_periods([files], runs):
-            arriving = landing.missing_from(folder, period.of(files), F.col("file_name"))
-            write_named_files(arriving.withColumn("piece_no", F.lit(0)), folder)
-            self.load_new_files(folder)
+            write_named_files(landing.missing_from(folder, period.of(files), name), folder)
+            self.drain(self._watch(folder).withColumn("file_name", percent_decoded(name)))
         return self
 
+    def _watch(self, folder: str) -> DataFrame:
+        return landing.watch_folder(self.table.spark, folder, FILES_PER_BATCH)
+
 
 def incremental_shards(spark: SparkSession, source: str, target: str | None = None, runs: int = 2) -> DataFrame:
     """Load newly arrived customer CSV shards as a file stream, each file exactly once."""
