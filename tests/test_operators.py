@@ -3,13 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, permutations, product
+from operator import ge, le
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, rows_of
+from tests.support.shops import odd_tables
 from tillhouse import schemas
-from tillhouse.operators import pagerank
+from tillhouse.operators import asof, pagerank
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ranking import running_totals
@@ -78,6 +80,24 @@ def test_running_totals_carry_across_ranges(strained_spark):
     assert_same_rows(totals, [(*row, *sums) for row, sums in zip(rows, expected)])
 
 
+@pytest.mark.parametrize("busy_rows", [30, 10_000])
+@pytest.mark.parametrize(
+    "search, nearest, is_eligible", [(asof.latest_at_or_before, max, le), (asof.earliest_at_or_after, min, ge)]
+)
+def test_as_of_matches_for_quiet_and_busy_keys(strained_spark, monkeypatch, busy_rows, search, nearest, is_eligible):
+    monkeypatch.setattr(asof, "BUSY_ROWS", busy_rows)
+    logins = [(key, time) for _, key, _, time, _ in odd_tables()["login_attempts"]]
+    events, rows = logins[:50], logins[50:400]
+
+    def expected(key, time):
+        own = [other for owner, other in events if None not in (key, time, other) and owner == key]
+        return nearest((other for other in own if is_eligible(other, time)), default=None)
+
+    row_frame = strained_spark.createDataFrame(rows, "key bigint, time timestamp_ntz")
+    event_frame = strained_spark.createDataFrame(events, "key bigint, event timestamp_ntz")
+    assert_same_rows(search(row_frame, "time", event_frame, "event", "key"), [(*row, expected(*row)) for row in rows])
+
+
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
         return len(a) + len(b)

@@ -1,50 +1,76 @@
 """As-of matching: for each row, the time of the nearest event with the same key.
 
-A range join would pair every row with every event of its key, and a window over the key would sort a busy
-key in one task. Here a window sees either the distinct instants of one key on one day, or one row per day
-of a key.
+A range join would pair every row with every event of its key. Here rows and events are sorted into one
+timeline per key instead, in a single shuffle. The few keys too busy for one task are sorted day by day.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup, not_among, union_all
+from tillhouse.session import materialize
+
+# A key with more rows and events than this is split over tasks.
+BUSY_ROWS = 50_000
 
 
 def latest_at_or_before(rows: DataFrame, time: str, events: DataFrame, event_time: str, key: str) -> DataFrame:
     """Add the column ``event_time``: that of the last event at or before the row's ``time``, or null."""
-    return _nearest(rows, time, events, event_time, key, F.max, F.asc)
+    return _Search(key, time, event_time, F.max, F.asc_nulls_first).run(rows, events)
 
 
 def earliest_at_or_after(rows: DataFrame, time: str, events: DataFrame, event_time: str, key: str) -> DataFrame:
     """Add the column ``event_time``: that of the first event at or after the row's ``time``, or null."""
-    return _nearest(rows, time, events, event_time, key, F.min, F.desc)
-
-
-def _nearest(
-    rows: DataFrame, time: str, events: DataFrame, event_time: str, key: str, nearest: Callable, order: Callable
-) -> DataFrame:
-    instants = (
-        events.select(key, F.col(event_time).alias(time), event_time)
-        .unionByName(rows.select(key, time), allowMissingColumns=True)
-        .where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, time)
-        .agg(F.max(event_time).alias(event_time))
-        .withColumn("_day", day_of(time))
-    )
-    other_days = Window.partitionBy(key).orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        instants.groupBy(key, "_day")
-        .agg(nearest(event_time).alias(event_time))
-        .select(key, "_day", nearest(event_time).over(other_days).alias("_carried"))
-    )
-    same_day = Window.partitionBy(key, "_day").orderBy(order(time)).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        instants.withColumn(event_time, nearest(event_time).over(same_day))
-        .join(carried, [key, "_day"])
-        .select(key, time, F.coalesce(event_time, "_carried").alias(event_time))
-    )
-    return lookup(rows, answers, key, time)
+    return _Search(key, time, event_time, F.min, F.desc_nulls_first).run(rows, events)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Walks through time in ``order``, and picks the ``nearest`` of the events that it has passed."""
+
+    key: str
+    time: str
+    event_time: str
+    nearest: Callable[[str], Column]
+    order: Callable[[str], Column]
+
+    def run(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+        events = events.select(self.key, F.col(self.event_time).alias(self.time), self.event_time).dropna()
+        timeline = union_all([rows, events]).withColumn("_is_row", F.col(self.event_time).isNull())
+        busy = materialize(timeline.groupBy(self.key).count().where(F.col("count") > BUSY_ROWS))
+        if busy.isEmpty():
+            found = self._walk(timeline, self.key)
+        else:
+            quiet = self._walk(not_among(timeline, busy, self.key), self.key)
+            answers = self._walk_by_day(among(timeline, busy, self.key))
+            found = union_all([quiet, lookup(among(rows, busy, self.key), answers, self.key, self.time)])
+        return found.select(*rows.columns, self.event_time)
+
+    def _walk(self, timeline: DataFrame, *groups: str) -> DataFrame:
+        """The rows of the timeline, each with the nearest event of its own group."""
+        events_first = Window.partitionBy(*groups).orderBy(self.order(self.time), "_is_row")
+        passed = events_first.rowsBetween(Window.unboundedPreceding, 0)
+        return timeline.withColumn(self.event_time, self.nearest(self.event_time).over(passed)).where("_is_row")
+
+    def _walk_by_day(self, timeline: DataFrame) -> DataFrame:
+        """The answer per key and instant. A window sees the distinct instants of one day, or one row per day."""
+        instants = (
+            timeline.where(F.col(self.time).isNotNull())
+            .select(self.key, self.time, self.event_time, "_is_row", day_of(self.time).alias("_day"))
+            .distinct()
+        )
+        other_days = Window.partitionBy(self.key).orderBy(self.order("_day")).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            instants.groupBy(self.key, "_day")
+            .agg(self.nearest(self.event_time).alias("_carried"))
+            .withColumn("_carried", self.nearest("_carried").over(other_days))
+        )
+        return (
+            self._walk(instants, self.key, "_day")
+            .join(carried, [self.key, "_day"])
+            .select(self.key, self.time, F.coalesce(self.event_time, "_carried").alias(self.event_time))
+        )

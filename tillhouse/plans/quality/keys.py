@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.text import names_where
-from tillhouse.operators.joins import union_all, union_labelled
+from tillhouse.operators.joins import among, union_all, union_labelled
 from tillhouse.operators.versions import copies
+from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop
+from tillhouse.steps import run_each
 
 # The tables whose id is a declared primary key, with their declared text lengths.
 CONSTRAINTS = {
@@ -72,8 +74,10 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     compared = rows.drop("id").columns
+    # Few ids repeat, so they are found from the id column alone before any whole rows are compared.
+    repeated = materialize(copies(rows, "id", "copies").where(F.col("copies") > 1))
     return (
-        rows.where(F.col("id").isNotNull())
+        among(rows, repeated, "id")
         .groupBy("id", *compared)
         .count()
         .groupBy("id")
@@ -82,7 +86,6 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             names_where({name: varies(name) for name in compared}).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -109,9 +112,8 @@ def referential_audit(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
     """Every repeated id, to tell harmless copies (one version) from rows that contradict each other."""
     shop = Shop.at(spark, source)
-    return union_labelled(
-        {table: repeated_ids(shop[table].drop("loaded_at")) for table in TABLES_WITH_IDS}, "table_name"
-    )
+    reports = run_each(spark, lambda table: repeated_ids(shop[table].drop("loaded_at")), TABLES_WITH_IDS)
+    return union_labelled(dict(zip(TABLES_WITH_IDS, reports)), "table_name")
 
 
 def payment_sequence_audit(spark: SparkSession, source: str) -> DataFrame:
