@@ -5,6 +5,9 @@ import pytest
 from tillhouse.session import build_session
 from tillhouse.sinks.warehouse import Warehouse
 
+# The tests run thousands of tiny jobs, for which compiling quickly pays more than compiling well.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     # Two attempts per task, so that tests can lose one.

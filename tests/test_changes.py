@@ -50,6 +50,7 @@ def test_a_delivery_fills_in_and_corrects_orders_once(spark, warehouse, tmp_path
     files = {
         "order_b.parquet": parquet_file(id=[1, 2, None], status=["SHIPPED", "PAID", "LOST"]),
         "order_a.parquet": parquet_file(id=[1, 3, 4], status=["DELIVERED", None, None]),
+        # Made up and cut short on purpose.
         "order_cut.parquet": "PAR1",
     }
     source = write_archive(tmp_path / "shop", files, customer_orders=stored)

@@ -48,6 +48,12 @@ def test_a_failed_export_keeps_the_one_before(spark, tmp_path):
     assert_same_rows(export.read(), [(0,)])
 
 
+def test_a_finished_export_is_skipped_only_if_asked(spark, tmp_path):
+    export = Export(spark, str(tmp_path / "ids.parquet")).write(spark.range(1), skip_finished=True)
+    assert export.write(spark.range(2), skip_finished=True).read().count() == 1
+    assert export.write(spark.range(3)).read().count() == 3
+
+
 def test_a_task_that_runs_twice_leaves_its_files_once(spark, tmp_path):
     def encode(rows, out):
         numbers = [number for (number,) in rows]
@@ -118,6 +124,12 @@ def test_large_csv_shards_align_by_name(spark, tmp_path, line_breaks_in_cells):
     assert_same_rows(rows, [(1, "00123"), (2, '4"5'), (3, None)])
 
 
+@pytest.mark.parametrize("name, content", [("a.csv", "id\n1\n2,3\n"), ("a.json", '[{"id": 1'), ("a.xlsx", "PK")])
+def test_a_broken_file_fails_the_read_of_a_data_set(spark, tmp_path, name, content):
+    with pytest.raises(Exception, match=name):
+        read_dataset(spark, f"{write_folder(tmp_path, {name: content})}/{name}", {"id": "bigint"}).collect()
+
+
 def test_nan_in_a_large_data_set_is_null_and_never_zero(spark, tmp_path):
     content = avro_file({"coupon_id": "double"}, [(float("nan"),), (3.0,), (3.5,), (1e30,)])
     path = f"{write_folder(tmp_path, {'lines.avro': content})}/lines.avro"

@@ -18,6 +18,7 @@ from tests.support.shops import ODD_TEXTS
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
 from tillhouse.sources import landing
 from tillhouse.sources.conform import Conformed, Layout
+from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.datasets import AVRO_FORMAT
 from tillhouse.sources.formats import read_matching
 
@@ -55,6 +56,11 @@ def test_csv_quoting_line_ends_and_record_widths(read):
     ]
 
 
+def test_the_words_for_null_can_be_chosen(spark, tmp_path):
+    files = landing.open_landing(spark, write_folder(tmp_path, {"f.csv": 'a,b,c\nNA,,"NA"\n'}))
+    assert cells_by_file(read_csv(files, null_values=["NA"]))["f.csv"][1] == [None, "", None]
+
+
 def test_broken_csv_gives_no_records(read):
     broken = {"cut.csv": 'a\n1\n"open', "trailing.csv": 'a\n"x"y\n', "latin.csv": b"a\n\xe9\n"}
     expected = dict.fromkeys(broken) | {"header.csv": [["a"]], "blank.csv": [[]]}

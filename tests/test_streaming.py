@@ -9,8 +9,10 @@ from tests.support.deliveries import write_folder
 from tests.support.faults import stopping_before_commit
 from tests.support.rows import assert_matches_sql, assert_same_rows, at
 from tests.support.shops import odd_tables, write_shop
+from tillhouse import schemas, storage
 from tillhouse.jobs import statement_of
-from tillhouse.sources.shop import Shop
+from tillhouse.session import materialize
+from tillhouse.sources.shop import TABLES, Shop
 from tillhouse.streaming import logins, marts, orders
 from tillhouse.streaming.shards import incremental_shards
 
@@ -44,6 +46,28 @@ def test_a_batch_that_was_applied_but_not_checkpointed_counts_once(spark, wareho
     assert_matches_sql(mart.read(), statement_of(marts.stream_category_summary), folder)
 
 
+def test_a_running_stream_alerts_across_batches_and_leaves_no_scratch_behind(spark, warehouse, tmp_path, monkeypatch):
+    def noting_files(rows):
+        stored = materialize(rows)
+        scratch_files.extend(stored.inputFiles())
+        return stored
+
+    feed, scratch_files = tmp_path / "feed", []
+    monkeypatch.setattr(logins, "materialize", noting_files)
+    schema, alerts = schemas.ddl(TABLES["login_attempts"]), logins.LiveAlerts(warehouse)
+    times = [at("2024-01-31 23:59"), at("2024-02-01 00:01")]
+    query = alerts.follow(spark.readStream.schema(schema).parquet(f"{feed}/*"), processingTime="1 second")
+    try:
+        for number, time in enumerate(times):
+            failures = [(key, 7, False, time, time) for key in range(3)]
+            spark.createDataFrame(failures, schema).coalesce(1).write.parquet(f"{feed}/{number}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(alerts.read(), [(7, at("2024-01-31 23:55"), 6, times[1])])
+    assert scratch_files and not any(storage.exists(spark, file) for file in scratch_files)
+
+
 def test_a_late_attempt_joins_two_sessions(spark, warehouse, tmp_path):
     def sessions_after(attempts):
         shop = write_shop(tmp_path / str(len(attempts)), login_attempts=attempts)

@@ -19,14 +19,14 @@ def product_pairs(spark: SparkSession, source: str, min_baskets: int = 3) -> Dat
     pairs = baskets.frequent_pairs(min_baskets).toDF("product_a", "product_b", "baskets")
     pairs = lookup(pairs, baskets.item_counts().toDF("product_a", "baskets_a"), "product_a")
     pairs = lookup(pairs, baskets.item_counts().toDF("product_b", "baskets_b"), "product_b")
-    confidence_ab = F.col("baskets") / F.col("baskets_a")
+    shared, with_a, with_b = (F.col(name).cast("double") for name in ("baskets", "baskets_a", "baskets_b"))
     return pairs.select(
         "product_a",
         "product_b",
         "baskets",
-        confidence_ab.alias("confidence_ab"),
-        (F.col("baskets") / F.col("baskets_b")).alias("confidence_ba"),
-        (confidence_ab * baskets.count() / F.col("baskets_b")).alias("lift"),
+        (shared / with_a).alias("confidence_ab"),
+        (shared / with_b).alias("confidence_ba"),
+        (shared * baskets.count() / (with_a * with_b)).alias("lift"),
     )
 
 

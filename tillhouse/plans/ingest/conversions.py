@@ -139,14 +139,12 @@ def convert_csv_json(
     """
     output = Warehouse(spark, target)
     export = Export(spark, f"{output.location}/{name}.json")
-    names = F.array_distinct("columns")
-    record = F.map_from_arrays(names, F.transform(names, lambda column: records.of_column("cells", column)))
+    as_text = dict.fromkeys(columns, "string")
     with cached(read_csv(named(open_landing(spark, source), pattern), null_values=())) as delivered:
-        report_issues(f"{name}.json", Conformed(delivered).issues(), output)
-        objects = delivered.where(records.is_good_record()).select(F.to_json(record))
+        report_issues(f"{name}.json", Conformed(delivered, Layout(as_text)).issues(), output)
+        objects = delivered.where(records.is_good_record()).select(records.as_json_object())
         export.write(objects, writer=write_json_objects)
-    as_text = schemas.ddl(dict.fromkeys(columns, "string"))
-    return spark.read.schema(as_text).json(export.folder(), multiLine=True)
+    return spark.read.schema(schemas.ddl(as_text)).json(export.folder(), multiLine=True)
 
 
 def json_files_to_csv(files: DataFrame, output: Warehouse, name: str) -> str:

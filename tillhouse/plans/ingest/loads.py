@@ -134,14 +134,21 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def load_dataset(
-    spark: SparkSession, source: str, target: str | None = None, table: str = "order_items", files: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    table: str = "order_items",
+    files: str | None = None,
+    line_breaks_in_cells: bool = False,
 ) -> DataFrame:
     """Replace a base table with a large, well-formed extract, read by Spark's own splittable sources.
 
     ``files`` is a file, folder or glob in ``source``, by default ``<table>.parquet``, and its extension gives
-    the format. Rows without a ``loaded_at`` get the time of this load.
+    the format. Rows without a ``loaded_at`` get the time of this load. A broken file fails the load, and a CSV
+    file with ``line_breaks_in_cells`` is read by a single task.
     """
-    rows = read_dataset(spark, f"{source}/{files or f'{table}.parquet'}", TABLES[table])
+    path = f"{source}/{files or f'{table}.parquet'}"
+    rows = read_dataset(spark, path, TABLES[table], line_breaks_in_cells=line_breaks_in_cells)
     if "loaded_at" in rows.columns:
         now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
         rows = rows.withColumn("loaded_at", F.coalesce("loaded_at", now))

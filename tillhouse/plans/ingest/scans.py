@@ -58,8 +58,6 @@ def scan_avro(spark: SparkSession, source: str) -> DataFrame:
 
 def scan_by_extension(spark: SparkSession, source: str) -> DataFrame:
     """Every record of every readable file as a JSON object of text, to search a delivery across formats."""
-    names = F.array_distinct(F.array_compact("columns"))
-    record = F.map_from_arrays(names, F.transform(names, lambda name: records.of_column("cells", name)))
     return (
         read_supported(open_landing(spark, source))
         .where(records.is_good_record())
@@ -67,7 +65,7 @@ def scan_by_extension(spark: SparkSession, source: str) -> DataFrame:
             "file_name",
             file_names.reader(F.col("file_name")).alias("reader"),
             "record_no",
-            F.to_json(record).alias("record"),
+            records.as_json_object().alias("record"),
         )
     )
 

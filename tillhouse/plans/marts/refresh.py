@@ -1,7 +1,5 @@
 """Bringing stored marts up to date: in full, or by adding only what is new."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tillhouse.operators.joins import lookup_group
 from tillhouse.plans.changes.batches import LoadPeriod, load_periods
 from tillhouse.plans.marts.build import store_mart
 from tillhouse.plans.marts.definitions import lines_with_orders
+from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.shop import Shop
 
@@ -31,16 +30,25 @@ def refresh_stale_mart(
     return as_doubles(both.where(~is_same).select(*key, "old_products", "new_products", "old_money", "new_money"))
 
 
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", month_of("created_at"))
+
+
+def _loads_after(shop: Shop, last_load: str | None) -> LoadPeriod | None:
+    return next(load_periods([shop["customer_orders"], shop["order_items"]], 1, after=last_load), None)
+
+
 def add_loads(mart: Table, shop: Shop, period: LoadPeriod) -> None:
     """Append to the order line mart the pairs of order and line of which the later came in ``period``."""
     orders, lines = shop["customer_orders"], shop["order_items"]
-    so_far = LoadPeriod(None, period.through)
-    pairs = lines_with_orders(shop.using(customer_orders=so_far.of(orders), order_items=period.of(lines)))
+    # Once their size is known, Spark broadcasts a small increment and the large tables are only scanned.
+    new_orders, new_lines = materialize(period.of(orders)), materialize(period.of(lines))
+    orders_so_far = LoadPeriod(None, period.through).of(orders)
+    pairs = lines_with_orders(shop.using(customer_orders=orders_so_far, order_items=new_lines))
     if period.after is not None:
-        earlier = LoadPeriod(None, period.after)
-        late_orders = shop.using(customer_orders=period.of(orders), order_items=earlier.of(lines))
-        pairs = pairs.unionByName(lines_with_orders(late_orders))
-    mart.append(pairs.withColumn("month", month_of("created_at")), period.through)
+        old_lines = LoadPeriod(None, period.after).of(lines)
+        pairs = pairs.unionByName(lines_with_orders(shop.using(customer_orders=new_orders, order_items=old_lines)))
+    mart.append(_with_month(pairs), period.through)
 
 
 def order_dimension_incremental(
@@ -54,11 +62,11 @@ def order_dimension_incremental(
     shop, mart = Shop.at(spark, source), Warehouse(spark, target).table("order_dimension", partition_by=["month"])
     stored = mart.current()
     if stored is None or stored.partition_by != mart.partition_by:
-        rows = lines_with_orders(shop.loaded_before(built_at)).withColumn("month", month_of("created_at"))
-        last_instant = datetime.fromisoformat(built_at) - timedelta(microseconds=1)
-        mart.replace(rows, last_instant.isoformat(timespec="microseconds"))
+        earlier = shop.loaded_before(built_at)
+        period = _loads_after(earlier, None)
+        mart.replace(_with_month(lines_with_orders(earlier)), period and period.through)
     before = mart.read().groupBy("month").agg(F.count("*").alias("rows_before"))
-    for period in load_periods([shop["customer_orders"], shop["order_items"]], 1, after=mart.mark()):
+    if period := _loads_after(shop, mart.mark()):
         add_loads(mart, shop, period)
     after = mart.read().groupBy("month").agg(F.count("*").alias("rows_after"), total("amount").alias("units_after"))
     return lookup_group(after, before, "month").select(

@@ -42,7 +42,7 @@ def read_dataset(
     """
     reader = reader or reader_for(path)
     if reader in ("json", "excel"):
-        conformed = Conformed(RECORD_READERS[reader](read_folder(spark, path)), Layout(columns or {}))
+        conformed = Conformed(_or_fail(RECORD_READERS[reader](read_folder(spark, path))), Layout(columns or {}))
         return conformed.declared_rows() if columns else conformed.rows()
     if reader == "csv":
         rows = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(columns))
@@ -75,6 +75,11 @@ def _converted(value: Column, from_type: str, to_type: str) -> Column:
     return value.try_cast(to_type)
 
 
+def _or_fail(records: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
+    return records.where(F.when(F.col("problem").isNull(), True).otherwise(failure))
+
+
 def _read_avro(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     """Spark takes the schema from one file, so declared columns that this file lacks are asked for by name."""
     sampled = dict(spark.read.format(AVRO_FORMAT).load(path).dtypes)
@@ -91,13 +96,14 @@ def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool,
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
     )
+    # One row per file, as in the listing that Spark itself holds for any scan.
     shards: dict[str, list[str]] = {}
     for header, file in first_lines.select("header", percent_decoded(F.col("file_path"))).collect():
         # Spark takes every path for a glob pattern.
         shards.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
 
     def scan(header: str, files: list[str]) -> DataFrame:
-        reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False)
+        reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False, mode="FAILFAST")
         if not as_text:
             return reader.csv(files, inferSchema=True)
         (names,) = csv.reader([header])

@@ -58,6 +58,12 @@ def of_column(values: str, name: str | Column) -> Column:
     return F.get(values, (F.array_position("columns", name) - 1).cast("int"))
 
 
+def as_json_object() -> Column:
+    """A record as a JSON object of text, with the names of its own file as keys."""
+    names = F.array_distinct(F.array_compact("columns"))
+    return F.to_json(F.map_from_arrays(names, F.transform(names, lambda name: of_column("cells", name))))
+
+
 def text_content() -> Column:
     """A file's content as text without byte order mark; null unless it is valid UTF-8."""
     content, mark = F.col("content"), codecs.BOM_UTF8
