@@ -4,9 +4,11 @@ import csv
 import io
 import json
 import random
+import sys
 from collections import Counter
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -16,7 +18,7 @@ from tests.support.deliveries import avro_file, parquet_file, raw_workbook, writ
 from tests.support.rows import assert_same_rows, at, rows_of
 from tests.support.shops import ODD_TEXTS
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
-from tillhouse.sources import landing
+from tillhouse.sources import landing, workbooks
 from tillhouse.sources.conform import Conformed, Layout
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.datasets import AVRO_FORMAT
@@ -215,6 +217,17 @@ def test_workbook_cells_keep_their_place_and_type(spark, tmp_path):
     )
 
 
+def test_the_old_binary_format_goes_to_xlrd(monkeypatch):
+    # A stand-in with xlrd's cell type numbers, since the package is optional.
+    stored = [[(1, "id"), (1, "since")], [(0, ""), (1, "")], [(2, 7.0), (3, 45351.0), (4, 1)]]
+    rows = [[SimpleNamespace(ctype=ctype, value=value) for ctype, value in row] for row in stored]
+    book = SimpleNamespace(datemode=0, sheet_by_index=lambda index: SimpleNamespace(get_rows=lambda: rows))
+    types = {"XL_CELL_TEXT": 1, "XL_CELL_NUMBER": 2, "XL_CELL_DATE": 3, "XL_CELL_BOOLEAN": 4}
+    monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda **_: book, **types))
+    decoded = workbooks._decode(workbooks.BINARY_WORKBOOK)
+    assert decoded[:3] == (["id", "since"], [2], [["7", "2024-02-29", "true"]])
+
+
 def test_inferred_types_lose_nothing(read):
     files = {"1.csv": f"zip,id,ratio,flag,long\n00123,17.0,1,TRUE,{10**20}\n", "2.csv": "zip,id,ratio\n45678,3,0.5\n"}
     rows = Conformed(read(files)).rows("file_name")
