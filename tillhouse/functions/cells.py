@@ -31,6 +31,7 @@ def finite(number: Column) -> Column:
 
 
 def epoch_millis(text: Column) -> Column:
+    """Whole milliseconds since 1970 as a zoneless UTC time."""
     return from_epoch_millis(whole_number(text))
 
 

@@ -51,10 +51,12 @@ def feeds_categories(name: Column) -> Column:
 
 
 def feeds_products(name: Column) -> Column:
+    """Product workbooks, but not those of categories, whose names hold the same word."""
     return name.contains(".xls") & name.contains("product") & ~name.contains("product_category")
 
 
 def feeds_suppliers(name: Column) -> Column:
+    """Supplier workbooks. A name can fit both this and another table."""
     return name.contains(".xls") & name.contains("supplier")
 
 

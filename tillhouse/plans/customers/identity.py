@@ -48,7 +48,7 @@ def near_duplicates(customers: DataFrame, accounts_per_salt: int = ACCOUNTS_PER_
 
 
 def _link(*columns: str) -> Column:
-    """A zip code and other tidied texts as one; null if any is. They hold no line break, so that parts them."""
+    """A zip code and other tidied texts as one; null if any is. Line breaks, which they lack, part them."""
     return F.concat("zip_code", *[part for name in columns for part in (F.lit("\n"), name)])
 
 

@@ -49,6 +49,7 @@ def nullable_avro_schema(record_name: str, columns: schemas.Columns) -> str:
 
 
 def columns_of_avro_schema(avro_schema: str) -> schemas.Columns:
+    """The Spark columns for an Avro record of primitive, perhaps nullable, fields."""
     columns = {}
     for field in json.loads(avro_schema)["fields"]:
         branches = field["type"] if isinstance(field["type"], list) else [field["type"]]

@@ -14,6 +14,8 @@ from tillhouse.sources.formats import RECORD_READERS
 
 @dataclass(frozen=True)
 class Feed:
+    """The landing files of one table: those whose name it ``takes``, read by ``reader`` under ``layout``."""
+
     table: str
     takes: Callable[[Column], Column]
     reader: str

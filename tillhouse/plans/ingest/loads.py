@@ -65,6 +65,7 @@ def report_issues(name: str, issues: DataFrame, warehouse: Warehouse) -> None:
 
 
 def stage_load(feed: Feed, files: DataFrame, warehouse: Warehouse, mark: Mark = None) -> StagedLoad:
+    """Write a feed's table and its issues from one pass over the files, without committing either."""
     table = warehouse.table(feed.table)
     with feed.read(files).read_once() as delivery:
         if not delivery.found_columns and table.exists() and not table.read().isEmpty():

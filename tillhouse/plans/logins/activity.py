@@ -30,6 +30,7 @@ def attempts(logins: DataFrame) -> DataFrame:
 
 
 def successes(logins: DataFrame) -> DataFrame:
+    """The placed rows of successful logins, resent ones included."""
     return placed(logins).where("login_successful")
 
 
@@ -41,6 +42,7 @@ def attempt_spans(distinct_attempts: DataFrame) -> DataFrame:
 
 
 def sessions_of(spans: DataFrame) -> DataFrame:
+    """Spans of attempts, or earlier sessions, merged into numbered sessions."""
     return merge_spans(spans, "customer_id", SESSION_GAP, SESSION_COUNTS)
 
 

@@ -40,11 +40,13 @@ def date_dimension(shop: Shop) -> DataFrame:
 
 
 def customer_dimension(shop: Shop) -> DataFrame:
+    """Every customer, keyed from 1 in the order of their ids."""
     members = collapse(shop["customers"], "customer_id", *CUSTOMER_DETAILS)
     return _with_unknown_member(numbered(members, ["customer_id"], "customer_key"), "customer_key")
 
 
 def product_dimension(shop: Shop) -> DataFrame:
+    """Every product with the names of its category and supplier, keyed from 1 in the order of their ids."""
     suppliers = collapse(shop["suppliers"], "supplier_id", "name").withColumnRenamed("name", "supplier_name")
     members = numbered(facts.products(shop), ["product_id"], "product_key")
     members = lookup(lookup(members, facts.categories(shop), "category_id"), suppliers, "supplier_id")

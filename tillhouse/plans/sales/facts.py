@@ -14,6 +14,7 @@ from tillhouse.sources.shop import Shop
 
 
 def orders(shop: Shop) -> DataFrame:
+    """One row per ``order_id`` with its ``customer_id`` and ``created_at``."""
     return collapse(shop["customer_orders"], "order_id", "customer_id", "created_at")
 
 
@@ -22,6 +23,7 @@ def dated_orders(shop: Shop) -> DataFrame:
 
 
 def products(shop: Shop) -> DataFrame:
+    """One row per ``product_id``."""
     columns = ("name", "price", "category_id", "supplier_id")
     return collapse(shop["products"], "product_id", *columns).withColumnRenamed("name", "product_name")
 

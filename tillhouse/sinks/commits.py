@@ -23,6 +23,8 @@ MARKER = "_COMMIT"
 
 @dataclass(frozen=True)
 class CommitFolder:
+    """A folder of numbered writes, of which the last committed one counts."""
+
     spark: SparkSession
     path: str
 

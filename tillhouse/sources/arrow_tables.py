@@ -47,6 +47,7 @@ def _as_text(values: pa.Array) -> tuple[pa.Array, str]:
 
 
 def any_as_text(value) -> str | None:
+    """Text as it is, bytes as hex digits, and anything else as JSON."""
     if value is None or isinstance(value, str):
         return value
     return value.hex() if isinstance(value, bytes) else json.dumps(value, default=str, ensure_ascii=False)

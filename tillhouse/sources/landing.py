@@ -20,6 +20,7 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 
 
 def is_archived(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` holds its files packed into a table rather than as they came."""
     return storage.exists(spark, f"{source}/{ARCHIVE}")
 
 

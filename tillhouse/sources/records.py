@@ -44,6 +44,7 @@ def is_heading() -> Column:
 
 
 def is_good_record() -> Column:
+    """Whether a row is a record that can be loaded."""
     return ~is_heading() & F.col("problem").isNull()
 
 

@@ -33,6 +33,7 @@ STORED_NAMES = {
 
 
 def stored_name(table: str) -> str:
+    """The name that a shop table has in a warehouse."""
     return STORED_NAMES.get(table, table)
 
 

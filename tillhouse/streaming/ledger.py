@@ -41,6 +41,7 @@ class Ledger:
         return self.table.read().where(is_wanted).drop("month")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not remembered yet. Copies among them stay."""
         return unseen(rows, self.in_months_of(rows, self._time), *self._keys)
 
     def add(self, unseen_rows: DataFrame, mark: Mark) -> None:
