@@ -38,7 +38,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -51,13 +52,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return storage.make_temporary_folder(spark, _shared_folder(spark), f"tillhouse-{label}")
+    return storage.make_temporary_folder(spark, shared_folder(spark), f"tillhouse-{label}")
 
 
 @contextmanager
 def short_lived_steps(spark: SparkSession) -> Iterator[None]:
     """Results that this thread materializes in the block are removed at its end, so a stream leaves none behind."""
-    with storage.temporary_folder(spark, _shared_folder(spark), "tillhouse-steps") as folder:
+    with storage.temporary_folder(spark, shared_folder(spark), "tillhouse-steps") as folder:
         token = _step_folder.set(folder)
         try:
             yield
@@ -65,7 +66,7 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also gives the
@@ -73,10 +74,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_step_folder.get() or scratch_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``rows``: every later pass finds the same rows in the same partitions and order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. By way of Arrow they become part of the plan and need no Python workers."""
     columns = StructType.fromDDL(schema)

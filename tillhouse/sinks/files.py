@@ -4,7 +4,6 @@ Every file is first written under a hidden, unique name, so a task that dies or
 that a reader would see.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice
@@ -69,7 +68,7 @@ def write_parts(
 
 def _prepare(rows: DataFrame, folder: str) -> str:
     storage.make_folder(rows.sparkSession, folder)
-    return re.sub("^s3[an]:", "s3:", storage.qualify(rows.sparkSession, folder))
+    return storage.arrow_uri(rows.sparkSession, folder)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach. No table data passes through here."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which a Python task opens ``path`` with PyArrow."""
+    return re.sub("^s3[an]:", "s3:", qualify(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
