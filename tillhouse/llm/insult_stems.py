@@ -1,6 +1,7 @@
 """Learning from labelled texts which words, or beginnings of words, are insults in a corpus."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -62,17 +63,21 @@ def _stems_of(word: Column) -> Column:
 
 
 def _choose(candidates: Iterable[tuple[str, int, int]], all_toxic: int, all_clean: int) -> dict[str, float]:
-    """Judge the longest stems first, and each shorter one only by the uses that those leave unexplained."""
-    unexplained = {stem: [n_toxic, n_clean] for stem, n_toxic, n_clean in candidates}
+    """The stems, none the start of another, with the most evidence in all if each costs ``LEAST_EVIDENCE``.
+
+    So the forms of one insult are pooled under their stem, unless that would take in too many harmless words.
+    """
     shares = all_toxic / (all_toxic + all_clean), all_clean / (all_toxic + all_clean)
-    chosen = {}
-    for stem in sorted(unexplained, key=len, reverse=True):
-        n_toxic, n_clean = counts = unexplained.pop(stem)
-        lift = (n_toxic / all_toxic) / ((n_clean + 0.5) / all_clean)
+    gain_below, weights = Counter(), {}
+    for stem, *counts in sorted(candidates, key=lambda candidate: -len(candidate[0])):
         evidence = sum(n * math.log(n / (sum(counts) * share)) for n, share in zip(counts, shares) if n)
-        if lift >= LEAST_LIFT and evidence >= LEAST_EVIDENCE:
-            chosen[stem] = min(math.log(lift, SURE_LIFT), 1.0)
-            for shorter in (stem[:length] for length in range(len(stem))):
-                if shorter in unexplained:
-                    unexplained[shorter] = [left - own for left, own in zip(unexplained[shorter], counts)]
-    return chosen
+        gain = evidence - LEAST_EVIDENCE - gain_below[stem]
+        if gain > 1e-6:
+            lift = (counts[0] / all_toxic) / ((counts[1] + 0.5) / all_clean)
+            weights[stem] = min(math.log(max(lift, LEAST_LIFT), SURE_LIFT), 1.0)
+            gain_below.update(dict.fromkeys(_starts_of(stem), gain))
+    return {stem: weight for stem, weight in weights.items() if weights.keys().isdisjoint(_starts_of(stem))}
+
+
+def _starts_of(stem: str) -> list[str]:
+    return [stem[:length] for length in range(len(stem))]

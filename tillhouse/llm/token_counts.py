@@ -95,9 +95,10 @@ class TokenCounter:
         """The number of tokens on each word's only path on which every piece may follow the one before."""
         word_end, may_follow, mask = self._model.word_end_id, self._model.may_follow, self._ring_size - 1
         last, counts = [word_end] * self._ring_size, [0] * self._ring_size
-        word_counts, reached = [], -1
+        word_counts, reached, fuses_unknowns = [], -1, not self._model.byte_ids
         for end, (piece, length, _, n_tokens) in self._automaton.iter(text):
             if end > reached and may_follow(last[before := (end - length) & mask], piece):
+                n_tokens -= fuses_unknowns and piece > word_end and last[before] > word_end
                 reached, last[end & mask], counts[end & mask] = end, piece, counts[before] + n_tokens
                 if piece == word_end:
                     word_counts.append(counts[before])
