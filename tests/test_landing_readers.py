@@ -19,10 +19,11 @@ from tests.support.rows import assert_same_rows, at, rows_of
 from tests.support.shops import ODD_TEXTS
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
 from tillhouse.sources import landing, workbooks
-from tillhouse.sources.conform import Conformed, Layout
+from tillhouse.sources.avro_files import AVRO_FORMAT
+from tillhouse.sources.conform import Conformed
 from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.datasets import AVRO_FORMAT
-from tillhouse.sources.formats import read_matching
+from tillhouse.sources.delivery import Layout
+from tillhouse.sources.formats import read_delivery, read_matching
 
 
 @pytest.fixture
@@ -34,6 +35,15 @@ def read(spark, tmp_path):
     return read_files
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def deliver_files(files, layout=Layout()):
+        extension = next(iter(files)).rpartition(".")[2]
+        return read_delivery(landing.open_landing(spark, write_archive(tmp_path, files)), extension, layout)
+
+    return deliver_files
+
+
 def cells_by_file(file_records):
     """Per file its header and records in order, or None if it is unreadable."""
     found = {}
@@ -134,19 +144,22 @@ def test_json_values_as_text(read):
 def test_json_of_neither_layout_is_unreadable(read):
     documents = ["[1]", "[null]", '[{"a": 1}, 3]', '[{"a": 1}] x', '[{"a": 1}][]', '[{"a": NaN}]', "[{'a': 1}]"]
     documents += ['[{"a": 1}, {"a"', "null", '{"error": "x"}', '{"a": null}', '{"a": [1]}', '{"a": {}}\n{"a": {}}']
+    documents += ['{"a": {"0": 1}}, "b": {"0": 5}', '[{"a": 1}], "b": 2', '[], "document": []', '[{"a": 1}]} x']
     broken = {f"{number}.json": document for number, document in enumerate(documents)}
     empty = {"array.json": " []\n", "object.json": "{}", "column.json": '{"a": {}}'}
     expected = {"array.json": [[]], "object.json": [[]], "column.json": [["a"]]}
     assert cells_by_file(read(broken | empty)) == dict.fromkeys(broken) | expected
 
 
-def test_avro_numbers_are_kept_only_if_whole(read):
+def test_avro_numbers_are_kept_only_if_whole(deliver):
     fields = {"coupon_id": "double", "id": "long"}
     blocks = [(float("nan"), -(2**63)), (2.0**62, 2**63 - 1)], [(1.5, None), (2.0**63, 0), (float("inf"), 1)]
     files = {"plain.avro": avro_file(fields, *blocks), "packed.avro": avro_file(fields, *blocks, codec="deflate")}
-    rows = Conformed(read(files), Layout({"id": "bigint", "coupon_id": "bigint"})).declared_rows()
+    delivery = deliver(files, Layout({"id": "bigint", "coupon_id": "bigint"}))
     expected = [(-(2**63), None), (2**63 - 1, 2**62), (None, None), (0, None), (1, None)]
-    assert_same_rows(rows, expected * 2)
+    assert_same_rows(delivery.declared_rows(), expected * 2)
+    lost = [(name, record_no, "coupon_id") for name in files for record_no in (3, 4, 5)]
+    assert_same_rows(delivery.issues().select("file_name", "record_no", "column_name"), lost)
 
 
 def test_an_avro_file_that_breaks_off_gives_none_of_its_records(read):
@@ -155,15 +168,43 @@ def test_an_avro_file_that_breaks_off_gives_none_of_its_records(read):
     assert cells_by_file(read(broken)) == dict.fromkeys(broken)
 
 
-def test_avro_as_spark_writes_it(spark, tmp_path):
+def test_a_file_that_is_damaged_inside_gives_no_rows_and_spares_the_others(deliver):
+    whole = avro_file({"id": "long"}, [(1,)], [(number,) for number in range(99)], codec="deflate")
+    awkward_name = f"é [1]/{'long' * 80}.avro"
+    delivery = deliver({awkward_name: whole, "bad.avro": whole[:-100] + b"\xff" * 84 + whole[-16:]})
+    assert_same_rows(delivery.declared_rows("file_name"), [(awkward_name,)] * 100)
+    assert_same_rows(delivery.issues().select("file_name"), [("bad.avro",)])
+
+
+@pytest.mark.parametrize("codec", ["snappy", "bzip2", "zstandard"])
+def test_avro_as_spark_writes_it(spark, tmp_path, codec):
     flat = """
         true AS flag, 'é' AS text, DATE'2024-02-29' AS day, TIMESTAMP_NTZ'1969-01-01 02:30:00.000001' AS time,
         -1.50 AS cost
     """
     written = spark.sql(f"SELECT {flat}, array(1, 2) AS list, named_struct('k', 'v') AS part, map('k', 1) AS pairs")
-    written.write.format(AVRO_FORMAT).option("compression", "snappy").save(str(tmp_path / "out"))
-    rows = Conformed(read_matching(landing.open_landing(spark, str(tmp_path / "out")), "*.avro")).rows()
-    assert rows_of(rows) == [(*written.first()[:5], "[1, 2]", '{"k": "v"}', '{"k": 1}')]
+    written.write.format(AVRO_FORMAT).option("compression", codec).save(str(tmp_path / "out"))
+    rows = read_delivery(landing.open_landing(spark, str(tmp_path / "out")), "avro").rows()
+    assert (rows.dtypes, rows_of(rows)) == (written.dtypes, rows_of(written))
+
+
+def test_stored_types_follow_the_files_and_widen_only_without_loss(deliver):
+    nothing, small = pa.array([None], pa.int64()), pa.array([1], pa.int32())
+    first = parquet_file(ratio=[1.0], unset=nothing, raw=[b"\0"], size=small, id=[2**53 + 1], ID=[1])
+    rows = deliver({"a.parquet": first, "b.parquet": parquet_file(size=[2**40], id=[1.5], tags=[[1]])}).rows()
+    assert dict(rows.dtypes) == {
+        **{"ratio": "double", "unset": "bigint", "raw": "binary", "size": "bigint"},
+        **{"id": "string", "ID_2": "bigint", "tags": "array<bigint>"},
+    }
+    assert_same_rows(rows.select("size", "id"), [(1, str(2**53 + 1)), (2**40, "1.5")])
+
+
+@pytest.mark.parametrize("name, content", [("f.csv", "a,b,c,id\n1,2,,4\n"), ("f.parquet", None)])
+def test_names_beyond_the_own_columns_share_a_map(deliver, name, content):
+    content = content or parquet_file(a=[1], b=[2], c=pa.array([None], pa.int64()), id=[4])
+    delivery = deliver({name: content}, Layout({"id": "bigint"}, own_columns=1))
+    assert delivery.rows().first().asDict() == {"id": 4, "a": 1, "other_columns": {"b": "2"}}
+    assert delivery.column_names() == ["a", "b", "c", "id"]
 
 
 def test_parquet_types_survive(read):
@@ -224,7 +265,7 @@ def test_the_old_binary_format_goes_to_xlrd(monkeypatch):
     book = SimpleNamespace(datemode=0, sheet_by_index=lambda index: SimpleNamespace(get_rows=lambda: rows))
     types = {"XL_CELL_TEXT": 1, "XL_CELL_NUMBER": 2, "XL_CELL_DATE": 3, "XL_CELL_BOOLEAN": 4}
     monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda **_: book, **types))
-    decoded = workbooks._decode(workbooks.BINARY_WORKBOOK)
+    decoded = workbooks._decode(workbooks.BINARY_WORKBOOK.ljust(4096))
     assert decoded[:3] == (["id", "since"], [2], [["7", "2024-02-29", "true"]])
 
 
@@ -235,6 +276,11 @@ def test_inferred_types_lose_nothing(read):
     assert_same_rows(rows, [("00123", 17, 1.0, True, str(10**20), "1.csv"), ("45678", 3, 0.5, None, None, "2.csv")])
 
 
+def test_a_long_whole_number_beside_a_fraction_keeps_its_digits(read):
+    rows = Conformed(read({"f.csv": "n\n9007199254740993\n1.5\n"})).rows()
+    assert_same_rows(rows, [("9007199254740993",), ("1.5",)])
+
+
 def test_awkward_column_names_are_kept_apart(read):
     conformed = Conformed(read({"f.csv": "id,ID,a.b`,,file_name,id\n1,2,3,4,5,6\n"}), Layout({"id": "bigint"}))
     expected = {"id": 1, "ID_2": 2, "a.b`": 3, "unnamed": 4, "file_name_2": 5, "file_name": "f.csv"}
@@ -245,6 +291,7 @@ def test_awkward_column_names_are_kept_apart(read):
 @pytest.mark.parametrize("job", [route_files, landing_file_audit])
 def test_a_folder_reads_like_its_archive(spark, tmp_path, job):
     files = {"a 100%+.csv": "x\n1\n", "b.csv": "x\n1\n", "empty.json": "", "READY": "", "é.avro": "no"}
+    files |= {"_hidden.csv": "y\n2\n", ".hidden.json": "[]", "_DONE": ""}
     expected = rows_of(job(spark, write_archive(tmp_path / "archive", files)))
     assert len(expected) == len(files)
     assert_same_rows(job(spark, write_folder(tmp_path / "folder", files)), expected)

@@ -5,7 +5,7 @@ there, and returns its output as read back from the files.
 """
 
 import json
-from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from tillhouse.sinks.exports import Export, write_json_objects
 from tillhouse.sinks.files import write_named_files
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import records
-from tillhouse.sources.conform import Conformed, Layout
+from tillhouse.sources.conform import Conformed
 from tillhouse.sources.csv_files import read_csv, to_csv_line
+from tillhouse.sources.delivery import Layout
 from tillhouse.sources.json_files import read_json
 from tillhouse.sources.landing import missing_from, named, open_landing, read_folder
 from tillhouse.sources.shop import TABLES, Shop
@@ -63,74 +64,88 @@ def columns_of_avro_schema(avro_schema: str) -> schemas.Columns:
 PAYMENT_AVRO_SCHEMA = nullable_avro_schema("Payment", schemas.PAYMENT)
 
 
-def _convert_csv(
-    files: DataFrame,
-    columns: schemas.Columns,
-    output: Warehouse,
-    name: str,
-    overwrite: bool,
-    choose: Callable[[Conformed], DataFrame] = Conformed.rows,
-    **options,
-) -> DataFrame:
-    export = Export(output.spark, f"{output.location}/{name}")
-    if overwrite or not export.is_finished():
-        with Conformed(read_csv(files), Layout(columns)).read_once() as delivery:
-            report_issues(name, delivery.issues(), output)
-            export.write(choose(delivery), **options)
-    return export.read(columns)
+@dataclass(frozen=True)
+class Conversion:
+    """Which CSV files become an export, with which columns, and whether they replace a finished one."""
+
+    pattern: str
+    columns: schemas.Columns
+    overwrite: bool
+    avro_schema: str | None = None
+
+    def run(self, files: DataFrame, export: Export, reports: Warehouse) -> Export:
+        """In JSON every cell stays text, under its own file's header. Avro has the fields of its schema alone."""
+        if export.is_finished() and not self.overwrite:
+            return export
+        files, layout = named(files, self.pattern), Layout(self.columns)
+        if export.format == "json":
+            with cached(read_csv(files, null_values=())) as delivered:
+                report_issues(export.name, Conformed(delivered, layout).issues(), reports)
+                objects = delivered.where(records.is_good_record()).select(records.as_json_object())
+                return export.write(objects, writer=write_json_objects)
+        with Conformed(read_csv(files), layout).read_once() as delivery:
+            report_issues(export.name, delivery.issues(), reports)
+            if self.avro_schema:
+                return export.write(delivery.declared_rows(), avro_schema=self.avro_schema)
+            return export.write(delivery.rows())
+
+
+CUSTOMERS = Conversion("customer_*.csv", dict.fromkeys(schemas.CUSTOMER, "string"), overwrite=True)
+PRICE_LISTS = Conversion("price_list_*.csv", PRICE_LIST, overwrite=True)
+ORDER_EXPORTS = Conversion("order_export_*.csv", ORDER_EXPORT, overwrite=False)
+PAYMENTS = Conversion("payments_*.csv", schemas.PAYMENT, overwrite=False, avro_schema=PAYMENT_AVRO_SCHEMA)
+
+
+def _convert(conversion: Conversion, spark: SparkSession, source: str, target: str | None, name: str) -> Export:
+    output = Warehouse(spark, target)
+    return conversion.run(open_landing(spark, source), Export(spark, f"{output.location}/{name}"), output)
 
 
 def convert_csv_parquet(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pattern: str = "order_export_*.csv",
+    pattern: str = ORDER_EXPORTS.pattern,
     name: str = "order_export",
     columns: schemas.Columns = ORDER_EXPORT,
 ) -> DataFrame:
     """Convert CSV files to a Parquet data set unless it exists. Types beyond ``columns`` are inferred."""
-    files = named(open_landing(spark, source), pattern)
-    return _convert_csv(files, columns, Warehouse(spark, target), f"{name}.parquet", overwrite=False)
+    conversion = replace(ORDER_EXPORTS, pattern=pattern, columns=columns)
+    return _convert(conversion, spark, source, target, f"{name}.parquet").read(columns)
 
 
 def convert_csv_avro(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pattern: str = "payments_*.csv",
+    pattern: str = PAYMENTS.pattern,
     name: str = "payments",
     avro_schema: str = PAYMENT_AVRO_SCHEMA,
 ) -> DataFrame:
     """Convert CSV files to Avro with exactly the fields of ``avro_schema``, unless the output exists."""
-    return _convert_csv(
-        named(open_landing(spark, source), pattern),
-        columns_of_avro_schema(avro_schema),
-        Warehouse(spark, target),
-        f"{name}.avro",
-        overwrite=False,
-        choose=Conformed.declared_rows,
-        avro_schema=avro_schema,
-    )
+    columns = columns_of_avro_schema(avro_schema)
+    conversion = replace(PAYMENTS, pattern=pattern, columns=columns, avro_schema=avro_schema)
+    return _convert(conversion, spark, source, target, f"{name}.avro").read(columns)
 
 
 def convert_csv_excel(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pattern: str = "price_list_*.csv",
+    pattern: str = PRICE_LISTS.pattern,
     name: str = "price_list",
     columns: schemas.Columns = PRICE_LIST,
 ) -> DataFrame:
     """Convert CSV files to workbooks that stay within a sheet's row limit, replacing earlier output."""
-    files = named(open_landing(spark, source), pattern)
-    return _convert_csv(files, columns, Warehouse(spark, target), f"{name}.xlsx", overwrite=True)
+    conversion = replace(PRICE_LISTS, pattern=pattern, columns=columns)
+    return _convert(conversion, spark, source, target, f"{name}.xlsx").read(columns)
 
 
 def convert_csv_json(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pattern: str = "customer_*.csv",
+    pattern: str = CUSTOMERS.pattern,
     name: str = "customers",
     columns: tuple[str, ...] = tuple(schemas.CUSTOMER),
 ) -> DataFrame:
@@ -138,14 +153,9 @@ def convert_csv_json(
 
     Each object has the keys of its own file's header; ``columns`` only says which are returned.
     """
-    output = Warehouse(spark, target)
-    export = Export(spark, f"{output.location}/{name}.json")
-    as_text = dict.fromkeys(columns, "string")
-    with cached(read_csv(named(open_landing(spark, source), pattern), null_values=())) as delivered:
-        report_issues(f"{name}.json", Conformed(delivered, Layout(as_text)).issues(), output)
-        objects = delivered.where(records.is_good_record()).select(records.as_json_object())
-        export.write(objects, writer=write_json_objects)
-    return spark.read.schema(schemas.ddl(as_text)).json(export.folder(), multiLine=True)
+    conversion = replace(CUSTOMERS, pattern=pattern, columns=dict.fromkeys(columns, "string"))
+    export = _convert(conversion, spark, source, target, f"{name}.json")
+    return spark.read.schema(schemas.ddl(conversion.columns)).json(export.folder(), multiLine=True)
 
 
 def json_files_to_csv(files: DataFrame, output: Warehouse, name: str) -> str:
@@ -179,14 +189,12 @@ def convert_json_csv(spark: SparkSession, source: str, target: str | None = None
     folder = json_files_to_csv(named(open_landing(spark, source), "*.json"), Warehouse(spark, target), "csv")
     by_name = F.sort_array(F.arrays_zip("columns", "cells"))
     pairs = F.transform(by_name, lambda pair: F.concat_ws("=", pair["columns"], pair["cells"]))
-    return (
-        read_csv(read_folder(spark, folder), null_values=())
-        .where(~records.is_heading())
-        .select(
-            file_names.stem(file_names.percent_decoded(F.col("file_name"))).alias("stem"),
-            F.array_join(pairs, "|").alias("record"),
-        )
-    )
+    files, stem = read_folder(spark, folder), file_names.stem(file_names.percent_decoded(F.col("file_name")))
+    filled = read_csv(files, null_values=()).where(~records.is_heading()).select(stem, F.array_join(pairs, "|"))
+    # A file without any column has a blank line for its header, and one for each record.
+    blank_lines = F.explode(F.array_repeat(F.lit(""), F.col("size_bytes").cast("int") - 1))
+    blank = files.where(F.col("content").substr(1, 1) == b"\n").select(stem, blank_lines)
+    return filled.union(blank).toDF("stem", "record")
 
 
 def export_formats(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import file_names
-from tillhouse.sources.conform import Conformed, Layout
-from tillhouse.sources.formats import RECORD_READERS
+from tillhouse.sources.delivery import Delivery, Layout
+from tillhouse.sources.formats import read_delivery, read_records
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,10 @@ class Feed:
         return files.where(self.takes(F.col("file_name")))
 
     def records(self, files: DataFrame) -> DataFrame:
-        return RECORD_READERS[self.reader](self.select(files))
+        return read_records(self.select(files), self.reader)
 
-    def read(self, files: DataFrame) -> Conformed:
-        return Conformed(self.records(files), self.layout)
+    def read(self, files: DataFrame) -> Delivery:
+        return read_delivery(self.select(files), self.reader, self.layout)
 
 
 COUPONS = Feed.of_pattern("discount_data", "coupons*.json", Layout(schemas.COUPON))

@@ -6,9 +6,9 @@ records with surplus cells, and values that do not fit their column.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,10 @@ from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.ingest import feeds
 from tillhouse.plans.ingest.feeds import Feed
 from tillhouse.sinks.warehouse import Mark, Version, Warehouse
-from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.datasets import open_dataset
+from tillhouse.sources.delivery import Delivery, Layout
 from tillhouse.sources.landing import open_landing
+from tillhouse.sources.records import UNREADABLE
 from tillhouse.sources.shop import TABLES, stored_name
 from tillhouse.steps import run_each
 
@@ -33,9 +35,9 @@ class NothingDelivered(Exception):
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load that is written but not yet visible, with the column names that its files have."""
+    """A load that is written but not yet visible, with the files that it was made from."""
 
-    columns: list[str]
+    delivery: Delivery
     issues: Version
     rows: Version
 
@@ -50,7 +52,7 @@ def _logged(name: str, issues: DataFrame) -> Iterator[DataFrame]:
     seen = Observation()
     yield issues.hint("rebalance").observe(
         seen,
-        F.count_if(F.col("record_no").isNull()).alias("unreadable files"),
+        F.count_if(F.col("problem").startswith(UNREADABLE)).alias("unreadable files"),
         F.count("cells").alias("rejected records"),
         F.count("value").alias("values that became null"),
     )
@@ -64,16 +66,23 @@ def report_issues(name: str, issues: DataFrame, warehouse: Warehouse) -> None:
         warehouse.table(f"{name}_issues").replace(rows)
 
 
-def stage_load(feed: Feed, files: DataFrame, warehouse: Warehouse, mark: Mark = None) -> StagedLoad:
-    """Write a feed's table and its issues from one pass over the files, without committing either."""
-    table = warehouse.table(feed.table)
-    with feed.read(files).read_once() as delivery:
+def stage_delivery(
+    name: str, delivery: Delivery, warehouse: Warehouse, rows_of: Callable[[Delivery], DataFrame], mark: Mark = None
+) -> StagedLoad:
+    """Write a table and its issues without committing either."""
+    table = warehouse.table(name)
+    with delivery.read_once():
         if not delivery.found_columns and table.exists() and not table.read().isEmpty():
-            raise NothingDelivered(f"No readable file feeds {feed.table}")
-        with _logged(feed.table, delivery.issues()) as issues:
-            rows = delivery.rows("file_name", F.col("arrived_at").alias("loaded_at"))
-            tables = {f"{feed.table}_issues": issues, feed.table: rows}
-            return StagedLoad(list(delivery.found_columns), *warehouse.stage_together(tables, mark))
+            raise NothingDelivered(f"No readable file feeds {name}")
+        with _logged(name, delivery.issues()) as issues:
+            tables = {f"{name}_issues": issues, name: rows_of(delivery)}
+            return StagedLoad(delivery, *warehouse.stage_together(tables, mark))
+
+
+def stage_load(feed: Feed, files: DataFrame, warehouse: Warehouse, mark: Mark = None) -> StagedLoad:
+    """Write a feed's table and its issues without committing either."""
+    origin = ("file_name", F.col("arrived_at").alias("loaded_at"))
+    return stage_delivery(feed.table, feed.read(files), warehouse, lambda delivery: delivery.rows(*origin), mark)
 
 
 def load_together(group: Sequence[Feed], files: DataFrame, warehouse: Warehouse, mark: Mark = None) -> None:
@@ -145,12 +154,20 @@ def load_dataset(
     """Replace a base table with a large, well-formed extract, read by Spark's own splittable sources.
 
     ``files`` is a file, folder or glob in ``source``, by default ``<table>.parquet``, and its extension gives
-    the format. Rows without a ``loaded_at`` get the time of this load. A broken file fails the load, and a CSV
-    file with ``line_breaks_in_cells`` is read by a single task.
+    the format. Columns are matched, kept and reported as in the table's other load, and rows without a
+    ``loaded_at`` get the time of this one. A broken file fails the load, and so does an extract without any
+    column. A CSV file with ``line_breaks_in_cells`` is read by a single task.
     """
-    path = f"{source}/{files or f'{table}.parquet'}"
-    rows = read_dataset(spark, path, TABLES[table], line_breaks_in_cells=line_breaks_in_cells)
-    if "loaded_at" in rows.columns:
+
+    def rows_of(extract: Delivery) -> DataFrame:
+        if "loaded_at" not in TABLES[table]:
+            return extract.rows()
         now = from_epoch_millis(F.unix_millis(F.current_timestamp()))
-        rows = rows.withColumn("loaded_at", F.coalesce("loaded_at", now))
-    return Warehouse(spark, target).table(stored_name(table)).replace(rows).read()
+        return extract.rows().withColumn("loaded_at", F.coalesce("loaded_at", now))
+
+    layouts = {feed.table: feed.layout for feed in feeds.ALL}
+    layout = replace(layouts.get(stored_name(table), Layout()), columns=TABLES[table])
+    extract = open_dataset(spark, f"{source}/{files or f'{table}.parquet'}", layout, None, line_breaks_in_cells)
+    staged = stage_delivery(stored_name(table), extract, Warehouse(spark, target), rows_of)
+    staged.commit()
+    return staged.rows.read()

@@ -41,7 +41,7 @@ def load_entries(patterns: dict[str, str], files: DataFrame, warehouse: Warehous
         except Exception:
             log.exception("Loading %s failed; its table stays as it was", name)
             return "failed", None, None
-        return "loaded", warehouse.table(name).read().count(), ",".join(sorted(staged.columns))
+        return "loaded", warehouse.table(name).read().count(), ",".join(staged.delivery.column_names())
 
     outcomes = zip(patterns, run_each(warehouse.spark, load, patterns))
     report = [(name, status, file_counts[name], rows, columns) for name, (status, rows, columns) in outcomes]

@@ -8,8 +8,9 @@ from tillhouse.functions.cells import epoch_millis
 from tillhouse.operators.joins import union_all, union_labelled
 from tillhouse.plans.ingest import feeds
 from tillhouse.sources import records
-from tillhouse.sources.conform import Conformed, Layout
+from tillhouse.sources.conform import Conformed
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.delivery import Layout
 from tillhouse.sources.formats import read_matching, read_supported
 from tillhouse.sources.json_files import has_column_layout
 from tillhouse.sources.landing import open_landing

@@ -1,17 +1,21 @@
 """Tables written as files for other systems, in the format that the extension of the path names."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
+from tillhouse import schemas, storage
 from tillhouse.functions.file_names import reader_for
-from tillhouse.sinks.commits import CommitFolder
+from tillhouse.sinks.commits import MARKER, CommitFolder
 from tillhouse.sinks.files import write_parts
 from tillhouse.sinks.workbooks import write_workbooks
-from tillhouse.sources.datasets import AVRO_FORMAT, CSV_DIALECT, read_dataset
+from tillhouse.sources.avro_files import AVRO_FORMAT
+from tillhouse.sources.datasets import CSV_DIALECT, read_dataset
 
 # A JSON array is parsed by one task, so files are kept to a size at which that is quick.
 RECORDS_PER_JSON_FILE = 100_000
@@ -41,9 +45,10 @@ def write_json_arrays(rows: DataFrame, folder: str, records_per_file: int = RECO
 def write_json_objects(objects: DataFrame, folder: str, records_per_file: int = RECORDS_PER_JSON_FILE) -> None:
     """Like ``write_json_arrays``, for a single column that holds each record's JSON text already."""
 
-    def encode(texts: Iterator[tuple[str]], out: BinaryIO) -> None:
-        for number, (text,) in enumerate(texts):
-            out.write(f"{',' if number else '['}\n  {text}".encode())
+    def encode(batches: Iterator[pa.RecordBatch], out: BinaryIO) -> None:
+        for number, batch in enumerate(batches):
+            out.write(b",\n  " if number else b"[\n  ")
+            out.write(pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], batch[0]), ",\n  ")[0].as_buffer())
         out.write(b"\n]\n")
 
     write_parts(objects.toDF("object"), folder, "json", records_per_file, encode)
@@ -59,27 +64,42 @@ WRITERS = {
 
 
 class Export:
-    """An output folder such as ``orders.avro``. Each write replaces the one before once it is complete."""
+    """An output folder such as ``orders.avro``, in which any reader finds the last complete write and nothing else.
+
+    A write goes to ``_exports/orders.avro`` beside it, and takes the folder's place once it is complete. What was
+    there moves to ``_exports`` in turn, where a retention job may remove it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.format = reader_for(path)
-        self._commits = CommitFolder(spark, path.rstrip("/"))
+        self.spark, self.path, self.format = spark, path.rstrip("/"), reader_for(path)
+        parent, slash, self.name = self.path.rpartition("/")
+        self._drafts = CommitFolder(spark, f"{parent}{slash}_exports/{self.name}")
 
     def is_finished(self) -> bool:
-        return self._commits.latest() is not None
+        self._publish()
+        return storage.exists(self.spark, f"{self.path}/{MARKER}")
 
     def folder(self) -> str:
-        """Where the files of the last complete write are."""
-        return self._commits.finished_folder()
+        """The path, once it holds a complete write."""
+        if not self.is_finished():
+            raise FileNotFoundError(f"There is no finished output at {self.path}")
+        return self.path
 
     def write(
         self, rows: DataFrame, skip_finished: bool = False, writer: Callable | None = None, **options
     ) -> "Export":
         """Write with the format's writer, or with ``writer``; ``options`` are passed on to it."""
-        if not (skip_finished and self.is_finished()):
-            self._commits.write(lambda folder: (writer or WRITERS[self.format])(rows, folder, **options))
+        if not (self.is_finished() and skip_finished):
+            self._drafts.write(lambda folder: (writer or WRITERS[self.format])(rows, folder, **options))
+            self._publish()
         return self
 
     def read(self, columns: schemas.Columns | None = None) -> DataFrame:
         return read_dataset(self.spark, self.folder(), columns, self.format)
+
+    def _publish(self) -> None:
+        """Move a complete write into place. This also finishes the move of a run that stopped halfway."""
+        if (number := self._drafts.latest()) is not None:
+            if storage.exists(self.spark, self.path):
+                storage.rename(self.spark, self.path, f"{self._drafts.path}/replaced-{uuid.uuid4().hex}")
+            storage.rename(self.spark, self._drafts.subfolder(number), self.path)

@@ -6,12 +6,13 @@ that a reader would see.
 
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillhouse import storage
@@ -28,7 +29,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        for name, file_pieces in groupby(_rows(batches), itemgetter(0)):
+        for name, file_pieces in groupby(rows_of(batches), itemgetter(0)):
             if "/" in name:
                 raise ValueError(f"{name!r} is a path, not a file name")
             draft = _draft(filesystem, root, lambda out: out.writelines(map(itemgetter(1), file_pieces)))
@@ -45,25 +46,30 @@ def write_parts(
     folder: str,
     extension: str,
     rows_per_file: int,
-    encode: Callable[[Iterator[tuple], BinaryIO], None],
+    encode: Callable[[Iterator[pa.RecordBatch], BinaryIO], None],
 ) -> None:
-    """Write each partition as one or more files; ``encode`` streams the rows of one file into it.
+    """Write each partition as one or more files; ``encode`` streams the batches of one file into it.
 
-    Spark reports the result of one attempt per task, and only those drafts get a visible name.
+    A task names its files once it has written them all. A second attempt uses the same names, so none is doubled.
     """
     uri = _prepare(rows, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = _rows(batches)
-        for first in remaining:
-            file_rows = chain([first], islice(remaining, rows_per_file - 1))
-            draft = _draft(*FileSystem.from_uri(uri), lambda out: encode(file_rows, out))
-            yield pa.record_batch({"draft": [draft]})
+        filesystem, root = FileSystem.from_uri(uri)
+        drafts = [
+            _draft(filesystem, root, lambda out: encode(map(itemgetter(1), pieces), out))
+            for _, pieces in groupby(_by_file(batches, rows_per_file), itemgetter(0))
+        ]
+        for number, draft in enumerate(drafts):
+            filesystem.move(draft, f"{root}/part-{TaskContext.get().partitionId():05d}-{number:03d}.{extension}")
+        yield pa.record_batch({"files": [len(drafts)]})
+
+    rows.mapInArrow(write_partition, "files bigint").write.format("noop").mode("append").save()
+
 
-    drafts = rows.mapInArrow(write_partition, "draft string").collect()
-    filesystem, root = FileSystem.from_uri(uri)
-    for number, (draft,) in enumerate(drafts):
-        filesystem.move(draft, f"{root}/part-{number:05d}.{extension}")
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
 def _prepare(rows: DataFrame, folder: str) -> str:
@@ -71,9 +77,14 @@ def _prepare(rows: DataFrame, folder: str) -> str:
     return storage.arrow_uri(rows.sparkSession, folder)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _by_file(batches: Iterator[pa.RecordBatch], rows_per_file: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut where a file is full, each with the number of its file."""
+    written = 0
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        while len(batch):
+            piece = batch[: rows_per_file - written % rows_per_file]
+            yield written // rows_per_file, piece
+            batch, written = batch[len(piece) :], written + len(piece)
 
 
 def _draft(filesystem: FileSystem, root: str, write: Callable[[BinaryIO], None]) -> str:

@@ -13,7 +13,7 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sinks.files import write_parts
+from tillhouse.sinks.files import rows_of, write_parts
 
 SHEET_ROWS = 1_048_576
 DAY_ZERO = datetime(1899, 12, 30)
@@ -61,7 +61,7 @@ FIXED_PARTS = {
 def write_workbooks(rows: DataFrame, folder: str, sheet_rows: int = SHEET_ROWS) -> None:
     """Write workbooks of at most ``sheet_rows`` rows, the header included. Nulls are empty cells."""
     header = tuple(rows.columns)
-    write_parts(rows, folder, "xlsx", sheet_rows - 1, lambda records, out: _encode(header, records, out))
+    write_parts(rows, folder, "xlsx", sheet_rows - 1, lambda batches, out: _encode(header, rows_of(batches), out))
 
 
 def _encode(header: tuple, records: Iterator[tuple], out: BinaryIO) -> None:

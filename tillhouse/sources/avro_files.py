@@ -1,142 +1,54 @@
-"""Avro containers of the landing zone, each read under the schema that it carries.
-
-Spark's own Avro source reads only from paths and keeps the first records of a file that breaks off, so the
-small files of a delivery are decoded here. Large data sets go through ``sources.datasets``.
-"""
+"""Avro containers of the landing zone, each read by Spark's Avro source under the schema that it carries."""
 
+import io
 import json
-import struct
-import zlib
-from collections.abc import Callable, Iterator
-from decimal import Decimal
-from itertools import islice
-from operator import length_hint
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.sources.arrow_tables import any_as_text, as_records
-from tillhouse.sources.records import Decoded, decode_in_tasks
+from tillhouse.sources.typed import Scan
+from tillhouse.sources.unpacked import Format, Header, origin
 
+# Spark ships this class, but registers the short name "avro" only with an extra package.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 MAGIC = b"Obj\x01"
 SYNC_BYTES = 16
-# The logical types that count days or parts of a second since 1970.
-TIME_TYPES = {
-    "date": pa.date32(),
-    "timestamp-millis": pa.timestamp("ms"),
-    "timestamp-micros": pa.timestamp("us"),
-    "timestamp-nanos": pa.timestamp("ns"),
-}
-
-Bytes = Iterator[int]
-
 
-def read_avro(files: DataFrame) -> DataFrame:
-    """The records of Avro containers, plain, deflated or Snappy-compressed."""
-    return decode_in_tasks(files, _decode)
 
-
-def _decode(content: bytes) -> Decoded:
-    file = iter(content)
-    if _take(file, len(MAGIC)) != MAGIC:
-        raise ValueError("not an Avro container")
-    metadata = {_blob(file).decode(): _blob(file) for _ in _items(file)}
-    sync = _take(file, SYNC_BYTES)
-    fields, named = json.loads(metadata["avro.schema"])["fields"], {}
-    readers, types = zip(*[_reader(field["type"], named) for field in fields])
-    values = []
-    while length_hint(file):
-        count = _long(file)
-        block = iter(_decompress(_blob(file), metadata.get("avro.codec", b"null").decode()))
-        values += [read(block) for _ in range(count) for read in readers]
-        if length_hint(block) or _take(file, SYNC_BYTES) != sync:
+class Avro(Format):
+    def inspect(self, content: bytes) -> Header:
+        """Skips from block to block, because Spark would take a file that breaks off for a shorter one."""
+        file, metadata, n_records = io.BytesIO(content), {}, 0
+        if file.read(len(MAGIC)) != MAGIC:
+            raise ValueError("not an Avro container")
+        while entries := _number(file):
+            if entries < 0:
+                _number(file)
+            metadata |= {file.read(_number(file)): file.read(_number(file)) for _ in range(abs(entries))}
+        sync = end_of_block = file.read(SYNC_BYTES)
+        while file.tell() < len(content) and end_of_block == sync:
+            n_records += _number(file)
+            file.seek(abs(_number(file)), io.SEEK_CUR)
+            end_of_block = file.read(SYNC_BYTES)
+        if end_of_block != sync or len(sync) < SYNC_BYTES:
             raise ValueError("a block does not end where it should")
-    columns = [pa.array(values[place :: len(fields)], data_type) for place, data_type in enumerate(types)]
-    return as_records(pa.table(columns, names=[field["name"] for field in fields]))
-
-
-def _decompress(block: bytes, codec: str) -> bytes:
-    if codec == "null":
-        return block
-    if codec == "deflate":
-        return zlib.decompress(block, wbits=-15)
-    if codec == "snappy":
-        return pa.decompress(block[:-4], _long(iter(block), signed=False), "snappy", asbytes=True)
-    raise ValueError(f"the codec {codec} is not supported")
-
-
-def _reader(schema: str | list | dict, named: dict) -> tuple[Callable[[Bytes], object], pa.DataType | None]:
-    """A function that reads one value of ``schema``, and the values' type unless Arrow is to infer it."""
-    if isinstance(schema, list):
-        readers, types = zip(*[_reader(branch, named) for branch in schema])
-        branches, types = dict(enumerate(readers)), [kind for kind in types if kind != pa.null()]
-        if len(types) == 1:
-            return lambda data: branches[_long(data)](data), types[0]
-        return lambda data: any_as_text(branches[_long(data)](data)), pa.string()
-    if isinstance(schema, str):
-        schema = named.get(schema.rpartition(".")[2], {"type": schema})
-    elif "name" in schema:
-        named[schema["name"].rpartition(".")[2]] = schema
-
-    def raw(data: Bytes) -> bytes:
-        return _take(data, schema["size"]) if "size" in schema else _blob(data)
-
-    match schema["type"]:
-        case "null":
-            return lambda data: None, pa.null()
-        case "boolean":
-            return lambda data: _take(data, 1) != b"\0", pa.bool_()
-        case "int" | "long":
-            return _long, TIME_TYPES.get(schema.get("logicalType", "").removeprefix("local-"), pa.int64())
-        case "float":
-            return lambda data: struct.unpack("<f", _take(data, 4))[0], pa.float32()
-        case "double":
-            return lambda data: struct.unpack("<d", _take(data, 8))[0], pa.float64()
-        case "string":
-            return lambda data: _blob(data).decode(), pa.string()
-        case "enum":
-            return lambda data: schema["symbols"][_long(data)], pa.string()
-        case "bytes" | "fixed" if schema.get("logicalType") == "decimal":
-            exact = pa.decimal128(schema["precision"], schema.get("scale", 0))
-            return lambda data: Decimal(f"{int.from_bytes(raw(data), signed=True)}e-{exact.scale}"), exact
-        case "bytes" | "fixed":
-            return raw, pa.binary()
-        case "array":
-            item, _ = _reader(schema["items"], named)
-            return lambda data: [item(data) for _ in _items(data)], None
-        case "map":
-            value, _ = _reader(schema["values"], named)
-            return lambda data: any_as_text({_blob(data).decode(): value(data) for _ in _items(data)}), pa.string()
-        case "record":
-            fields = {field["name"]: _reader(field["type"], named)[0] for field in schema["fields"]}
-            return lambda data: {name: read(data) for name, read in fields.items()}, None
-    raise ValueError(f"unknown type {schema}")
-
-
-def _long(data: Bytes, signed: bool = True) -> int:
-    value = shift = 0
-    for byte in data:
-        value |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            return (value >> 1) ^ -(value & 1) if signed else value
-        shift += 7
+        fields = json.loads(metadata[b"avro.schema"])["fields"]
+        return Header({field["name"]: json.dumps(field["type"]) for field in fields}, n_records)
+
+    def scan(self, spark: SparkSession, folder: str, types: dict[str, str], **options) -> Scan:
+        files = spark.read.format(AVRO_FORMAT).load(folder, recursiveFileLookup=True, **options)
+        record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("split", "place"))
+        place = {"split": F.col("_metadata.file_block_start"), "place": F.monotonically_increasing_id()}
+        return Scan.of(files, record_no, **origin(), **place)
+
+
+def _number(file: io.BytesIO) -> int:
+    """A count or a size: seven bits to a byte, with the sign in the lowest."""
+    value = 0
+    for shift in range(0, 70, 7):
+        if not (byte := file.read(1)):
+            break
+        value |= (byte[0] & 0x7F) << shift
+        if byte[0] < 0x80:
+            return (value >> 1) ^ -(value & 1)
     raise EOFError("the file is cut short")
-
-
-def _take(data: Bytes, size: int) -> bytes:
-    taken = bytes(islice(data, size))
-    if len(taken) < size:
-        raise EOFError("the file is cut short")
-    return taken
-
-
-def _blob(data: Bytes) -> bytes:
-    return _take(data, _long(data))
-
-
-def _items(data: Bytes) -> Iterator[int]:
-    """Yields once for each item of an array or map; the caller reads the item."""
-    while count := _long(data):
-        if count < 0:
-            _long(data)
-        yield from range(abs(count))

@@ -1,42 +1,27 @@
-"""From the records of files with differing columns to one typed table, and a list of what did not fit."""
+"""Files whose cells each have their own type, brought under a layout by parsing their text."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions import cells
+from tillhouse.functions import cells, values
 from tillhouse.session import cached
 from tillhouse.sources import records
+from tillhouse.sources.delivery import VALUE_LOST, Delivery, Layout
 
-# More names than this mean that data is being taken for headers, and the load fails.
-MAX_COLUMNS = 2_000
-VALUE_LOST = "value became null"
+# Up to here a double holds every whole number.
+EXACT_DOUBLES = 2**53
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The columns that a feed declares.
-
-    ``aliases`` gives, per column, another name under which a file that lacks it may hold it.
-    ``epoch_millis`` names the time columns that come as milliseconds since 1970.
-    """
-
-    columns: schemas.Columns = field(default_factory=dict)
-    aliases: Mapping[str, str] = field(default_factory=dict)
-    epoch_millis: tuple[str, ...] = ()
-
-
-class Conformed:
-    """Records (see ``sources.records``) under a layout. Columns are matched by name, file by file."""
+class Conformed(Delivery):
+    """Records (see ``sources.records``) under a layout."""
 
     def __init__(self, file_records: DataFrame, layout: Layout = Layout()):
-        self._layout = layout
+        self.layout = layout
         for name, alias in layout.aliases.items():
             file_records = file_records.withColumn("columns", _with_alias_resolved(name, alias))
         texts = {name: records.of_column("cells", name) for name in layout.columns}
@@ -52,54 +37,39 @@ class Conformed:
 
     @contextmanager
     def read_once(self) -> Iterator["Conformed"]:
-        """Within this block the files are decoded a single time, whatever is asked for."""
         with cached(self._parsed):
             yield self
 
     @cached_property
     def found_columns(self) -> dict[str, str]:
-        """Every column name of the readable files, with its declared type or one that holds all its values.
-
-        Columns that most files have come in their usual order, and rare ones follow.
-        """
-        cell_type = cells.lossless_type(F.get("cells", F.col("pos")), F.get("kinds", F.col("pos")))
-        found = (
-            self._parsed.where(F.col("problem").isNull())
-            .select("record_no", "cells", "kinds", F.posexplode("columns").alias("pos", "name"))
-            .where(F.col("name").isNotNull())
-            .groupBy("name")
-            .agg(
-                F.mode(F.when(records.is_heading(), F.col("pos")), deterministic=True).alias("usual_position"),
-                F.count_if(records.is_heading()).alias("files"),
-                F.collect_set(F.when(~F.col("name").isin(*self._layout.columns), cell_type)).alias("types"),
-            )
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"The files have more than {MAX_COLUMNS} different columns")
+        """Columns that most files have come in their usual order, and rare ones follow."""
+        found = self._most_common_names[: self.layout.own_columns]
         most_files = max((column.files for column in found), default=0)
         found.sort(key=lambda column: (2 * column.files <= most_files, column.usual_position, column.name))
-        return {column.name: self._layout.columns.get(column.name) or _widest(set(column.types)) for column in found}
+        return {column.name: self.layout.columns.get(column.name) or _widest(column) for column in found}
+
+    @property
+    def has_other_columns(self) -> bool:
+        return len(self._most_common_names) > self.layout.own_columns
+
+    def column_names(self) -> list[str]:
+        if not self.has_other_columns:
+            return sorted(self.found_columns)
+        names = self._parsed.where(records.is_heading()).select(F.explode("columns")).dropna().distinct()
+        return sorted(name for (name,) in names.collect())
 
     def declared_rows(self, *origin: Column | str) -> DataFrame:
-        """The declared columns, then ``origin``: expressions over ``file_name``, ``arrived_at`` and ``record_no``."""
         return self._parsed.where(records.is_good_record()).select("typed.*", *origin)
 
     def rows(self, *origin: Column | str) -> DataFrame:
-        """Like ``declared_rows``, but with all other columns of the files too, which takes a look at them first."""
-        taken = {name.lower() for name in (*self._layout.columns, *schemas.RESERVED_NAMES)}
-        extras = [
-            _extra_value(name, data_type).alias(_free_name(name, taken))
-            for name, data_type in self.found_columns.items()
-            if name not in self._layout.columns
-        ]
+        stored_names, map_name = self._stored_names()
+        extras = [_extra_value(name, self.found_columns[name]).alias(stored_names[name]) for name in stored_names]
+        if self.has_other_columns:
+            extras.append(_other_cells([*self.layout.columns, *stored_names]).alias(map_name))
         return self.declared_rows(*extras, *origin)
 
     def issues(self) -> DataFrame:
-        """One row per unreadable file, per rejected record (with its cells) and per value that was lost.
-
-        A value is lost if it does not fit its declared type, or if its column has no name of its own.
-        """
+        """A value is lost if it does not fit its declared type, or if its column has no name of its own."""
 
         def if_lost(value: Column, position: Column) -> Column:
             name = F.get("columns", position)
@@ -122,10 +92,29 @@ class Conformed:
             )
         )
 
+    @cached_property
+    def _most_common_names(self) -> list[Row]:
+        """One more than may become columns, with the types of their cells."""
+        text = F.when(~F.col("name").isin(*self.layout.columns), F.get("cells", F.col("pos")))
+        return (
+            self._parsed.where(F.col("problem").isNull())
+            .select("record_no", "cells", "kinds", F.posexplode("columns").alias("pos", "name"))
+            .where(F.col("name").isNotNull())
+            .groupBy("name")
+            .agg(
+                F.mode(F.when(records.is_heading(), F.col("pos")), deterministic=True).alias("usual_position"),
+                F.count_if(records.is_heading()).alias("files"),
+                F.collect_set(cells.lossless_type(text, F.get("kinds", F.col("pos")))).alias("types"),
+                F.some(~cells.whole_number(text).between(-EXACT_DOUBLES, EXACT_DOUBLES)).alias("has_long_numbers"),
+            )
+            .orderBy(F.desc("files"), "usual_position", "name")
+            .take(self.layout.own_columns + 1)
+        )
+
     def _typed(self, name: str, text: Column) -> Column:
-        if name in self._layout.epoch_millis:
+        if name in self.layout.epoch_millis:
             return cells.epoch_millis(text)
-        return cells.parse(text, records.of_column("kinds", name), self._layout.columns[name])
+        return cells.parse(text, records.of_column("kinds", name), self.layout.columns[name])
 
 
 def _with_alias_resolved(name: str, alias: str) -> Column:
@@ -144,18 +133,19 @@ def _extra_value(name: str, data_type: str) -> Column:
     return cells.whole_number(text) if data_type == "bigint" else text.try_cast(data_type)
 
 
-def _widest(types: set[str]) -> str:
-    if len(types) == 1:
-        return types.pop()
-    if types and all(name in ("bigint", "double") or name.startswith("decimal") for name in types):
-        return "double"
-    return "timestamp_ntz" if types == {"date", "timestamp_ntz"} else "string"
+def _other_cells(own_names: list[str]) -> Column:
+    """A record's cells under all other names, as a map."""
+
+    def entry(text: Column, position: Column) -> Column:
+        name = F.get("columns", position)
+        is_other = text.isNotNull() & ~name.isin(own_names) & (F.array_position("columns", name) == position + 1)
+        return F.when(is_other, F.struct(name, text))
 
+    entries = F.map_from_entries(F.array_compact(F.transform("cells", entry)))
+    return F.coalesce(entries, F.create_map().cast("map<string,string>"))
 
-def _free_name(name: str, taken: set[str]) -> str:
-    """``name``, numbered if Spark would confuse it with a name in ``taken``, to which it is then added."""
-    name = name or "unnamed"
-    candidates = (name if number == 1 else f"{name}_{number}" for number in count(1))
-    free = next(candidate for candidate in candidates if candidate.lower() not in taken)
-    taken.add(free.lower())
-    return free
+
+def _widest(column: Row) -> str:
+    if {"bigint", "double"} == set(column.types) and not column.has_long_numbers:
+        return "double"
+    return values.common_type(column.types)

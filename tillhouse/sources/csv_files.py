@@ -49,8 +49,8 @@ def to_csv_line(cells: Column) -> Column:
         return F.when(cell.rlike('[",\r\n\ufeff]'), quoted).otherwise(cell)
 
     line = F.array_join(F.transform(cells, written), ",", "")
-    # A lone empty cell is quoted, or it would be taken for a blank line.
-    return F.concat(F.coalesce(null_if_empty(line), F.lit('""')), F.lit("\n"))
+    # A lone empty cell is quoted, or it would be taken for the blank line of a record without cells.
+    return F.concat(F.coalesce(null_if_empty(line), F.repeat(F.lit('""'), F.size(cells))), F.lit("\n"))
 
 
 def _cells(line: Column) -> Column:

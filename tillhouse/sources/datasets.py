@@ -7,19 +7,21 @@ the ones that report it and go on.
 import csv
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse import schemas
-from tillhouse.functions import cells
 from tillhouse.functions.file_names import percent_decoded, reader_for
-from tillhouse.operators.joins import union_all
-from tillhouse.sources.conform import Conformed, Layout
-from tillhouse.sources.formats import RECORD_READERS
+from tillhouse.functions.times import from_epoch_millis
+from tillhouse.session import materialize
+from tillhouse.sources.avro_files import AVRO_FORMAT
+from tillhouse.sources.conform import Conformed
+from tillhouse.sources.delivery import Delivery, Layout
+from tillhouse.sources.formats import read_records
 from tillhouse.sources.landing import read_folder
+from tillhouse.sources.typed import Scan, TypedDelivery
 
-# Spark ships this class, but registers the short name "avro" only with an extra package.
-AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -40,39 +42,30 @@ def read_dataset(
     With ``columns`` exactly those are returned, and values that do not fit are null; without, the types are
     inferred. A CSV file can be split over tasks only if no cell holds a line break.
     """
+    dataset = open_dataset(spark, path, Layout(columns or {}), reader, line_breaks_in_cells)
+    return dataset.declared_rows() if columns else dataset.rows()
+
+
+def open_dataset(
+    spark: SparkSession, path: str, layout: Layout, reader: str | None = None, line_breaks_in_cells: bool = True
+) -> Delivery:
+    """Like ``read_dataset``, with a feed's whole layout and an account of the values that do not fit it."""
     reader = reader or reader_for(path)
     if reader in ("json", "excel"):
-        conformed = Conformed(_or_fail(RECORD_READERS[reader](read_folder(spark, path))), Layout(columns or {}))
-        return conformed.declared_rows() if columns else conformed.rows()
+        return Conformed(_or_fail(read_records(read_folder(spark, path), reader)), layout)
     if reader == "csv":
-        rows = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(columns))
+        shards = _read_csv_shards(spark, path, line_breaks_in_cells, as_text=bool(layout.columns))
     elif reader == "avro":
-        rows = _read_avro(spark, path, columns or {})
+        shards = [_read_avro(spark, path, layout)]
     else:
-        rows = spark.read.parquet(path, mergeSchema=True)
-    return with_columns(rows, columns) if columns else rows
-
-
-def with_columns(rows: DataFrame, columns: schemas.Columns) -> DataFrame:
-    """Exactly the given columns. Missing ones are null, and so are NaN and values that do not fit."""
-    present = dict(rows.dtypes)
-
-    def value(name: str) -> Column:
-        if name not in present:
-            return F.lit(None).cast(columns[name])
-        return _converted(F.col(schemas.quoted(name)), present[name], columns[name])
-
-    return rows.select([value(name).alias(name) for name in columns])
-
-
-def _converted(value: Column, from_type: str, to_type: str) -> Column:
-    if from_type == "string":
-        return cells.parse(value, F.lit(None).cast("string"), to_type)
-    if from_type in cells.FLOAT_TYPES:
-        value = F.nanvl(value, F.lit(None))
-    if to_type in cells.WHOLE_TYPES and from_type.startswith((*cells.FLOAT_TYPES, "decimal")):
-        value = F.when(value == F.round(value), value)
-    return value.try_cast(to_type)
+        shards = [spark.read.parquet(path, mergeSchema=True)]
+    origin = {
+        "file_name": percent_decoded(F.col("_metadata.file_name")),
+        "arrived_at": from_epoch_millis(F.unix_millis("_metadata.file_modification_time")),
+        # In the other formats a task that starts in the middle of a file cannot know its records' numbers.
+        "row_index": F.col("_metadata.row_index") if reader == "parquet" else F.lit(None),
+    }
+    return TypedDelivery(spark, [Scan.of(shard, F.col("row_index") + 1, **origin) for shard in shards], layout)
 
 
 def _or_fail(records: DataFrame) -> DataFrame:
@@ -80,15 +73,18 @@ def _or_fail(records: DataFrame) -> DataFrame:
     return records.where(F.when(F.col("problem").isNull(), True).otherwise(failure))
 
 
-def _read_avro(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+def _read_avro(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Spark takes the schema from one file, so declared columns that this file lacks are asked for by name."""
-    sampled = dict(spark.read.format(AVRO_FORMAT).load(path).dtypes)
-    return spark.read.format(AVRO_FORMAT).schema(schemas.ddl({**columns, **sampled})).load(path)
+    schema = spark.read.format(AVRO_FORMAT).load(path).schema
+    for name, data_type in layout.columns.items():
+        if name not in schema.names and layout.aliases.get(name) not in schema.names:
+            schema = schema.add(name, DataType.fromDDL(data_type))
+    return spark.read.format(AVRO_FORMAT).schema(schema).load(path)
 
 
-def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool, as_text: bool) -> DataFrame:
+def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool, as_text: bool) -> list[DataFrame]:
     """One scan per distinct header, because a single scan would align the shards by position, not by name."""
-    first_lines = (
+    first_lines = materialize(
         spark.read.text(path)
         .where(F.col("_metadata.file_block_start") == 0)
         .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
@@ -96,11 +92,14 @@ def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool,
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
     )
-    # One row per file, as in the listing that Spark itself holds for any scan.
-    shards: dict[str, list[str]] = {}
-    for header, file in first_lines.select("header", percent_decoded(F.col("file_path"))).collect():
-        # Spark takes every path for a glob pattern.
-        shards.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    headers = sorted(header for (header,) in first_lines.select("header").distinct().collect())
+
+    def files_with(header: str) -> list[str]:
+        """Only if the headers differ must a scan be told its files one by one. Spark takes each for a glob."""
+        if len(headers) == 1:
+            return [path]
+        files = first_lines.where(F.col("header") == header).select(percent_decoded(F.col("file_path")))
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for (file,) in files.toLocalIterator()]
 
     def scan(header: str, files: list[str]) -> DataFrame:
         reader = spark.read.options(**CSV_DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False, mode="FAILFAST")
@@ -109,8 +108,4 @@ def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool,
         (names,) = csv.reader([header])
         return reader.csv(files, schema=schemas.ddl(dict.fromkeys(names, "string")))
 
-    if not shards:
-        return spark.range(0).drop("id")
-    if len(shards) == 1:
-        return scan(*shards, [path])
-    return union_all(scan(header, shards[header]) for header in sorted(shards))
+    return [scan(header, files_with(header)) for header in headers]

@@ -5,28 +5,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import file_names
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.avro_files import read_avro
+from tillhouse.sources.avro_files import Avro
+from tillhouse.sources.conform import Conformed
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.delivery import Delivery, Layout
 from tillhouse.sources.json_files import read_json
 from tillhouse.sources.landing import named
-from tillhouse.sources.parquet_files import read_parquet
+from tillhouse.sources.parquet_files import Parquet
+from tillhouse.sources.unpacked import Unpacked
 from tillhouse.sources.workbooks import read_workbooks
+from tillhouse.steps import run_each
 
-RECORD_READERS = {
-    "csv": read_csv,
-    "json": read_json,
-    "avro": read_avro,
-    "parquet": read_parquet,
-    "excel": read_workbooks,
-}
+# Formats in which each cell has its own type, and those in which each column has.
+CELL_READERS = {"csv": read_csv, "json": read_json, "excel": read_workbooks}
+TYPED_FORMATS = {"avro": Avro(), "parquet": Parquet()}
+
+
+def read_delivery(files: DataFrame, reader: str, layout: Layout = Layout()) -> Delivery:
+    if reader in TYPED_FORMATS:
+        return Unpacked(files, TYPED_FORMATS[reader]).delivery(layout)
+    return Conformed(CELL_READERS[reader](files), layout)
+
+
+def read_records(files: DataFrame, reader: str) -> DataFrame:
+    """The files in the form of ``sources.records``."""
+    if reader in TYPED_FORMATS:
+        return Unpacked(files, TYPED_FORMATS[reader]).records()
+    return CELL_READERS[reader](files)
 
 
 def read_matching(files: DataFrame, pattern: str) -> DataFrame:
     """The records of the files that fit ``pattern``, in the format of the pattern's extension."""
-    return RECORD_READERS[file_names.reader_for(pattern)](named(files, pattern))
+    return read_records(named(files, pattern), file_names.reader_for(pattern))
 
 
 def read_supported(files: DataFrame) -> DataFrame:
     """The records of all files that have a reader, each in the format of its own extension."""
-    reader = file_names.reader(F.col("file_name"))
-    return union_all(read(files.where(reader == name)) for name, read in RECORD_READERS.items())
+
+    def read(reader: str) -> DataFrame:
+        return read_records(files.where(file_names.reader(F.col("file_name")) == reader), reader)
+
+    return union_all(run_each(files.sparkSession, read, [*CELL_READERS, *TYPED_FORMATS]))

@@ -4,6 +4,7 @@ The record layout is ``[{column: value}, ...]``; the column layout is ``{column:
 Values are parsed as variants, which keeps the difference between ``true`` and ``"true"`` without a schema.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from tillhouse.sources import records
 
 OBJECT = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no file can know, and so cannot close an envelope with.
+SEAL = uuid.uuid4().hex
 # How a variant prints a large or small double: sign, first digit, other digits without trailing zeros, exponent.
 SCIENTIFIC = r"\A(-?)(\d)\.(\d*?)0*E(-?\d+)\z"
 # The kind of a value by the first character of its JSON text. Anything else, nested values too, is a string.
@@ -63,12 +66,11 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse(layout: str) -> Column:
     """The file's document; null unless all of it is valid JSON of the given layout."""
-    # Spark stops reading after the first value. Inside an envelope, anything that follows it is an error.
-    envelope = F.concat(F.lit('{"document":'), records.text_content(), F.lit(',"closed":true}'))
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+    # Spark stops reading after the first value. In an envelope, whatever follows it is an error or a further entry.
+    envelope = F.concat(F.lit('{"document":'), records.text_content(), F.lit(f',"{SEAL}":null}}'))
     return _bind(
-        F.from_json(envelope, f"document {layout}, closed boolean, corrupt string", options),
-        lambda parsed: F.when(parsed["closed"] & parsed["corrupt"].isNull(), parsed["document"]),
+        F.from_json(envelope, f"map<string,{layout}>", STRICT_JSON),
+        lambda parsed: F.when(F.map_keys(parsed) == F.lit(["document", SEAL]), parsed["document"]),
     )
 
 

@@ -2,11 +2,15 @@
 
 A delivery is very many small files, each with its own columns and some of them broken. Handling them as rows
 lets one scan read them all in parallel, where Spark's file sources would need one scan per schema and could
-not say which file failed. Spark holds a row up to 2 GB; for larger files see ``sources.datasets``.
+not say which file failed. One task holds a file several times over, so for files of more than some tens of
+megabytes see ``sources.datasets``.
 """
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tillhouse.functions.times import from_epoch_millis
 from tillhouse.session import on_all_cores
 
 ARCHIVE = "landing_files.parquet"
+# The names that Spark hides, without the checksum files that Hadoop itself puts beside others.
+HIDDEN_NAME = r"(?s)(?!\..*\.crc\Z)(_[^=]*|\..*|.*\._COPYING_)"
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,14 +38,9 @@ def open_landing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def list_landing(spark: SparkSession, source: str) -> DataFrame:
-    """Like ``open_landing``, but also with the empty files that a scan of a folder passes over."""
+    """Like ``open_landing``, but also with the empty and hidden files that a scan of a folder passes over."""
     files = open_landing(spark, source)
-    if is_archived(spark, source):
-        return files
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(names, "file_name string").join(files, "file_name", "left_anti")
-    nothing = {"size_bytes": F.lit(0), "content": F.lit(b"")}
-    return files.unionByName(empty.withColumns(nothing), allowMissingColumns=True)
+    return files if is_archived(spark, source) else files.unionByName(_passed_over(spark, source))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +74,32 @@ def missing_from(folder: str, rows: DataFrame, name: Column) -> DataFrame:
     return rows.join(present, name == F.col("_present"), "left_anti")
 
 
+def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """One task lists the folder, and the few files that it picks are read in parallel."""
+    uri = storage.arrow_uri(spark, folder)
+
+    def pick(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        for file in filesystem.get_file_info(FileSelector(root, allow_not_found=True)):
+            if file.is_file and (not file.size or re.fullmatch(HIDDEN_NAME, file.base_name)):
+                yield pa.record_batch({"file_name": [file.base_name], "millis": [file.mtime_ns // 10**6]})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                with filesystem.open_input_file(f"{root}/{name}") as file:
+                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.binary()))
+
+    picked = spark.range(0, 1, 1, 1).mapInArrow(pick, "file_name string, millis bigint").repartition("file_name")
+    return picked.mapInArrow(read, "file_name string, millis bigint, content binary").select(
+        "file_name",
+        from_epoch_millis(F.col("millis")).alias("arrived_at"),
+        "content",
+        F.length("content").cast("bigint").alias("size_bytes"),
+    )
+
+
 def _as_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         file_names.percent_decoded(F.col("_metadata.file_name")).alias("file_name"),

@@ -1,19 +1,45 @@
-"""Parquet files of the landing zone, each read under its own schema."""
+"""Parquet files of the landing zone, each read by Spark's Parquet source under its own schema."""
+
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse import schemas
+from tillhouse.functions.times import EPOCH, moment
+from tillhouse.session import scratch_folder
+from tillhouse.sources.typed import Scan
+from tillhouse.sources.unpacked import Format, Header, origin
+
+NANOSECONDS = "timestamp[ns"
+
+
+class Parquet(Format):
+    def inspect(self, content: bytes) -> Header:
+        file = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us")
+        return Header({field.name: str(field.type) for field in file.schema_arrow}, file.metadata.num_rows)
 
-from tillhouse.sources.arrow_tables import as_records
-from tillhouse.sources.records import Decoded, decode_in_tasks
+    def scan(self, spark: SparkSession, folder: str, types: dict[str, str], **options) -> Scan:
+        in_nanos = [name for name, data_type in types.items() if data_type.startswith(NANOSECONDS)]
+        if not in_nanos and len({name.lower() for name in types}) == len(types):
+            return _numbered(spark.read.options(recursiveFileLookup=True, **options).parquet(folder))
+        # Nanosecond times, and names that differ only in case, need settings that hold for a whole session.
+        # Such files are read in a session of their own, and handed over as a copy that any session can read.
+        lenient, copy = spark.newSession(), f"{scratch_folder(spark, 'parquet')}/rows"
+        lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        lenient.conf.set("spark.sql.caseSensitive", "true")
+        files = lenient.read.options(recursiveFileLookup=True, **options).parquet(folder)
+        scan = _numbered(files.withColumns({name: _from_nanos(F.col(schemas.quoted(name))) for name in in_nanos}))
+        scan.rows.write.parquet(copy)
+        return replace(scan, rows=spark.read.schema(scan.rows.schema).parquet(copy))
 
 
-def read_parquet(files: DataFrame) -> DataFrame:
-    """The records of Parquet files, also of those with nanosecond times, which Spark's own source refuses."""
-    return decode_in_tasks(files, _decode)
+def _numbered(files: DataFrame) -> Scan:
+    return Scan.of(files, F.col("row_index") + 1, **origin(), row_index=F.col("_metadata.row_index"))
 
 
-def _decode(content: bytes) -> Decoded:
-    table = pq.ParquetFile(pa.BufferReader(content), coerce_int96_timestamp_unit="us").read(use_threads=False)
-    table.validate(full=True)
-    return as_records(table)
+def _from_nanos(nanos: Column) -> Column:
+    micros = F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))

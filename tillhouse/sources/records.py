@@ -28,6 +28,8 @@ SCHEMA = (
 FILE = ("file_name", "arrived_at")
 UNREADABLE = "unreadable file"
 RECORDS_PER_SLICE = 5_000
+# These say nothing about the file, so they fail the job rather than leave a valid file out.
+ENVIRONMENT_ERRORS = (MemoryError, ImportError)
 
 
 class Decoded(NamedTuple):
@@ -84,7 +86,7 @@ def decode_in_tasks(files: DataFrame, decode: Callable[[bytes], Decoded]) -> Dat
     def decode_file(file: dict[str, pa.Scalar], content: bytes) -> Iterator[pa.RecordBatch]:
         try:
             columns, *by_record = decode(content)
-        except MemoryError:
+        except ENVIRONMENT_ERRORS:
             raise
         except Exception as error:
             yield _to_arrow(file, Decoded(None, [0], [None], [None]), f"{UNREADABLE}: {str(error)!a}")

@@ -1,7 +1,7 @@
 """Spreadsheet workbooks of the landing zone: the first sheet in tab order, with row 1 as its header.
 
 The content decides the format, not the name. The old binary format needs ``xlrd`` on the executors; without
-it such a file is reported as unreadable.
+it such a file fails the job.
 """
 
 import io
@@ -20,6 +20,8 @@ from tillhouse.functions.cells import NUMBER
 from tillhouse.sources.records import Decoded, decode_in_tasks
 
 BINARY_WORKBOOK = b"\xd0\xcf\x11\xe0"
+# Such a file has at least a header, an allocation table and a directory, of 512 bytes each.
+LEAST_BINARY_BYTES = 1536
 SHEET_COLUMNS = 16_384
 # The ids of the built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -86,7 +88,12 @@ def _xlsx_cells(content: bytes) -> Iterator[Cell]:
 
 
 def _binary_cells(content: bytes) -> Iterator[Cell]:
-    import xlrd
+    if len(content) < LEAST_BINARY_BYTES:
+        raise EOFError("the file is cut short")
+    try:
+        import xlrd
+    except ImportError as error:
+        raise ImportError("Workbooks in the old binary format need the package xlrd on the executors") from error
 
     book = xlrd.open_workbook(file_contents=content, on_demand=True)
     for row_no, row in enumerate(book.sheet_by_index(0).get_rows(), 1):
