@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.faults import Stopped, failing_midway, stopping_before_commit
 from tests.support.rows import assert_same_rows
 from tillhouse.session import materialize
+from tillhouse.sinks import warehouse as tables
 from tillhouse.sinks.warehouse import REMOVED
 
 
@@ -88,10 +89,24 @@ def test_upserts_insert_overwrite_and_delete_before_and_after_a_compaction(spark
     assert len(table.current().parts) == 2
 
 
-def test_a_published_table_can_be_queried_from_another_session(spark, warehouse):
-    spark.sql("CREATE DATABASE IF NOT EXISTS dashboards")
-    warehouse.table("t").append(spark.range(2)).append(spark.range(3)).publish("dashboards")
-    assert spark.newSession().sql("SELECT count(*) FROM dashboards.t").first()[0] == 5
+def test_many_small_upserts_are_folded_and_keep_their_deletions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = warehouse.table("t", key=["id"]).replace(spark.range(50_000))
+    for key in range(6):
+        table.upsert(spark.range(key, key + 1, 1, 1).withColumn(REMOVED, F.lit(key % 2 == 0)), mark=key)
+    assert len(table.current().parts) <= 3 and table.current().parts[0] == 1 and table.has(5)
+    assert_same_rows(table.read(F.col("id") < 7), [(1,), (3,), (5,), (6,)])
+
+
+def test_another_session_finds_a_published_table_and_sees_every_commit(spark, warehouse):
+    table, reader = warehouse.table("t").append(spark.range(2)).append(spark.range(3)), spark.newSession()
+    table.publish("dashboards")
+    assert reader.table("dashboards.t").count() == 5
+    with pytest.raises(Exception, match="midway"):
+        table.replace(failing_midway(spark))
+    assert reader.table("dashboards.t").count() == 5
+    table.replace(spark.range(1).toDF("other"))
+    assert reader.table("dashboards.t").first().asDict() == {"other": 0}
 
 
 @pytest.mark.parametrize("name", ["../t", "a/b", "", ".."])

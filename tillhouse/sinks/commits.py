@@ -37,7 +37,10 @@ class CommitFolder:
         return sorted((int(number) for column, _, number in parts if column == COMMIT_COLUMN), reverse=True)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=0) + 1
+        """The number for a new write, whose subfolder this run will make."""
+        number = max(self.numbers(), default=0) + 1
+        storage.claim(self.subfolder(number))
+        return number
 
     def latest(self) -> int | None:
         """The number of the last finished write."""

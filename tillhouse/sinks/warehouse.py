@@ -1,15 +1,16 @@
 """Warehouse tables: plain Parquet, written so that a failed or repeated run does no harm."""
 
+import json
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse import schemas
+from tillhouse import schemas, storage
 from tillhouse.operators.joins import not_among
 from tillhouse.session import scratch_folder
 from tillhouse.sinks.commits import COMMIT_COLUMN, CommitFolder
@@ -17,9 +18,12 @@ from tillhouse.steps import run_each
 
 log = logging.getLogger(__name__)
 
-Mark = int | str | None
+Mark = int | str | dict | None
 
 REMOVED = "_removed"
+PUBLISHED = "_published"
+# A table is folded once it has more commits than this.
+MAX_PARTS = 8
 
 
 def _is_kept() -> Column:
@@ -28,7 +32,10 @@ def _is_kept() -> Column:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the commits whose files it consists of, oldest first, and how they are laid out."""
+    """One state of a table: the commits whose files it consists of, oldest first, and how they are laid out.
+
+    ``rewritten`` names the partitions that a commit has replaced, with its number. Older commits lack them.
+    """
 
     folder: CommitFolder
     number: int
@@ -37,28 +44,65 @@ class Version:
     partition_by: list[str]
     parts: list[int]
     mark: Mark
+    rewritten: dict[str, int] = field(default_factory=dict)
 
     def commit(self) -> None:
-        """Make this the table's current state."""
+        """Make this the table's current state, also in the catalogs where the table is published."""
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        self.folder.commit(self.number, {**layout, "parts": self.parts, "mark": self.mark})
+        self.folder.commit(self.number, {**layout, "parts": self.parts, "mark": self.mark, "rewritten": self.rewritten})
+        self.update_views()
 
-    def read(self) -> DataFrame:
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows, or those that ``keys`` picks: a condition on key columns, or on any if there is no key."""
         columns = [schemas.quoted(name) for name in self.schema.names]
-        if not self.parts:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        if not self.key or len(self.parts) == 1:
-            return self._scan(self.parts).select(*columns)
-        changes = self._scan(self.parts[1:])
+        if not self.key or len(self.parts) <= 1:
+            return self._scan(self.parts, keys).select(*columns)
+        changes = self.latest_rows(self.parts[1:], keys)
+        unchanged = not_among(self._scan(self.parts[:1], keys), self._scan(self.parts[1:], keys), *self.key)
+        return unchanged.select(*columns).union(changes.where(_is_kept()).select(*columns))
+
+    def latest_rows(self, parts: list[int], keys: Column | None = None) -> DataFrame:
+        """The rows of some commits, each key's latest only, with those that delete."""
+        rows = self._scan(parts, keys)
+        if not self.key:
+            return rows.drop(REMOVED, COMMIT_COLUMN)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT_COLUMN)))
-        changed = changes.withColumn("_age", age).where((F.col("_age") == 1) & _is_kept())
-        unchanged = not_among(self._scan(self.parts[:1]), changes, *self.key)
-        return unchanged.select(*columns).union(changed.select(*columns))
-
-    def _scan(self, parts: list[int]) -> DataFrame:
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", COMMIT_COLUMN)
+
+    def partitions(self, part: int) -> list[str]:
+        """The names of a commit's partition folders that are still in use."""
+        names = storage.children(self.folder.spark, self.folder.subfolder(part))
+        return [name for name in names if "=" in name and self.rewritten.get(name, 0) <= part]
+
+    def update_views(self) -> None:
+        """Point the views under which the table is published to these files, each in one step."""
+        spark, published = self.folder.spark, f"{self.folder.path}/{PUBLISHED}"
+        for database in filter(str.isidentifier, storage.children(spark, published)):
+            query = self._as_sql(hidden=json.loads(storage.read_text(spark, f"{published}/{database}")))
+            view = f"{schemas.quoted(database)}.{schemas.quoted(self.folder.path.rpartition('/')[2])}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {schemas.quoted(database)}")
+            spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+    def _as_sql(self, hidden: list[str]) -> str:
+        shown = {schemas.quoted(column.name): column.dataType for column in self.schema if column.name not in hidden}
+        nulls = ", ".join(f"CAST(NULL AS {data_type.simpleString()}) AS {name}" for name, data_type in shown.items())
+        filled = [part for part in self.parts if not self.partition_by or self.partitions(part)]
+        scans = [f"SELECT {', '.join(shown)} FROM parquet.{schemas.quoted(path)}" for path in self._paths(filled)]
+        return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+
+    def _paths(self, parts: list[int]) -> list[str]:
+        last_rewrite, paths = max(self.rewritten.values(), default=0), []
+        for part in parts:
+            whole = self.folder.subfolder(part)
+            paths += [f"{whole}/{name}" for name in self.partitions(part)] if part < last_rewrite else [whole]
+        return paths
+
+    def _scan(self, parts: list[int], keys: Column | None) -> DataFrame:
         stored = StructType(list(self.schema)).add(REMOVED, "boolean").add(COMMIT_COLUMN, "long")
-        reader = self.folder.spark.read.schema(stored).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.folder.subfolder, parts))
+        if not (paths := self._paths(parts)):
+            return self.folder.spark.createDataFrame([], stored).limit(0)
+        rows = self.folder.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
+        return rows if keys is None else rows.where(keys)
 
 
 class Table:
@@ -96,9 +140,14 @@ class Table:
     def has(self, mark: Mark) -> bool:
         return mark is not None and mark == self.mark()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change what the DataFrame returns."""
-        return self._required().read()
+    def unmark(self) -> None:
+        """Keep the rows but forget their mark, so that the next write with that mark is not skipped."""
+        if self.mark() is not None:
+            replace(self._required(), number=self._folder.next_number(), mark=None).commit()
+
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows as they are now (see ``Version.read``). Later writes do not change what the DataFrame returns."""
+        return self._required().read(keys)
 
     def create(self, columns: schemas.Columns) -> "Table":
         """Create the table without rows unless it exists."""
@@ -132,11 +181,47 @@ class Table:
     def upsert(self, rows: DataFrame, mark: Mark = None) -> "Table":
         """Insert or overwrite rows by key; no key may come twice. A true in the column ``REMOVED`` deletes.
 
-        Only these rows are written. They take precedence when the table is read, until ``compact`` folds them in.
+        Only these rows are written. They take precedence when the table is read, until they are folded in.
         """
         if not self.key:
             raise ValueError(f"Table {self.name} needs a key for an upsert")
-        return self._extend(rows, mark)
+        return self._extend(rows, mark).fold()
+
+    def take_back(self, mark: Mark) -> None:
+        """Undo the last append or upsert if it carried this mark."""
+        version = self._required()
+        if version.mark == mark:
+            replace(version, number=self._folder.next_number(), parts=version.parts[:-1], mark=None).commit()
+
+    def fold(self) -> "Table":
+        """If commits have piled up, merge the newest into one, so that reading stays cheap.
+
+        An older commit joins in only if it is no larger than those after it together. A row is therefore rewritten
+        a number of times that grows with the logarithm of the table's size.
+        """
+        version = self._required()
+        if len(version.parts) > MAX_PARTS:
+            sizes = [storage.size(self.spark, self._folder.subfolder(part)) for part in version.parts]
+            first = len(sizes) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            rows = version.latest_rows(version.parts[first:]) if first else version.read()
+            # Sorted by their first column, files can be skipped by a reader who asks for a range of it.
+            leading = schemas.quoted((self.key or rows.columns)[0])
+            number = self._write(rows if self.partition_by else rows.sort(leading))
+            replace(version, number=number, parts=[*version.parts[:first], number]).commit()
+        return self
+
+    def replace_partitions(self, rows: DataFrame) -> "Table":
+        """Replace the partitions that ``rows`` has rows for, with one file per task. The others keep their files."""
+        version = self._required()
+        if version.key or len(version.partition_by) != 1:
+            raise ValueError(f"Table {self.name} must have one partition column and no key")
+        number = self._write_files(rows, version.partition_by)
+        rewritten = version.rewritten | dict.fromkeys(version.partitions(number), number)
+        version = replace(version, number=number, rewritten=rewritten)
+        replace(version, parts=[part for part in (*version.parts, number) if version.partitions(part)]).commit()
+        return self
 
     def compact(self) -> Version:
         """Rewrite a table that appends or upserts have spread over several commits as a single one."""
@@ -147,25 +232,45 @@ class Table:
             version.commit()
         return version
 
-    def publish(self, database: str | None = None) -> DataFrame:
-        """Make the current rows available by name in SQL, and return them as read by that name.
+    def publish(self, database: str | None = None, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make the rows available by name in SQL, without the ``hidden`` columns, and return them as read so.
 
-        Without ``database`` the name lasts for this session. With one it is a view in the catalog, where
-        other sessions and dashboard tools find it.
+        Without ``database`` the name lasts for this session and shows the current rows. With one it is a view in
+        the catalog, where other sessions and dashboard tools find it, and it follows every later commit.
         """
-        view = schemas.quoted(self.name)
+        view, version = schemas.quoted(self.name), self._required()
         if database is None:
-            self.read().createOrReplaceTempView(view)
+            version.read().drop(*hidden).createOrReplaceTempView(view)
             return self.spark.table(view)
-        files = schemas.quoted(self._folder.subfolder(self.compact().number))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM parquet.{files}")
-        return self.spark.table(f"{database}.{view}")
+        if version.key or not database.isidentifier():
+            raise ValueError("Only tables without a key can be published, and only in a database with a plain name")
+        if not storage.exists(self.spark, f"{self.path}/{PUBLISHED}/{database}"):
+            storage.write_text(self.spark, f"{self.path}/{PUBLISHED}/{database}", json.dumps(hidden))
+        version.update_views()
+        return self.spark.table(f"{schemas.quoted(database)}.{view}")
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer needs. Removing them is left to a retention policy."""
-        version = self._required()
-        older = [number for number in self._folder.numbers() if number < version.number]
-        return [self._folder.subfolder(number) for number in older if number not in version.parts]
+        """The folders that the table no longer needs."""
+        return [folder for _, folder in self._superseded()]
+
+    def release(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return the others, for a retention job to remove.
+
+        DataFrames that were read from the table before can no longer be used.
+        """
+        return [folder for part, folder in self._superseded() if not storage.release(self.spark, folder, inside=part)]
+
+    def _superseded(self) -> list[tuple[str, str]]:
+        """Each such folder, after that of its commit."""
+        version, found = self._required(), []
+        for number in self._folder.numbers():
+            part = self._folder.subfolder(number)
+            if number in version.parts:
+                names = storage.children(self.spark, part) if version.rewritten else []
+                found += [(part, f"{part}/{name}") for name in names if version.rewritten.get(name, 0) > number]
+            elif number < version.number:
+                found.append((part, part))
+        return found
 
     def _required(self) -> Version:
         version = self.current()
@@ -174,11 +279,13 @@ class Table:
         return version
 
     def _write(self, rows: DataFrame) -> int:
+        # Gathers a small partition into few files and still spreads a large one over many tasks.
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return self._write_files(gathered, self.partition_by)
+
+    def _write_files(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
         number = self._folder.next_number()
-        if self.partition_by:
-            # Gathers a small partition into few files and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder.subfolder(number))
+        rows.write.partitionBy(*partition_by).parquet(self._folder.subfolder(number))
         return number
 
     def _extend(self, rows: DataFrame, mark: Mark) -> "Table":
@@ -193,7 +300,7 @@ class Table:
         if REMOVED in rows.columns and not old.parts:
             rows = rows.where(_is_kept()).drop(REMOVED)
         number = self._write(rows)
-        Version(self._folder, number, old.schema, old.key, old.partition_by, [*old.parts, number], mark).commit()
+        replace(old, number=number, parts=[*old.parts, number], mark=mark).commit()
         return self
 
 

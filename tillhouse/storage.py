@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,3 +98,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+
+
+def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and the total size of the Parquet files directly inside ``folder``."""
+    filesystem, location = _locate(spark, folder)
+    files = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("*.parquet"))
+    return len(files), sum(file.getLen() for file in files)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def claim(folder: str) -> None:
+    """Note that this run is about to create ``folder``, which does not exist yet, and may later ``release`` it."""
+    _claimed.add(folder)
+
+
+def release(spark: SparkSession, folder: str, inside: str) -> bool:
+    """Remove ``folder`` if this run made the folder ``inside``, which is that one or holds it. Others stay."""
+    if inside not in _claimed or not f"{folder}/".startswith(f"{inside}/"):
+        return False
+    filesystem, location = _locate(spark, folder)
+    return filesystem.delete(location, True)
