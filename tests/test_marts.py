@@ -102,6 +102,17 @@ def test_an_increment_writes_only_the_months_that_grow_and_only_once(spark, shop
     assert not any("month=2023-01-01" in path.parts for path in after.keys() - before.keys())
     refresh.order_dimension_incremental(spark, shop, warehouse.location)
     assert file_states(warehouse.location) == after
+    assert build.order_dimension(spark, shop, warehouse.location).dtypes == build.order_dimension(spark, shop).dtypes
+
+
+def test_published_marts_follow_a_refresh_that_does_not_name_the_database(spark, shop, warehouse, tmp_path):
+    build.build_marts(spark, write_shop(tmp_path / "empty"), warehouse.location, database="published")
+    reader = spark.newSession()
+    assert [reader.table(f"published.{name}").count() for name in build.MARTS] == [0] * 5
+    build.dim_supplier(spark, shop, warehouse.location, refresh=True)
+    refresh.order_dimension_incremental(spark, shop, warehouse.location)
+    assert reader.table("published.dim_supplier").count() == 2
+    assert_same_rows(reader.table("published.order_dimension"), rows_of(build.order_dimension(spark, shop)))
 
 
 def test_every_key_of_the_facts_is_once_in_its_dimension(spark, tiny_shop, warehouse):

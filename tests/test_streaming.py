@@ -88,8 +88,10 @@ def test_rows_wait_a_week_for_their_partner_and_no_longer(spark, warehouse, tmp_
     assert_same_rows(joined.table.read().select("order_id", "matched"), [(1, True), (2, False)])
     assert_same_rows(joined.waiting.read().select("role", "id"), [("order", 3), ("line", 4), ("unmatched", 4)])
     assert_same_rows(joined.close().close().read().select("order_id", "matched"), [(1, True), (2, False), (4, False)])
-    with pytest.raises(ValueError, match="closed"):
-        joined.apply(joined.waiting.read(), 3)
+    order_rows.append((4, 7, "PAID", None, at("2024-01-22")))
+    shop = Shop.at(spark, write_shop(tmp_path / "later", customer_orders=order_rows, order_items=lines))
+    joined.replay(shop["customer_orders"], shop["order_items"]).close()
+    assert_same_rows(joined.read().select("order_id", "matched"), [(1, True), (2, False), (4, True)])
 
 
 def test_each_shard_is_loaded_once_by_name(spark, warehouse, tmp_path):

@@ -1,40 +1,73 @@
-"""Cutting tables into batches of whole loads, so that a job can catch up in steps and resume after a stop."""
+"""Finding the loads that a job has not consumed yet, so that it can catch up in steps and resume after a stop.
+
+A load can arrive in parts, or after newer ones, so the latest ``loaded_at`` does not tell what was seen. A job keeps
+a *tally* instead: for each hour of ``loaded_at``, how many rows it has taken from each of its tables. The tally
+grows with the calendar, not with the data.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment
+from tillhouse.functions.times import EPOCH, moment, seconds_between
 from tillhouse.operators.joins import not_among, union_all
-from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sinks.warehouse import Table, Warehouse
+
+Tally = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class LoadPeriod:
-    """The loads after one time (or from the very first) through another. Times are ISO text, which sorts."""
+    """The loads of some ``spans`` of hours since 1970, each from its first through its last hour.
+
+    ``tally`` covers just these hours. ``is_partly_seen`` says that one of them had rows before, and ``is_late``
+    that they do not all come after what was consumed.
+    """
 
-    after: str | None
-    through: str
+    spans: list[tuple[int, int]]
+    tally: Tally
+    is_partly_seen: bool
+    is_late: bool
+
+    def holds(self) -> Column:
+        def start(hour: int) -> str:
+            return f"timestampadd(HOUR, {hour}, TIMESTAMP_NTZ'{EPOCH}')"
+
+        spans = (f"loaded_at >= {start(first)} AND loaded_at < {start(last + 1)}" for first, last in self.spans)
+        return F.expr(" OR ".join(spans))
 
     def of(self, rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("loaded_at") <= moment(self.through))
-        return rows if self.after is None else rows.where(F.col("loaded_at") > moment(self.after))
-
-
-def load_periods(tables: Sequence[DataFrame], batches: int, after: str | None = None) -> Iterator[LoadPeriod]:
-    """Up to ``batches`` periods of equal length that cover the tables' loads later than ``after``."""
-    times = union_all(table.select("loaded_at") for table in tables)
-    if after is not None:
-        times = times.where(F.col("loaded_at") > moment(after))
-    first, last = times.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return
-    for end in sorted({first + (last - first) * number // batches for number in range(1, batches + 1)}):
-        period = LoadPeriod(after, end.isoformat(timespec="microseconds"))
-        yield period
-        after = period.through
+        return rows.where(self.holds())
+
+
+def count_loads(tables: Sequence[DataFrame]) -> Tally:
+    """The tally of a job that has consumed all that the tables hold now."""
+    times = union_all(rows.select("loaded_at", F.lit(number).alias("table")) for number, rows in enumerate(tables))
+    hour = F.floor(seconds_between(moment(EPOCH), F.col("loaded_at")) / 3600)
+    sums = [F.sum((F.col("table") == number).cast("int") * F.col("count")) for number in range(len(tables))]
+    hours = times.dropna().groupBy("loaded_at", "table").count().groupBy(hour).agg(*sums).collect()
+    return {str(hour): counts for hour, *counts in sorted(hours)}
+
+
+def consumed_by(table: Table) -> Tally:
+    """The tally that a table carries as its mark, and so changes together with its rows."""
+    mark = table.mark()
+    return mark if isinstance(mark, dict) else {}
+
+
+def load_periods(tables: Sequence[DataFrame], batches: int, consumed: Tally | None = None) -> Iterator[LoadPeriod]:
+    """Up to ``batches`` periods, oldest first, that cover the hours which are new or have changed their counts."""
+    present, consumed = count_loads(tables), consumed or {}
+    pending = [hour for hour, counts in present.items() if counts != consumed.get(hour)]
+    for number in range(batches):
+        if hours := pending[-(-len(pending) * number // batches) : -(-len(pending) * (number + 1) // batches)]:
+            tally = {hour: present[hour] for hour in hours}
+            runs = [list(map(int, run)) for is_wanted, run in groupby(present, tally.__contains__) if is_wanted]
+            is_late = any(int(hour) >= runs[0][0] for hour in consumed)
+            yield LoadPeriod([(run[0], run[-1]) for run in runs], tally, not tally.keys().isdisjoint(consumed), is_late)
 
 
 def quarantine_null_ids(rows: DataFrame, warehouse: Warehouse, name: str) -> None:

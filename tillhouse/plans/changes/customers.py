@@ -8,10 +8,10 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import names_where, null_if_empty
 from tillhouse.operators.asof import latest_at_or_before
 from tillhouse.operators.joins import among, lookup, union_all, union_labelled
-from tillhouse.plans.changes.batches import load_periods, quarantine_null_ids
+from tillhouse.plans.changes.batches import consumed_by, load_periods, quarantine_null_ids
 from tillhouse.plans.ingest import feeds
 from tillhouse.schemas import CUSTOMER_DETAILS
-from tillhouse.sinks.warehouse import Mark, Table, Warehouse
+from tillhouse.sinks.warehouse import REMOVED, Mark, Table, Warehouse
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.shop import Shop
 
@@ -56,15 +56,27 @@ def extend_history(batch: DataFrame, warehouse: Warehouse, mark: Mark = None) ->
 
     Rows that are not later than an id's current version are passed over, so a load can be applied twice.
     """
-    table, details = history_table(warehouse), F.struct(*CUSTOMER_DETAILS)
+    table = history_table(warehouse)
+    table.upsert(_next_versions(among(table.read().where("is_current"), batch, "id"), batch), mark)
+
+
+def rewrite_history(rows: DataFrame, warehouse: Warehouse, mark: Mark = None) -> None:
+    """Make the history of some ids anew from all their ``rows``, as is needed when a load comes late."""
+    table = history_table(warehouse)
+    stored = among(table.read(), rows, "id")
+    versions = _next_versions(stored.limit(0), rows).join(stored.select(*table.key), table.key, "full")
+    table.upsert(versions.withColumn(REMOVED, F.col("is_current").isNull()), mark)
+
+
+def _next_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The versions that a batch opens, and those of the ``current`` ones that it closes."""
+    details = F.struct(*CUSTOMER_DETAILS)
     arrived = (
         batch.where(F.col("id").isNotNull())
         .groupBy("id", F.col("loaded_at").alias("valid_from"))
         .agg(F.max(details).alias("details"))
     )
-    current = among(table.read().where("is_current"), batch, "id").select(
-        "id", "valid_from", details.alias("details"), F.col("version").alias("stored_version")
-    )
+    current = current.select("id", "valid_from", details.alias("details"), F.col("version").alias("stored_version"))
     # An id has at most one row per load here, however many rows it has in the batch.
     in_order = Window.partitionBy("id").orderBy("valid_from")
     is_stored = F.col("stored_version").isNotNull()
@@ -80,7 +92,7 @@ def extend_history(batch: DataFrame, warehouse: Warehouse, mark: Mark = None) ->
         .withColumn("is_current", F.col("valid_to").isNull())
         .where(~(is_stored & F.col("is_current")))
     )
-    table.upsert(versions.select("id", "version", "details.*", "valid_from", "valid_to", "is_current"), mark)
+    return versions.select("id", "version", "details.*", "valid_from", "valid_to", "is_current")
 
 
 def extract_changes(customers: DataFrame, extract: DataFrame) -> DataFrame:
@@ -117,8 +129,8 @@ def upsert_customers(
     """Keep one current row per customer by merging the loads that the stored table has not seen yet."""
     customers, warehouse = Shop.at(spark, source)["customers"], Warehouse(spark, target)
     table = current_table(warehouse)
-    for period in load_periods([customers], batches, after=table.mark()):
-        merge_customers(period.of(customers), warehouse, period.through)
+    for period in load_periods([customers], batches, consumed_by(table)):
+        merge_customers(period.of(customers), warehouse, consumed_by(table) | period.tally)
     return table.read()
 
 
@@ -128,8 +140,12 @@ def customer_history(
     """Keep one row per version of a customer, with the period in which it was valid."""
     customers, warehouse = Shop.at(spark, source)["customers"], Warehouse(spark, target)
     table = history_table(warehouse)
-    for period in load_periods([customers], batches, after=table.mark()):
-        extend_history(period.of(customers), warehouse, period.through)
+    for period in load_periods([customers], batches, consumed_by(table)):
+        batch, tally = period.of(customers), consumed_by(table) | period.tally
+        if period.is_late:
+            rewrite_history(among(customers, batch, "id"), warehouse, tally)
+        else:
+            extend_history(batch, warehouse, tally)
     return table.read()
 
 

@@ -5,6 +5,8 @@ it matches. Where only totals are needed, such repeats are counted first and app
 multiplied rows are never produced.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,34 +68,41 @@ def lines_with_orders(shop: Shop) -> DataFrame:
     return orders.join(lines, "order_id")
 
 
-def supplier_product_revenue(shop: Shop) -> DataFrame:
-    """Gross ``money`` per supplier id, supplier name and product, over the lines of known orders."""
-    orders = copies(shop["customer_orders"], "order_id", "order_rows")
-    sold = (
-        lookup(shop["order_items"], orders, "order_id", how="inner")
-        .groupBy("product_id")
-        .agg(F.sum(F.col("amount") * F.col("order_rows")).alias("units"))
-    )
-    prices = (
-        shop["products"]
-        .groupBy(F.col("id").alias("product_id"), "supplier_id")
-        .agg(F.sum("price").alias("prices"))
-    )
-    suppliers = (
-        shop["suppliers"]
-        .groupBy(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
-        .agg(F.count("*").alias("supplier_rows"))
-    )
-    money = F.col("units") * F.col("supplier_rows") * F.col("prices")
-    return lookup(prices.join(sold, "product_id"), suppliers, "supplier_id", how="inner").select(
-        "supplier_id", "supplier_name", "product_id", money.alias("money")
-    )
+class SupplierLookups(NamedTuple):
+    """What the supplier mart needs to know of orders, products and suppliers, each reduced to one row per key."""
+
+    orders: DataFrame
+    prices: DataFrame
+    suppliers: DataFrame
+
+    @classmethod
+    def of(cls, shop: Shop) -> "SupplierLookups":
+        products = shop["products"].groupBy(F.col("id").alias("product_id"), "supplier_id")
+        suppliers = shop["suppliers"].groupBy(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+        return cls(
+            copies(shop["customer_orders"], "order_id", "order_rows"),
+            products.agg(F.sum("price").alias("prices")),
+            suppliers.agg(F.count("*").alias("supplier_rows")),
+        )
+
+    def product_revenue(self, lines: DataFrame) -> DataFrame:
+        """Gross ``money`` per supplier id, supplier name and product, over the lines of known orders."""
+        sold = (
+            lookup(lines, self.orders, "order_id", how="inner")
+            .groupBy("product_id")
+            .agg(F.sum(F.col("amount") * F.col("order_rows")).alias("units"))
+        )
+        money = F.col("units") * F.col("supplier_rows") * F.col("prices")
+        return lookup(self.prices.join(sold, "product_id"), self.suppliers, "supplier_id", how="inner").select(
+            "supplier_id", "supplier_name", "product_id", money.alias("money")
+        )
 
 
 def supplier_revenue(shop: Shop) -> DataFrame:
     """Distinct products sold and gross revenue per supplier. Coupons and order status play no role."""
     return (
-        supplier_product_revenue(shop)
+        SupplierLookups.of(shop)
+        .product_revenue(shop["order_items"])
         .groupBy("supplier_id", "supplier_name")
         .agg(F.count("*").alias("total_products_sold"), F.sum("money").alias("total_money_received"))
     )

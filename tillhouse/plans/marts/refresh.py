@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_doubles, or_zero, total
 from tillhouse.functions.times import month_of
-from tillhouse.operators.joins import lookup_group
-from tillhouse.plans.changes.batches import LoadPeriod, load_periods
+from tillhouse.operators.joins import among, lookup_group
+from tillhouse.plans.changes.batches import LoadPeriod, consumed_by, count_loads, load_periods
 from tillhouse.plans.marts.build import store_mart
 from tillhouse.plans.marts.definitions import lines_with_orders
 from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.shop import Shop
 
+FACTS = ("customer_orders", "order_items")
+
 
 def refresh_stale_mart(
     spark: SparkSession, source: str, target: str | None = None, built_at: str = "2024-06-01"
@@ -34,21 +36,23 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("month", month_of("created_at"))
 
 
-def _loads_after(shop: Shop, last_load: str | None) -> LoadPeriod | None:
-    return next(load_periods([shop["customer_orders"], shop["order_items"]], 1, after=last_load), None)
+def add_loads(mart: Table, shop: Shop, period: LoadPeriod) -> None:
+    """Append to the order line mart the pairs that it lacks, of which the order or the line came in ``period``."""
 
+    def pairs_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return _with_month(lines_with_orders(shop.using(customer_orders=orders, order_items=lines)))
 
-def add_loads(mart: Table, shop: Shop, period: LoadPeriod) -> None:
-    """Append to the order line mart the pairs of order and line of which the later came in ``period``."""
     orders, lines = shop["customer_orders"], shop["order_items"]
     # Once their size is known, Spark broadcasts a small increment and the large tables are only scanned.
     new_orders, new_lines = materialize(period.of(orders)), materialize(period.of(lines))
-    orders_so_far = LoadPeriod(None, period.through).of(orders)
-    pairs = lines_with_orders(shop.using(customer_orders=orders_so_far, order_items=new_lines))
-    if period.after is not None:
-        old_lines = LoadPeriod(None, period.after).of(lines)
-        pairs = pairs.unionByName(lines_with_orders(shop.using(customer_orders=new_orders, order_items=old_lines)))
-    mart.append(_with_month(pairs), period.through)
+    if period.is_partly_seen:
+        # Some of these pairs are stored already, so the orders that they belong to are compared with the mart.
+        touched = materialize(new_lines.select("order_id").union(new_orders.select("id")).distinct())
+        all_pairs = pairs_of(among(orders, touched.toDF("id"), "id"), among(lines, touched, "order_id"))
+        pairs = all_pairs.exceptAll(among(mart.read(), touched, "order_id"))
+    else:
+        pairs = pairs_of(orders, new_lines).union(pairs_of(new_orders, lines.where(~period.holds())))
+    mart.append(pairs, consumed_by(mart) | period.tally)
 
 
 def order_dimension_incremental(
@@ -56,17 +60,16 @@ def order_dimension_incremental(
 ) -> DataFrame:
     """Add the loads that the month-partitioned order line mart lacks, and report each month's growth.
 
-    Only months that gain rows get new files. The mart remembers its last load, so a second run adds nothing.
+    Only months that gain rows get new files. The mart remembers its loads, so a second run adds nothing.
     If no such mart has been stored yet, it is first built as of the time ``built_at``.
     """
     shop, mart = Shop.at(spark, source), Warehouse(spark, target).table("order_dimension", partition_by=["month"])
     stored = mart.current()
-    if stored is None or stored.partition_by != mart.partition_by:
+    if stored is None or stored.partition_by != mart.partition_by or not isinstance(stored.mark, dict):
         earlier = shop.loaded_before(built_at)
-        period = _loads_after(earlier, None)
-        mart.replace(_with_month(lines_with_orders(earlier)), period and period.through)
+        mart.replace(_with_month(lines_with_orders(earlier)), count_loads([earlier[name] for name in FACTS]))
     before = mart.read().groupBy("month").agg(F.count("*").alias("rows_before"))
-    if period := _loads_after(shop, mart.mark()):
+    for period in load_periods([shop[name] for name in FACTS], 1, consumed_by(mart)):
         add_loads(mart, shop, period)
     after = mart.read().groupBy("month").agg(F.count("*").alias("rows_after"), total("amount").alias("units_after"))
     return lookup_group(after, before, "month").select(

@@ -5,6 +5,7 @@ The memory is a table instead, of which a batch reads only the months that it ha
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def unseen(batch: DataFrame, seen: DataFrame, *keys: str) -> DataFrame:
     return not_among(batch, among(seen, batch, *keys), *keys)
 
 
+def months_of(rows: DataFrame, *times: Column | str) -> list[date | None]:
+    """The months in which any of the ``times`` lie. They are few, and as literals they prune a table's partitions."""
+    return [month for (month,) in rows.select(F.explode(F.array(*map(month_of, times)))).distinct().collect()]
+
+
 class Ledger:
     """A table that holds each combination of ``keys`` once, partitioned by the month of the key ``time``."""
 
@@ -32,17 +38,13 @@ class Ledger:
 
     def in_months_of(self, rows: DataFrame, *times: Column | str) -> DataFrame:
         """The remembered rows of the months in which any of the ``times`` of ``rows`` lie."""
-        # At most one row per calendar month. As literals they prune the table's partitions.
-        months = rows.select(F.explode(F.array(*map(month_of, times)))).distinct().collect()
-        month = F.col("month")
-        is_wanted = month.isin([day for (day,) in months if day])
-        if (None,) in months:
-            is_wanted |= month.isNull()
-        return self.table.read().where(is_wanted).drop("month")
+        months, month = months_of(rows, *times), F.col("month")
+        is_wanted = month.isin([day for day in months if day])
+        return self.table.read(is_wanted | month.isNull() if None in months else is_wanted).drop("month")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows that are not remembered yet. Copies among them stay."""
         return unseen(rows, self.in_months_of(rows, self._time), *self._keys)
 
     def add(self, unseen_rows: DataFrame, mark: Mark) -> None:
-        self.table.append(unseen_rows.withColumn("month", month_of(self._time)), mark)
+        self.table.append(unseen_rows.withColumn("month", month_of(self._time)), mark).fold()

@@ -1,5 +1,6 @@
 """Tables that follow a stream, and replaying stored tables as such a stream."""
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 
@@ -12,6 +13,7 @@ from tillhouse.session import short_lived_steps
 from tillhouse.sinks.warehouse import Table
 
 BATCHES = 3
+TALLY = "_TALLY"
 
 
 class LiveTable(ABC):
@@ -49,21 +51,26 @@ class LiveTable(ABC):
         return self.table.read()
 
     def replay(self, *sources: DataFrame, batches: int = BATCHES) -> "LiveTable":
-        """Backfill or catch up: stream the loads of stored tables that were not fed yet, in load order.
+        """Backfill or catch up: stream the rows of stored tables that were not fed yet, in load order.
 
-        A batch is written aside and then renamed into the feed folder, so the stream never sees part of one.
+        A batch is written aside with its tally and then renamed into the feed folder, so the stream never sees
+        part of one. Of a load that has grown since, only the rows that the feed folder lacks are fed.
         """
         spark, feed = self.table.spark, f"{self.table.path}/_feed"
         storage.make_folder(spark, feed)
-        readers = [spark.readStream.schema(rows.schema) for rows in sources]
-        streams = [reader.parquet(f"{feed}/*/{side}") for side, reader in enumerate(readers)]
-        fed_through = max((name.replace("_", ":") for name in storage.children(spark, feed)), default=None)
-        if fed_through is not None:
+        sides = [f"{feed}/*/{side}" for side in range(len(sources))]
+        streams = [spark.readStream.schema(rows.schema).parquet(side) for side, rows in zip(sides, sources)]
+        last = max(map(int, storage.children(spark, feed)), default=0)
+        fed = json.loads(storage.read_text(spark, f"{feed}/{last}/{TALLY}")) if last else {}
+        if last:
             self.drain(*streams)
-        for period in load_periods(sources, batches, after=fed_through):
-            draft = f"{self.table.path}/_drafts/{uuid.uuid4().hex}"
-            for side, rows in enumerate(sources):
-                period.of(rows).write.parquet(f"{draft}/{side}")
-            storage.rename(spark, draft, f"{feed}/{period.through.replace(':', '_')}")
+        for number, period in enumerate(load_periods(sources, batches, fed), last + 1):
+            draft, fed = f"{self.table.path}/_drafts/{uuid.uuid4().hex}", fed | period.tally
+            for side, rows in enumerate(map(period.of, sources)):
+                if period.is_partly_seen:
+                    rows = rows.exceptAll(period.of(spark.read.schema(rows.schema).parquet(sides[side])))
+                rows.write.parquet(f"{draft}/{side}")
+            storage.write_text(spark, f"{draft}/{TALLY}", json.dumps(fed))
+            storage.rename(spark, draft, f"{feed}/{number}")
             self.drain(*streams)
         return self

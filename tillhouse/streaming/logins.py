@@ -12,7 +12,7 @@ from tillhouse.plans.logins import activity
 from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import REMOVED, Warehouse
 from tillhouse.sources.shop import Shop
-from tillhouse.streaming.ledger import Ledger
+from tillhouse.streaming.ledger import Ledger, months_of
 from tillhouse.streaming.live import BATCHES, LiveTable
 
 SESSION = {
@@ -21,6 +21,7 @@ SESSION = {
     "session_end": "timestamp_ntz",
     **dict.fromkeys(activity.SESSION_COUNTS, "bigint"),
 }
+SESSION_MONTHS = {"first_month": "session_start", "last_month": "session_end"}
 ALERT = {
     "customer_id": "bigint",
     "window_start": "timestamp_ntz",
@@ -53,29 +54,38 @@ class LiveAttempts(LiveTable):
 
 
 class LiveSessions(LiveTable):
-    """Merges each batch's new attempts with the stored sessions near them, which they may extend or join."""
+    """Merges each batch's new attempts with the stored sessions near them, which they may extend or join.
+
+    Sessions are stored by their first and last month, so a batch reads only those that reach into its own months.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("live_login_sessions", key=["customer_id", "session_start"]).create(SESSION)
+        key = [*SESSION_MONTHS, "customer_id", "session_start"]
+        self.table = warehouse.table("live_login_sessions", key, SESSION_MONTHS)
+        self.table.create(SESSION | dict.fromkeys(SESSION_MONTHS, "date"))
         self._ledger = _attempt_ledger(warehouse, "live_login_sessions_attempts")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         fresh, gap = materialize(activity.attempts(self._ledger.unseen(batch))), F.lit(activity.SESSION_GAP)
-        reach = fresh.groupBy("customer_id").agg(
-            F.min("attempted_at").alias("earliest"), F.max("attempted_at").alias("latest")
-        )
-        nearby = (
-            lookup(self.read(), reach, "customer_id", how="inner")
+        time, key = F.col("attempted_at"), self.table.key
+        months = F.lit(months_of(fresh, time - gap, time + gap)).cast("array<date>")
+        in_months = self.table.read(F.exists(months, lambda month: month.between(*map(F.col, SESSION_MONTHS))))
+        reach = fresh.groupBy("customer_id").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+        nearby = materialize(
+            lookup(in_months, reach, "customer_id", how="inner")
             .where(F.col("earliest") - F.col("session_end") <= gap)
             .where(F.col("session_start") - F.col("latest") <= gap)
-            .select(*SESSION)
         )
-        merged = activity.sessions_of(nearby.unionByName(activity.attempt_spans(fresh))).select(*SESSION)
-        changes = merged.join(nearby.select(*self.table.key), self.table.key, "full")
+        merged = activity.sessions_of(nearby.select(*SESSION).unionByName(activity.attempt_spans(fresh)))
+        merged = merged.select(*SESSION, *[month_of(end).alias(name) for name, end in SESSION_MONTHS.items()])
+        changes = merged.join(nearby.select(*key), key, "full")
         # The sessions go first, so that a batch which stops halfway still finds its attempts unseen.
         self.table.upsert(changes.withColumn(REMOVED, F.col("attempts").isNull()), number)
         self._ledger.add(fresh, number)
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*SESSION)
+
 
 class LiveAlerts(LiveTable):
     """Counts anew each sliding window in which a batch brings a failure, and upserts those that call for an alert."""

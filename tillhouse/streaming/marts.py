@@ -58,17 +58,21 @@ class LiveCategorySummary(LiveTable):
 
 
 class LiveSupplierSummary(LiveTable):
-    """Upserts the suppliers of each batch of order lines, and remembers which products it has counted."""
+    """Upserts the suppliers of each batch of order lines, and remembers which products it has counted.
+
+    Orders, products and suppliers are prepared once, when the object is made.
+    """
 
     def __init__(self, warehouse: Warehouse, shop: Shop):
-        self._shop = shop
+        self._lookups = definitions.SupplierLookups(*map(materialize, definitions.SupplierLookups.of(shop)))
         columns = dict(definitions.supplier_revenue(shop).dtypes)
         self.table = warehouse.table("live_dim_supplier", key=["supplier_id", "supplier_name"]).create(columns)
         self._sold = warehouse.table("live_dim_supplier_products").create(SOLD_PRODUCT)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = self.table.key
-        revenue = materialize(definitions.supplier_product_revenue(self._shop.using(order_items=batch)))
+        orders = among(self._lookups.orders, batch, "order_id")
+        revenue = materialize(self._lookups._replace(orders=orders).product_revenue(batch))
         first_sales = unseen(revenue.select(*SOLD_PRODUCT), self._sold.read(), *SOLD_PRODUCT)
         parts = [
             among(self.read(), revenue, *key),
@@ -78,7 +82,7 @@ class LiveSupplierSummary(LiveTable):
         totals = [F.sum(name).alias(name) for name in ("total_products_sold", "total_money_received")]
         # The mart goes first, so that a batch which stops halfway still finds its first sales unseen.
         self.table.upsert(union_all(parts).groupBy(*key).agg(*totals), number)
-        self._sold.append(first_sales, number)
+        self._sold.append(first_sales, number).fold()
 
 
 def stream_login_summary(

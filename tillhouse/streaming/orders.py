@@ -41,7 +41,7 @@ class LiveOrderStatus(LiveTable):
         arrived = batch.where(F.col("id").isNotNull())
         # Ids grow with time, so the range of a batch lets the scans skip most files of the two tables.
         in_range = F.col("id").between(*arrived.agg(F.min("id"), F.max("id")).first())
-        known, seen = self.read().where(in_range), self._statuses.read().where(in_range)
+        known, seen = self.table.read(in_range), self._statuses.read(in_range)
         statuses = materialize(unseen(arrived.select("id", "status").dropna(), seen, "id", "status").distinct())
         rows = [among(known, arrived, "id"), arrived, statuses.select("id", F.lit(1).alias("statuses_seen"))]
         merged = (
@@ -54,8 +54,8 @@ class LiveOrderStatus(LiveTable):
         )
         # The orders go first, so that a batch which stops halfway still finds its statuses unseen.
         self.table.upsert(merged.select("id", "winner.*", "statuses_seen"), number)
-        self._statuses.append(statuses, number)
-        self._quarantine.append(batch.where(F.col("id").isNull()), number)
+        self._statuses.append(statuses, number).fold()
+        self._quarantine.append(batch.where(F.col("id").isNull()), number).fold()
 
 
 class LiveOrderLines(LiveTable):
@@ -75,8 +75,7 @@ class LiveOrderLines(LiveTable):
         return super().follow(union_labelled({"order": orders, "line": lines}, "role"), **trigger)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if self.table.has(CLOSED):
-            raise ValueError(f"{self.table.name} is closed, and lines that it has given up on could match new orders")
+        self.table.take_back(CLOSED)
         waiting = self.waiting.read()
         rows = waiting.unionByName(batch)
         orders = _in_role(rows, "order")
@@ -92,14 +91,15 @@ class LiveOrderLines(LiveTable):
             _in_role(rows, "line").unionByName(unmatched).where(~_is_overdue(clocks.get("order"))),
         ]
         # The output goes first, so that a batch which stops halfway still finds the rows that waited for it.
-        self.table.append(union_all(output), number)
+        self.table.append(union_all(output), number).fold()
         self.waiting.replace(union_all(still_waiting).hint("rebalance"), number)
 
     def close(self) -> "LiveOrderLines":
-        """End the streams for good: store the lines that still wait for an order as unmatched."""
-        waiting = self.waiting.read()
-        self.table.append(_as_output(_in_role(waiting, "unmatched"), matched=False), CLOSED)
-        self.waiting.replace(waiting.limit(0), CLOSED)
+        """End the streams for now: store the lines that still wait for an order as unmatched.
+
+        They go on waiting as well. Should another batch come, it takes these rows back first.
+        """
+        self.table.append(_as_output(_in_role(self.waiting.read(), "unmatched"), matched=False), CLOSED)
         return self
 
 
@@ -146,7 +146,8 @@ def stream_order_dimension(
 ) -> DataFrame:
     """Join the streams of orders and lines as they arrive, and flag lines without an order within a week.
 
-    The streams end with the stored loads, unless ``more_to_come`` keeps the last lines waiting for a later run.
+    Lines that still wait at the end are shown as unmatched until a later run finds their order. With
+    ``more_to_come`` they are not shown yet.
     """
     shop, joined = Shop.at(spark, source), LiveOrderLines(Warehouse(spark, target))
     joined.replay(shop["customer_orders"], shop["order_items"], batches=batches)
