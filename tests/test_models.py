@@ -13,7 +13,7 @@ from tillhouse.jobs import statement_of
 from tillhouse.plans.customers.value import customer_rfm
 from tillhouse.plans.models.anomalies import login_anomalies
 from tillhouse.plans.models.cancellation import order_cancellation_model
-from tillhouse.plans.models.demand import category_demand_forecast, discount_response, shop_outlook
+from tillhouse.plans.models.demand import category_demand_forecast, discount_response, outlook, shop_rhythm
 from tillhouse.plans.models.recommendations import recommend_products
 from tillhouse.plans.models.repeat_purchase import repeat_purchase_model
 from tillhouse.plans.models.segments import assign_segments, customer_segments
@@ -153,7 +153,20 @@ def test_the_outlook_follows_trend_and_weekdays_but_not_one_bulk_day():
     start = date(2024, 6, 3)
     units = {start + timedelta(day): (1000 + day) * (2 if day % 7 == 5 else 1) for day in range(-364, 7)}
     history = {day: count for day, count in units.items() if day < start} | {date(2024, 5, 1): 10**7}
-    assert shop_outlook(history, start, 7) == pytest.approx(list(units.values())[-7:], rel=0.1)
+    forecast = outlook(history, shop_rhythm(history, start), start, 7)
+    assert forecast == pytest.approx(list(units.values())[-7:], rel=0.1)
+
+
+def test_a_steady_category_is_not_dragged_down_by_anothers_past_peak(spark, tmp_path):
+    days = [at("2023-06-01") + timedelta(day) for day in range(396)]
+    orders = [(key, 1, "PAID", day, day) for key, day in enumerate(days)]
+    lines = [(None, key, 1, 10, None, day) for key, day in enumerate(days)]
+    lines += [(None, key, 2, 5000, None, days[0]) for key in range(60)] + [(None, 367, 3, 4, None, days[0])]
+    products = [(key, None, None, key, None) for key in (1, 2, 3)]
+    shop = write_shop(tmp_path, customer_orders=orders, order_items=lines, products=products)
+    forecast = rows_of(category_demand_forecast(spark, shop))
+    assert [units for category, *_, units in forecast if category == 1] == pytest.approx([10] * 28, abs=0.5)
+    assert len(forecast) == 3 * 28 and all(0 <= units < 100 for *_, units in forecast)
 
 
 def test_discount_response_is_the_least_squares_line(spark, odd_shop):

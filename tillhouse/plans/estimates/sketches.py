@@ -1,5 +1,8 @@
 """Distinct counts, quantiles and top products from summaries of fixed size that merge across tasks."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,6 @@ from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.logins.activity import successes
 from tillhouse.plans.sales import facts
-from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 
@@ -15,10 +17,8 @@ from tillhouse.sources.shop import Shop
 HLL_LOG_REGISTERS = 14
 # A quantile's place is off by at most one 10,000th of the rows.
 QUANTILE_ACCURACY = 10_000
-# With this many counters, a product's count is off by less than one 18,000th of the lines.
-TRACKED_PRODUCTS = 49_000
-# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
-MERGE_GROUPS = 256
+# With this many counters per task, a product's count is off by less than one 20,000th of the lines.
+TRACKED_PRODUCTS = 20_000
 GRAINS = ("day", "week", "month", "year")
 
 
@@ -82,20 +82,26 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def frequent_products(lines: DataFrame, places: int, tracked: int = TRACKED_PRODUCTS) -> DataFrame:
-    """The ``places`` products on most lines, with estimated counts from a frequent-items sketch."""
-    products = lines.select("product_id").where(F.col("product_id").isNotNull())
-    top = materialize(
-        products.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked:d})").alias("sketch"))
-        # A grouping, because Spark fails to combine sketches in a task that has none.
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {places:d})").alias("top"))
-        .select(F.inline("top"))
-        .toDF("product_id", "count")
-    )
-    # The sketch names only products that stand out from its error. If too few do, all are counted instead.
-    if top.count() < places:
-        top = products.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(places)
+    """The ``places`` products on most lines, from one scan in which each task keeps a Misra-Gries summary.
+
+    When a task has more products than counters, it takes the first count that does not fit off all credits, and
+    forgets the products from there on. A count is thus too low by at most the lines divided by the counters.
+    """
+    tracked = max(tracked, places)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.DataFrame({"credit": [], "count": []}, pd.Index([], "int64"), dtype="int64")
+        for batch in batches:
+            counts = batch["product_id"].value_counts(sort=False)
+            counters = pd.concat([counters, pd.DataFrame({"credit": counts, "count": counts})]).groupby(level=0).sum()
+            if len(counters) > 2 * tracked:
+                counters = counters.sort_values("credit", ascending=False, kind="stable")
+                counters = counters.assign(credit=counters["credit"] - counters["credit"].iloc[tracked]).head(tracked)
+        yield counters["count"].rename_axis("product_id").reset_index()
+
+    summaries = lines.select("product_id").dropna().mapInPandas(summarise, "product_id bigint, count bigint")
+    merged = summaries.groupBy("product_id").agg(F.sum("count").alias("count"))
+    top = merged.orderBy(F.desc("count"), "product_id").limit(places)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "product_id", "count")))
     return (
         top.agg(in_order.alias("top"))

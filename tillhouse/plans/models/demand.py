@@ -1,5 +1,6 @@
 """Demand per category: where it is heading, and how it responds to coupons."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 import numpy as np
@@ -14,13 +15,14 @@ from tillhouse.plans.sales import facts
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop
 
-# The shop's trend and rhythm are learned from a year, and a category's share of it from half a year.
-RHYTHM_DAYS = 364
-SHARE_DAYS = 182
-# A trend is fitted only to a history of at least this length.
-TREND_DAYS = 56
+HALF_LIFE_DAYS = 120
 # Each seasonal factor is pulled toward 1 as if by this many ordinary days.
-PRIOR_DAYS = 4
+PRIOR_DAYS = 2
+# A slope is pulled toward 0 as if by four flat weeks, which is the sum of their days' squared distances.
+PRIOR_FLATNESS = 1827
+# A day that misses the line by more than this many typical misses weighs less, in proportion.
+ORDINARY_MISS = 2.0
+FITTING_PASSES = 30
 
 
 def _categorised_lines(shop: Shop) -> DataFrame:
@@ -37,51 +39,71 @@ def daily_demand(shop: Shop) -> DataFrame:
     )
 
 
-def shop_outlook(units_by_day: dict[date, int], start: date, days: int) -> list[float]:
-    """The whole shop's units on the days from ``start``: a trend times weekday and day-of-month factors."""
-    if not units_by_day:
-        return [0.0] * days
-    calendar = pd.date_range(min(units_by_day), start + timedelta(days=days - 1))
-    actual = np.array([units_by_day.get(day, 0) for day in calendar.date[:-days]], dtype=float)
-    # One day with a bulk order says nothing about the others, so the very highest days are levelled.
-    actual, known = actual.clip(max=np.quantile(actual[actual > 0], 0.99, method="lower")), len(actual)
-    trend = np.polyfit(np.arange(known), actual, deg=1 if known >= TREND_DAYS else 0)
-    expected = np.polyval(trend, np.arange(len(calendar))).clip(min=0)
-    prior = PRIOR_DAYS * actual.mean()
-    for season in (calendar.weekday.to_numpy(), calendar.day.to_numpy()):
-        seen, foreseen = (np.bincount(season[:known], units, 32) for units in (actual, expected[:known]))
-        expected *= ((seen + prior) / (foreseen + prior))[season]
-    return expected[known:].tolist()
+def _by_day(units_by_day: Mapping[date, int], start: date) -> pd.Series:
+    """The units on every day from the first that has any until ``start``."""
+    calendar = np.arange(min(units_by_day), start, dtype="datetime64[D]")
+    return pd.Series([units_by_day.get(day, 0) for day in calendar.tolist()], pd.DatetimeIndex(calendar), float)
 
 
-def forecast_demand(history: DataFrame, start: date, days: int) -> DataFrame:
-    """``forecast_units`` per category and day: the category's recent share of the whole shop's outlook.
+def shop_rhythm(units_by_day: Mapping[date, int], start: date) -> dict[str, np.ndarray]:
+    """The factors by which each ``weekday`` and each ``day`` of the month usually differ from the weeks around."""
+    logs = np.log1p(_by_day(units_by_day or {start: 0}, start))
+    deviations, rhythm = logs - logs.rolling(29, center=True, min_periods=1).median(), {}
+    for season in ("weekday", "day"):
+        places = getattr(logs.index, season)
+        usual, seen = deviations.groupby(places).median(), deviations.groupby(places).size()
+        effects = (usual * seen / (seen + PRIOR_DAYS)).reindex(range(32), fill_value=0).to_numpy()
+        rhythm[season], deviations = np.exp(effects), deviations - effects[places]
+    return rhythm
 
-    One category's days are too noisy to show a rhythm of their own, so all share that of the shop.
+
+def outlook(
+    units_by_day: Mapping[date, int],
+    rhythm: Mapping[str, np.ndarray],
+    start: date,
+    days: int,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> list[float]:
+    """The units on the days from ``start``: the rhythm times a line through all of the history.
+
+    A day's weight halves every ``half_life_days``. A bulk order says little about other days, so those far from
+    the line weigh less too (Huber's regression).
     """
-    age = F.datediff(F.lit(start), "day")
-    shop_units = dict(history.where(age <= RHYTHM_DAYS).groupBy("day").agg(F.sum("units")).collect())
-    recent_units = sum(units for day, units in shop_units.items() if (start - day).days <= SHARE_DAYS)
-    share = total(F.when(age <= SHARE_DAYS, F.col("units"))) / max(recent_units, 1)
-    return (
-        history.groupBy("category_id")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(F.lit(shop_outlook(shop_units, start, days))).alias("ahead", "shop_units"))
-        .select(
-            "category_id",
-            F.date_add(F.lit(start), "ahead").alias("day"),
-            (F.col("share") * F.col("shop_units")).alias("forecast_units"),
-        )
-    )
+    actual = _by_day(units_by_day, start + timedelta(days))
+    factors = np.prod([factor[getattr(actual.index, season)] for season, factor in rhythm.items()], axis=0)
+    design = np.column_stack([np.ones(len(actual)), np.arange(len(actual)) - (len(actual) - days)])
+    known, levelled = design[:-days], (actual.to_numpy() / factors)[:-days]
+    weights = recency = 2 ** (known[:, 1] / half_life_days)
+    for _ in range(FITTING_PASSES):
+        line = np.linalg.solve(known.T * weights @ known + np.diag([0, PRIOR_FLATNESS]), known.T * weights @ levelled)
+        misses = np.abs(levelled - known @ line) + 1e-9
+        weights = recency * np.minimum(ORDINARY_MISS * np.average(misses, weights=weights) / misses, 1)
+    return (design @ line * factors)[-days:].clip(min=0).tolist()
+
+
+def forecast_demand(history: DataFrame, start: date, days: int, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """``forecast_units`` per category and day. Each category has its own level and trend.
+
+    One category's days are too noisy to show a rhythm of their own, so all share that of the shop. A category has
+    at most one row per day, so its history always fits a task.
+    """
+    rhythm = shop_rhythm(dict(history.groupBy("day").agg(F.sum("units")).collect()), start)
+
+    def forecast(category: pd.DataFrame) -> pd.DataFrame:
+        units = outlook(dict(zip(category["day"], category["units"])), rhythm, start, days, half_life_days)
+        ahead = [start + timedelta(day) for day in range(days)]
+        return pd.DataFrame({"category_id": category["category_id"].iloc[0], "day": ahead, "forecast_units": units})
+
+    return history.groupBy("category_id").applyInPandas(forecast, "category_id bigint, day date, forecast_units double")
 
 
 def category_demand_forecast(
-    spark: SparkSession, source: str, start: str = "2024-06-03", days: int = 28
+    spark: SparkSession, source: str, start: str = "2024-06-03", days: int = 28, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
-    """Each category's daily units from ``start`` on, forecast from the days before, beside what happened."""
+    """Each category's daily units from ``start`` on, forecast from all days before, beside what happened."""
     demand, first_day = materialize(daily_demand(Shop.at(spark, source))), date.fromisoformat(start)
     return (
-        forecast_demand(demand.where(F.col("day") < first_day), first_day, days)
+        forecast_demand(demand.where(F.col("day") < first_day), first_day, days, half_life_days)
         .join(demand, ["category_id", "day"], "left")
         .select("category_id", "day", or_zero("units").alias("actual_units"), "forecast_units")
     )

@@ -1,97 +1,102 @@
-"""Product recommendations from what is bought together.
+"""Product recommendations from what customers with the same taste buy.
 
-The model keeps, for each product, those that most often share its orders. A customer's candidates are the
-companions of what they have bought. The best sellers that they lack fill any places that are left.
+Implicit matrix factorisation places every customer by all their purchases, and k-means groups them into tastes.
+Each taste ranks every product that one of its customers has bought. A customer gets the first that they lack, and
+the shop's best sellers fill any places that are left. No pairs of products are listed, and no purchase is left out.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.ranking import numbered
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.sales import facts
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 
-COMPANIONS = 10
-MIN_SHARED_ORDERS = 2
-# Added to a product's orders, so that two coincidences among few orders do not look like a rule.
-SHRINKAGE = 20
+TASTES = 48
+FACTORS, PASSES, CONFIDENCE, REGULARISATION = 32, 6, 10.0, 1.0
+PURCHASES_PER_BLOCK = 50_000
 RANKS_PER_TASK = 10_000
+PAIR = ["customer_id", "product_id"]
 
 
-def _best(rows: DataFrame, per: str, product: str, score: str, limit: int) -> DataFrame:
-    """Spark applies the limit before the shuffle too, so no task has to sort all rows of one key."""
-    place = F.row_number().over(Window.partitionBy(per).orderBy(F.desc(score), product))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
-
-
-def companions(lines: DataFrame) -> DataFrame:
-    """Per ``product_id`` each ``companion`` with its ``affinity``, the share of its orders that hold both."""
-    baskets = Baskets(lines, "order_id", "product_id")
-    pairs = baskets.frequent_pairs(MIN_SHARED_ORDERS).select(
-        F.stack(F.lit(2), "item_1", "item_2", "item_2", "item_1").alias("item", "companion"),
-        F.col("baskets").alias("shared"),
-    )
-    affinities = lookup(pairs, baskets.item_counts(), "item").select(
-        F.col("item").alias("product_id"),
-        "companion",
-        (F.col("shared") / (F.col("baskets") + SHRINKAGE)).alias("affinity"),
-    )
-    return _best(affinities, "product_id", "companion", "affinity", COMPANIONS).drop("place")
-
-
-def _best_sellers(purchases: DataFrame, customers: DataFrame, places: int) -> DataFrame:
-    """For each customer, enough best sellers to leave ``places`` even if they own all the others.
-
-    The score is minus the rank, which puts them after every companion.
+def customer_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each ``customer_id`` with its ``taste`` and the number of products that it has ``owned``."""
+    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    if not (n_purchases := purchases.count()):
+        return customers.withColumn("taste", F.lit(0))
+    # The factorisation takes 32-bit ids. The few that share a hash share their factors, and nothing else.
+    ratings = purchases.select(F.hash("customer_id").alias("user"), F.hash("product_id").alias("item"))
+    blocks = min(-(-n_purchases // PURCHASES_PER_BLOCK), shuffle_partitions(purchases.sparkSession))
+    factorisation = ALS(rank=FACTORS, maxIter=PASSES, implicitPrefs=True, alpha=CONFIDENCE, regParam=REGULARISATION)
+    factors = factorisation.setNumBlocks(blocks).setSeed(0).fit(ratings.withColumn("rating", F.lit(1.0))).userFactors
+    directions = Normalizer(inputCol="factors", outputCol="features")
+    placed = materialize(directions.transform(factors.select("id", array_to_vector("features").alias("factors"))))
+    # Spark's k-means fails unless it starts from as many different points as it is to make groups.
+    points = placed.select("features").distinct()
+    if (tastes := points.limit(tastes).count()) < 2:
+        return customers.withColumn("taste", F.lit(0))
+    grouped = KMeans(k=tastes, initMode="random", predictionCol="taste", seed=0).fit(points).transform(placed)
+    return lookup(customers.withColumn("id", F.hash("customer_id")), grouped.select("id", "taste"), "id").drop("id")
+
+
+def _favourites(purchases: DataFrame, customers: DataFrame, places: int) -> DataFrame:
+    """For each customer, enough of their taste's ranking to leave ``places`` even if they own all the others.
+
+    Both tables have a ``taste``. The result has each product's ``rank`` in it.
     """
-    ranking = numbered(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"], "rank")
+    buyers = purchases.groupBy("taste", "product_id").count()
+    ranking = running_totals(buyers, [F.desc("count"), "product_id"], {"rank": F.lit(1)}, ["taste"])
     last, first = F.col("owned") + places, F.col("first")
     wanted = (
         customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_TASK))))
         .repartition("customer_id", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_TASK - 1, last))))
     )
-    return lookup(wanted, ranking, "rank", how="inner").select(
-        "customer_id", "product_id", (-F.col("rank")).cast("double").alias("score")
-    )
+    return lookup(wanted, ranking, "taste", "rank", how="inner").select(*PAIR, "rank")
 
 
-def _from_companions(purchases: DataFrame, model: DataFrame) -> DataFrame:
-    """Per customer the companions of their purchases that they lack, scored by the sum of their affinities."""
-    suggested = lookup(purchases, model, "product_id", how="inner").withColumn("product_id", F.col("companion"))
-    # Purchases take part without an affinity, so that one shuffle both adds up and excludes.
-    return (
-        union_all([suggested, purchases])
-        .groupBy("customer_id", "product_id")
-        .agg(F.when(F.count("affinity") == F.count("*"), F.sum("affinity")).alias("score"))
-        .where(F.col("score").isNotNull())
-    )
+def _best(candidates: DataFrame, places: int) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so no task has to sort all rows of one customer."""
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return candidates.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
 
 
-def recommend(lines: DataFrame, places: int) -> DataFrame:
-    """From lines of ``customer_id``, ``order_id`` and ``product_id``, new products for each customer."""
-    pair = ("customer_id", "product_id")
-    purchases = materialize(lines.select(*pair).distinct())
-    personal = materialize(_best(_from_companions(purchases, companions(lines)), *pair, "score", places))
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
+def recommend(lines: DataFrame, places: int, tastes: int = TASTES) -> DataFrame:
+    """From lines of ``customer_id`` and ``product_id``, new products for each customer.
+
+    The score is 1 divided by the rank in the customer's taste, or minus the rank among the best sellers.
+    """
+    purchases = materialize(lines.select(*PAIR).distinct())
+    customers = materialize(customer_tastes(purchases, tastes))
+    liked = _favourites(lookup(purchases, customers, "customer_id"), customers, places)
+    lacking = liked.join(purchases, PAIR, "left_anti")
+    personal = materialize(_best(lacking.withColumn("score", 1 / F.col("rank")), places))
     with_places_left = customers.join(personal.where(F.col("place") == places), "customer_id", "left_anti")
-    taken = purchases.union(personal.select(*pair))
-    fillers = _best_sellers(purchases, with_places_left, places).join(taken, list(pair), "left_anti")
-    ranked = _best(personal.drop("place").unionByName(fillers), *pair, "score", places)
-    return ranked.select("customer_id", "place", "product_id", "score")
+    if with_places_left.isEmpty():
+        return personal
+    fillers = _favourites(*(rows.withColumn("taste", F.lit(0)) for rows in (purchases, with_places_left)), places)
+    fillers = fillers.join(purchases.union(personal.select(*PAIR)), PAIR, "left_anti")
+    return _best(personal.drop("place").union(fillers.select(*PAIR, -F.col("rank"))), places)
 
 
 def recommend_products(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: str = "2024-04-01", places: int = 10
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: str = "2024-04-01",
+    places: int = 10,
+    tastes: int = TASTES,
 ) -> DataFrame:
     """Store as ``recommendations`` ten products that each customer had not bought before ``cutoff``."""
     shop = Shop.at(spark, source)
     past_orders = facts.orders(shop).where(F.col("created_at") < moment(cutoff))
-    lines = lookup(shop["order_items"], past_orders, "order_id", how="inner")
-    lines = materialize(lines.select("customer_id", "order_id", "product_id").dropna())
-    return Warehouse(spark, target).table("recommendations").replace(recommend(lines, places)).read()
+    lines = lookup(shop["order_items"], past_orders, "order_id", how="inner").select(*PAIR).dropna()
+    return Warehouse(spark, target).table("recommendations").replace(recommend(lines, places, tastes)).read()
