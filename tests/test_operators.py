@@ -46,6 +46,13 @@ def test_neighbours_are_counted_once_however_they_meet(baskets, contents):
     assert_same_rows(baskets.neighbour_counts(), Counter(item for item, _ in pairs).items())
 
 
+def test_neighbours_in_many_huge_baskets_are_counted_without_their_billions_of_pairs(spark):
+    rows = spark.range(12 * 20_000).selectExpr("id div 20000 AS o", "id div 20000 * 5000 + id % 20000 AS p")
+    starts = {item: [start for start in range(0, 60_000, 5000) if 0 <= item - start < 20_000] for item in range(75_000)}
+    expected = [(item, own[-1] + 20_000 - own[0] - 1) for item, own in starts.items()]
+    assert_same_rows(Baskets(rows, "o", "p").neighbour_counts(), expected)
+
+
 @pytest.mark.parametrize("limit", [5, 100])
 def test_pagerank_equals_that_of_the_explicit_graph(baskets, contents, monkeypatch, limit):
     monkeypatch.setattr(pagerank, "WINDOW_ITEMS", limit)

@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.operators.joins import lookup, lookup_group, union_all
-from tillhouse.session import materialize, small_frame
+from tillhouse.operators.joins import lookup, lookup_group
+from tillhouse.operators.reach import Reach
+from tillhouse.session import materialize
 
 GIANT_SIZE = 500
 TILE_SIZE = 200
 # Bits in a long, less the sign.
 MAX_GIANTS = 63
-# Counting neighbours looks at every combination of giants, of which there are then at most 256.
-MAX_GIANTS_FOR_NEIGHBOURS = 8
+# Neighbours are counted from pairs in baskets of up to this size, and from bitmaps in all larger ones.
+LISTED_SIZE = 32
 
 
 class Baskets:
@@ -64,14 +65,11 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket with any other, and the number of such ``neighbours``."""
-        members, giants = self._set_giants_aside(MAX_GIANTS_FOR_NEIGHBOURS)
-        pairs = self._pairs(members, [], "a", "b").select("a", "b").distinct()
-        parts = []
-        if giants is not None:
-            pairs = _with_shared_giants(pairs, ["a", "b"], giants).where(F.col("shared_giants") == 0)
-            parts.append(_neighbours_in_giants(giants))
-        parts.append(pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).alias("neighbours")))
-        return union_all(parts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+        is_listed = F.col("size") <= min(LISTED_SIZE, self._giant_size)
+        pairs = self._pairs(self.members.where(is_listed), [], "a", "b").select("a", "b").distinct()
+        large = Reach(self.members.where(~is_listed), self._tile_size)
+        ends = large.without_known(pairs).select(F.explode(F.array("a", "b")).alias("item"), F.lit(1))
+        return large.neighbour_counts().union(ends).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
     def _levels(self, min_baskets: int, keep: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """The frequent sets of each size, each grown from two of the size before that share a basket."""
@@ -125,11 +123,3 @@ def _with_shared_giants(sets: DataFrame, items: Sequence[str], giants: DataFrame
         sets = lookup(sets, giants.toDF(item, f"{item}_bits"), item)
     shared = reduce(lambda bits, other: bits.bitwiseAND(other), [F.col(f"{item}_bits") for item in items])
     return sets.withColumn("shared_giants", or_zero(F.bit_count(shared)))
-
-
-def _neighbours_in_giants(giants: DataFrame) -> DataFrame:
-    """Per ``item``, how many others share a giant with it. That depends only on its bits, which have few values."""
-    items_with = dict(giants.groupBy("bits").count().collect())
-    reach = [(bits, sum(items_with[other] for other in items_with if other & bits) - 1) for bits in items_with]
-    by_bits = small_frame(giants.sparkSession, reach, "bits bigint, neighbours bigint")
-    return giants.join(F.broadcast(by_bits), "bits").drop("bits")
