@@ -15,8 +15,9 @@ from tests.support.faults import Stopped, failing_midway, file_states, stopping_
 from tests.support.plain_readers import sheet_cells
 from tests.support.rows import assert_same_rows, at
 from tests.support.shops import ODD_TEXTS
-from tillhouse import schemas
+from tillhouse import schemas, storage
 from tillhouse.plans.ingest import conversions
+from tillhouse.plans.ingest.relay import convert_and_load
 from tillhouse.sinks.database import Database
 from tillhouse.sinks.exports import Export
 from tillhouse.sinks.files import write_parts
@@ -54,9 +55,37 @@ def test_a_finished_export_is_skipped_only_if_asked(spark, tmp_path):
     assert export.write(spark.range(3)).read().count() == 3
 
 
+def test_a_plain_reader_sees_only_the_last_export_even_after_a_stop_in_the_swap(spark, tmp_path, monkeypatch):
+    def stopping(spark, old, new, rename=storage.rename):
+        if new == path:
+            raise Stopped(path)
+        rename(spark, old, new)
+
+    path = str(tmp_path / "ids.parquet")
+    export = Export(spark, path).write(spark.range(5)).write(spark.range(1))
+    assert_same_rows(spark.read.parquet(path), [(0,)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "rename", stopping)
+        export.write(spark.range(7, 8))
+    assert pq.read_table(export.folder()).to_pylist() == [{"id": 7}]
+
+
+def test_tables_are_loaded_from_the_current_conversions_alone(spark, tmp_path):
+    def counts(folder, ids):
+        files = {f"{feed}_0.csv": f"id\n{ids}" for feed in ("customer", "price_list", "order_export")}
+        source = write_folder(tmp_path / folder, files | {"payments_0.csv": f"order_id\n{ids}"})
+        report = convert_and_load(spark, source, str(tmp_path / "out")).collect()
+        assert len(report) == 20
+        return {row.table_name: row[2:] for row in report if row.value_count}
+
+    assert set(counts("first", "1\n1\n2\n").values()) == {(3, 2)}
+    overwritten = {"customers_dw": (1, 1), "products_dw": (1, 1)}
+    assert counts("second", "5\n") == overwritten | {"orders_dw": (3, 2), "order_payments_dw": (3, 2)}
+
+
 def test_a_task_that_runs_twice_leaves_its_files_once(spark, tmp_path):
-    def encode(rows, out):
-        numbers = [number for (number,) in rows]
+    def encode(batches, out):
+        numbers = [number for batch in batches for number in batch["id"].to_pylist()]
         out.write(json.dumps(numbers).encode())
         if 5 in numbers and TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
@@ -116,6 +145,12 @@ def test_each_json_file_becomes_one_csv_file_once(spark, tmp_path):
     assert_same_rows(conversions.convert_json_csv(spark, resent, str(tmp_path)), expected)
 
 
+def test_records_without_any_column_are_empty_text(spark, tmp_path):
+    files = {"none.json": "[{}, {}]", "nameless.json": '[{"": null}]', "nothing.json": "[]"}
+    converted = conversions.convert_json_csv(spark, write_folder(tmp_path / "in", files), str(tmp_path))
+    assert_same_rows(converted, [("none", ""), ("none", ""), ("nameless", "=")])
+
+
 @pytest.mark.parametrize("line_breaks_in_cells", [True, False])
 def test_large_csv_shards_align_by_name(spark, tmp_path, line_breaks_in_cells):
     files = {"a b.csv": "id,zip\n1,00123\n", "c[1].csv": 'zip,id\r\n"4""5",2.0\r\n', "d.csv": "\ufeffid\n3\n"}

@@ -1,7 +1,9 @@
 """Loading hand-made deliveries. The people in them are made up, and the broken files are damaged on purpose."""
 
+import json
 from datetime import date
 from decimal import Decimal
+from importlib.util import find_spec
 
 import pytest
 
@@ -9,10 +11,13 @@ from tests.support.deliveries import small_delivery, workbook, write_archive, wr
 from tests.support.faults import Stopped, file_states, stopping_before_commit
 from tests.support.rows import assert_same_rows, at
 from tillhouse.plans.ingest import loads
+from tillhouse.plans.ingest.database_refresh import jdbc_roundtrip, load_database
 from tillhouse.plans.ingest.manifest import load_manifest
 from tillhouse.plans.marts.build import MARTS, dim_supplier
 from tillhouse.plans.marts.rebuild import warehouse_rebuild
 from tillhouse.plans.sales.orders import order_status_mix
+from tillhouse.sinks.database import Database
+from tillhouse.sources.workbooks import BINARY_WORKBOOK
 
 REBUILT = [
     ("discount_data", 1, 50.0),
@@ -144,3 +149,59 @@ def test_marts_and_reports_run_on_a_loaded_warehouse(spark, warehouse, tmp_path)
     assert_same_rows(mart, [(4, "Acorn", 1, 250.0)])
     assert_same_rows(order_status_mix(spark, warehouse.location), [(date(2024, 7, 1), "UNKNOWN", 1, 1.0)])
     assert warehouse.table("order_item").read().first().loaded_at is not None
+
+
+def test_a_corrected_file_with_the_old_time_is_a_new_delivery(spark, warehouse, tmp_path):
+    def rebuild(percent, **options):
+        files = small_delivery() | {"coupons.json": f'[{{"id": 1, "discount_percent": {percent}}}]'}
+        totals = warehouse_rebuild(spark, write_archive(tmp_path / "landing", files), warehouse.location, **options)
+        return dict(totals.drop("row_count").collect())["discount_data"]
+
+    assert [rebuild(5), rebuild(10), rebuild(20, refresh=True)] == [5, 10, 20]
+
+
+def test_a_shard_keyed_by_row_label_does_not_stop_the_load(spark, warehouse, tmp_path):
+    by_label = json.dumps({str(label): {"id": label} for label in range(2001)})
+    files = {"login_attempts_0.json": '[{"id": 7}]', "login_attempts_1.json": by_label}
+    loaded = loads.load_logins(spark, write_folder(tmp_path / "landing", files), warehouse.location)
+    assert_same_rows(loaded.select("id"), [(7,), (None,)])
+    stray = warehouse.table("login_attempts_history").read().where("id IS NULL")
+    assert tuple(stray.selectExpr("`0`", "other_columns['2000']").first()) == (0, "2000")
+
+
+@pytest.mark.skipif(bool(find_spec("xlrd")), reason="needs a machine without xlrd")
+def test_a_workbook_that_needs_a_missing_package_fails_the_load(spark, warehouse, tmp_path):
+    files = small_delivery() | {"supplier_1.xls": BINARY_WORKBOOK.ljust(4096)}
+    with pytest.raises(Exception, match="need the package xlrd"):
+        loads.load_catalog(spark, write_folder(tmp_path / "landing", files), warehouse.location)
+    assert not warehouse.table("product").exists()
+
+
+@pytest.mark.parametrize("name", ["logins.json", "logins.csv"])
+def test_an_extract_is_read_like_its_feed_and_an_empty_one_is_refused(spark, warehouse, tmp_path, name):
+    files = {
+        "logins.json": '[{"id": "n/a", "login_success": true, "attempted_at": 1710037800123, "device": "app"}]',
+        "logins.csv": "id,login_success,attempted_at,device\nn/a,true,1710037800123,app\n",
+        f"empty_{name}": "",
+    }
+    source = write_folder(tmp_path / "extract", files)
+    loads.load_dataset(spark, source, warehouse.location, "login_attempts", name)
+    with pytest.raises(loads.NothingDelivered):
+        loads.load_dataset(spark, source, warehouse.location, "login_attempts", f"empty_{name}")
+    stored = warehouse.table("login_attempts_history").read().drop("loaded_at")
+    assert_same_rows(stored, [(None, None, True, at("2024-03-10 02:30:00.123"), "app")])
+    issues = warehouse.table("login_attempts_history_issues").read()
+    assert_same_rows(issues.select("file_name", "column_name", "value"), [(name, "id", "n/a")])
+
+
+def test_a_delivery_reaches_the_database_with_its_cents_and_extra_columns(spark, warehouse, tmp_path):
+    files = small_delivery() | {"customer_1.csv": f"id,first_name,vip\n{2**62 + 1},{'🏠' * 300},true\n"}
+    files["product_0.xlsx"] = workbook(("id", "price", "category_id", "supplier_id"), (10, 2.51, 3, 4))
+    report = load_database(spark, write_folder(tmp_path / "landing", files), warehouse.location).collect()
+    figures = {row[:2]: row[2:] for row in report}
+    assert len(figures) == 52
+    assert figures["dim_supplier", "total_money_received"] == (1, 0, 1, 20.08)
+    assert figures["customers", "first_name"] == (3, 0, 3, 305.0)
+    assert figures["order_item", "coupon_id"] == (2, 1, 1, 1.0)
+    assert "vip" in Database.embedded(spark).read("customers").columns
+    assert_same_rows(jdbc_roundtrip(spark, warehouse.location, table="monthly_product_sales"), [("05", 2)])

@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup, not_among
 from tillhouse.operators.versions import copies
 from tillhouse.plans.ingest import feeds
 from tillhouse.plans.marts.build import MARTS
-from tillhouse.plans.sales.catalog import top_products_per_category
+from tillhouse.plans.sales.catalog import coupon_effectiveness, top_products_per_category
 from tillhouse.sources import csv_files
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.shop import Shop
@@ -60,3 +60,29 @@ def test_text_files_are_parsed_once_and_in_the_jvm(spark, tiny_shop, feed, parse
     plan = final_plan(feed.read(open_landing(spark, tiny_shop)).declared_rows())
     assert plan.count(parser) == 1 and not re.search("Python|Arrow", plan)
     assert "StringStartsWith(file_name" in plan
+
+
+@pytest.mark.parametrize("feed", [feeds.ORDERS, feeds.ORDER_LINES])
+def test_typed_files_are_read_by_sparks_sources_without_python_or_a_shuffle(spark, tiny_shop, feed):
+    plan = final_plan(feed.read(open_landing(spark, tiny_shop)).rows("file_name"))
+    assert f"FileScan {feed.reader}" in plan and not re.search("Python|Arrow|Exchange", plan)
+
+
+# Per mart, its scans and its shuffles when no table is small enough to broadcast.
+PLAN_SIZES = {
+    "product_order_summary": (4, 8),
+    "order_dimension": (2, 2),
+    "dim_supplier": (4, 9),
+    "monthly_product_sales": (2, 4),
+    "login_attempts_summary": (1, 1),
+}
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_marts_scan_each_table_once_and_keep_their_number_of_shuffles(strained_spark, tiny_shop, name):
+    plan = final_plan(MARTS[name].compute(Shop.at(strained_spark, tiny_shop)))
+    assert (plan.count("FileScan"), plan.count("Exchange hash")) == PLAN_SIZES[name]
+
+
+def test_the_coupon_report_does_not_go_back_to_the_lines_for_its_yardstick(spark, tiny_shop):
+    assert "amount" not in final_plan(coupon_effectiveness(spark, tiny_shop))

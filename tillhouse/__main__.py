@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillhouse`` with ``list``, ``run JOB SOURCE`` or ``compact WAREHOUSE TABLE``."""
+"""The command line: ``python -m tillhouse`` with ``list``, ``run``, ``compact`` or ``purge``."""
 
 import argparse
 import inspect
@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 
 from tillhouse.jobs import Job, all_jobs
+from tillhouse.plans.upkeep.compaction import TARGET_BYTES, merge_small_files
+from tillhouse.plans.upkeep.purge import purge_dormant
 from tillhouse.session import build_session
 from tillhouse.sinks.exports import Export
 from tillhouse.sinks.warehouse import Warehouse
@@ -22,9 +24,13 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--target", help="the warehouse or output folder; without it, nothing outlasts the run")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="an option of the job")
     run.add_argument("--export", metavar="PATH", help="write the result in the format of PATH's extension")
-    compact = commands.add_parser("compact", help="rewrite a table as one commit and list the folders it has outgrown")
+    compact = commands.add_parser("compact", help="merge a table's small files and list the folders it has outgrown")
     compact.add_argument("warehouse", metavar="WAREHOUSE")
     compact.add_argument("table", metavar="TABLE")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_BYTES, help="the file size for a partitioned table")
+    purge = commands.add_parser("purge", help="erase dormant accounts and list the old folders that still hold them")
+    purge.add_argument("warehouse", metavar="WAREHOUSE")
+    purge.add_argument("cutoff", metavar="DATE", help="accounts without an order or a login since then are dormant")
     return parser
 
 
@@ -52,11 +58,14 @@ def _run(job: Job, source: str, options: dict, export_path: str | None) -> None:
         result.show(truncate=40)
 
 
-def _compact(warehouse: str, name: str) -> None:
+def _compact(warehouse: str, name: str, file_bytes: int) -> None:
     table = Warehouse(build_session(), warehouse).table(name)
-    table.compact()
-    for folder in table.superseded():
-        print(folder)
+    version = table.current()
+    if version and not version.key and len(version.partition_by) == 1:
+        merge_small_files(table, file_bytes)
+    else:
+        table.compact()
+    print(*table.superseded(), sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,7 +78,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name}({', '.join(_options(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
     elif request.command == "compact":
-        _compact(request.warehouse, request.table)
+        _compact(request.warehouse, request.table, request.file_bytes)
+    elif request.command == "purge":
+        print(*purge_dormant(Warehouse(build_session(), request.warehouse), request.cutoff), sep="\n")
     else:
         settings = request.set + ([f"target={request.target}"] if request.target else [])
         try:

@@ -8,7 +8,7 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.text import names_where
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import copies
-from tillhouse.session import materialize
+from tillhouse.session import cached
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 
@@ -37,13 +37,13 @@ def quarantine_order_items(spark: SparkSession, source: str, target: str | None
     Both tables are replaced, and only if together they hold exactly as many rows as came in.
     """
     shop, warehouse = Shop.at(spark, source), Warehouse(spark, target)
-    checked, is_sound = materialize(lines_with_faults(shop)), F.col("reasons") == ""
-    accepted, quarantine = warehouse.stage_together(
-        {
-            "order_items_accepted": checked.where(is_sound).drop("reasons"),
-            "order_items_quarantine": checked.where(~is_sound),
-        }
-    )
+    with cached(lines_with_faults(shop)) as checked:
+        accepted, quarantine = warehouse.stage_together(
+            {
+                "order_items_accepted": checked.where(F.col("reasons") == "").drop("reasons"),
+                "order_items_quarantine": checked.where(F.col("reasons") != ""),
+            }
+        )
     written, expected = accepted.read().count() + quarantine.read().count(), shop["order_items"].count()
     if written != expected:
         raise RuntimeError(f"{written} order lines were written in place of {expected}")

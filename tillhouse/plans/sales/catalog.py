@@ -9,6 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.versions import known_ids
 from tillhouse.plans.sales import facts
+from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop
 
 # A supplier is in class A or B if those placed above it hold less than this percentage of all revenue.
@@ -56,8 +57,7 @@ def supplier_revenue_share(spark: SparkSession, source: str) -> DataFrame:
 def coupon_effectiveness(spark: SparkSession, source: str) -> DataFrame:
     """Per coupon its use and cost, and its mean units per line against lines without a coupon (the null row)."""
     shop = Shop.at(spark, source)
-    without_coupon = shop["order_items"].where(F.col("coupon_id").isNull()).agg(F.avg("amount")).scalar()
-    usage = (
+    usage = materialize(
         facts.priced_lines(shop)
         .groupBy("coupon_id")
         .agg(
@@ -67,6 +67,7 @@ def coupon_effectiveness(spark: SparkSession, source: str) -> DataFrame:
             F.avg("amount").alias("mean_units"),
         )
     )
+    without_coupon = usage.where(F.col("coupon_id").isNull()).agg(F.max("mean_units")).scalar()
     return as_doubles(
         usage.join(facts.coupons(shop), "coupon_id", "left").select(
             "coupon_id",
