@@ -13,7 +13,8 @@ from tillhouse.session import small_frame
 DOCUMENT = "doc_id bigint, text string"
 ODD_TEXTS = [
     *(None, "", " ", "\t\n\v\f\r", "\0", "a\0b", "x", "12 34", "?!", "  two  spaces   ", "line\r\nbreak\n\n"),
-    *("Ünï ÇÖdé ß İ ΣΑΣ", "漢字かな한글", "🏠 👩‍👩‍👧", "é J̌ ́", "no break \x85", "\U0010ffff﻿"),
+    *("Ünï ÇÖdé ß İ ΣΑΣ", "漢字かな한글", "🏠 👩\u200d👩\u200d👧"),
+    *("e\u0301 J\u030c \u0301", "no\u00a0break\u2028\x85", "\U0010ffff\ufeff"),
     *("it's DON'T we'll", "<|endoftext|> <s> <unk> <|ENDOFTEXT|>", "a.,b!c?.d", "a" * 700, "ab " * 400),
 ]
 # Names that the operators add or use on the way.

@@ -11,7 +11,7 @@ from tillhouse.llm.exact_dedup import mark_copies, screen
 from tillhouse.llm.queries import exact_copies
 
 LONG = "very long " * 300_000
-COPIES = [(40, "a b"), (41, "a  b"), (39, "a\t\nb"), (None, "a\r b"), (42, "A b"), (43, "é é"), (44, "éé ")]
+COPIES = [(40, "a b"), (41, "a  b"), (39, "a\t\nb"), (None, "a\r b"), (42, "A b"), (43, "é é"), (44, "éé\u00a0")]
 REPEATED = [(50, "twice"), (50, "twice"), (50, "other"), (None, "no id"), (None, "no id"), (-(2**63), LONG), (7, LONG)]
 ODD = odd_documents() + COPIES + REPEATED
 

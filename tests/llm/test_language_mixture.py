@@ -45,7 +45,7 @@ def test_one_foreign_word_is_not_worth_the_penalty(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    docs = [*odd_documents(), (None, "ka"), (None, "ka"), (99, "́")]
+    docs = [*odd_documents(), (None, "ka"), (None, "ka"), (99, "\u0301")]
     found = model.predict(with_clashes(frame(spark, docs)))
     assert_clashes_survive(found, "lang_pred", "score")
     expected = [(doc_id, *[not any(map(str.isalpha, text or ""))] * 2) for doc_id, text in docs]

@@ -4,7 +4,15 @@ from hashlib import sha256
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import assert_clashes_survive, edited, frame, odd_documents, sample_documents, with_clashes, words
+from tests.llm.corpora import (
+    assert_clashes_survive,
+    edited,
+    frame,
+    odd_documents,
+    sample_documents,
+    with_clashes,
+    words,
+)
 from tests.support.rows import assert_same_rows, rows_of
 from tillhouse.llm import suffix_dedup, suffix_sort
 from tillhouse.llm.queries import repeated_passages
@@ -31,7 +39,8 @@ def test_crowded_passages_short_runs_and_several_levels(strained_spark, monkeypa
     monkeypatch.setattr(suffix_dedup, "PASSAGE_BYTES", 333)
     draw = random.Random(0)
     passage, original = " ".join(words(draw, 30)), words(draw, 200)
-    texts = [f"{' '.join(words(draw, 3))}{passage[draw.randint(0, 30) : draw.randint(100, 140)]}{key}" for key in range(500)]
+    excerpts = [passage[draw.randint(0, 30) : draw.randint(100, 140)] for _ in range(500)]
+    texts = [f"{' '.join(words(draw, 3))}{excerpt}{number}" for number, excerpt in enumerate(excerpts)]
     texts += [" ".join(edited(draw, original, draw.randint(0, 9))) for _ in range(20)]
     texts += ["".join(draw.choices("\0a", [1, 40], k=900)) for _ in range(5)]
     docs = [*zip(draw.sample(range(-999, 999), len(texts)), texts), *odd_documents(2**62)]

@@ -12,7 +12,8 @@ from tillhouse.llm import queries, token_files
 from tillhouse.llm.corpus import tokenizer_file
 from tillhouse.llm.token_files import TokenFiles
 
-IN_ORDER = [(-5, "First. Then Some"), *odd_documents(), (50, "So long, " * 100_000), *[(51, "twice")] * 2, (None, "last")]
+IN_ORDER = [(-5, "First. Then Some"), *odd_documents(), (50, "So long, " * 100_000)]
+IN_ORDER += [(51, "twice"), (51, "twice"), (None, "last")]
 
 
 def stream(docs: list[tuple], tokenizer: str, end_id: int) -> list[tuple]:

@@ -82,7 +82,7 @@ def test_ties_and_unknown_characters_go_as_in_the_library(monkeypatch, kind, byt
 
 def test_counts_equal_those_of_a_unigram_tokenizer_and_of_the_models_own(spark, tiny_shop, model, library):
     pieces = [(library.id_to_piece(number), library.get_score(number)) for number in range(len(library))]
-    unigram = Tokenizer(Unigram([(f"{piece}", score) for piece, score in pieces[:3]] + pieces[3:], 0, True))
+    unigram = Tokenizer(Unigram(pieces, library.unk_id(), True))
 
     def expected(docs):
         texts = [(doc_id, text or "") for doc_id, text in docs]

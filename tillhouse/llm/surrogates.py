@@ -100,4 +100,5 @@ def _spelled_surrogates(spellings: DataFrame, key: bytes) -> DataFrame:
     parsed = materialize(parsed.withColumn("entity", entities.identity(kind, value)))
     assigned = lookup(parsed, assign_surrogates(parsed, key), "kind", "entity")
     spelled = assigned.withColumn("surrogate", spelled_like(kind, value, F.col("entity"), F.col("surrogate")))
-    return spelled.select("mention", "is_entity", "kind", "surrogate", F.concat("lead", "surrogate").alias("replacement"))
+    replacement = F.concat("lead", "surrogate").alias("replacement")
+    return spelled.select("mention", "is_entity", "kind", "surrogate", replacement)
