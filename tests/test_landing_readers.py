@@ -18,7 +18,7 @@ from tests.support.deliveries import avro_file, parquet_file, raw_workbook, writ
 from tests.support.rows import assert_same_rows, at, rows_of
 from tests.support.shops import ODD_TEXTS
 from tillhouse.plans.ingest.inspection import landing_file_audit, route_files, scan_excel
-from tillhouse.sources import landing, workbooks
+from tillhouse.sources import json_files, landing, workbooks
 from tillhouse.sources.avro_files import AVRO_FORMAT
 from tillhouse.sources.conform import Conformed
 from tillhouse.sources.csv_files import read_csv
@@ -44,6 +44,11 @@ def deliver(spark, tmp_path):
     return deliver_files
 
 
+@pytest.fixture(params=[json_files.WHOLE_FILE_BYTES, 0], ids=["whole", "in pieces"])
+def any_json_size(request, monkeypatch):
+    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", request.param)
+
+
 def cells_by_file(file_records):
     """Per file its header and records in order, or None if it is unreadable."""
     found = {}
@@ -106,7 +111,7 @@ def test_the_records_of_one_large_file_are_spread_over_tasks(strained_spark, tmp
     assert len(per_task) == 3 and sum(row["count"] for row in per_task) == 60_001
 
 
-def test_both_json_layouts_give_the_same_records(read):
+def test_both_json_layouts_give_the_same_records(read, any_json_size):
     by_record = '[{"a": 1}, {"b": "x", "a": 2}, {"b": null}]'
     by_column = '\ufeff {"a": {"0": 1, "10": 2}, "b": {"10": "x", "2": null}}'
     expected = [["a", "b"], ["1", None], ["2", "x"], [None, None]]
@@ -114,7 +119,7 @@ def test_both_json_layouts_give_the_same_records(read):
     assert cells_by_file(read(files)) == dict.fromkeys(files, expected)
 
 
-def test_random_tables_come_back_from_both_json_layouts(spark, tmp_path):
+def test_random_tables_come_back_from_both_json_layouts(spark, tmp_path, any_json_size):
     draw, files, expected = random.Random(0), {}, {}
     as_text = {None: None, True: "true", -3: "-3", 2.0: "2", 1e20: f"{1e20:.0f}", 1.25e-5: "0.0000125"}
     as_text |= {text: text for text in [*ODD_TEXTS, "1E3", "true"]}
@@ -131,7 +136,16 @@ def test_random_tables_come_back_from_both_json_layouts(spark, tmp_path):
     assert {name: Counter(map(tuple, rows[1:])) for name, rows in found.items()} == expected
 
 
-def test_json_values_as_text(read):
+def test_a_document_of_many_pieces_keeps_its_order_and_fails_as_a_whole(read, any_json_size):
+    rows = [{"n": number, "text": '}],"\\{'} for number in range(2500)] + [{"late": [{"x": "]"}]}]
+    columns = {name: {at: row[name] for at, row in enumerate(rows) if name in row} for name in ("n", "text", "late")}
+    files = {"records.json": json.dumps(rows, indent=1), "columns.json": json.dumps(columns, indent=1)}
+    broken = {f"broken_{name}": text.replace(": 2222", ": 22 22") for name, text in files.items()}
+    expected = [list(columns), *([str(row["n"]), row["text"], None] for row in rows[:-1]), [None, None, '[{"x":"]"}]']]
+    assert cells_by_file(read(files | broken)) == dict.fromkeys(files, expected) | dict.fromkeys(broken)
+
+
+def test_json_values_as_text(read, any_json_size):
     values = {
         **{"17.0": "17", "1e3": "1000", "1.5e10": "15000000000", "0.10": "0.1", "1e-7": "0.0000001"},
         **{"9007199254740993": "9007199254740993", "-1.23456785e7": "-12345678.5", '"17.0"': "17.0", '"1E3"': "1E3"},
@@ -141,10 +155,11 @@ def test_json_values_as_text(read):
     assert cells_by_file(read({"f.json": content}))["f.json"][1:] == [[cell] for cell in values.values()]
 
 
-def test_json_of_neither_layout_is_unreadable(read):
+def test_json_of_neither_layout_is_unreadable(read, any_json_size):
     documents = ["[1]", "[null]", '[{"a": 1}, 3]', '[{"a": 1}] x', '[{"a": 1}][]', '[{"a": NaN}]', "[{'a': 1}]"]
     documents += ['[{"a": 1}, {"a"', "null", '{"error": "x"}', '{"a": null}', '{"a": [1]}', '{"a": {}}\n{"a": {}}']
     documents += ['{"a": {"0": 1}}, "b": {"0": 5}', '[{"a": 1}], "b": 2', '[], "document": []', '[{"a": 1}]} x']
+    documents += ["[ ,{}]", "[{}, ]", "]", " ", '{"a": { ,"0": 1}}', '{"a": {"0": 1},}', '{"\\x": {}}', "[{]]", "}}"]
     broken = {f"{number}.json": document for number, document in enumerate(documents)}
     empty = {"array.json": " []\n", "object.json": "{}", "column.json": '{"a": {}}'}
     expected = {"array.json": [[]], "object.json": [[]], "column.json": [["a"]]}

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import NUMBER
 from tillhouse.sources import records
+from tillhouse.sources.json_pieces import OBJECT, STRICT_JSON, read_in_pieces
 
-OBJECT = "map<string,variant>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A file of up to this size is parsed whole, which saves several shuffles. The records are the same either way.
+WHOLE_FILE_BYTES = 16 << 20
 # A key that no file can know, and so cannot close an envelope with.
 SEAL = uuid.uuid4().hex
 # How a variant prints a large or small double: sign, first digit, other digits without trailing zeros, exponent.
@@ -33,32 +34,42 @@ def read_json(files: DataFrame, flat_only: bool = False) -> DataFrame:
 
     An array or object inside a record becomes its JSON text, or with ``flat_only`` makes the file unreadable.
     """
-    table = F.when(has_column_layout(), _bind(_parse(f"map<string,{OBJECT}>"), _from_columns)).otherwise(
-        _bind(_parse(f"array<{OBJECT}>"), _from_records)
-    )
-    if flat_only:
-        table = _bind(table, lambda parsed: F.when(~F.exists(F.flatten(parsed["rows"]), _is_nested), parsed))
-    heading = F.array(F.lit(None).cast("array<variant>"))
-    numbered = (
-        files.select(*records.FILE, table.alias("table"))
-        .select(*records.FILE, "table.columns", F.posexplode_outer(F.concat(heading, "table.rows")))
-        .withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("bigint"))
-    )
+    is_large = F.col("size_bytes") > WHOLE_FILE_BYTES
+    numbered = _read_whole(files.where(~is_large), flat_only)
+    if files.where(is_large).count():
+        is_refused = _is_nested(F.col("value")) if flat_only else F.lit(False)
+        numbered = numbered.unionByName(read_in_pieces(files.where(is_large), has_column_layout(), is_refused))
     kinds = F.map_from_arrays(F.lit(list(KINDS)), F.lit(list(KINDS.values())))
     return (
         records.spread(numbered)
-        .withColumn("tokens", F.transform("col", lambda value: F.to_json(value)))
+        .withColumn("tokens", F.transform("values", lambda value: F.to_json(value)))
         .select(
             *records.FILE,
             "record_no",
             "columns",
-            F.zip_with("col", "tokens", _text).alias("cells"),
+            F.zip_with("values", "tokens", _text).alias("cells"),
             F.transform("tokens", lambda token: F.coalesce(kinds[token.substr(1, 1)], F.lit("string"))).alias("kinds"),
             records.unless_readable("not JSON records or columns").alias("problem"),
         )
     )
 
 
+def _read_whole(files: DataFrame, flat_only: bool) -> DataFrame:
+    """Per file a heading with its ``columns``, and per record its ``values`` as variants, in that order."""
+    table = F.when(has_column_layout(), _bind(_parse(f"map<string,{OBJECT}>"), _from_columns)).otherwise(
+        _bind(_parse(f"array<{OBJECT}>"), _from_records)
+    )
+    if flat_only:
+        table = _bind(table, lambda parsed: F.when(~F.exists(F.flatten(parsed["rows"]), _is_nested), parsed))
+    heading = F.array(F.lit(None).cast("array<variant>"))
+    rows = F.posexplode_outer(F.concat(heading, "table.rows")).alias("record_no", "values")
+    return (
+        files.select(*records.FILE, table.alias("table"))
+        .select(*records.FILE, "table.columns", rows)
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+    )
+
+
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` needs it, even in a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
