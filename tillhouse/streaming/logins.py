@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.times import slot_start
+from tillhouse.functions.times import month_of, slot_start
 from tillhouse.operators.joins import among, lookup
 from tillhouse.plans.logins import activity
 from tillhouse.session import materialize
