@@ -21,8 +21,8 @@ from tillhouse.session import materialize
 
 NORMAL_FORM = folding(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 WINDOW_WORDS = 10
-# An automaton takes some 500 bytes in every Python worker for each byte of benchmark text.
-AUTOMATON_BYTES = 2 << 20
+# An automaton takes some 430 bytes in every Python worker for each byte of benchmark text.
+AUTOMATON_BYTES = 1 << 20
 SPAN = "struct<first_word: long, stop_word: long, start: long, stop: long>"
 FINDINGS = f"n_words long, item_ids array<string>, hit_spans array<{SPAN}>"
 ADDED = ("n_words", "item_ids", "hit_spans", "n_hit")

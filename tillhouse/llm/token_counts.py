@@ -10,7 +10,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners_of
 from tillhouse.llm.blocks import PerWorker, by_block
