@@ -33,8 +33,16 @@ def blocks(arrays: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterat
             if room <= 0:
                 yield pa.concat_arrays(pending)
                 pending, room = [], block_bytes
+                release_memory()
     if pending:
         yield pa.concat_arrays(pending)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Arrow and NumPy each keep what they have freed, so without this a worker would grow to both their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def by_block(

@@ -7,7 +7,7 @@ relaxed from left to right, and the surviving path is the encoding.
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -23,7 +23,9 @@ from tillhouse.llm.corpus import text_bytes, with_fields
 from tillhouse.llm.piece_models import WORD_MARK, PieceModel, read_model
 from tillhouse.llm.words import WordMemo, join_lists
 
-INDEXED_CHARACTERS = 1 << 17
+ENCODED_BYTES = 2 << 20
+INDEXED_CHARACTERS = 1 << 16
+ENCODED = "ids array<int>, round_trips boolean"
 
 Edges = Iterable[tuple[int, int]]
 
@@ -46,7 +48,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         decoded = codec.get().decode(ids, offsets).cast(pa.large_binary())
         return {"ids": list_array(ids, offsets), "round_trips": pc.equal(decoded, texts)}
 
-    return with_fields(docs, by_block(text_bytes(), encode_block, "ids array<int>, round_trips boolean"))
+    return with_fields(docs, by_block(text_bytes(), encode_block, ENCODED, ENCODED_BYTES))
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
