@@ -86,7 +86,8 @@ def test_rows_wait_a_week_for_their_partner_and_no_longer(spark, warehouse, tmp_
     shop = Shop.at(spark, write_shop(tmp_path / "shop", customer_orders=order_rows, order_items=lines))
     joined = orders.LiveOrderLines(warehouse).replay(shop["customer_orders"], shop["order_items"])
     assert_same_rows(joined.table.read().select("order_id", "matched"), [(1, True), (2, False)])
-    assert_same_rows(joined.waiting.read().select("role", "id"), [("order", 3), ("line", 4), ("unmatched", 4)])
+    assert_same_rows(joined.waiting.read().select("role", "id"), [("order", 3), ("line", 4)])
+    assert_same_rows(joined.unmatched.read().select("id"), [(4,)])
     assert_same_rows(joined.close().close().read().select("order_id", "matched"), [(1, True), (2, False), (4, False)])
     order_rows.append((4, 7, "PAID", None, at("2024-01-22")))
     shop = Shop.at(spark, write_shop(tmp_path / "later", customer_orders=order_rows, order_items=lines))

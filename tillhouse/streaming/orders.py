@@ -1,6 +1,6 @@
 """Tables that follow the streams of orders and order lines."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +62,15 @@ class LiveOrderLines(LiveTable):
     """Joins each line to the rows of its order that are loaded within a week of it.
 
     Spark's own join of two streams would keep all lines of one order id in a single state partition, and
-    could not release the last lines when a stream ends. The rows that can still match wait in a table
-    instead, in one of three roles: 'order', 'line', and 'unmatched' for a line that has not met an order.
+    could not release the last lines when a stream ends. The rows that can still match are appended to the table
+    ``waiting`` instead, in the role 'order' or 'line', and a week's worth of expired ones is forgotten at a time.
+    The few lines that have not met an order yet are also in the table ``unmatched``.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("live_order_dimension").create(JOINED_LINE)
         self.waiting = warehouse.table("live_order_dimension_waiting").create(WAITING)
+        self.unmatched = warehouse.table("live_order_dimension_unmatched").create(WAITING)
 
     def follow(self, orders: DataFrame, lines: DataFrame, **trigger) -> StreamingQuery:
         """Each stream must come in ``loaded_at`` order; one may be ahead of the other."""
@@ -79,27 +81,30 @@ class LiveOrderLines(LiveTable):
         waiting = self.waiting.read()
         rows = waiting.unionByName(batch)
         orders = _in_role(rows, "order")
-        clocks = dict(rows.groupBy("role").agg(F.max("loaded_at").cast("string")).collect())
-        unmatched = materialize(_unmatched(_in_role(waiting, "unmatched").unionByName(_in_role(batch, "line")), orders))
+        times = rows.groupBy("role").agg(F.min("loaded_at"), F.max("loaded_at")).collect()
+        clocks = {role: latest for role, _, latest in times}
+        unmatched = materialize(_unmatched(self.unmatched.read().unionByName(_in_role(batch, "line")), orders))
         output = [
             _matches(_in_role(waiting, "line"), _in_role(batch, "order")),
             _matches(_in_role(batch, "line"), orders),
             _as_output(unmatched.where(_is_overdue(clocks.get("order"))), matched=False),
         ]
-        still_waiting = [
-            orders.where(F.col("id").isNotNull() & ~_is_overdue(clocks.get("line"))),
-            _in_role(rows, "line").unionByName(unmatched).where(~_is_overdue(clocks.get("order"))),
-        ]
         # The output goes first, so that a batch which stops halfway still finds the rows that waited for it.
         self.table.append(union_all(output), number).fold()
-        self.waiting.replace(union_all(still_waiting).hint("rebalance"), number)
+        self.unmatched.replace(unmatched.where(~_is_overdue(clocks.get("order"))), number)
+        if len(clocks) == 2 and any(min(clocks.values()) - oldest > 2 * MATCH_WITHIN for _, oldest, _ in times):
+            live_orders = orders.where(F.col("id").isNotNull() & ~_is_overdue(clocks["line"]))
+            live_lines = _in_role(rows, "line").where(~_is_overdue(clocks["order"]))
+            self.waiting.replace(live_orders.union(live_lines).hint("rebalance"), number)
+        else:
+            self.waiting.append(batch, number).fold()
 
     def close(self) -> "LiveOrderLines":
         """End the streams for now: store the lines that still wait for an order as unmatched.
 
         They go on waiting as well. Should another batch come, it takes these rows back first.
         """
-        self.table.append(_as_output(_in_role(self.waiting.read(), "unmatched"), matched=False), CLOSED)
+        self.table.append(_as_output(self.unmatched.read(), matched=False), CLOSED)
         return self
 
 
@@ -107,9 +112,9 @@ def _in_role(rows: DataFrame, role: str) -> DataFrame:
     return rows.where(F.col("role") == role)
 
 
-def _is_overdue(clock: str | None) -> Column:
+def _is_overdue(clock: datetime | None) -> Column:
     """Whether the other stream, whose latest load is ``clock``, can bring no more matches for a row."""
-    return F.lit(False) if clock is None else moment(clock) - F.col("loaded_at") > F.lit(MATCH_WITHIN)
+    return F.lit(False) if clock is None else moment(clock.isoformat()) - F.col("loaded_at") > F.lit(MATCH_WITHIN)
 
 
 def _as_partners(orders: DataFrame, *details: str) -> DataFrame:
@@ -126,7 +131,7 @@ def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _unmatched(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lines.join(_as_partners(orders).distinct(), _is_match(), "left_anti").withColumn("role", F.lit("unmatched"))
+    return lines.join(_as_partners(orders).distinct(), _is_match(), "left_anti")
 
 
 def _as_output(lines: DataFrame, matched: bool) -> DataFrame:
