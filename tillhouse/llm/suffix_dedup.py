@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import fingerprints
-from tillhouse.llm.arrays import binary_array, bytes_and_offsets, list_array, merge_spans, offsets_of
+from tillhouse.llm.arrays import binary_array, bytes_and_offsets, list_array, merge_spans, offsets_of, owners_of
 from tillhouse.llm.blocks import blocks
 from tillhouse.llm.corpus import big_endian, document_key, packed, text_bytes, total_text_bytes
 from tillhouse.llm.suffix_sort import SAMPLES_PER_RANGE, SuffixSort
@@ -60,7 +60,7 @@ def remove_repeats(
         spans = sort.repeated_spans(passages, suffixes_of)
         spans = materialize(spans.groupBy("key").agg(F.collect_set("span").alias("spans")))
     rows = docs.select(packed(docs, "kept_bytes", "removed_spans").alias("row"), document_key().alias("key"))
-    cut = F.arrow_udf(_cut, ADDED).asNondeterministic()(text_bytes(), "spans")
+    cut = F.arrow_udf(_cut_batches, ADDED).asNondeterministic()(text_bytes(), "spans")
     with_spans = lookup(rows, spans, "key").withColumn("text", F.col("row.text"))
     return with_spans.select("row", cut.alias("cut")).select("row.*", "cut.*")
 
@@ -87,9 +87,16 @@ def _sample(passages: DataFrame, layout: SuffixLayout, rate: float) -> np.ndarra
     return np.concatenate([np.zeros(0, layout.string), *sampled])
 
 
+def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in batches:
+        for block in blocks([texts]):
+            own, spans = spans[: len(block)], spans[len(block) :]
+            yield _cut(block, own)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = bytes_and_offsets(texts)
-    found, rows = spans.flatten().to_numpy(), spans.value_parent_indices().to_numpy()
+    found, rows = spans.flatten().to_numpy(), owners_of(offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
     starts, stops = merge_spans(rows << 32 | found >> 32, rows << 32 | found & 0xFFFFFFFF)
     rows, starts, stops = starts >> 32, starts & 0xFFFFFFFF, stops & 0xFFFFFFFF
     edges = np.concatenate([[0], (np.column_stack([starts, stops]) + offsets[rows, None]).ravel(), [len(data)]])

@@ -23,7 +23,7 @@ from tillhouse.llm.suffixes import SuffixLayout
 
 SAMPLES_PER_RANGE = 16
 CROWDED_SAMPLES = 4
-RUN_BYTES = 24 << 20
+RUN_BYTES = 16 << 20
 SPAN = np.dtype([("key", f"S{KEY_BYTES}"), ("start", "<u4"), ("stop", "<u4")])
 # A parcel holds either a piece of a run or spans that are known to be repeated.
 PARCEL = "task int, pages array<binary>, spans binary"
