@@ -115,28 +115,33 @@ class JaccardJoin:
         """One row per group (``leader``) and class in it, with the ``part`` of the group's ``n_parts`` it is in."""
         # The set whose rarest shingles are the most common has the least of its own, so it is closest to the rest.
         commonness = F.aggregate("prefix", F.lit(0.0), lambda total, shingle: total + F.shiftright(shingle, HASH_BITS))
-        claims = self._classes.withColumn("typicality", commonness / F.col("n_shingles")).select(
-            "carrier",
-            "typicality",
-            "node",
-            F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight"),
-            F.explode("prefix").alias("shingle"),
-        )
+        numerator, denominator = self._threshold.as_integer_ratio()
+        size = F.col("n_shingles")
+        least_overlap = F.call_function("div", size * numerator + denominator - 1, F.lit(denominator))
+        claims = self._classes.withColumns(
+            {"typicality": commonness / size, "n_shared": F.size("prefix") + least_overlap - 1}
+        ).select("carrier", "typicality", "node", "n_shingles", "n_shared", F.explode("prefix").alias("shingle"))
         leaders = (
             claims.groupBy("shingle")
             .agg(F.max(F.struct("typicality", "carrier"))["carrier"].alias("leader"), F.count("*").alias("n_sets"))
             .where(F.col("n_sets") > 1)
         )
-        members = lookup(claims, leaders, "shingle", how="inner").select("leader", "carrier", "node", "weight")
+        members = lookup(claims, leaders, "shingle", how="inner").drop("typicality", "shingle", "n_sets")
         members = materialize(members.distinct())
+        # The bound by which a tree would turn a set away at its root, applied before the set is sent anywhere.
+        least_union = size + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
+        is_hopeful = (F.col("n_shared") * denominator >= least_union * numerator) | _is_leader()
+        smallest = members.groupBy("leader").agg(F.min(size).alias("smallest"))
+        members = materialize(lookup(members, smallest, "leader").where(is_hopeful).drop("n_shared", "smallest"))
         return lookup(members, self._n_parts(members, "n_parts"), "leader").withColumn("part", _part_of("n_parts"))
 
     def _n_parts(self, members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("leader").agg(F.ceil(F.sum("weight") / self._tile_shingles).alias(name))
+        weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+        return members.groupBy("leader").agg(F.ceil(weight / self._tile_shingles).alias(name))
 
     def _own_tiles(self) -> DataFrame:
         """Each part of a group against itself. The leader is in all of them."""
-        parts = F.when(F.col("carrier") == F.col("leader"), _all_of("n_parts")).otherwise(F.array("part"))
+        parts = F.when(_is_leader(), _all_of("n_parts")).otherwise(F.array("part"))
         return _as_tiles(self._members, F.explode(parts), F.lit(-1), is_stored=True, is_probe=True)
 
     def _cross_tiles(self, probes: DataFrame) -> DataFrame:
@@ -233,6 +238,10 @@ def _order_block(hashes: np.ndarray, offsets: np.ndarray, commonness: np.ndarray
     }
 
 
+def _is_leader() -> Column:
+    return F.col("carrier") == F.col("leader")
+
+
 def _part_of(n_parts: str) -> Column:
     return F.pmod(F.xxhash64("carrier"), F.col(n_parts))
 
