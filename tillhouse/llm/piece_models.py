@@ -88,13 +88,13 @@ class PieceModel:
         A sequence of pieces is the BPE encoding of its text exactly if this holds for all neighbours, so only one
         path through a lattice passes. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
         """
-        verdict = self._pairs.get(left << 32 | right)
-        if verdict is None:
+        is_allowed = self._pairs.get(left << 32 | right)
+        if is_allowed is None:
             if len(self._pairs) >= REMEMBERED_PAIRS:
                 self._pairs.clear()
             pieces = [self.spellings[number] for number in (left, right) if number < self.word_end_id]
-            verdict = self._pairs[left << 32 | right] = self._merged("".join(pieces)) == pieces
-        return verdict
+            is_allowed = self._pairs[left << 32 | right] = self._merged("".join(pieces)) == pieces
+        return is_allowed
 
     def _merged(self, text: str) -> list[str]:
         symbols, score_of, never = list(text), self._score_of.get, -np.inf
