@@ -21,12 +21,13 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 SECRET_LABEL = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+IN_SECRET = r"""[^\s"',;&<>]"""
 # Per kind: the lead, which is no secret and stays, and the value that is replaced.
 PATTERNS = {
     "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
     "secret": (
         rf"""{SECRET_LABEL}["']? ?(?:= ?["']?|: ?["']|: ?(?=[^\s\d]{{0,64}}\d))""",
-        r"""(?=[^\s"']{6})[^\s"'\p{L}\p{N}]{0,8}[\p{L}\p{N}][^\s"',;&<>]*(?<=[\p{L}\p{N}])""",
+        rf"(?={IN_SECRET}{{5,}}?[\p{{L}}\p{{N}}]){IN_SECRET}*[\p{{L}}\p{{N}}]",
     ),
     "access_key": (r"A[KS]IA(?=[A-Z0-9]{16})|gh[opsu]_|sk-|xox[abp]-", r"[A-Za-z0-9_-]{16,}"),
     "ip_address": ("", rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)"),
@@ -60,7 +61,7 @@ def name_words(text: Column) -> Column:
 
 
 def parse(mention: Column) -> Column:
-    """The ``kind``, ``lead`` and ``value`` of a mention. What fits no format is a word of a name."""
+    """The ``kind``, ``lead`` and ``value`` of a mention."""
 
     def parts(kind: Column, lead: Column) -> Column:
         return F.struct(kind.alias("kind"), lead.alias("lead"), F.substr(mention, F.length(lead) + 1).alias("value"))
@@ -69,8 +70,9 @@ def parse(mention: Column) -> Column:
     for kind, (lead, value) in PATTERNS.items():
         whole = f"^({lead})(?:{value})$"
         formats.append(F.when(mention.rlike(whole), parts(F.lit(kind), F.regexp_extract(mention, whole, 1))))
-    name_kind = F.when(mention.isin(_ALL_GIVEN), "given_name").otherwise("surname")
-    return F.coalesce(*formats, parts(name_kind, F.lit("")))
+    name_kind = F.when(mention.isin(_ALL_GIVEN), "given_name").when(mention.rlike(f"^{NAME_WORD}$"), "surname")
+    # What is left are the digits of a phone number whose country code clings to the word before.
+    return F.coalesce(*formats, parts(name_kind.otherwise("phone"), F.lit("")))
 
 
 def identity(kind: Column, value: Column) -> Column:
