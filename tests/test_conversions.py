@@ -55,6 +55,11 @@ def test_a_finished_export_is_skipped_only_if_asked(spark, tmp_path):
     assert export.write(spark.range(3)).read().count() == 3
 
 
+def test_an_export_comes_back_under_its_own_column_names(spark, tmp_path):
+    written = spark.range(1).selectExpr("id AS file_name", "id AS loaded_at")
+    assert Export(spark, str(tmp_path / "ids.avro")).write(written).read().dtypes == written.dtypes
+
+
 def test_a_plain_reader_sees_only_the_last_export_even_after_a_stop_in_the_swap(spark, tmp_path, monkeypatch):
     def stopping(spark, old, new, rename=storage.rename):
         if new == path:

@@ -42,7 +42,7 @@ def read_dataset(
     With ``columns`` exactly those are returned, and values that do not fit are null; without, the types are
     inferred. A CSV file can be split over tasks only if no cell holds a line break.
     """
-    dataset = open_dataset(spark, path, Layout(columns or {}), reader, line_breaks_in_cells)
+    dataset = open_dataset(spark, path, Layout(columns or {}, reserved=()), reader, line_breaks_in_cells)
     return dataset.declared_rows() if columns else dataset.rows()
 
 

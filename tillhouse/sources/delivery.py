@@ -22,13 +22,14 @@ class Layout:
     ``aliases`` gives, per column, another name under which a file that lacks it may hold it.
     ``epoch_millis`` names the time columns that come as milliseconds since 1970.
     The ``own_columns`` names that most files have become columns. Any further ones, as when a file uses its row
-    labels for names, share the map ``other_columns``.
+    labels for names, share the map ``other_columns``. An undeclared column with a ``reserved`` name gets a number.
     """
 
     columns: schemas.Columns = field(default_factory=dict)
     aliases: Mapping[str, str] = field(default_factory=dict)
     epoch_millis: tuple[str, ...] = ()
     own_columns: int = 500
+    reserved: tuple[str, ...] = schemas.RESERVED_NAMES
 
 
 class Delivery(ABC):
@@ -69,7 +70,7 @@ class Delivery(ABC):
 
     def _stored_names(self) -> tuple[dict[str, str], str]:
         """The names under which the undeclared columns are stored, and that of the map."""
-        taken = {name.lower() for name in (*self.layout.columns, *schemas.RESERVED_NAMES)}
+        taken = {name.lower() for name in (*self.layout.columns, *self.layout.reserved)}
         extras = {name: _free_name(name, taken) for name in self.found_columns if name not in self.layout.columns}
         return extras, _free_name(OTHER_COLUMNS, taken)
 
