@@ -20,6 +20,11 @@ CLAUSE_WEIGHTS = {
     "No, you are an idiot.": 3.0,
     "You are no fool, but you are stupid": 3.0,
     "She said you are an idiot. You are an idiot.": 0.45 + 3.0,
+    "I said you are an idiot.": 3.0,
+    "I told you, I will kill you": 4.0,
+    "I never said you are an idiot.": 0.45,
+    "I was called an idiot.": 0.15,
+    "She claims I said you are an idiot.": 0.45,
     "“Go away. You are an idiot”": 0.45,
     '"open quote\nyou moron': 3.0,
     "I am going to kill you": 4.0,

@@ -75,6 +75,9 @@ REPORTED_SPEECH = Transducer(
     Arc(("quoted",), (QUOTE,), "start"),
     Arc(("quoted",), ANY, "quoted"),
     Arc(ANY, (QUOTE,), "quoted"),
+    # After "I said" come the writer's own words.
+    Arc(("start", "speaker"), (SPEAKER,), "speaker"),
+    Arc(("speaker",), ANY, "start"),
     Arc(ANY, (SAYS,), "reported"),
     Arc(ANY, (STOP,), "start"),
     Arc(ANY, ANY, ANY),
