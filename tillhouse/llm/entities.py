@@ -20,6 +20,10 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+HEX = "[0-9A-Fa-f]"
+HEXTET = f"{HEX}{{1,4}}"
+# The first group of a global, a unique local or a link-local address.
+IPV6_NETWORK = f"(?i:[23]{HEX}{{3}}|f[cd]{HEX}{{2}}|fe80):"
 SECRET_LABEL = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 IN_SECRET = r"""[^\s"',;&<>]"""
 # Per kind: the lead, which is no secret and stays, and the value that is replaced.
@@ -31,6 +35,8 @@ PATTERNS = {
     ),
     "access_key": (r"A[KS]IA(?=[A-Z0-9]{16})|gh[opsu]_|sk-|xox[abp]-", r"[A-Za-z0-9_-]{16,}"),
     "ip_address": ("", rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)"),
+    "ipv6_address": (IPV6_NETWORK, f"{HEXTET}(?::{HEXTET}){{6}}|(?:{HEXTET}:){{0,5}}(?::{HEXTET}){{1,6}}"),
+    "mac_address": ("", f"{HEX}{{2}}(?::{HEX}{{2}}){{5}}"),
     "iban": ("", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     "card": ("", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "social_security": ("", r"\d{3}-\d{2}-\d{4}"),
@@ -40,7 +46,7 @@ PATTERNS = {
     ),
 }
 DIGIT_KINDS = ("iban", "card", "social_security", "phone")
-CASELESS_KINDS = ("email", "given_name", "surname")
+CASELESS_KINDS = ("email", "ipv6_address", "mac_address", "given_name", "surname")
 
 NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}(?:\p{Lu}\p{Ll}{1,40})?"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
