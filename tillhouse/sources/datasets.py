@@ -5,13 +5,17 @@ the ones that report it and go on.
 """
 
 import csv
+import io
 import re
+import string
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillhouse import schemas
+from tillhouse import schemas, storage
 from tillhouse.functions.file_names import percent_decoded, reader_for
 from tillhouse.functions.times import from_epoch_millis
 from tillhouse.session import materialize
@@ -82,16 +86,18 @@ def _read_avro(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).schema(schema).load(path)
 
 
+def _first_line(uri: str) -> str | None:
+    """The first line of a file that is not empty. Spark's text source would read the whole file to give it."""
+    filesystem, path = FileSystem.from_uri(storage.for_arrow(quote(uri, safe=string.punctuation)))
+    with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", "replace") as lines:
+        return next((line.rstrip("\n") for line in lines if line != "\n"), None)
+
+
 def _read_csv_shards(spark: SparkSession, path: str, line_breaks_in_cells: bool, as_text: bool) -> list[DataFrame]:
     """One scan per distinct header, because a single scan would align the shards by position, not by name."""
-    first_lines = materialize(
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-        .where(F.col("value") != "")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-    )
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    first_line = F.udf(_first_line, "string", useArrow=True)("file_path")
+    first_lines = materialize(listing.withColumn("header", first_line)).dropna()
     headers = sorted(header for (header,) in first_lines.select("header").distinct().collect())
 
     def files_with(header: str) -> list[str]:

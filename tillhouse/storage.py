@@ -23,7 +23,12 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The URI under which a Python task opens ``path`` with PyArrow."""
-    return re.sub("^s3[an]:", "s3:", qualify(spark, path))
+    return for_arrow(qualify(spark, path))
+
+
+def for_arrow(uri: str) -> str:
+    """A full URI of Spark's, with the scheme that PyArrow has for the same file system."""
+    return re.sub("^s3[an]:", "s3:", uri)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
