@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_documents, sample_documents, with_clashes, words
 from tests.support.rows import assert_same_rows, rows_of
+from tillhouse.llm import fingerprints
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.queries import similar_documents
 
@@ -62,3 +63,9 @@ def test_the_threshold_itself_links_and_ids_may_be_null_or_repeated(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(frame(spark, [])).components().isEmpty()
+
+
+def test_shingles_that_are_counted_by_way_of_relays_give_the_same(spark, documents, monkeypatch):
+    monkeypatch.setattr(fingerprints, "FAN_OUT", 3)
+    found = without_class(JaccardJoin(frame(spark, documents)).components())
+    assert_same_rows(found, brute_force.jaccard_components(documents, 5, 0.8))

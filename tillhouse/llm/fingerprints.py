@@ -4,11 +4,18 @@ Each block of a partition cuts its hashes down to fingerprints, sorts them, and
 the owners of their ranges. An owner answers with a bitmap in the order of the message. The answers are filed by
 partition in the shared folder, where a second pass over the same rows picks them up, so the rows never move.
 
+A corpus of terabytes has more owners than a block has fingerprints, and a message for each would cost far more than
+its content. So beyond ``FAN_OUT`` owners, blocks send wide ranges to relays, which merge what they get, cut it into
+narrower ranges, and later pass the answers back. Messages then stay long, and every task gets an owner's share.
+
 See Sanders, Schlag and Müller, "Communication Efficient Algorithms for Fundamental Big Data Problems" (2013).
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +29,13 @@ from tillhouse import storage
 from tillhouse.llm import golomb
 from tillhouse.llm.arrays import offsets_of, pack_bits, unpack_bits
 from tillhouse.llm.blocks import blocks
-from tillhouse.session import shared_folder, shuffle_partitions
+from tillhouse.session import materialize, shared_folder, short_lived_steps, shuffle_partitions
 
 # One unique hash in 2**SPARE_BITS, at most, is taken for a repeated one. None is ever mistaken the other way.
 SPARE_BITS = 8
 HASHES_PER_OWNER = 2_000_000
+FAN_OUT = 2048
+# A relay is the ``owner`` of the messages that it receives, and the ``partition`` of those that it sends.
 MESSAGE = "partition int, block long, owner int, gaps binary, repeats binary"
 REPLY = "partition int, block long, owner int, size int, bitmap binary"
 
@@ -48,11 +57,7 @@ class Replies:
             return np.zeros(0, np.uint8)
         fingerprints, places = np.unique(_shorten(hashes, self._fingerprint_bits), return_inverse=True)
         by_owner = self._open_inbox().get(_block_id(fingerprints))
-        if by_owner is None:
-            return None
-        replies = (by_owner[owner] for owner in sorted(by_owner))
-        answers = [unpack_bits(reply["bitmap"], self._reply_bits, reply["size"]) for reply in replies]
-        return np.concatenate(answers).astype(np.uint8)[places]
+        return None if by_owner is None else _read_answers(by_owner.values(), self._reply_bits)[places]
 
     def _open_inbox(self) -> dict[int, dict[int, dict]]:
         if self._inbox is None:
@@ -81,58 +86,122 @@ def exchange(
     spark = values.sparkSession
     bits = min(max(expected.bit_length() + SPARE_BITS, 24), 56)
     owners = max(shuffle_partitions(spark), -(-expected // HASHES_PER_OWNER))
-    range_size = -(-(1 << bits) // owners)
+    hops = _route(bits, owners)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batch.column(0) for batch in batches):
-            yield _messages(_shorten(hashes_of(block), bits), range_size)
+        partition = TaskContext.get().partitionId()
+        for number, block in enumerate(blocks(batch.column(0) for batch in batches)):
+            fingerprints, counts = np.unique(_shorten(hashes_of(block), bits), return_counts=True)
+            yield hops[0].messages(fingerprints, counts, partition, turn=hash((partition, number)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            yield from _replies(pa.Table.from_batches(received), reply_bits).to_batches()
+            yield from _Mail(pa.Table.from_batches(received)).answer(reply_bits).to_batches()
 
-    replies = values.mapInArrow(send, MESSAGE).repartitionById(owners, "owner").mapInArrow(answer, REPLY)
+    messages = values.mapInArrow(send, MESSAGE)
     with storage.temporary_folder(spark, shared_folder(spark), "tillhouse-replies") as folder:
-        replies.repartition("partition").write.partitionBy("partition").parquet(f"{folder}/inbox", compression="zstd")
+        with short_lived_steps(spark):
+            if len(hops) == 1:
+                replies = messages.repartitionById(owners, "owner").mapInArrow(answer, REPLY)
+            else:
+                replies = _relayed(messages, hops, reply_bits)
+            by_partition = replies.repartition("partition").write.partitionBy("partition")
+            by_partition.parquet(f"{folder}/inbox", compression="zstd")
         yield Replies(storage.arrow_uri(spark, f"{folder}/inbox"), bits, reply_bits)
 
 
+class _Hop(NamedTuple):
+    """A step towards the owners. A team of ``team_size`` receivers shares each range; an owner is a team of one."""
+
+    range_size: int
+    team_size: int
+
+    def start_of(self, receiver: int) -> int:
+        return receiver // self.team_size * self.range_size
+
+    def messages(self, fingerprints: np.ndarray, counts: np.ndarray, sender: int, turn: int) -> pa.RecordBatch:
+        """One message per team, for the member whose ``turn`` it is.
+
+        A fingerprint is sent once with its count, so a hot one floods nobody.
+        """
+        teams, sizes = np.unique(fingerprints // self.range_size, return_counts=True)
+        cuts = offsets_of(sizes).tolist()
+        gaps, repeats = [], []
+        for team, start, stop in zip(teams.tolist(), cuts, cuts[1:]):
+            gaps.append(golomb.encode(np.diff(fingerprints[start:stop], prepend=team * self.range_size)))
+            repeats.append(golomb.encode(counts[start:stop] - 1))
+        return pa.record_batch(
+            {
+                "partition": np.full(len(teams), sender, np.int32),
+                "block": np.full(len(teams), _block_id(fingerprints), np.int64),
+                "owner": (teams * self.team_size + turn % self.team_size).astype(np.int32),
+                "gaps": pa.array(gaps, pa.binary()),
+                "repeats": pa.array(repeats, pa.binary()),
+            }
+        )
+
+
+class _Mail:
+    """All the messages of one receiver. ``fingerprints`` are the distinct ones, counted from its range's start."""
+
+    def __init__(self, messages: pa.Table):
+        received = [np.cumsum(golomb.decode(gaps)) for gaps in messages["gaps"].to_pylist()]
+        self._messages, self._sizes = messages, [len(fingerprints) for fingerprints in received]
+        received = np.concatenate(received)
+        self.fingerprints, self._places = np.unique(received, return_inverse=True)
+
+    def counts(self) -> np.ndarray:
+        sent = np.concatenate([golomb.decode(repeats) + 1 for repeats in self._messages["repeats"].to_pylist()])
+        return np.bincount(self._places, sent).astype(np.int64)
+
+    def answer(self, reply_bits: int) -> pa.Table:
+        """The replies of an owner, whose counts are those of the corpus."""
+        commonness = np.minimum(np.ceil(np.log2(self.counts())), (1 << reply_bits) - 1)
+        return self.replies(commonness.astype(np.uint8), reply_bits)
+
+    def replies(self, commonness: np.ndarray, reply_bits: int) -> pa.Table:
+        """One reply per message, from one answer per distinct fingerprint."""
+        by_message = np.split(commonness[self._places], offsets_of(self._sizes)[1:-1])
+        bitmaps = pa.array([pack_bits(answers, reply_bits) for answers in by_message], pa.binary())
+        addressed = self._messages.select(["partition", "block", "owner"])
+        return addressed.append_column("size", pa.array(self._sizes, pa.int32())).append_column("bitmap", bitmaps)
+
+
+def _route(bits: int, owners: int) -> list[_Hop]:
+    """The fewest hops that reach ``owners`` or a few more, with no sender writing to more than ``FAN_OUT``."""
+    n_hops = max(math.ceil(math.log(owners, FAN_OUT)), 1)
+    fan_out = math.ceil(owners ** (1 / n_hops))
+    owned = -(-(1 << bits) // fan_out**n_hops)
+    return [_Hop(owned * fan_out**left, fan_out**left) for left in reversed(range(n_hops))]
+
+
+def _relayed(messages: DataFrame, hops: list[_Hop], reply_bits: int) -> DataFrame:
+    """The replies to messages that are addressed to the receivers of the first of ``hops``."""
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        mail, relay = _Mail(received), received["owner"][0].as_py()
+        return pa.table(hops[1].messages(mail.fingerprints + hops[0].start_of(relay), mail.counts(), relay, turn=relay))
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        return _Mail(received).replies(_read_answers(replies.to_pylist(), reply_bits), reply_bits)
+
+    if len(hops) == 1:
+        return messages.groupBy("owner").applyInArrow(lambda received: _Mail(received).answer(reply_bits), REPLY)
+    by_relay = materialize(messages).groupBy("owner")
+    further_replies = _relayed(by_relay.applyInArrow(pass_on, MESSAGE), hops[1:], reply_bits)
+    return by_relay.cogroup(further_replies.groupBy("partition")).applyInArrow(pass_back, REPLY)
+
+
+def _read_answers(replies: Iterable[dict], reply_bits: int) -> np.ndarray:
+    """One answer per fingerprint of a block or a relay, in ascending order, from the replies to all its messages."""
+    in_order = sorted(replies, key=itemgetter("owner"))
+    answers = [unpack_bits(reply["bitmap"], reply_bits, reply["size"]) for reply in in_order]
+    return np.concatenate(answers).astype(np.uint8)
+
+
 def _shorten(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _block_id(fingerprints: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(fingerprints) >> 1
-
-
-def _messages(fingerprints: np.ndarray, range_size: int) -> pa.RecordBatch:
-    """One message per owner. A fingerprint is sent once with its count, so a hot one floods nobody."""
-    fingerprints, counts = np.unique(fingerprints, return_counts=True)
-    owners, sizes = np.unique(fingerprints // range_size, return_counts=True)
-    cuts = offsets_of(sizes).tolist()
-    gaps, repeats = [], []
-    for owner, start, stop in zip(owners.tolist(), cuts, cuts[1:]):
-        gaps.append(golomb.encode(np.diff(fingerprints[start:stop], prepend=owner * range_size)))
-        repeats.append(golomb.encode(counts[start:stop] - 1))
-    return pa.record_batch(
-        {
-            "partition": np.full(len(owners), TaskContext.get().partitionId(), np.int32),
-            "block": np.full(len(owners), _block_id(fingerprints), np.int64),
-            "owner": owners.astype(np.int32),
-            "gaps": pa.array(gaps, pa.binary()),
-            "repeats": pa.array(repeats, pa.binary()),
-        }
-    )
-
-
-def _replies(messages: pa.Table, reply_bits: int) -> pa.Table:
-    """Answer all the messages that one owner received."""
-    received = [np.cumsum(golomb.decode(gaps)) for gaps in messages["gaps"].to_pylist()]
-    counts = np.concatenate([golomb.decode(repeats) + 1 for repeats in messages["repeats"].to_pylist()])
-    sizes = [len(fingerprints) for fingerprints in received]
-    received = np.concatenate(received)
-    places = np.unique(received, return_inverse=True)[1]
-    levels = np.minimum(np.ceil(np.log2(np.bincount(places, counts))), (1 << reply_bits) - 1).astype(np.uint8)
-    bitmaps = [pack_bits(answers, reply_bits) for answers in np.split(levels[places], offsets_of(sizes)[1:-1])]
-    addressed = messages.select(["partition", "block", "owner"]).append_column("size", pa.array(sizes, pa.int32()))
-    return addressed.append_column("bitmap", pa.array(bitmaps, pa.binary()))
