@@ -1,12 +1,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashes_survive, frame, odd_documents, with_clashes, words, write_corpus
 from tests.support.rows import assert_matches_sql, assert_same_rows, rows_of
 from tillhouse.jobs import statement_of
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import find_benchmark_passages
 from tillhouse.llm.queries import benchmark_overlap
+from tillhouse.session import materialize
 
 ITEM = "item_id bigint, text string"
 PASSAGE = words(random.Random(1), 2500)
@@ -45,6 +48,20 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
     assert_same_rows(in_parts, rows_of(find_benchmark_passages(docs, benchmark)))
 
 
+def test_a_benchmark_in_parts_stores_each_hit_once_and_no_text(spark, monkeypatch):
+    def noting_rows(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", noting_rows)
+    docs = frame(spark, [(key, "one two" if key % 3 else f"clean {key}") for key in range(30)])
+    found = find_benchmark_passages(with_clashes(docs), frame(spark, [(1, "one"), (2, "two")], ITEM), automaton_bytes=3)
+    assert [(rows.columns, rows.count()) for rows in stored] == [(["digest", "found"], 1)]
+    assert_clashes_survive(found, "n_hit")
+    assert_same_rows(found.groupBy("item_ids", F.size("hit_spans")).count(), [(["1", "2"], 1, 20), ([], 0, 10)])
+
+
 def test_other_columns_come_back_and_nothing_is_shuffled(spark):
     found = find_benchmark_passages(with_clashes(frame(spark, DOCUMENTS)), frame(spark, BENCHMARK, ITEM))
     assert_clashes_survive(found, "n_hit")

@@ -17,6 +17,7 @@ from tillhouse.llm.arrays import bytes_and_offsets, list_array, merge_spans, off
 from tillhouse.llm.blocks import PerWorker, by_block
 from tillhouse.llm.corpus import packed, text_bytes
 from tillhouse.llm.words import folding, split_words
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
 NORMAL_FORM = folding(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -44,19 +45,23 @@ def find_benchmark_passages(
     each maximal run of hit words, as word numbers and as character offsets into the original text, both counted
     from 0 and without the end.
 
-    Nothing is shuffled. No more than ``automaton_bytes`` of benchmark text are broadcast at a time; a larger
-    benchmark takes one scan per part and gives the same result.
+    Up to ``automaton_bytes`` of benchmark text are broadcast at a time, and then nothing is shuffled. A larger
+    benchmark gives the same result by one scan per part, of which only the hits are stored, and one join.
 
     Null and empty texts have no words, on either side. An item with a null id is found but not listed, and items
     with the same id are listed once. Every row is judged by itself, so repeated rows and null ids come back as they
     are, and no rows give no rows. Input columns with the names of the added ones are replaced.
     """
-    rows = docs.select(packed(docs, *ADDED).alias("row"), "text")
-    for number, items in enumerate(_benchmark_parts(benchmark, fields, window_words, automaton_bytes)):
-        found = _findings(PerWorker(docs.sparkSession, _Scanner, items, window_words))
-        if number:
-            rows, found = materialize(rows), F.udf(_unite, FINDINGS, useArrow=True)("found", found)
-        rows = rows.withColumn("found", found)
+    digest, found, hits = F.unhex(F.sha2(text_bytes(), 256)).alias("digest"), None, []
+    for items in _benchmark_parts(benchmark, fields, window_words, automaton_bytes):
+        if found is not None:
+            hits.append(materialize(docs.select(digest, found).where(F.size("found.hit_spans") > 0).distinct()))
+        found = _findings(PerWorker(docs.sparkSession, _Scanner, items, window_words)).alias("found")
+    rows = docs.select(packed(docs, *ADDED).alias("row"), digest, found)
+    if hits:
+        by_text = union_all(hits).groupBy("digest").agg(F.collect_list("found").alias("earlier"))
+        united = F.udf(_unite, FINDINGS, useArrow=True).asNondeterministic()("earlier", "found")
+        rows = lookup(rows, by_text, "digest").withColumn("found", united)
     n_hit = F.aggregate("found.hit_spans", F.lit(0).cast("long"), lambda n, span: n + span.stop_word - span.first_word)
     return rows.select("row.*", "found.*", n_hit.alias("n_hit"))
 
@@ -88,15 +93,15 @@ def _findings(scanner: PerWorker) -> Column:
     return by_block(text_bytes(), lambda texts: scanner.get().scan(texts), FINDINGS)
 
 
-def _unite(earlier, later) -> tuple:
-    """One text's findings for two parts of the benchmark."""
-    spans = []
-    for first_word, stop_word, start, stop in sorted(map(tuple, [*earlier["hit_spans"], *later["hit_spans"]])):
+def _unite(earlier, last) -> tuple:
+    """One text's findings for the last part of the benchmark and for the earlier parts that it has a hit of, if any."""
+    parts, spans = [*(earlier or ()), last], []
+    for first_word, stop_word, start, stop in sorted(tuple(span) for part in parts for span in part["hit_spans"]):
         if spans and first_word <= spans[-1][1]:
             first_word, last_stop_word, start, last_stop = spans.pop()
             stop_word, stop = max(stop_word, last_stop_word), max(stop, last_stop)
         spans.append((first_word, stop_word, start, stop))
-    return earlier["n_words"], sorted({*earlier["item_ids"], *later["item_ids"]}), spans
+    return last["n_words"], sorted({item_id for part in parts for item_id in part["item_ids"]}), spans
 
 
 def _spaced(words: bytes) -> str:
