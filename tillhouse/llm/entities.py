@@ -24,6 +24,7 @@ HEX = "[0-9A-Fa-f]"
 HEXTET = f"{HEX}{{1,4}}"
 # The first group of a global, a unique local or a link-local address.
 IPV6_NETWORK = f"(?i:[23]{HEX}{{3}}|f[cd]{HEX}{{2}}|fe80):"
+LEADING_ZERO = f"(?<=(?<!{HEX})0{{0,3}})0"
 SECRET_LABEL = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 IN_SECRET = r"""[^\s"',;&<>]"""
 # Per kind: the lead, which is no secret and stays, and the value that is replaced.
@@ -46,7 +47,7 @@ PATTERNS = {
     ),
 }
 DIGIT_KINDS = ("iban", "card", "social_security", "phone")
-CASELESS_KINDS = ("email", "ipv6_address", "mac_address", "given_name", "surname")
+CASELESS_KINDS = ("email", "mac_address", "given_name", "surname")
 
 NAME_WORD = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}(?:\p{Lu}\p{Ll}{1,40})?"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
@@ -86,5 +87,12 @@ def identity(kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(value, "[^0-9A-Z]", ""))
         .when(kind.isin(*CASELESS_KINDS), F.lower(value))
+        .when(kind == "ipv6_address", _ipv6_groups(value))
         .otherwise(value)
     )
+
+
+def _ipv6_groups(value: Column) -> Column:
+    """All seven groups after the first, in lower case and without leading zeros, so that a group of zeros is empty."""
+    left_out = F.repeat(F.lit(":"), 8 - F.size(F.split(value, ":")))
+    return F.lower(F.regexp_replace(F.regexp_replace(value, F.lit("(?<![^:]):"), left_out), LEADING_ZERO, ""))

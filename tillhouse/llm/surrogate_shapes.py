@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.entities import CASELESS_KINDS, DIGIT_KINDS, GIVEN_NAMES
+from tillhouse.llm.entities import CASELESS_KINDS, DIGIT_KINDS, GIVEN_NAMES, LEADING_ZERO
 
 DIGITS = "0123456789"
 # The consonants and vowels of made-up surnames, and the endings that show a bearer's gender.
@@ -45,6 +45,7 @@ def look_alike(kind: Column, entity: Column, seed: Column, attempt: Column) -> C
     shaped = (
         F.when(kind == "email", _email(entity, seed))
         .when(kind == "ip_address", _ip_address(entity, seed, attempt >= LOOSER_FROM))
+        .when(kind == "ipv6_address", F.regexp_replace(_scrambled(entity, seed), LEADING_ZERO, "1"))
         .when(kind == "card", _card(entity, seed))
         .when(kind == "iban", _iban(entity, seed))
         .when(kind == "surname", _surname(entity, seed, F.greatest(attempt - LONGER_FROM + 1, F.lit(0))))
@@ -65,18 +66,24 @@ def other_given_name(key: bytes, name: Column) -> Column:
 
 
 def spelled_like(kind: Column, value: Column, entity: Column, surrogate: Column) -> Column:
-    """The surrogate with the separators and capitals that this spelling of its entity has."""
+    """The surrogate with the separators, leading zeros and capitals that this spelling of its entity has."""
 
-    def next_character(character: Column, at: Column) -> Column:
-        place = F.regexp_count(F.left(value, at + 1), F.lit("[0-9A-Z]"))
-        return F.when(character.rlike("[0-9A-Z]"), F.substr(surrogate, place, F.lit(1))).otherwise(character)
+    def filled(form: Column, characters: Column) -> Column:
+        """``value`` with one of ``characters`` after the other wherever ``form`` has a digit or a capital."""
+
+        def next_character(character: Column, at: Column) -> Column:
+            new = F.substr(characters, F.regexp_count(F.left(form, at + 1), F.lit("[0-9A-Z]")), F.lit(1))
+            return F.when(character.rlike("[0-9A-Z]"), same_case(new, at)).otherwise(F.substr(value, at + 1, F.lit(1)))
+
+        return F.concat(_rewrite(form, next_character), F.substr(surrogate, F.length(entity) + 1))
 
     def same_case(character: Column, at: Column) -> Column:
         return F.when(F.substr(value, at + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
-    separated = F.concat(_rewrite(value, next_character), F.substr(surrogate, F.length(entity) + 1))
+    significant = F.upper(F.regexp_replace(value, LEADING_ZERO, ":"))
     return (
-        F.when(kind.isin(*DIGIT_KINDS), separated)
+        F.when(kind.isin(*DIGIT_KINDS), filled(value, surrogate))
+        .when(kind == "ipv6_address", filled(significant, F.replace(surrogate, F.lit(":"))))
         .when(kind.isin(*CASELESS_KINDS), _rewrite(surrogate, same_case))
         .otherwise(surrogate)
     )

@@ -17,12 +17,11 @@ REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``replacements``: the kind and the surrogate of each mention, in order.
 
-    E-mail and IP addresses, phone, card, bank account and social security numbers, passwords, access keys and the
-    names of people are replaced by others of the same format and script; names also keep their gender. Across the
+    E-mail, IP and MAC addresses, phone, card, bank account and social security numbers, passwords, access keys and
+    the names of people are replaced by others of the same format and script; names also keep their gender. Across the
     whole corpus, all mentions of an entity get the same surrogate however they are spelled, and different entities
     get different ones. No surrogate is an entity of the corpus, except that given names trade places. A word of a
-    full name is also replaced where it stands alone in the same text. MAC and IPv6 addresses are replaced too; the
-    long and the shortened form of an IPv6 address count as two entities.
+    full name is also replaced where it stands alone in the same text.
 
     Surrogates follow from ``key`` and the entity, so runs with one key agree, apart from entities that collide in
     one of them. The key can be read from the query plan, so guard event logs as you guard the key.
