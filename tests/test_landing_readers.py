@@ -145,6 +145,14 @@ def test_a_document_of_many_pieces_keeps_its_order_and_fails_as_a_whole(read, an
     assert cells_by_file(read(files | broken)) == dict.fromkeys(files, expected) | dict.fromkeys(broken)
 
 
+def test_the_records_of_many_pieces_are_numbered_without_gaps(read, any_json_size):
+    numbers = range(1, 2002)
+    files = {"records.json": [{"n": n} for n in numbers], "columns.json": {"n": {f"row {-n}": n for n in numbers}}}
+    found = read({name: json.dumps(document) for name, document in files.items()}).where("record_no > 0")
+    expected = [(name, n, [str(n)]) for name in files for n in numbers]
+    assert_same_rows(found.select("file_name", "record_no", "cells"), expected)
+
+
 def test_json_values_as_text(read, any_json_size):
     values = {
         **{"17.0": "17", "1e3": "1000", "1.5e10": "15000000000", "0.10": "0.1", "1e-7": "0.0000001"},

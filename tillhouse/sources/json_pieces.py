@@ -2,6 +2,7 @@
 
 Parsed values take many times the memory of their text. So the text is first cut between records, or between the
 entries of a column, by matching only quotes, brackets and commas. The pieces are then parsed all over the cluster.
+The records of an array are complete after that; only those of the column layout have to be gathered by label.
 """
 
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 from tillhouse.sources import records
 
@@ -36,26 +38,37 @@ def read_in_pieces(files: DataFrame, by_column: Column, is_refused: Column) -> D
     ``by_column`` tells a file's layout. A file that is invalid, or has a ``value`` that ``is_refused``, has only
     its heading, with null for its columns.
     """
-    cells = materialize(_cells(_pieces(files, by_column)).withColumn("is_bad", F.col("is_bad") | is_refused))
-    by_name = cells.groupBy("file_name", "name").agg(F.min("place").alias("place"), F.some("is_bad").alias("is_bad"))
-    names = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("place", "name"))))["name"]
-    valid = by_name.groupBy("file_name").agg(F.when(~F.some("is_bad"), names).alias("columns"))
-    headings = materialize(files.select(*records.FILE).join(valid, "file_name"))
+    items = materialize(_items(_pieces(files, by_column)))
+    headings = materialize(files.select(*records.FILE).join(_columns(items, is_refused), "file_name"))
+    in_arrays = items.where(F.col("label").isNull() & F.col("entries").isNotNull())
     by_label = (
-        cells.where(F.col("label").isNotNull())
+        items.where(F.col("label").isNotNull())
         .groupBy("file_name", "label")
-        .agg(F.min("place").alias("place"), F.collect_list(F.struct("name", "value")).alias("entries"))
-        .withColumn("record_no", F.row_number().over(Window.partitionBy("file_name").orderBy("place")).cast("bigint"))
+        .agg(F.min("place").alias("place"), F.flatten(F.collect_list("entries")).alias("entries"))
     )
+    gathered = running_totals(by_label, ["place"], {"record_no": F.lit(1)}, ["file_name"])
+    gathered = gathered.select("file_name", "record_no", "entries")
+    numbered = gathered.union(in_arrays.select("file_name", F.col("place") + 1, "entries"))
 
     def value_of(name: Column) -> Column:
-        return F.get("entries", (F.array_position("entries.name", name) - 1).cast("int"))["value"]
+        return F.get("entries", (F.array_position("entries.key", name) - 1).cast("int"))["value"]
 
-    rows = lookup(by_label, headings.where(F.col("columns").isNotNull()), "file_name", how="inner")
+    rows = lookup(numbered, headings.where(F.col("columns").isNotNull()), "file_name", how="inner")
     rows = rows.select(*headings.columns, "record_no", F.transform("columns", value_of).alias("values"))
     return rows.unionByName(headings.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
 
 
+def _columns(items: DataFrame, is_refused: Column) -> DataFrame:
+    """Each file's ``columns`` in the order of their first use; null if anything in it is invalid or refused."""
+    entries = items.select("*", F.posexplode_outer("entries").alias("entry_no", "entry")).select("*", "entry.*")
+    place = F.shiftleft("place", 30).bitwiseOR(F.coalesce("entry_no", F.lit(0)))
+    by_name = entries.groupBy("file_name", F.coalesce("name", "key").alias("name")).agg(
+        F.min(place).alias("place"), F.some(F.col("is_bad") | is_refused).alias("is_bad")
+    )
+    names = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("place", "name"))))["name"]
+    return by_name.groupBy("file_name").agg(F.when(~F.some("is_bad"), names).alias("columns"))
+
+
 def _pieces(files: DataFrame, by_column: Column) -> DataFrame:
     """The ``items`` of each piece, without brackets, and the JSON text of the name of the ``column`` they are in."""
     pattern, piece = F.when(F.col("by_column"), COLUMN_PIECE).otherwise(RECORD_PIECE), F.col("piece")
@@ -78,31 +91,34 @@ def _pieces(files: DataFrame, by_column: Column) -> DataFrame:
     )
 
 
-def _cells(pieces: DataFrame) -> DataFrame:
-    """One row per value with its ``label``, ``name`` and ``place``, and one for each record or piece without any."""
+def _items(pieces: DataFrame) -> DataFrame:
+    """One row per record of an array, or per value of the column ``name``, with its ``place`` in the file.
+
+    ``entries`` has the record's values by column name, or else just that one value of the record called ``label``.
+    A piece without items gives one row without entries.
+    """
 
     def enclosed(before: str, after: str) -> Column:
         return F.concat(F.lit(before), "items", F.lit(after))
 
+    def of_record(record: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("label"), F.map_entries(record).alias("entries"))
+
+    def of_value(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("label"), F.array(entry.withField("key", F.col("name"))).alias("entries"))
+
     by_column = F.col("by_column")
     document = F.when(by_column, enclosed("[{", "}]")).otherwise(enclosed("[", "]"))
     column = F.get(F.from_json(F.concat(F.lit("["), "column", F.lit("]")), "array<string>", STRICT_JSON), 0)
     parsed = pieces.withColumns({"objects": F.from_json(document, f"array<{OBJECT}>", STRICT_JSON), "name": column})
     is_sound = F.forall("objects", F.isnotnull) & (F.col("name").isNull() == F.col("column").isNull())
-    record_label = F.when(F.col("object_no").isNotNull(), F.concat_ws(".", "piece_no", "object_no"))
-    own = ("file_name", "by_column", "piece_no", "name")
+    values = F.transform(F.map_entries(F.get("objects", 0)), of_value)
+    items = F.when(by_column, values).otherwise(F.transform("objects", of_record))
+    # Every piece but the last of an array is full, so there the places have no gaps.
+    place = F.col("piece_no").cast("bigint") * ITEMS_PER_PIECE + F.coalesce("item_no", F.lit(0))
+    own = ("file_name", "piece_no", "name")
     return (
-        parsed.select(*own, (~is_sound.eqNullSafe(True)).alias("is_bad"), "objects")
-        .select(*own, "is_bad", F.posexplode_outer("objects").alias("object_no", "object"))
-        .select(*own, "is_bad", "object_no", F.posexplode_outer("object").alias("entry_no", "key", "value"))
-        .select(
-            "file_name",
-            "is_bad",
-            F.when(by_column, F.col("key")).otherwise(record_label).alias("label"),
-            F.when(by_column, F.col("name")).otherwise(F.col("key")).alias("name"),
-            F.shiftleft(F.col("piece_no").cast("bigint") * ITEMS_PER_PIECE + F.col("object_no"), 30)
-            .bitwiseOR(F.coalesce("entry_no", F.lit(0)))
-            .alias("place"),
-            "value",
-        )
+        parsed.select(*own, (~is_sound.eqNullSafe(True)).alias("is_bad"), items.alias("items"))
+        .select(*own, "is_bad", F.posexplode_outer("items").alias("item_no", "item"))
+        .select("file_name", "name", "is_bad", place.alias("place"), "item.*")
     )
