@@ -105,6 +105,16 @@ def test_very_long_csv_cells_are_read_whole(read):
     assert cells_by_file(read({"f.csv": content}))["f.csv"] == [["text"], [cell]]
 
 
+def test_a_csv_file_of_many_slices_is_numbered_without_gaps_and_fails_as_a_whole(read):
+    rows = [[str(number), "plain" if number % 3 else 'a,"\r\nb'] for number in range(1, 10_002)]
+    lines = (f"{key},{cell}\n\n" if cell == "plain" else f'{key},"a,""\r\nb"\r\n' for key, cell in rows)
+    content = "\nn,text\n" + "".join(lines)
+    found = read({"whole.csv": content, "cut.csv": f'{content}1,"open'})
+    expected = [("whole.csv", int(row[0]), row, False) for row in rows]
+    expected += [("whole.csv", 0, None, False), ("cut.csv", 0, None, True)]
+    assert_same_rows(found.select("file_name", "record_no", "cells", F.isnotnull("problem")), expected)
+
+
 def test_the_records_of_one_large_file_are_spread_over_tasks(strained_spark, tmp_path):
     files = landing.open_landing(strained_spark, write_folder(tmp_path, {"f.csv": "a\n" + "1\n" * 60_000}))
     per_task = read_matching(files, "*.csv").groupBy(F.spark_partition_id()).count().collect()

@@ -55,7 +55,7 @@ def test_a_ranking_is_cut_before_its_shuffle(strained_spark, tiny_shop):
     assert re.search("WindowGroupLimit .*Partial", final_plan(top_products_per_category(strained_spark, tiny_shop)))
 
 
-@pytest.mark.parametrize("feed, parser", [(feeds.CUSTOMERS, csv_files.RECORD), (feeds.LOGINS, "ArrayType(MapType")])
+@pytest.mark.parametrize("feed, parser", [(feeds.CUSTOMERS, csv_files.SLICE), (feeds.LOGINS, "ArrayType(MapType")])
 def test_text_files_are_parsed_once_and_in_the_jvm(spark, tiny_shop, feed, parser):
     plan = final_plan(feed.read(open_landing(spark, tiny_shop)).declared_rows())
     assert plan.count(parser) == 1 and not re.search("Python|Arrow", plan)

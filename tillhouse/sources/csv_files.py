@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import null_if_empty
 from tillhouse.sources import records
 
@@ -12,8 +13,9 @@ SURPLUS_CELLS = "surplus cells"
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a cell is.
 CELL = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
-RECORD = rf"(?=[^\r\n]){CELL}(?:,{CELL})*+"
-DOCUMENT = rf"\A{CELL}(?:[,\r\n]{CELL})*+\z"
+RECORD = rf'(?:[^"\r\n]++|(?=[^\r\n]){CELL}(?:,{CELL})*+)(?![^\r\n])'
+# Each slice begins where the one before ends. What is no record takes the rest of the file and leaves the group empty.
+SLICE = rf"\G[\r\n]*+(?:((?:{RECORD}[\r\n]*+){{1,{records.RECORDS_PER_SLICE}}}+)|(?s:.++))"
 
 
 def read_csv(files: DataFrame, null_values: Sequence[str] = ("",)) -> DataFrame:
@@ -22,20 +24,23 @@ def read_csv(files: DataFrame, null_values: Sequence[str] = ("",)) -> DataFrame:
     Blank lines are skipped, and a record with more cells than the header is marked as a problem. A file is
     unreadable if it is not UTF-8 or a quoted cell does not end properly.
     """
-    text = F.col("text")
-    lines = F.when(~text.contains('"') | text.rlike(DOCUMENT), F.regexp_extract_all(text, F.lit(RECORD), 0))
-    header = F.when(F.size("lines") == 0, F.array()).otherwise(_cells(F.get("lines", 0)))
-    numbered = (
-        files.select(*records.FILE, records.text_content().alias("text"))
-        .withColumn("lines", lines)
+    first_line = F.regexp_extract(F.get("slices", 0), RECORD, 0)
+    header = F.when(F.size("slices") == 0, F.array()).otherwise(_cells(first_line))
+    # A file's own task only cuts it into slices, since all its lines at once would take several times the memory.
+    slices = (
+        files.select(*records.FILE, F.regexp_extract_all(records.text_content(), F.lit(SLICE), 1).alias("slices"))
+        .withColumn("slices", F.when(~F.array_contains("slices", ""), F.col("slices")))
         .withColumn("columns", header)
-        .select(*records.FILE, "columns", F.posexplode_outer("lines").alias("record_no", "line"))
-        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+        .select(*records.FILE, "columns", F.posexplode_outer("slices").alias("slice_no", "slice"))
+        .withColumn("record_no", or_zero("slice_no").cast("bigint") * records.RECORDS_PER_SLICE)
     )
+    lines = F.posexplode_outer(F.regexp_extract_all("slice", F.lit(RECORD), 0)).alias("line_no", "line")
     cells = F.transform(_cells(F.col("line")), lambda cell: F.when(~cell.isin(*null_values), cell))
     problem = records.unless_readable("not valid UTF-8 CSV").when(F.size("cells") > F.size("columns"), SURPLUS_CELLS)
     return (
-        records.spread(numbered)
+        records.spread(slices)
+        .select(*records.FILE, "record_no", "columns", lines)
+        .withColumn("record_no", F.col("record_no") + or_zero("line_no"))
         .select(*records.FILE, "record_no", "columns", F.when(~records.is_heading(), cells).alias("cells"))
         .withColumns({"kinds": F.lit(None).cast("array<string>"), "problem": problem})
     )
