@@ -23,15 +23,16 @@ def one_edit_apart(texts: DataFrame, block: str, text: str) -> DataFrame:
         .select(F.xxhash64(block, "length", "stretch", *_around_stretch(text)), identity, "surplus")
     )
     # Only hashes are shuffled. The texts are fetched for the few that meet, and compared exactly.
+    # Spark sizes all these sides by the stored texts, as if nothing had been exploded, and would broadcast them.
     meetings = (
         keyed.toDF("key", "hash_a", "surplus_a")
         .where(F.col("surplus_a") == 0)
-        .join(keyed.toDF("key", "hash_b", "surplus_b"), "key")
+        .join(keyed.toDF("key", "hash_b", "surplus_b").hint("merge"), "key")
         .where((F.col("surplus_b") == 1) | (F.col("hash_a") < F.col("hash_b")))
         .select("hash_a", "hash_b")
         .distinct()
     )
-    rows, a, b = texts.select(identity, F.struct("*")), F.col("a"), F.col("b")
+    rows, a, b = texts.select(identity, F.struct("*")).hint("merge"), F.col("a"), F.col("b")
     return (
         meetings.join(rows.toDF("hash_a", "a"), "hash_a")
         .join(rows.toDF("hash_b", "b"), "hash_b")

@@ -30,10 +30,11 @@ def near_duplicates(customers: DataFrame, accounts_per_salt: int = ACCOUNTS_PER_
         "a.zip_code", "a.name", F.col("b.name").alias("other_name"), "b.salts"
     )
     # Names are matched first and only then expanded to ids. The salt spreads a very common name over tasks.
-    firsts = lookup(accounts, matches, "zip_code", "name", how="inner").withColumn(
+    # Stored names are many times smaller than in memory, so their size on disk must not decide on a broadcast.
+    firsts = lookup(accounts, matches.hint("merge"), "zip_code", "name", how="inner").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     )
-    others = lookup(accounts, names, "zip_code", "name").select(
+    others = lookup(accounts, names.hint("merge"), "zip_code", "name").select(
         "zip_code",
         F.col("name").alias("other_name"),
         F.pmod(F.xxhash64("id"), "salts").alias("salt"),
