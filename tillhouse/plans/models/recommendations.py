@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import task_count
 from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.sales import facts
-from tillhouse.session import materialize, shuffle_partitions
+from tillhouse.session import enable_checkpoints, materialize
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.shop import Shop
 
 TASTES = 48
 FACTORS, PASSES, CONFIDENCE, REGULARISATION = 32, 6, 10.0, 1.0
-PURCHASES_PER_BLOCK = 50_000
+MAX_BLOCK_PURCHASES = 4_000_000
 RANKS_PER_TASK = 10_000
 PAIR = ["customer_id", "product_id"]
 
@@ -34,8 +35,12 @@ def customer_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
         return customers.withColumn("taste", F.lit(0))
     # The factorisation takes 32-bit ids. The few that share a hash share their factors, and nothing else.
     ratings = purchases.select(F.hash("customer_id").alias("user"), F.hash("product_id").alias("item"))
-    blocks = min(-(-n_purchases // PURCHASES_PER_BLOCK), shuffle_partitions(purchases.sparkSession))
+    # Each pass sends a copy of everyone's factors to every block that needs them, so blocks are few and large.
+    blocks = task_count(purchases.sparkSession, n_purchases, MAX_BLOCK_PURCHASES)
     factorisation = ALS(rank=FACTORS, maxIter=PASSES, implicitPrefs=True, alpha=CONFIDENCE, regParam=REGULARISATION)
+    # A checkpoint frees the customers' copies at once, and leaves the products' to Spark's cleaner.
+    enable_checkpoints(purchases.sparkSession)
+    factorisation.setCheckpointInterval(1)
     factors = factorisation.setNumBlocks(blocks).setSeed(0).fit(ratings.withColumn("rating", F.lit(1.0))).userFactors
     directions = Normalizer(inputCol="factors", outputCol="features")
     placed = materialize(directions.transform(factors.select("id", array_to_vector("features").alias("factors"))))
@@ -60,7 +65,8 @@ def _favourites(purchases: DataFrame, customers: DataFrame, places: int) -> Data
         .repartition("customer_id", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_TASK - 1, last))))
     )
-    return lookup(wanted, ranking, "taste", "rank", how="inner").select(*PAIR, "rank")
+    # Spark sizes the wanted ranks as if they had not been exploded, and would broadcast them.
+    return lookup(wanted, ranking.hint("merge"), "taste", "rank", how="inner").select(*PAIR, "rank")
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
@@ -76,8 +82,8 @@ def recommend(lines: DataFrame, places: int, tastes: int = TASTES) -> DataFrame:
     """
     purchases = materialize(lines.select(*PAIR).distinct())
     customers = materialize(customer_tastes(purchases, tastes))
-    liked = _favourites(lookup(purchases, customers, "customer_id"), customers, places)
-    lacking = liked.join(purchases, PAIR, "left_anti")
+    liked = _favourites(lookup(purchases, customers.hint("merge"), "customer_id"), customers, places)
+    lacking = liked.join(purchases.hint("merge"), PAIR, "left_anti")
     personal = materialize(_best(lacking.withColumn("score", 1 / F.col("rank")), places))
     with_places_left = customers.join(personal.where(F.col("place") == places), "customer_id", "left_anti")
     if with_places_left.isEmpty():
