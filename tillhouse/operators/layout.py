@@ -1,11 +1,35 @@
 """Partitions whose number follows the number of rows, so that what one task holds does not grow with a table."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import lookup
+from tillhouse.session import materialize
 
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 1_000_000
+CROWDED_ROWS = 100_000
 
 
 def task_count(spark: SparkSession, n_rows: int, max_task_rows: int | None = None) -> int:
     """One task per core if there is enough work for each, and more only to keep each within ``max_task_rows``."""
     busy_cores = min(-(-n_rows // MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     return max(busy_cores, -(-n_rows // (max_task_rows or MAX_TASK_ROWS)), 1)
+
+
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """About ``n_rows`` rows in bounded partitions. Grouping them by ``keys`` then needs no further shuffle."""
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *keys)
+
+
+def shrink_crowded(rows: DataFrame, keys: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply the aggregation ``shrink`` to just the rows whose key occurs very often in ``keys``.
+
+    Many tasks then share a hot key's rows, and all other rows are spared a shuffle that would hardly reduce them.
+    """
+    crowded = materialize(keys.groupBy(*keys.columns).count().where(F.col("count") > CROWDED_ROWS).dropna())
+    if crowded.isEmpty():
+        return rows
+    hot, others = (lookup(rows, crowded, *keys.columns, how=how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(shrink(hot))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_doubles, or_zero, total
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import shrink_crowded, spread
 from tillhouse.plans.sales import facts
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop
@@ -90,32 +91,47 @@ def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _lines_by_order(shop: Shop) -> DataFrame:
+    """The lines of known orders and products with their ``month``, laid out by order."""
+    keys, measures = ["order_id", "category_id", "supplier_id"], ["amount", "revenue"]
+    lines = shrink_crowded(
+        facts.priced_lines(shop, known_products_only=True).select(*keys, *measures),
+        shop["order_items"].select("order_id"),
+        lambda hot: hot.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures]),
+    )
+    months = facts.orders(shop).select("order_id", month_of("created_at").alias("month"))
+    n_rows = max(shop["order_items"].count(), shop["customer_orders"].count())
+    return spread(lines, n_rows, "order_id").join(spread(months, n_rows, "order_id").hint("merge"), "order_id")
+
+
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """Distinct orders, units and revenue for every combination of month, category and supplier.
 
     A column that is summed over is null, and ``level`` then includes 4 for the month, 2 for the category
     and 1 for the supplier.
     """
-    shop = Shop.at(spark, source)
-    months = facts.orders(shop).select("order_id", month_of("created_at").alias("month"))
-    lines = lookup(facts.priced_lines(shop, known_products_only=True), months, "order_id", how="inner")
     dimensions = ["month", "category_id", "supplier_id"]
-    monthly_sets = [dimensions, ["month", "category_id"], ["month", "supplier_id"], ["month"]]
-    monthly = lines.groupingSets(monthly_sets, *dimensions).agg(
-        F.grouping_id().alias("level"),
-        F.count_distinct("order_id").alias("orders"),
+    in_order = Window.partitionBy("order_id").orderBy("category_id")
+    of_supplier = Window.partitionBy("order_id", "supplier_id").orderBy("category_id")
+    # For levels 0 to 3, whether a line is its order's first in its group. Distinct orders are then plain sums, also
+    # over months, since an order lies in one. So the subtotals come from the finest groups and not from the lines.
+    firsts = {
+        "orders_0": F.row_number().over(of_supplier) == F.rank().over(of_supplier),
+        "orders_1": F.row_number().over(in_order) == F.rank().over(in_order),
+        "orders_2": F.row_number().over(of_supplier) == 1,
+        "orders_3": F.row_number().over(in_order) == 1,
+    }
+    finest = (
+        _lines_by_order(Shop.at(spark, source))
+        .withColumns({name: is_first.cast("int") for name, is_first in firsts.items()})
+        .groupBy(*dimensions)
+        .agg(*[F.sum(name).alias(name) for name in (*firsts, "amount", "revenue")])
+    )
+    cube = finest.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.array(*map(F.sum, firsts)).alias("orders"),
         total("amount").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
-    # An order lies in one month, so distinct orders add up over months. That halves the costly part above.
-    all_months = F.col("all_months")
-    return as_doubles(
-        monthly.withColumn("all_months", F.explode(F.lit([False, True])))
-        .groupBy(
-            (F.col("level") + 4 * all_months.cast("int")).cast("int").alias("level"),
-            F.when(~all_months, F.col("month")).alias("month"),
-            "category_id",
-            "supplier_id",
-        )
-        .agg(*[F.sum(name).alias(name) for name in ("orders", "units", "revenue")])
-    )
+    orders = F.get("orders", F.col("level") % len(firsts)).alias("orders")
+    return as_doubles(cube.select("level", *dimensions, orders, "units", "revenue"))
