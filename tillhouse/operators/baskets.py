@@ -5,15 +5,18 @@ few largest baskets are never listed: each item carries one bit per such *giant*
 is read off the bits. Any other large basket is cut into tiles of bounded size that go to different tasks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.operators.joins import lookup, lookup_group
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import shrink_crowded, spread
 from tillhouse.operators.reach import Reach
 from tillhouse.session import materialize
 
@@ -21,8 +24,6 @@ GIANT_SIZE = 500
 TILE_SIZE = 200
 # Bits in a long, less the sign.
 MAX_GIANTS = 63
-# Neighbours are counted from pairs in baskets of up to this size, and from bitmaps in all larger ones.
-LISTED_SIZE = 32
 
 
 class Baskets:
@@ -32,13 +33,11 @@ class Baskets:
         self, rows: DataFrame, basket: str, item: str, giant_size: int = GIANT_SIZE, tile_size: int = TILE_SIZE
     ):
         self._giant_size, self._tile_size = giant_size, tile_size
-        members = (
-            rows.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
-            .select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-            .distinct()
-        )
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.members = materialize(lookup_group(members, sizes, "basket"))
+        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+        members = members.where(F.col("basket").isNotNull() & F.col("item").isNotNull())
+        shrunk = shrink_crowded(members, members.select("basket"), lambda hot: hot.distinct())
+        size = F.count("*").over(Window.partitionBy("basket"))
+        self.members = materialize(spread(shrunk, members.count(), "basket").distinct().withColumn("size", size))
 
     def count(self) -> int:
         """The number of baskets, from the number of members per basket size."""
@@ -47,16 +46,20 @@ class Baskets:
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
-        return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        return self._item_counts
+
+    @cached_property
+    def _item_counts(self) -> DataFrame:
+        return materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets")))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_1`` < ``item_2`` that share at least ``min_baskets``, with their number."""
-        return next(self._levels(min_baskets, keep=lambda found: found))
+        return next(self._levels(min_baskets, ))
 
     def frequent_sets(self, min_baskets: int) -> list[DataFrame]:
         """Like ``frequent_pairs``, for sets of two, three and more items, until there is no larger one."""
         levels = []
-        for found in self._levels(min_baskets, keep=materialize):
+        for found in self._levels(min_baskets, ):
             levels.append(found)
             # A set one larger needs all of its subsets to be frequent.
             if len(found.take(len(levels) + 2)) < len(levels) + 2:
@@ -65,13 +68,15 @@ class Baskets:
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket with any other, and the number of such ``neighbours``."""
-        is_listed = F.col("size") <= min(LISTED_SIZE, self._giant_size)
-        pairs = self._pairs(self.members.where(is_listed), [], "a", "b").select("a", "b").distinct()
+        # Bitmaps pay only in giants. The items of a smaller basket mostly fall into a word each.
+        is_listed = F.col("size") <= self._giant_size
+        pairs, n_pairs = self._pairs(self.members.where(is_listed), [], "a", "b")
+        pairs = spread(pairs.select("a", "b"), n_pairs, "a", "b").distinct()
         large = Reach(self.members.where(~is_listed), self._tile_size)
         ends = large.without_known(pairs).select(F.explode(F.array("a", "b")).alias("item"), F.lit(1))
         return large.neighbour_counts().union(ends).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _levels(self, min_baskets: int, keep: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    def _levels(self, min_baskets: int) -> Iterator[DataFrame]:
         """The frequent sets of each size, each grown from two of the size before that share a basket."""
         # With fewer giants than a frequent set has baskets, at least one of them is among the others.
         members, giants = self._set_giants_aside(min(min_baskets - 1, MAX_GIANTS))
@@ -79,14 +84,15 @@ class Baskets:
         members, pairs = lookup(members, frequent_items, "item", how="left_semi"), None
         for size in count(2):
             *prefix, first, second = items = [f"item_{place}" for place in range(1, size + 1)]
-            candidates = self._pairs(members, prefix, first, second)
+            candidates, n_candidates = self._pairs(members, prefix, first, second)
             if pairs is not None:
                 candidates = lookup(candidates, pairs.toDF(first, second), first, second, how="left_semi")
-            counted = candidates.groupBy(*items).agg(F.count("*").alias("baskets"))
+            # Most candidates occur once, so counting them before the shuffle too would only fill memory.
+            counted = spread(candidates, n_candidates, *items).groupBy(*items).agg(F.count("*").alias("baskets"))
             if giants is not None:
                 baskets = (F.col("baskets") + F.col("shared_giants")).alias("baskets")
                 counted = _with_shared_giants(counted, items, giants).select(*items, baskets)
-            found = keep(counted.where(F.col("baskets") >= min_baskets))
+            found = materialize(counted.where(F.col("baskets") >= min_baskets))
             yield found
             pairs = found.select(*items) if pairs is None else pairs
             extendable = lookup(candidates, found, *items, how="left_semi")
@@ -103,18 +109,50 @@ class Baskets:
         bits = self.members.where(is_giant).groupBy("item").agg(F.bit_or(bit.cast("bigint")).alias("bits"))
         return self.members.where(~is_giant), materialize(bits)
 
-    def _pairs(self, members: DataFrame, prefix: Sequence[str], first: str, second: str) -> DataFrame:
-        """The items ``first`` < ``second`` of the members that agree in basket and ``prefix``."""
+    def _pairs(self, members: DataFrame, prefix: Sequence[str], first: str, second: str) -> tuple[DataFrame, int]:
+        """The items ``first`` < ``second`` of the members that agree in basket and ``prefix``, and how many pairs.
+
+        The tiles are stored as lists of items, so their pairs can be listed more than once without a shuffle.
+        """
         group, parts = ["basket", "size", *prefix], F.ceil(F.col("size") / self._tile_size)
-        # A basket is hashed into parts, most into one. Each tile joins one part to one other, or to itself.
-        own_part, each_part = F.pmod(F.xxhash64("item"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
-        tiled = members.where(F.col("size") >= len(prefix) + 2).select(*group, "item", own_part, each_part)
-        firsts, seconds = tiled.toDF(*group, first, "row", "column"), tiled.toDF(*group, second, "column", "row")
-        return (
-            firsts.join(seconds.hint("merge"), [*group, "row", "column"])
-            .where(F.col(first) < F.col(second))
-            .select(*group, first, second)
+        members = members.where(F.col("size") >= len(prefix) + 2)
+        # A basket is hashed into parts, most into one. Each tile pairs one part with one other, or with itself.
+        own, other = F.pmod(F.xxhash64("item"), parts), F.col("other_part")
+        tiled = members.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+            *group,
+            "item",
+            F.least(own, other).alias("row"),
+            F.greatest(own, other).alias("column"),
+            (own <= other).alias("in_row"),
         )
+        keys, is_diagonal = [*group, "row", "column"], F.col("row") == F.col("column")
+        in_row, in_column = F.col("in_row"), F.size("items") - F.col("in_row")
+        n_pairs = F.when(is_diagonal, F.expr("in_row * (in_row - 1) div 2")).otherwise(in_row * in_column)
+        tiles = materialize(_tiles(spread(tiled, members.agg(total(parts)).first()[0], *keys), keys).where(n_pairs > 0))
+        partners = F.when(is_diagonal, F.slice("items", 1, "place")).otherwise(F.slice("items", in_row + 1, in_column))
+        pairs = (
+            tiles.select("*", F.posexplode(F.slice("items", 1, in_row)).alias("place", "item"))
+            .select(*group, "item", F.explode(partners).alias("partner"))
+            .select(*group, F.least("item", "partner").alias(first), F.greatest("item", "partner").alias(second))
+        )
+        return pairs, tiles.agg(total(n_pairs)).first()[0]
+
+
+def _tiles(tiled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per tile with its ``items``, the first ``in_row`` of which are those of its row.
+
+    ``tiled`` lies in bounded partitions by ``keys``. Arrow gathers so many short lists faster than ``collect_list``.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            rows = pa.Table.from_batches(partition).sort_by([("in_row", "descending")])
+            lists = rows.group_by(keys, use_threads=False).aggregate([("item", "list"), ("in_row", "sum")])
+            tiles = lists.select(keys).append_column("items", lists["item_list"])
+            yield from tiles.append_column("in_row", lists["in_row_sum"].cast(pa.int64())).to_batches()
+
+    schema = tiled.select(*keys).schema.add("items", ArrayType(tiled.schema["item"].dataType)).add("in_row", "long")
+    return tiled.mapInArrow(gather, schema)
 
 
 def _with_shared_giants(sets: DataFrame, items: Sequence[str], giants: DataFrame) -> DataFrame:
