@@ -24,6 +24,8 @@ GIANT_SIZE = 500
 TILE_SIZE = 200
 # Bits in a long, less the sign.
 MAX_GIANTS = 63
+# Up to this many frequent items or sets are broadcast to the tasks that list candidates.
+BROADCAST_SETS = 2_000_000
 
 
 class Baskets:
@@ -81,12 +83,16 @@ class Baskets:
         # With fewer giants than a frequent set has baskets, at least one of them is among the others.
         members, giants = self._set_giants_aside(min(min_baskets - 1, MAX_GIANTS))
         frequent_items = self.item_counts().where(F.col("baskets") >= min_baskets)
-        members, pairs = lookup(members, frequent_items, "item", how="left_semi"), None
+        # Leaving out the rare items changes no result, and is not worth a shuffle of all members by item.
+        if frequent_items.count() <= BROADCAST_SETS:
+            members = lookup(members, F.broadcast(frequent_items), "item", how="left_semi")
+        pairs = None
         for size in count(2):
             *prefix, first, second = items = [f"item_{place}" for place in range(1, size + 1)]
             candidates, n_candidates = self._pairs(members, prefix, first, second)
             if pairs is not None:
-                candidates = lookup(candidates, pairs.toDF(first, second), first, second, how="left_semi")
+                candidates = materialize(_only(candidates, pairs.toDF(first, second)))
+                n_candidates = candidates.count()
             # Most candidates occur once, so counting them before the shuffle too would only fill memory.
             counted = spread(candidates, n_candidates, *items).groupBy(*items).agg(F.count("*").alias("baskets"))
             if giants is not None:
@@ -95,7 +101,7 @@ class Baskets:
             found = materialize(counted.where(F.col("baskets") >= min_baskets))
             yield found
             pairs = found.select(*items) if pairs is None else pairs
-            extendable = lookup(candidates, found, *items, how="left_semi")
+            extendable = _only(candidates, found.select(*items))
             members = materialize(extendable.withColumnRenamed(second, "item"))
 
     def _set_giants_aside(self, at_most: int) -> tuple[DataFrame, DataFrame | None]:
@@ -155,6 +161,12 @@ def _tiles(tiled: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tiled.mapInArrow(gather, schema)
 
 
+def _only(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidates that agree with one of the stored ``sets`` in all of its columns."""
+    is_small = sets.count() <= BROADCAST_SETS
+    return lookup(candidates, sets.hint("broadcast" if is_small else "merge"), *sets.columns, how="left_semi")
+
+
 def _with_shared_giants(sets: DataFrame, items: Sequence[str], giants: DataFrame) -> DataFrame:
     """Add ``shared_giants``, the number of giants that hold all of a row's items."""
     for item in items:
