@@ -1,16 +1,18 @@
 """PageRank over items, where the weight between two is the number of baskets that they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.operators.basket_blocks import basket_blocks
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.session import cached, materialize
+from tillhouse.operators.layout import task_count
+from tillhouse.session import materialize
 
 # A basket of up to this many items is summed by one task; a larger one is summed by many.
 WINDOW_ITEMS = 100_000
-# The scores of up to this many items, 16 bytes each, are broadcast; more are joined by a shuffle.
+# For those larger ones, the shares of up to this many items are broadcast; more are joined by a shuffle.
 BROADCAST_ITEMS = 2_000_000
 MEMBERS_PER_TASK = 4_000_000
 ITERATIONS_PER_PLAN = 5
@@ -27,26 +29,24 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     count, memberships, has_huge = items.agg(F.count("*"), total("baskets"), F.max("size") > WINDOW_ITEMS).first()
     even_score = 1 / max(count, 1)
     scores = items.withColumn("score", F.lit(even_score))
-    next_score = (1 - damping) * even_score + damping * F.sum(F.col("pot") - F.col("share"))
-
-    def paying(payers: DataFrame) -> DataFrame:
-        shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
-        return lookup(payers, F.broadcast(shares) if count <= BROADCAST_ITEMS else shares, "item")
-
-    # Laid out by basket once. As long as the scores are broadcast, the members are never shuffled again.
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, memberships // MEMBERS_PER_TASK)
-    ordinary = members.where(F.col("size") <= WINDOW_ITEMS)
-    with cached(ordinary.repartition(tasks, "basket").sortWithinPartitions("basket")) as by_basket:
-        by_basket.count()
+    next_score = (1 - damping) * even_score + damping * F.col("received")
+    ordinary, huge = members.where(F.col("size") <= WINDOW_ITEMS), members.where(F.col("size") > WINDOW_ITEMS)
+    blocks = task_count(members.sparkSession, memberships, MEMBERS_PER_TASK)
+    with basket_blocks(ordinary, blocks) as exchange:
         for iteration in range(1, iterations + 1):
-            paid = paying(by_basket).withColumn("pot", F.sum("share").over(Window.partitionBy("basket")))
+            shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
+            drawn = exchange(shares)
             if has_huge:
-                paid = paid.unionByName(_with_pots(paying(members.where(F.col("size") > WINDOW_ITEMS))))
-            scores = paid.groupBy("item").agg(weight, next_score.alias("score"))
+                paid = lookup(huge, F.broadcast(shares) if count <= BROADCAST_ITEMS else shares, "item")
+                sums = [F.sum(name).alias(name) for name in ("weight", "received")]
+                drawn = drawn.union(_drawn_from_pots(paid)).groupBy("item").agg(*sums)
+            scores = drawn.select("item", "weight", next_score.alias("score"))
             if has_huge or iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
                 scores = materialize(scores)
     return scores.select("item", "score")
 
 
-def _with_pots(paid: DataFrame) -> DataFrame:
-    return lookup(paid, paid.groupBy("basket").agg(F.sum("share").alias("pot")), "basket")
+def _drawn_from_pots(paid: DataFrame) -> DataFrame:
+    """For each member its item, the number of others in its basket, and the sum of their shares."""
+    with_pots = lookup(paid, paid.groupBy("basket").agg(F.sum("share").alias("pot")), "basket")
+    return with_pots.select("item", F.col("size") - 1, F.col("pot") - F.col("share"))
