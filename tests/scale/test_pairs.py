@@ -20,3 +20,4 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch, stored_plans,
     assert_same_rows(pairs, [(*pair, count) for pair, count in counts.items() if count >= 3])
     tasks = re.findall(r"hashpartitioning\(item_1#\w+, item_2#\w+, (\d+)\)", "".join(stored_plans))
     assert tasks == [str(counts.total() // 100)]
+    assert re.findall(r"column#\w+, (\d+)\)", stored_plans[-1]) == tasks

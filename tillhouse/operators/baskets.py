@@ -118,7 +118,7 @@ class Baskets:
     def _pairs(self, members: DataFrame, prefix: Sequence[str], first: str, second: str) -> tuple[DataFrame, int]:
         """The items ``first`` < ``second`` of the members that agree in basket and ``prefix``, and how many pairs.
 
-        The tiles are stored as lists of items, so their pairs can be listed more than once without a shuffle.
+        The tiles are stored as lists of items, so their pairs can be listed more than once without a join.
         """
         group, parts = ["basket", "size", *prefix], F.ceil(F.col("size") / self._tile_size)
         members = members.where(F.col("size") >= len(prefix) + 2)
@@ -136,12 +136,15 @@ class Baskets:
         n_pairs = F.when(is_diagonal, F.expr("in_row * (in_row - 1) div 2")).otherwise(in_row * in_column)
         tiles = materialize(_tiles(spread(tiled, members.agg(total(parts)).first()[0], *keys), keys).where(n_pairs > 0))
         partners = F.when(is_diagonal, F.slice("items", 1, "place")).otherwise(F.slice("items", in_row + 1, in_column))
+        # Tiles are far smaller than their pairs, so the pairs decide how many tasks list them.
+        all_pairs = tiles.agg(total(n_pairs)).first()[0]
         pairs = (
-            tiles.select("*", F.posexplode(F.slice("items", 1, in_row)).alias("place", "item"))
+            spread(tiles, all_pairs, *keys)
+            .select("*", F.posexplode(F.slice("items", 1, in_row)).alias("place", "item"))
             .select(*group, "item", F.explode(partners).alias("partner"))
             .select(*group, F.least("item", "partner").alias(first), F.greatest("item", "partner").alias(second))
         )
-        return pairs, tiles.agg(total(n_pairs)).first()[0]
+        return pairs, all_pairs
 
 
 def _tiles(tiled: DataFrame, keys: Sequence[str]) -> DataFrame:
